@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ def ceil_divide(dividend: Column, divisor: Column) -> Column:
     return floor_divide(dividend + divisor - 1, divisor)
 
 
+def ceil_share(count: Column, share: Fraction) -> Column:
+    """``ceil(count * share)`` without rounding errors."""
+    return ceil_divide(count.cast("decimal(19,0)") * share.numerator, F.lit(share.denominator))
+
+
 def to_target(ups: Column, log1p: bool) -> Column:
     """What a model is fitted on. The logarithm tames the heavy tail of scores."""
     return F.log1p(ups) if log1p else ups.cast("double")

@@ -43,9 +43,8 @@ class LinearModel:
             raise ValueError("There are no training rows.")
         if not deviation and (settings.fit_intercept or not mean):
             return cls(np.zeros(rows.first().features.size), mean)
-        l1_ratio = {"ridge": 0.0, "lasso": 1.0, "elasticnet": settings.l1_ratio}[settings.kind]
-        strength = settings.alpha / n if settings.kind == "ridge" else settings.alpha
-        l1, l2 = strength * l1_ratio, strength * (1 - l1_ratio) * (deviation or 0.0)
+        l1, l2 = settings.penalties(n)
+        l2 *= deviation or 0.0
         fitted = LinearRegression(
             regParam=l1 + l2,
             elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,

@@ -1,0 +1,104 @@
+"""Ridge, lasso and elastic net with more coefficients than one machine should hold.
+
+Spark ML sends the whole coefficient vector to every task. Here the coefficients are a table, and each step of
+a spectral proximal-gradient method (Wright, Nowak and Figueiredo, 2009) is two joins with the matrix.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections import deque
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from postsignal.operators.lookup import SaltedRows
+from postsignal.session import checkpoint
+from postsignal.settings import LinearSettings
+
+logger = logging.getLogger(__name__)
+
+# A step stands if it does not raise the objective above the worst of this many before it.
+STEP_MEMORY = 10
+
+
+class _Point(NamedTuple):
+    """``table`` holds each ``feature``'s ``coefficient``, ``gradient`` and ``curvature``.
+
+    ``step`` is the step size that the move to this point suggests, and ``slack`` is 0 at the minimum.
+    """
+
+    table: DataFrame
+    intercept: float
+    objective: float
+    step: float
+    slack: float
+
+
+def fit_wide(entries: DataFrame, labels: DataFrame, settings: LinearSettings) -> tuple[DataFrame, float]:
+    """A table of ``feature`` and ``coefficient``, and the intercept.
+
+    ``entries`` has the ``id``, ``feature`` and ``value`` of every non-zero cell, and ``labels`` the ``id`` and
+    ``label`` of every row. Both are read in each step, so they should be stored tables.
+    """
+    problem = _Problem(entries, labels, settings)
+    point = problem.start()
+    first_slack, step, recent = point.slack, point.step, deque([point.objective], STEP_MEMORY)
+    for _ in range(settings.max_iterations):
+        if point.slack <= settings.tolerance * first_slack:
+            break
+        candidate = problem.move(point, step)
+        if candidate.objective > max(recent):
+            step = min(step / 2, candidate.step)
+        else:
+            point, step = candidate, candidate.step
+            recent.append(point.objective)
+    else:
+        logger.warning("The %s fit stopped at max_iterations before it converged.", settings.kind)
+    return point.table.select("feature", "coefficient"), point.intercept
+
+
+class _Problem:
+    def __init__(self, entries: DataFrame, labels: DataFrame, settings: LinearSettings):
+        self.entries, self.labels, self.fit_intercept = entries, labels, settings.fit_intercept
+        self.by_feature = SaltedRows(entries, "feature")
+        self.n = labels.count()
+        self.l1, self.l2 = settings.penalties(self.n)
+
+    def start(self) -> _Point:
+        curvature = F.sum(F.col("value") ** 2) / self.n + self.l2
+        features = self.entries.groupBy("feature").agg(curvature.alias("curvature"))
+        return self._evaluate(features.withColumns(dict.fromkeys(("coefficient", "change", "gradient"), F.lit(0.0))))
+
+    def move(self, point: _Point, step: float) -> _Point:
+        moved = self._proximal_step(step)
+        return self._evaluate(point.table.withColumns({"coefficient": moved, "change": moved - F.col("coefficient")}))
+
+    def _proximal_step(self, step: float) -> Column:
+        reach = step / F.col("curvature")
+        target = F.col("coefficient") - reach * F.col("gradient")
+        return F.when(F.abs(target) > reach * self.l1, target - F.signum(target) * reach * self.l1).otherwise(0.0)
+
+    def _evaluate(self, table: DataFrame) -> _Point:
+        """``table`` has new coefficients, their ``change``, and the gradient from before it."""
+        coefficient, change, curvature = F.col("coefficient"), F.col("change"), F.col("curvature")
+        products = self.by_feature.join(table.select("feature", "coefficient").where(coefficient != 0))
+        parts = self.labels.select("id", "label").union(products.select("id", -F.col("value") * coefficient))
+        residuals = checkpoint(parts.groupBy("id").agg(F.sum("label").alias("residual")))
+        mean, variance = residuals.agg(F.avg("residual"), F.var_pop("residual")).first()
+        intercept = mean if self.fit_intercept else 0.0
+
+        pull = F.sum(F.col("value") * (F.col("residual") - intercept)) / self.n
+        pulls = self.entries.join(residuals, "id").groupBy("feature").agg(pull.alias("pull"))
+        gradient = self.l2 * coefficient - F.col("pull")
+        table = table.join(pulls, "feature").withColumns({"turn": gradient - F.col("gradient"), "gradient": gradient})
+        table = checkpoint(table.drop("pull"))
+        penalty, distance, bend, slack = table.agg(
+            F.sum(self.l1 * F.abs(coefficient) + self.l2 / 2 * coefficient**2),
+            F.sum(curvature * change**2),
+            F.sum(change * F.col("turn")),
+            F.sum(curvature * (self._proximal_step(1.0) - coefficient) ** 2),
+        ).first()
+        objective = (variance + (mean - intercept) ** 2) / 2 + penalty
+        return _Point(table, intercept, objective, distance / bend if bend > 0 else 1.0, slack)

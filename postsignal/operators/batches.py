@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postsignal.session import ship_package
@@ -17,10 +20,32 @@ TEXT_PIECE_BYTES = 1 << 20
 Batches = Iterable[pa.RecordBatch]
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt the modules loaded so far from the full garbage collection that follows every Python task."""
+    gc.freeze()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
+
+    def run(batches: Batches) -> Batches:
+        settle_worker()
+        return function(batches)
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
+
+
+def element_of(spark: SparkSession, values: np.ndarray, index: str) -> Column:
+    """``values[index]`` for a vector of checked size that is too long to be a literal in a plan."""
+    shared = spark.sparkContext.broadcast(values)
+
+    @F.arrow_udf("double")
+    def element(indices: pa.Array) -> pa.Array:
+        return pa.array(shared.value).take(indices)
+
+    return element(index)
 
 
 def in_pieces(batches: Batches, max_bytes: int = TEXT_PIECE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,11 @@ from postsignal.operators.lookup import Lookup
 from postsignal.operators.meta_features import META_FEATURES
 
 
+def usable_embeddings(embeddings: DataFrame, size: int) -> DataFrame:
+    """The rows whose ``embedding`` holds exactly ``size`` finite numbers."""
+    return embeddings.select("id", "embedding").where(is_usable_vector(F.col("embedding"), size))
+
+
 def checked_embeddings(posts: DataFrame, embeddings: DataFrame, size: int) -> DataFrame:
     """Each post's ``status`` (ok, invalid or missing) and, if ok, its ``norm`` and ``unit_embedding``."""
     usable = is_usable_vector(F.col("embedding"), size)
@@ -52,10 +57,9 @@ def with_stacked_features(posts: DataFrame, embeddings: DataFrame | None, size:
     meta = F.array(*META_FEATURES).cast("array<double>")
     if embeddings is None:
         return posts.withColumns({"has_embedding": F.lit(False), "features": meta})
-    usable = embeddings.select("id", "embedding").where(is_usable_vector(F.col("embedding"), size))
     vector = F.coalesce(F.col("embedding").cast("array<double>"), F.array_repeat(F.lit(0.0), size))
     return (
-        posts.join(usable.dropDuplicates(["id"]), "id", "left")
+        posts.join(usable_embeddings(embeddings, size).dropDuplicates(["id"]), "id", "left")
         .withColumns({"has_embedding": F.col("embedding").isNotNull(), "features": F.concat(vector, meta)})
         .drop("embedding")
     )

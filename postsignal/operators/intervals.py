@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsignal.functions.numbers import ceil_divide, is_finite
+from postsignal.functions.numbers import ceil_share, is_finite
 from postsignal.operators.lookup import Lookup
 from postsignal.operators.ranking import kth_smallest
 
@@ -119,12 +119,9 @@ def conformal_intervals(predictions: DataFrame, lower: float = 0.1, upper: float
     rows = predictions.where(_has_interval(lower, upper)).select("run_id", "id", "ups", low, high).distinct()
     score, margin = F.greatest(low - F.col("ups"), F.col("ups") - high), F.col("margin")
     calibrates = F.md5("id") < "8"
-
-    def rank(n: Column) -> Column:
-        return ceil_divide(target.numerator * (n + 1), F.lit(target.denominator))
-
-    margins = Lookup(kth_smallest(rows.where(calibrates), ["run_id"], score, rank, "margin"), "run_id")
-    return margins.attach(rows.where(~calibrates), "inner").select(
+    margins = kth_smallest(rows.where(calibrates), ["run_id"], score, lambda n: ceil_share(n + 1, target), "margin")
+    held_out = Lookup(margins.select("run_id", "margin"), "run_id").attach(rows.where(~calibrates), "inner")
+    return held_out.select(
         "run_id",
         "id",
         margin,

@@ -15,12 +15,18 @@ from postsignal.settings import Columns
 from postsignal.sources.keyed_table import newest_per_key
 from postsignal.sources.schemas import POST_COLUMNS
 
+LINE_COLUMNS = ("line_id", "source_file", "fetched_at", "line")
 NUMBER_FIELDS = ("created_utc", "ups")
 
 # Of two lines with the same id, the one that is greater in these columns is the newer crawl.
 CRAWL_ORDER = ("fetched_at", "line_id")
 
 
+def holds_lines(rows: DataFrame) -> bool:
+    """Whether a table holds the raw lines of dumps rather than typed posts."""
+    return set(LINE_COLUMNS) <= set(rows.columns)
+
+
 def parse_lines(lines: DataFrame, columns: Columns = Columns()) -> DataFrame:
     """Add the six typed post fields to every line, and the ``reason`` for rejecting it, if any.
 
@@ -55,7 +61,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("id").isNull()).select("line_id", "source_file", "fetched_at", "line", "reason")
+    return parsed.where(F.col("id").isNull()).select(*LINE_COLUMNS, "reason")
 
 
 def newest_crawls(posts: DataFrame) -> DataFrame:

@@ -23,33 +23,35 @@ class Lookup:
         """Add the table's columns to ``rows`` by a left or inner join. Null keys match nothing."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        return SaltedRows(rows, *self.keys).join(self.table, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join in which each hot key of ``rows``, null included, is shared by many tasks.
+class SaltedRows:
+    """Rows made ready for shuffle joins in which each hot key, null included, is shared by many tasks.
 
-    Only the hot keys' rows of ``table`` are copied. The salt is the input partition's number, which is
-    the same when a task is retried and also separates rows that are exact copies.
+    The salt is the input partition's number, which is the same when a task is retried and also separates
+    rows that are exact copies.
     """
-    spark = rows.sparkSession
-    salts = F.least(
-        F.ceil(F.count("*") / ROWS_PER_SALT.of(spark)), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    )
-    hot_keys = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), salts.alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
-        .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), "_salts")
-    )
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-        joined = side.join(F.broadcast(hot_keys), same_key, "left")
-        return joined.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
 
-    salted_rows = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return salted_rows.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    def __init__(self, rows: DataFrame, *keys: str):
+        spark = rows.sparkSession
+        most_salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT.of(spark)), F.lit(most_salts))
+        self.keys = list(keys)
+        self.hot_keys = checkpoint(
+            rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
+            .agg(F.count("*").alias("_rows"), salts.alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_rows"))
+            .limit(MAX_HOT_KEYS)
+        )
+        self.rows = self._with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """A left or inner join with ``table``, of which only the hot keys' rows are copied."""
+        copies = self._with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        return self.rows.join(copies.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _with_salts(self, side: DataFrame) -> DataFrame:
+        joined = side.join(F.broadcast(self.hot_keys), F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
+        return joined.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))

@@ -34,16 +34,16 @@ META_FEATURES = (
 
 def with_meta_features(split: DataFrame) -> DataFrame:
     """Add the meta features to both sides of a split. No test score enters them."""
-    return with_key_features(_with_row_features(split))
+    return with_key_features(with_row_features(split))
 
 
 def with_saved_meta_features(posts: DataFrame, totals: Mapping[str, DataFrame]) -> DataFrame:
     """Add the meta features to unlabelled posts, given each key's saved ``score_totals``."""
-    return with_saved_key_features(_with_row_features(posts), totals)
+    return with_saved_key_features(with_row_features(posts), totals)
 
 
-def _with_row_features(posts: DataFrame) -> DataFrame:
-    """These come before the joins, so that the text need not travel through a shuffle."""
+def with_row_features(posts: DataFrame) -> DataFrame:
+    """Add the features that depend on the post alone. Before any join, so that no text need be shuffled."""
     body = F.col("body")
     features = {**time_features(F.col("created_utc")), **style_features(body)}
     return posts.withColumns({**features, "readability": reading_ease(body)["readability"]})

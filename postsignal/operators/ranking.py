@@ -94,10 +94,14 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def kth_smallest(
     rows: DataFrame, keys: Sequence[str], value: Column, k: Callable[[Column], Column], name: str
 ) -> DataFrame:
-    """Each group's ``k(n)``-th smallest of its n non-null values; no row if ``k(n)`` exceeds n."""
+    """Each group's ``k(n)``-th smallest of its ``n`` non-null values, and the ``n_at_most`` not above it.
+
+    A group gives no row if ``k(n)`` exceeds n.
+    """
     rank = k(F.col("_n"))
     holds_rank = (F.col("_before") < rank) & (rank <= F.col("_through"))
-    return _distinct_values(rows, keys, value, holds_rank).select(*keys, F.col("_value").alias(name))
+    found = _distinct_values(rows, keys, value, holds_rank).select(*keys, "_value", "_n", "_through")
+    return found.toDF(*keys, name, "n", "n_at_most")
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, parts: int) -> DataFrame:

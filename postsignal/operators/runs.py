@@ -25,9 +25,13 @@ def finished(runs: DataFrame) -> DataFrame:
     return runs.dropna(subset="finished_at")
 
 
-def latest_run(runs: DataFrame) -> Row | None:
+def latest(runs: DataFrame) -> DataFrame:
     """The run that finished last, which need not be the one started last."""
-    return finished(runs).orderBy(*_latest_first()).first()
+    return finished(runs).orderBy(*_latest_first()).limit(1)
+
+
+def latest_run(runs: DataFrame) -> Row | None:
+    return latest(runs).first()
 
 
 def metrics_of_runs(runs: DataFrame, predictions: DataFrame) -> DataFrame:

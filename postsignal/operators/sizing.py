@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -25,6 +25,7 @@ class Limit(NamedTuple):
 SMALL_TABLE_BYTES = Limit("spark.postsignal.smallTableBytes", 128 << 20)
 ROWS_PER_SALT = Limit("spark.postsignal.rowsPerSalt", 1_000_000)
 MAX_SOLVER_FEATURES = Limit("spark.postsignal.maxSolverFeatures", 1 << 23)
+MAX_TASK_ROWS = Limit("spark.postsignal.maxBoostingTaskRows", 2_000_000)
 
 # How much larger than its compressed files a table is taken to be in memory.
 FILE_EXPANSION = 8
@@ -36,6 +37,10 @@ class Size(NamedTuple):
     rows: int
     is_small: bool
 
+    @classmethod
+    def of(cls, spark: SparkSession, n_rows: int, n_bytes: int | None) -> Size:
+        return cls(n_rows, (n_bytes or 0) < SMALL_TABLE_BYTES.of(spark))
+
 
 def input_bytes(rows: DataFrame) -> float:
     """The size of the files that ``rows`` reads, found without a job; infinite for other sources."""
@@ -51,16 +56,20 @@ def reads_little(rows: DataFrame) -> bool:
     return input_bytes(rows) * FILE_EXPANSION < SMALL_TABLE_BYTES.of(rows.sparkSession)
 
 
-def measure(stored: DataFrame) -> Size:
-    """Count the rows and bytes of a table that is cheap to scan."""
-    row_bytes = F.lit(8 * len(stored.columns))
-    for field in stored.schema:
+def size_aggregates(table: DataFrame) -> list[Column]:
+    """``n_rows`` and ``n_bytes`` of a table of numbers, strings and arrays of numbers."""
+    row_bytes = F.lit(8 * len(table.columns))
+    for field in table.schema:
         if isinstance(field.dataType, StringType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
             row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
-    return Size(n_rows, (n_bytes or 0) < SMALL_TABLE_BYTES.of(stored.sparkSession))
+    return [F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")]
+
+
+def measure(stored: DataFrame) -> Size:
+    """Count the rows and bytes of a table that is cheap to scan."""
+    return Size.of(stored.sparkSession, *stored.agg(*size_aggregates(stored)).first())
 
 
 def check_size(table: DataFrame) -> tuple[DataFrame, bool]:

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsignal.functions.numbers import ceil_divide, seeded_digest, seeded_draw
+from postsignal.functions.numbers import ceil_share, seeded_digest, seeded_draw
 from postsignal.operators.ranking import kth_smallest
 from postsignal.settings import SplitSettings
 
-# Each pass of the search for a cut reads this many more hexadecimal digits: 4,096 counts per stratum.
-DIGITS_PER_PASS = 3
-DIGEST_DIGITS = 32
+# Of n uniform digests, the one at any given share lies further than this over sqrt(n) from where it is
+# expected with a probability below 1e-13 (Dvoretzky-Kiefer-Wolfowitz).
+CUT_MARGIN = 4.0
 
 
 def labelled(posts: DataFrame) -> DataFrame:
@@ -34,50 +32,34 @@ def stratified_split(posts: DataFrame, settings: SplitSettings = SplitSettings()
     """The labelled posts with ``stratum`` (1 above the median score, else 0) and ``is_test``.
 
     Of a stratum's n posts, exactly the ``ceil(test_size * n)`` with the smallest digests are held out.
-    Only the median and one cut per stratum are computed here. The result is a plain projection of
-    ``posts``, which are neither sorted nor shuffled.
+    Only the median and one cut per stratum are computed here, in two scans of ``id`` and ``ups``. The result
+    is a plain projection of ``posts``, which are neither sorted nor shuffled.
     """
     posts = labelled(posts)
     # No score lies between the middle two, so the lower of them divides the posts as the median does.
-    middle = kth_smallest(posts, [], F.col("ups"), lambda n: ceil_divide(n, F.lit(2)), "ups").first()
-    posts = posts.withColumn("stratum", (F.col("ups") > (middle.ups if middle else 0)).cast("int"))
-    digest = seeded_digest(F.col("id"), settings.seed)
-    cuts = _find_cuts(posts.select("stratum", digest.alias("digest")), Fraction(str(settings.test_size)))
-    last_digest = _by_stratum({stratum: cut.prefix.ljust(DIGEST_DIGITS, "f") for stratum, cut in cuts.items()})
-    return posts.withColumn("is_test", digest <= last_digest)
-
-
-@dataclass
-class _Cut:
-    """The cut lies after the first ``wanted`` digests that start with ``prefix``."""
-
-    prefix: str = ""
-    wanted: int | None = None
-
-
-def _by_stratum(values: dict[int, str]) -> Column:
-    return F.when(F.col("stratum") == 1, values.get(1)).otherwise(values.get(0)).cast("string")
-
-
-def _find_cuts(digests: DataFrame, share: Fraction) -> dict[int, _Cut]:
-    """Narrow each cut down by counting digests per prefix, until it falls at the end of a prefix."""
-    cuts = {0: _Cut(), 1: _Cut()}
-    searching = dict(cuts)
-    for digits in range(DIGITS_PER_PASS, DIGEST_DIGITS + DIGITS_PER_PASS, DIGITS_PER_PASS):
-        prefixes = _by_stratum({stratum: cut.prefix for stratum, cut in searching.items()})
-        counts = (
-            digests.where(F.col("digest").startswith(prefixes))
-            .groupBy("stratum", F.substring("digest", 1, digits).alias("prefix"))
-            .agg(F.count("*").alias("n"))
-        )
-        searching = {}
-        for stratum, buckets in counts.toArrow().sort_by("prefix").to_pandas().groupby("stratum"):
-            cut, sizes = cuts[stratum], buckets.n.to_numpy()
-            wanted = cut.wanted or math.ceil(share * int(sizes.sum()))
-            index = np.searchsorted(sizes.cumsum(), wanted)
-            cut.prefix, cut.wanted = buckets.prefix.iloc[index], wanted - int(sizes[:index].sum())
-            if cut.wanted < sizes[index]:
-                searching[stratum] = cut
-        if not searching:
-            break
-    return cuts
+    middle = kth_smallest(posts, [], F.col("ups"), lambda n: ceil_share(n, Fraction(1, 2)), "ups").first()
+    if middle is None:
+        return posts.withColumns({"stratum": F.lit(0), "is_test": F.lit(False)})
+    posts = posts.withColumn("stratum", (F.col("ups") > middle.ups).cast("int"))
+    smaller_stratum = min(middle.n_at_most, middle.n - middle.n_at_most) or middle.n
+    order = F.concat(seeded_digest(F.col("id"), settings.seed), "id")
+    cuts = _find_cuts(posts, order, settings.test_size, margin=CUT_MARGIN / math.sqrt(smaller_stratum))
+    return posts.withColumn("is_test", order <= F.lit(cuts)[F.col("stratum")])
+
+
+def _find_cuts(posts: DataFrame, order: Column, share: float, margin: float) -> list[str]:
+    """The ``order`` of the last test post in each stratum.
+
+    Only digests within ``margin`` of ``share`` are ranked. The rest collapse into the two ends of that band
+    before the shuffle. Should a cut fall on an end, the search is repeated over all digests.
+    """
+    low = _digest_at(share - margin) if share > margin else ""
+    high = _digest_at(share + margin) if share + margin < 1 else "g"
+    clamped = F.least(F.greatest(order, F.lit(low)), F.lit(high))
+    found = kth_smallest(posts, ["stratum"], clamped, lambda n: ceil_share(n, Fraction(str(share))), "cut")
+    cuts = [row.cut for row in sorted(found.select("stratum", "cut").collect())]
+    return _find_cuts(posts, order, share, margin=1.0) if low in cuts or high in cuts else cuts
+
+
+def _digest_at(share: float) -> str:
+    return f"{int(share * 16**12):012x}"

@@ -43,6 +43,11 @@ def mean_score() -> Column:
     return mean_of(F.col("sum_ups"), F.col("n_scored"))
 
 
+def overall_mean(totals: DataFrame) -> float | None:
+    """The mean behind all the rows of ``score_totals`` together."""
+    return totals.agg(mean_of(F.sum("sum_ups"), F.sum("n_scored"))).first()[0]
+
+
 def update_totals(totals: DataFrame, removed: DataFrame, added: DataFrame, key: str) -> DataFrame:
     """``score_totals`` after some posts left and others came. A key without posts left disappears."""
     measures = ("n_posts", "n_scored", "sum_ups")
@@ -51,6 +56,24 @@ def update_totals(totals: DataFrame, removed: DataFrame, added: DataFrame, key:
     return changes.groupBy(key).agg(*(F.sum(name).alias(name) for name in measures)).where("n_posts > 0")
 
 
+class KeyMeans:
+    """Saved ``score_totals`` of each key, for posts that come one by one and so form no batch to count."""
+
+    def __init__(self, totals: Mapping[str, DataFrame]):
+        self.lookups = {key: Lookup(totals[key].select(key, "n_scored", "sum_ups"), key) for key in KEYS}
+        self.overall = overall_mean(totals[KEYS[0]])
+
+    def attach(self, posts: DataFrame) -> DataFrame:
+        """Add ``<key>_n`` and ``<key>_target_mean``: 0 and the mean of all posts for a null or unseen key."""
+        for key, lookup in self.lookups.items():
+            encoded = {
+                f"{key}_n": F.coalesce("n_scored", F.lit(0)),
+                f"{key}_target_mean": F.coalesce(mean_score(), F.lit(self.overall)),
+            }
+            posts = lookup.attach(posts).withColumns(encoded).drop("n_scored", "sum_ups")
+        return posts
+
+
 def with_post_counts(posts: DataFrame) -> DataFrame:
     """Add how many of the posts share each post's subreddit, and its author; 0 for a null key."""
     result = posts

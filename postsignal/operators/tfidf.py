@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from postsignal.functions.arrays import unit_length
 from postsignal.operators.batches import Batches, as_lists, in_pieces, map_batches
-from postsignal.operators.lookup import salted_join
-from postsignal.operators.sizing import Size, measure
+from postsignal.operators.lookup import SaltedRows
+from postsignal.operators.sizing import Size, measure, size_aggregates
 from postsignal.operators.terms import CharTerms, Terms, WordTerms, feature_name
 from postsignal.session import checkpoint, concurrently
 from postsignal.settings import VocabularySettings
@@ -34,29 +35,33 @@ def select_terms(totals: DataFrame, n_posts: int, min_posts: int = 1, max_terms:
     return kept.withColumn("idf", F.log((1 + n_posts) / (1 + F.col("n_posts"))) + 1)
 
 
-def _with_term_index(terms: DataFrame) -> DataFrame:
+def _with_term_index(terms: DataFrame) -> tuple[DataFrame, Size]:
     """Number the terms from 0 in code-point order: a distributed sort, then an offset per partition."""
     ordered = checkpoint(terms.orderBy("term").withColumn("term_index", F.monotonically_increasing_id()))
-    partition = F.shiftright("term_index", PARTITION_SHIFT).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    offsets = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))])
-    return ordered.withColumn("term_index", F.lit(offsets)[partition] + F.col("term_index") % 2**PARTITION_SHIFT)
+    partition = F.shiftright("term_index", PARTITION_SHIFT)
+    parts = sorted(ordered.groupBy(partition.alias("number")).agg(*size_aggregates(ordered)).collect())
+    *starts, n_rows = accumulate((part.n_rows for part in parts), initial=0)
+    offsets = dict(zip((part.number for part in parts), starts))
+    offset = F.lit([offsets.get(number, 0) for number in range(max(offsets, default=0) + 1)])[partition]
+    numbered = ordered.withColumn("term_index", offset + F.col("term_index") % 2**PARTITION_SHIFT)
+    return numbered, Size.of(terms.sparkSession, n_rows, sum(part.n_bytes for part in parts))
 
 
-@dataclass
 class Vocabulary:
     """One kind of terms and a stored table with a row per kept ``term``, its ``idf`` and any other columns."""
 
-    terms: Terms
-    table: DataFrame
+    def __init__(self, terms: Terms, table: DataFrame, size: Size | None = None):
+        self.terms = terms
+        self.table = table
+        self.size = size or measure(table)
 
     @classmethod
     def fit(cls, posts: DataFrame, terms: Terms, min_posts: int = 1, max_terms: int | None = None) -> Vocabulary:
-        return cls(terms, _with_term_index(select_terms(terms.totals(posts), posts.count(), min_posts, max_terms)))
+        return cls(terms, *_with_term_index(select_terms(terms.totals(posts), posts.count(), min_posts, max_terms)))
 
-    @cached_property
-    def size(self) -> Size:
-        return measure(self.table)
+    def with_table(self, table: DataFrame) -> Vocabulary:
+        """The same terms with other numbers beside them."""
+        return Vocabulary(self.terms, table, self.size)
 
     def save(self, folder: str) -> None:
         self.table.write.parquet(f"{folder}/terms")
@@ -111,7 +116,7 @@ class Vocabulary:
 
     def _weigh_by_join(self, posts: DataFrame, keep: list[str], carry: str) -> DataFrame:
         """For a vocabulary of any size. A group is one post's terms, and common terms are salted."""
-        known = salted_join(self.terms.counts(posts), self.table.drop("occurrences", "n_posts"), ["term"], "inner")
+        known = SaltedRows(self.terms.counts(posts), "term").join(self.table.drop("occurrences", "n_posts"))
         entry = F.struct("term", F.col(carry).alias("carried"), (F.col("occurrences") * F.col("idf")).alias("raw"))
         rows = known.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
         entries = F.coalesce("_entries", F.array())
@@ -140,6 +145,15 @@ class TfidfBundle:
             fits.append(partial(Vocabulary.fit, posts, CharTerms(settings.char_ngrams), 1, settings.max_chars))
         return cls(concurrently(posts.sparkSession, *fits))
 
+    def __iter__(self) -> Iterator[Vocabulary]:
+        return iter(self.vocabularies)
+
+    def numbered_throughout(self) -> TfidfBundle:
+        """The bundle with each vocabulary's ``term_index`` going on where the one before it ends."""
+        starts = accumulate((each.size.rows for each in self), initial=0)
+        indices = (F.col("term_index") + start for start in starts)
+        return TfidfBundle([each.with_table(each.table.withColumn("term_index", i)) for each, i in zip(self, indices)])
+
     @property
     def blocks(self) -> list[str]:
         return [vocabulary.terms.block for vocabulary in self.vocabularies]
@@ -153,7 +167,7 @@ class TfidfBundle:
         names = files.list_names(spark, folder)
         if not names:
             raise FileNotFoundError(f"No vocabularies in {folder}")
-        return cls([Vocabulary.load(spark, f"{folder}/{name}") for name in names])
+        return cls(concurrently(spark, *(partial(Vocabulary.load, spark, f"{folder}/{name}") for name in names)))
 
     def weigh(self, posts: DataFrame, keep: Sequence[str], carry: str = "term") -> DataFrame:
         """The columns ``keep``, and one column per block as ``Vocabulary.weigh`` makes it."""

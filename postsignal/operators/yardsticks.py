@@ -10,16 +10,15 @@ from postsignal.functions.times import month_label
 from postsignal.operators.lookup import Lookup
 from postsignal.operators.metrics import error_aggregates
 from postsignal.operators.splits import labelled
-from postsignal.operators.target_stats import mean_score, score_totals
+from postsignal.operators.target_stats import mean_score, overall_mean, score_totals
 
 
 def group_mean_errors(split: DataFrame) -> DataFrame:
     """Test errors per subreddit when it predicts its training mean, or else the overall training mean."""
     training = Lookup(score_totals(split.where(~F.col("is_test")), "subreddit"), "subreddit")
-    overall = training.table.agg(mean_of(F.sum("sum_ups"), F.sum("n_scored"))).first()[0]
     return (
         training.attach(split.where("is_test").dropna(subset="subreddit"))
-        .withColumn("prediction", F.coalesce(mean_score(), F.lit(overall)))
+        .withColumn("prediction", F.coalesce(mean_score(), F.lit(overall_mean(training.table))))
         .withColumn("residual", F.col("ups") - F.col("prediction"))
         .groupBy("subreddit", F.coalesce("n_scored", F.lit(0)).alias("n_train"), "prediction")
         .agg(*error_aggregates())

@@ -17,11 +17,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from postsignal.sources import files
+from postsignal.sources.tables import store
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 MAX_CONCURRENT_ACTIONS = 8
@@ -61,6 +63,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spill(rows: DataFrame, purpose: str) -> DataFrame:
+    """As ``checkpoint``, but as Parquet: for a wide table whose readers each need a few of its columns."""
+    return store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, also where it is not installed."""
     package = Path(__file__).parent
@@ -87,16 +94,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in config}
+def session_defaults(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session has not set itself."""
+    unset = [key for key in config if spark.conf.get(key, None) is None]
     try:
-        for key, value in config.items():
-            spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.set(key, config[key])
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)

@@ -7,6 +7,7 @@ from typing import Any, TypeVar
 
 LINEAR_KINDS = ("ridge", "lasso", "elasticnet")
 EMBEDDING_REGRESSORS = ("elasticnet", "trees")
+MAX_LEAVES = 256
 
 Section = TypeVar("Section")
 
@@ -76,13 +77,20 @@ class LinearSettings:
         _require(self.alpha >= 0, "alpha must not be negative")
         _require(0 <= self.l1_ratio <= 1, "l1_ratio must lie between 0 and 1")
 
+    def penalties(self, n_rows: int) -> tuple[float, float]:
+        """l1 and l2 of the same objective written as ``mean(error^2) / 2 + l1 * |w|_1 + l2 * |w|^2 / 2``."""
+        if self.kind == "ridge":
+            return 0.0, self.alpha / n_rows
+        l1_ratio = 1.0 if self.kind == "lasso" else self.l1_ratio
+        return self.alpha * l1_ratio, self.alpha * (1 - l1_ratio)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Gradient-boosted regression trees.
 
-    ``trees_per_pass`` trees are started with every pass over the training rows. More of them mean
-    fewer passes, but splits that are chosen on older residuals.
+    ``trees_per_pass`` trees are started with every pass over the training rows, and share the rows among
+    them to find their splits. With 1, every split is found on all rows, at a pass per tree.
     """
 
     n_trees: int = 300
@@ -92,16 +100,16 @@ class TreeSettings:
     min_leaf_rows: int = 20
     feature_share: float = 0.9
     max_bins: int = 32
-    trees_per_pass: int = 1
+    trees_per_pass: int = 8
     seed: int = 42
 
     def __post_init__(self) -> None:
         _require(self.n_trees >= 1 and self.trees_per_pass >= 1, "Tree counts must be at least 1")
         _require(0 < self.learning_rate <= 1, "learning_rate must lie above 0 and be at most 1")
         _require(0 < self.feature_share <= 1, "feature_share must lie above 0 and be at most 1")
-        _require(1 <= self.max_depth <= 12, "max_depth must lie between 1 and 12")
+        _require(self.max_depth >= 1 and self.min_leaf_rows >= 1, "max_depth and min_leaf_rows must be at least 1")
         _require(2 <= self.max_bins <= 255, "max_bins must lie between 2 and 255")
-        _require(self.max_leaves >= 2 and self.min_leaf_rows >= 1, "A tree needs two non-empty leaves")
+        _require(2 <= self.max_leaves <= MAX_LEAVES, f"max_leaves must lie between 2 and {MAX_LEAVES}")
 
 
 @dataclass(frozen=True)
@@ -125,9 +133,7 @@ class Settings:
     quantile_trees: int = 200
 
     hash_slots: int = 2**15
-    hashed_trees: TreeSettings = TreeSettings(
-        n_trees=80, learning_rate=0.1, max_leaves=64, max_depth=6, min_leaf_rows=1, feature_share=1.0
-    )
+    hashed_trees: TreeSettings = TreeSettings(80, learning_rate=0.1, max_leaves=64, max_depth=6, feature_share=1.0)
 
     def __post_init__(self) -> None:
         _require(

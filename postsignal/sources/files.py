@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import uuid
+import re
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +15,11 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def safe_name(text: str) -> str:
+    """``text`` as one folder name that is neither hidden nor a pattern. Different texts give different names."""
+    return re.sub(r"[^\w-]|^_", lambda found: f"~{ord(found[0]):x}~", text, flags=re.ASCII) or "~"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -25,6 +30,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, names at least one file or folder."""
     file_system, location = _resolve(spark, pattern)
@@ -60,12 +70,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a JSON file that appears under its name only when it is whole."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    write_bytes(spark, draft, json.dumps(document, indent=2).encode())
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
-        raise FileExistsError(path)
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

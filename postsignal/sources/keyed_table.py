@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsignal.sources.tables import empty_table
 from postsignal.sources.versions import Version, Versions
 
 SNAPSHOT = "snapshot"
@@ -22,21 +25,20 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
+@dataclass
 class KeyedTable:
-    """A snapshot and the batches of changed rows written after it; the later row of a key wins.
+    """A snapshot and the batches of changed rows written after it. Keys are never null.
 
+    Of the rows with the same key, the one greatest in ``order`` wins, and of those the one written last.
     An upsert writes only the changed rows, so its cost follows the batch and not the table. Writing the
     same batch again changes nothing. After ``max_batches`` of them the table is rewritten as one snapshot.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str], max_batches: int = 32
-    ):
-        self.spark = spark
-        self.schema = schema
-        self.keys = list(keys)
-        self.max_batches = max_batches
-        self.versions = Versions(spark, root)
+    versions: Versions
+    schema: StructType | str
+    keys: list[str]
+    order: Sequence[str] = ()
+    max_batches: int = 32
 
     def version(self) -> int:
         """The number of the last complete write, 0 before the first."""
@@ -44,20 +46,24 @@ class KeyedTable:
         return newest.number if newest else 0
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at ``version``."""
+        """The table as it is now, or as it was at ``version``. Only rows of changed keys are regrouped."""
         snapshot, batches = self._parts(version)
         if snapshot is None:
-            return self.spark.createDataFrame([], self.schema)
+            return self._scan()
         stored = self._scan(snapshot)
         if not batches:
             return stored
-        untouched = stored.join(self._scan(*batches), self.keys, "left_anti")
-        return untouched.unionByName(self._newest(batches)).select(stored.columns)
-
-    def written_between(self, after: int, until: int) -> DataFrame:
-        """The newest row of every key that was upserted after one version, up to another."""
-        batches = [v for v in self.versions.newest_first() if v.label == CHANGES and after < v.number <= until]
-        return self._newest(batches) if batches else self.spark.createDataFrame([], self.schema)
+        changed = self._scan(*batches).select(self.keys)
+        rivals = [self._scan(batch).withColumn("_version", F.lit(batch.number)) for batch in batches]
+        if self.order:
+            rivals.append(stored.join(changed, self.keys, "left_semi").withColumn("_version", F.lit(0)))
+        winners = newest_per_key(reduce(DataFrame.unionByName, rivals), self.keys, [*self.order, "_version"])
+        return winners.select(stored.columns).unionByName(stored.join(changed, self.keys, "left_anti"))
+
+    def keys_written(self, after: int, until: int) -> DataFrame:
+        """The keys of the upserts after one version, which is at least the first, up to another."""
+        later = takewhile(lambda version: version.number > after, self.versions.newest_first())
+        return self._scan(*(v for v in later if v.label == CHANGES and v.number <= until)).select(self.keys)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once."""
@@ -81,10 +87,6 @@ class KeyedTable:
         return None, []
 
     def _scan(self, *versions: Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
-
-    def _newest(self, batches: list[Version]) -> DataFrame:
-        if len(batches) == 1:
-            return self._scan(*batches)
-        numbered = (self._scan(batch).withColumn("_batch", F.lit(batch.number)) for batch in batches)
-        return newest_per_key(reduce(DataFrame.union, numbered), self.keys, ["_batch"]).drop("_batch")
+        if not versions:
+            return empty_table(self.versions.spark, self.schema)
+        return self.versions.spark.read.schema(self.schema).parquet(*(version.path for version in versions))

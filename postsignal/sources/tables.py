@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import TypedDict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +23,14 @@ CSV_OPTIONS = {
 }
 
 
+class StoredTable(TypedDict):
+    """All it takes to read a written table again, in a form that JSON can hold."""
+
+    path: str
+    format: str
+    schema: str
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -29,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to have no rows."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def is_parquet(path: str) -> bool:
     """Inputs are Parquet if their name says so, and JSON lines otherwise."""
     return path.rstrip("/").endswith((".parquet", ".pq"))
@@ -78,4 +94,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A null marker that no text holds keeps quoted empty strings."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, nullValue="￿").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, nullValue="\uffff").csv(path)
+
+
+def write_tables(folder: str, file_format: str, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
+    """Write each table as "csv" or "parquet" under its name in ``folder``."""
+    written = {}
+    for name, rows in tables.items():
+        written[name] = StoredTable(path=f"{folder}/{name}", format=file_format, schema=rows.schema.toDDL())
+        if file_format == "csv":
+            write_csv(rows, written[name]["path"])
+        else:
+            rows.write.parquet(written[name]["path"])
+    return written
+
+
+def read_stored(spark: SparkSession, table: StoredTable) -> DataFrame:
+    if table["format"] == "csv":
+        return read_csv(spark, table["path"], table["schema"])
+    return spark.read.schema(table["schema"]).parquet(table["path"])

@@ -10,9 +10,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from postsignal.sources import files
+from postsignal.sources import files, tables
 
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -61,3 +61,8 @@ class Versions:
         path = f"{self.root}/v{number:06d}" + (f"-{label}" if label else "")
         yield path
         files.write_bytes(self.spark, f"{path}/{COMPLETE_MARKER}", b"")
+
+    def store(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add a version that is one Parquet table, and return the table as stored."""
+        with self.add(label) as folder:
+            return tables.store(rows, folder)
