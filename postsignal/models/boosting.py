@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import io
 import math
-import pickle
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -26,18 +25,19 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from postsignal.models.binning import BinnedRows, Bins
+from postsignal.models.blocks import BLOCK_STORAGE, cached_blocks
 from postsignal.models.boosting_pass import LEAF_STATISTICS, OVERLAPS, Block, Pass, Topic, Work
 from postsignal.models.losses import Loss
 from postsignal.models.trees import UNUSED, Trees
 from postsignal.operators.batches import Batches, map_batches
 from postsignal.operators.sizing import MAX_TASK_ROWS
-from postsignal.session import shared_folder, ship_package
+from postsignal.session import ship_package
 from postsignal.settings import TreeSettings
 from postsignal.sources import files
 
@@ -72,7 +72,7 @@ class BoostedTrees:
             for number in range(max(fit.n_passes for fit in fits)):
                 if number and number % PASSES_PER_REFRESH == 0:
                     refresh = Pass(shared_bins, settings, [fit.hand_over() for fit in fits])
-                    cached.append(cached[-1].map(refresh.catch_up).persist(StorageLevel.MEMORY_AND_DISK))
+                    cached.append(cached[-1].map(refresh.catch_up).persist(BLOCK_STORAGE))
                 results = Pass(shared_bins, settings, [fit.work(number) for fit in fits]).run(cached[-1])
                 for model, fit in enumerate(fits):
                     fit.advance(number, {topic: result for topic, result in results.items() if topic.model == model})
@@ -209,15 +209,7 @@ def _partitions(rows: DataFrame, n_rows: int, settings: TreeSettings) -> int:
 
 
 def _training_blocks(rows: DataFrame, bins: Broadcast[Bins], n_models: int, partitions: int) -> RDD[Block]:
-    """The binned rows: cached for speed, and checkpointed so that a lost executor costs only a read."""
-
-    def to_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = Block(bins.value.apply(batch["features"]), np.tile(batch["label"].to_numpy(), (n_models, 1)))
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    dealt = rows.repartition(partitions, "id").select(F.col("label").cast("double"), "features")
-    blocks = map_batches(dealt, to_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    shared_folder(rows.sparkSession)
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    return blocks
+    def to_block(batch: pa.RecordBatch) -> Block:
+        return Block(bins.value.apply(batch["features"]), np.tile(batch["label"].to_numpy(), (n_models, 1)))
+
+    return cached_blocks(rows.repartition(partitions, "id").select(F.col("label").cast("double"), "features"), to_block)

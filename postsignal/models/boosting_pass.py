@@ -1,8 +1,4 @@
-"""One pass of boosting over the training rows: what tasks add up, and how their sums are merged.
-
-Passes run on a cached RDD of numpy blocks, as Spark ML's own tree learners do. A fit makes dozens of them,
-and each would otherwise be planned and converted to Arrow anew.
-"""
+"""One pass of boosting over the training rows: what tasks add up, and how their sums are merged."""
 
 from __future__ import annotations
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ class LinearModel:
             fitIntercept=settings.fit_intercept,
             solver=solver,
             maxIter=settings.max_iterations,
-            tol=settings.tolerance,
+            tol=settings.tolerance**2,
         ).fit(rows)
         if fitted.summary.totalIterations >= settings.max_iterations:
             logger.warning("The %s fit stopped at max_iterations before it converged.", settings.kind)
@@ -78,6 +79,20 @@ class LinearModel:
         return cls(np.array(document["coefficients"]), document["intercept"])
 
 
+class Problem(NamedTuple):
+    """The column to fit, and how."""
+
+    label: str
+    settings: LinearSettings
+
+
+class ScaledFit(NamedTuple):
+    """Each column's largest absolute value, and models of the columns divided by it."""
+
+    max_abs: np.ndarray
+    models: list[LinearModel]
+
+
 def sparse_vectors(rows: DataFrame, keep: list[str], indices: Column, values: Column, width: int) -> DataFrame:
     """The columns ``keep`` and a sparse ML vector ``features``, from ascending indices and their values.
 

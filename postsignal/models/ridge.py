@@ -1,0 +1,184 @@
+"""Ridge regression on a sparse matrix by conjugate gradients, with one Spark pass per step.
+
+Spark ML's solver standardises every column first. Character n-grams are nearly linear combinations of each
+other, and after that scaling they need three to four times as many passes for the same accuracy.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postsignal.models.blocks import cached_blocks
+from postsignal.models.linear import LinearModel, Problem, ScaledFit
+from postsignal.operators.batches import settle_worker
+from postsignal.settings import LinearSettings
+
+logger = logging.getLogger(__name__)
+
+Total = TypeVar("Total")
+
+# Steps are scaled down only along columns whose sum of squares is well above this: the very common terms.
+CURVATURE_FLOOR = 1_000.0
+
+# Tasks' sums are merged in stages, so that no process takes in more than this many bytes of them.
+MERGE_BYTES = 256 << 20
+
+
+def fit_ridge(rows: DataFrame, width: int, problems: Sequence[Problem]) -> ScaledFit:
+    """Fit each problem on sparse rows of ``indices`` and ``values``.
+
+    All problems share the passes. What is broadcast and merged is a vector of ``width`` numbers for each.
+    """
+    labels = F.array(*(F.col(label).cast("double") for label, _ in problems)).alias("labels")
+    blocks = cached_blocks(rows.select(F.col("indices").cast("array<int>"), "values", labels), _Block.of)
+    try:
+        moments = _merged(blocks, lambda part: _Moments.of(part, width, len(problems)), width * (len(problems) + 3))
+        if moments.n == 0:
+            raise ValueError("There are no training rows.")
+        searches = [_Search(moments, i, settings) for i, (_, settings) in enumerate(problems)]
+        while going := [search for search in searches if not search.is_done()]:
+            products = _gram_products(blocks, np.array([search.probe() for search in going]))
+            for search, product in zip(going, products):
+                search.step(product)
+    finally:
+        blocks.unpersist()
+    return ScaledFit(moments.max_abs, [search.model() for search in searches])
+
+
+class _Block(NamedTuple):
+    """Sparse rows one after the other, and their labels with one line per problem."""
+
+    lengths: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> _Block:
+        indices, values, labels = (column.flatten().to_numpy() for column in batch.columns)
+        lengths = batch["indices"].value_lengths().to_numpy()
+        return cls(lengths, indices, values.astype(np.float32), labels.reshape(batch.num_rows, -1).T)
+
+
+class _Moments(NamedTuple):
+    n: int
+    max_abs: np.ndarray
+    sums: np.ndarray
+    squares: np.ndarray
+    label_sums: np.ndarray
+    label_squares: np.ndarray
+    label_products: np.ndarray
+
+    @classmethod
+    def of(cls, blocks: Iterable[_Block], width: int, n_labels: int) -> _Moments:
+        n, (max_abs, sums, squares) = 0, np.zeros((3, width))
+        (label_sums, label_squares), label_products = np.zeros((2, n_labels)), np.zeros((n_labels, width))
+        for block in blocks:
+            indices, values = block.indices.astype(np.intp), block.values.astype(np.float64)
+            n += len(block.lengths)
+            np.maximum.at(max_abs, indices, np.abs(values))
+            np.add.at(sums, indices, values)
+            np.add.at(squares, indices, values * values)
+            label_sums += block.labels.sum(axis=1)
+            label_squares += np.square(block.labels).sum(axis=1)
+            for products, label in zip(label_products, block.labels):
+                np.add.at(products, indices, values * np.repeat(label, block.lengths))
+        return cls(n, max_abs, sums, squares, label_sums, label_squares, label_products)
+
+    def __add__(self, other: _Moments) -> _Moments:
+        summed = _Moments(*(mine + theirs for mine, theirs in zip(self, other)))
+        return summed._replace(max_abs=np.maximum(self.max_abs, other.max_abs))
+
+
+class _Search:
+    """Conjugate gradients on the normal equations of one problem.
+
+    Scaling and centring are applied to the vectors here, so the matrix stays sparse and is never rewritten.
+    """
+
+    def __init__(self, moments: _Moments, label: int, settings: LinearSettings):
+        self.settings, self.n = settings, moments.n
+        self.scale = 1 / np.where(moments.max_abs == 0, 1.0, moments.max_abs)
+        centring = settings.fit_intercept / moments.n
+        self.means, self.label_mean = centring * moments.sums * self.scale, centring * moments.label_sums[label]
+        self.curvature = moments.squares * self.scale**2 - self.n * self.means**2 + settings.alpha + CURVATURE_FLOOR
+        self.coefficients = np.zeros(len(self.scale))
+        self.descent = moments.label_products[label] * self.scale - self.n * self.label_mean * self.means
+        self.direction = self.descent / self.curvature
+        self.slope = _dot(self.descent, self.direction)
+        self.objectives = [moments.label_squares[label] - self.n * self.label_mean**2]
+        self.rounding = np.finfo(np.float64).eps * moments.label_squares[label]
+
+    def is_done(self) -> bool:
+        """Progress comes in spurts, so it is judged over the last quarter of the steps."""
+        steps = len(self.objectives) - 1
+        gained = self.objectives[steps * 3 // 4] - self.objectives[-1]
+        if self.slope <= self.rounding or (steps > 4 and gained <= self.settings.tolerance * self.objectives[-1]):
+            return True
+        return steps >= self.settings.max_iterations
+
+    def probe(self) -> np.ndarray:
+        """The vector whose product with the stored matrix's Gram matrix the next step needs."""
+        return self.direction * self.scale
+
+    def step(self, product: np.ndarray) -> None:
+        centred = product * self.scale - self.n * _dot(self.means, self.direction) * self.means
+        bend = centred + self.settings.alpha * self.direction
+        length = self.slope / _dot(self.direction, bend)
+        self.coefficients += length * self.direction
+        self.descent -= length * bend
+        self.objectives.append(self.objectives[-1] - length * self.slope)
+        scaled, earlier_slope = self.descent / self.curvature, self.slope
+        self.slope = _dot(self.descent, scaled)
+        self.direction = scaled + self.slope / earlier_slope * self.direction
+
+    def model(self) -> LinearModel:
+        if len(self.objectives) > self.settings.max_iterations:
+            logger.warning("The ridge fit stopped at max_iterations before it converged.")
+        return LinearModel(self.coefficients, float(self.label_mean - _dot(self.means, self.coefficients)))
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Without BLAS, whose idle threads would spin on the cores that local tasks need."""
+    return np.einsum("i,i", left, right)
+
+
+def _gram_products(blocks: RDD[_Block], vectors: np.ndarray) -> np.ndarray:
+    """``X.T @ X @ vector`` for each line of ``vectors``."""
+    shared = blocks.context.broadcast(vectors)
+
+    def multiply(part: Iterable[_Block]) -> np.ndarray:
+        products = np.zeros_like(shared.value)
+        for block in part:
+            lengths, indices = block.lengths[block.lengths > 0], block.indices.astype(np.intp)
+            starts, values = lengths.cumsum() - lengths, block.values.astype(np.float64)
+            for vector, product in zip(shared.value, products):
+                outputs = np.add.reduceat(vector.take(indices) * values, starts)
+                np.add.at(product, indices, np.repeat(outputs, lengths) * values)
+        return products
+
+    try:
+        return _merged(blocks, multiply, vectors.size)
+    finally:
+        shared.destroy()
+
+
+def _merged(blocks: RDD[_Block], summarise: Callable[[Iterable[_Block]], Total], n_numbers: int) -> Total:
+    def per_partition(part: Iterable[_Block]) -> Iterator[Total]:
+        settle_worker()
+        yield summarise(part)
+
+    fan_in = max(MERGE_BYTES // (8 * max(n_numbers, 1)), 2)
+    depth = math.ceil(math.log(blocks.getNumPartitions() + 1, fan_in))
+    if depth == 0:
+        return summarise([])
+    return blocks.mapPartitions(per_partition).treeReduce(lambda left, right: left + right, depth)

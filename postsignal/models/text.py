@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
+import numpy as np
 from pyspark.ml.feature import MaxAbsScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsignal.functions.arrays import dot
-from postsignal.models.linear import LinearModel, sparse_vectors
+from postsignal.models.linear import LinearModel, Problem, ScaledFit, sparse_vectors
+from postsignal.models.ridge import fit_ridge
 from postsignal.models.wide_linear import fit_wide
 from postsignal.operators.batches import element_of
 from postsignal.operators.lookup import Lookup
@@ -41,7 +43,7 @@ class TextModel:
         cls, posts: DataFrame, stop_words: Sequence[str], vocabulary: VocabularySettings, linear: LinearSettings
     ) -> TextModel:
         """Fit ``label`` on the cleaned ``body`` of posts with unique ids."""
-        return TrainingMatrix(posts, ["label"], stop_words, vocabulary).solve("label", linear)
+        return fit_text_models(posts, stop_words, vocabulary, [Problem("label", linear)])[0]
 
     @classmethod
     def from_coefficients(cls, table: DataFrame, intercept: float, stop_words: Sequence[str]) -> TextModel:
@@ -80,62 +82,62 @@ class TextModel:
         return cls(TfidfBundle.load(spark, f"{folder}/vocabularies"), intercept)
 
 
-class TrainingMatrix:
-    """The scaled TF-IDF matrix of training posts, built once for any number of fits on its ``labels``.
+def fit_text_models(
+    posts: DataFrame, stop_words: Sequence[str], vocabulary: VocabularySettings, problems: Sequence[Problem]
+) -> list[TextModel]:
+    """One model per problem, all on the same vocabularies and the same matrix.
 
-    Up to ``MAX_SOLVER_FEATURES`` columns it is a table of ML vectors for Spark ML. Beyond that it is a table
-    of entries, and the coefficients never leave the cluster.
+    Up to ``MAX_SOLVER_FEATURES`` columns, the solvers send the coefficients to every task. Beyond that the
+    coefficients are a table and never leave the cluster.
     """
-
-    def __init__(
-        self, posts: DataFrame, labels: Sequence[str], stop_words: Sequence[str], settings: VocabularySettings
-    ):
-        self.bundle = TfidfBundle.fit(posts, stop_words, settings).numbered_throughout()
-        width = sum(each.size.rows for each in self.bundle)
-        weighed = self.bundle.weigh(posts, ["id", *labels], "term_index")
-        arrays = {
-            name: F.concat(*(F.col(block)[part] for block in self.bundle.blocks))
-            for name, part in (("indices", "term_index"), ("values", "weight"))
-        }
-        rows, is_narrow = weighed.withColumns(arrays), width <= MAX_SOLVER_FEATURES.of(posts.sparkSession)
-        self.matrix = _Vectors(rows, list(labels), width) if is_narrow else _Entries(rows, list(labels))
-
-    def solve(self, label: str, settings: LinearSettings) -> TextModel:
-        tables, intercept = self.matrix.solve(label, settings, [each.table for each in self.bundle])
-        fitted = [
-            each.with_table(table.select("term", "idf", "max_abs", "coefficient"))
-            for each, table in zip(self.bundle, tables)
-        ]
-        return TextModel(TfidfBundle(fitted), intercept)
-
-
-class _Vectors:
-    def __init__(self, rows: DataFrame, labels: list[str], width: int):
-        vectors = checkpoint(sparse_vectors(rows, labels, F.col("indices"), F.col("values"), max(width, 1)))
-        if vectors.isEmpty():
-            raise ValueError("There are no training rows.")
-        scaler = MaxAbsScaler(inputCol="features", outputCol="scaled").fit(vectors)
-        self.max_abs = scaler.maxAbs.toArray()
-        self.rows = scaler.transform(vectors).select(*labels, F.col("scaled").alias("features"))
-
-    def solve(self, label: str, settings: LinearSettings, tables: list[DataFrame]) -> tuple[list[DataFrame], float]:
-        """The vocabulary ``tables`` with ``max_abs`` and ``coefficient``, and the intercept."""
-        model = LinearModel.fit(self.rows.select(F.col(label).alias("label"), "features"), settings)
-        fitted = {"max_abs": self.max_abs, "coefficient": model.coefficients}
-        columns = {name: element_of(self.rows.sparkSession, values, "term_index") for name, values in fitted.items()}
-        return [table.withColumns(columns) for table in tables], model.intercept
-
-
-class _Entries:
-    def __init__(self, rows: DataFrame, labels: list[str]):
-        self.rows = checkpoint(rows.select("id", *labels, "indices", "values"))
-        entries = self.rows.select("id", F.explode(F.map_from_arrays("indices", "values")).alias("feature", "value"))
-        self.max_abs = Lookup(entries.groupBy("feature").agg(F.max("value").alias("max_abs")), "feature")
-        scaled = self.max_abs.attach(entries).withColumn("value", F.col("value") / F.col("max_abs"))
-        self.entries = checkpoint(scaled.drop("max_abs"))
-
-    def solve(self, label: str, settings: LinearSettings, tables: list[DataFrame]) -> tuple[list[DataFrame], float]:
-        """The vocabulary ``tables`` with ``max_abs`` and ``coefficient``, and the intercept."""
-        coefficients, intercept = fit_wide(self.entries, self.rows.select("id", F.col(label).alias("label")), settings)
-        fitted = coefficients.join(self.max_abs.table, "feature").withColumnRenamed("feature", "term_index")
-        return [table.join(fitted, "term_index") for table in tables], intercept
+    bundle = TfidfBundle.fit(posts, stop_words, vocabulary).numbered_throughout()
+    width = sum(each.size.rows for each in bundle)
+    labels = sorted({label for label, _ in problems})
+    rows = bundle.weigh(posts, ["id", *labels], "term_index").select(
+        "id",
+        *labels,
+        F.concat(*(f"{block}.term_index" for block in bundle.blocks)).alias("indices"),
+        F.concat(*(f"{block}.weight" for block in bundle.blocks)).alias("values"),
+    )
+    if width > MAX_SOLVER_FEATURES.of(posts.sparkSession):
+        return _fit_as_tables(bundle, rows, problems)
+    all_ridge = all(settings.kind == "ridge" for _, settings in problems)
+    max_abs, models = (fit_ridge if all_ridge else _fit_with_spark_ml)(rows, width, problems)
+    return [_with_vectors(bundle, max_abs, model) for model in models]
+
+
+def _fit_with_spark_ml(rows: DataFrame, width: int, problems: Sequence[Problem]) -> ScaledFit:
+    labels = sorted({label for label, _ in problems})
+    vectors = checkpoint(sparse_vectors(rows, labels, F.col("indices"), F.col("values"), max(width, 1)))
+    if vectors.isEmpty():
+        raise ValueError("There are no training rows.")
+    scaler = MaxAbsScaler(inputCol="features", outputCol="scaled").fit(vectors)
+    scaled = scaler.transform(vectors)
+    models = [
+        LinearModel.fit(scaled.select(label, "scaled").toDF("label", "features"), settings)
+        for label, settings in problems
+    ]
+    return ScaledFit(scaler.maxAbs.toArray(), models)
+
+
+def _with_vectors(bundle: TfidfBundle, max_abs: np.ndarray, model: LinearModel) -> TextModel:
+    spark = bundle.vocabularies[0].table.sparkSession
+    vectors = {"max_abs": max_abs, "coefficient": model.coefficients}
+    columns = [element_of(spark, values, "term_index").alias(name) for name, values in vectors.items()]
+    fitted = [each.with_table(each.table.select("term", "idf", *columns)) for each in bundle]
+    return TextModel(TfidfBundle(fitted), model.intercept)
+
+
+def _fit_as_tables(bundle: TfidfBundle, rows: DataFrame, problems: Sequence[Problem]) -> list[TextModel]:
+    rows = checkpoint(rows)
+    entries = rows.select("id", F.inline(F.arrays_zip("indices", "values"))).toDF("id", "feature", "value")
+    max_abs = Lookup(entries.groupBy("feature").agg(F.max("value").alias("max_abs")), "feature")
+    scaled = checkpoint(max_abs.attach(entries).selectExpr("id", "feature", "value / max_abs as value"))
+    models = []
+    for label, settings in problems:
+        coefficients, intercept = fit_wide(scaled, rows.select("id", F.col(label).alias("label")), settings)
+        by_index = coefficients.join(max_abs.table, "feature").withColumnRenamed("feature", "term_index")
+        columns = "term", "idf", "max_abs", "coefficient"
+        fitted = [each.with_table(each.table.join(by_index, "term_index").select(*columns)) for each in bundle]
+        models.append(TextModel(TfidfBundle(fitted), intercept))
+    return models

@@ -46,7 +46,7 @@ def fit_wide(entries: DataFrame, labels: DataFrame, settings: LinearSettings) ->
     point = problem.start()
     first_slack, step, recent = point.slack, point.step, deque([point.objective], STEP_MEMORY)
     for _ in range(settings.max_iterations):
-        if point.slack <= settings.tolerance * first_slack:
+        if point.slack <= settings.tolerance**2 * first_slack:
             break
         candidate = problem.move(point, step)
         if candidate.objective > max(recent):

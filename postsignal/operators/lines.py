@@ -80,6 +80,13 @@ def with_standard_names(posts: DataFrame, columns: Columns = Columns()) -> DataF
     return posts.select(fields)
 
 
+def typed_posts(source: DataFrame, columns: Columns = Columns()) -> DataFrame:
+    """The six post fields, not yet cleaned, of a typed table or of the newest crawls among dump lines."""
+    if holds_lines(source):
+        return newest_crawls(accepted(parse_lines(source, columns))).select(*POST_COLUMNS)
+    return accepted(with_standard_names(source, columns))
+
+
 def cleaned(posts: DataFrame) -> DataFrame:
     """The posts with ``body`` cleaned and lower-cased, as all features and models expect it."""
     return spread(posts).withColumn("body", clean_text(F.col("body")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postsignal.models.boosting import BoostedTrees
 from postsignal.models.losses import SquaredError
 from postsignal.operators.hashing import as_sparse_rows, hashed_features
-from postsignal.operators.lines import accepted, holds_lines, newest_crawls, parse_lines, with_standard_names
+from postsignal.operators.lines import typed_posts
 from postsignal.operators.metrics import error_aggregates
 from postsignal.operators.splits import hash_split
 from postsignal.plans.publishing import export_sample
@@ -29,11 +29,7 @@ class HashedRun(NamedTuple):
 
 def preprocess_hashed(spark: SparkSession, source: str, output: str, settings: Settings = Settings()) -> DataFrame:
     """Replace the feature table at ``output`` with that of the Parquet or JSON-lines posts at ``source``."""
-    rows = read_source(spark, source)
-    if holds_lines(rows):
-        posts = newest_crawls(accepted(parse_lines(rows, settings.columns)))
-    else:
-        posts = with_standard_names(rows, settings.columns)
+    posts = typed_posts(read_source(spark, source), settings.columns)
     with Versions(spark, output).add() as folder:
         written = write_tables(folder, "parquet", {"features": hashed_features(posts, settings.hash_slots)})
         files.write_json(spark, f"{folder}/manifest.json", {"hash_slots": settings.hash_slots, **written})

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from postsignal.functions.numbers import from_target, to_target
 from postsignal.models.boosting import BoostedTrees
+from postsignal.models.linear import Problem
 from postsignal.models.losses import SquaredError
-from postsignal.models.text import TrainingMatrix
+from postsignal.models.text import TextModel, fit_text_models
 from postsignal.operators.ranking import exact_median
 from postsignal.plans.model_input import FeatureTable, Split
 from postsignal.plans.training import MEAN
@@ -30,10 +31,12 @@ def sweep_ridge(split: Split, stop_words: Sequence[str], alphas: Sequence[float]
     ``median_ae`` is in score points for all of them.
     """
     labels = {name: to_target(F.col("ups"), log1p) for log1p, name in TARGETS.items()}
-    matrix = TrainingMatrix(split.training.withColumns(labels), list(labels), stop_words, settings.vocabulary)
+    choices = list(product(alphas, TARGETS))
+    ridge = replace(settings.baseline, kind="ridge")
+    problems = [Problem(TARGETS[log1p], replace(ridge, alpha=alpha)) for alpha, log1p in choices]
+    models = fit_text_models(split.training.withColumns(labels), stop_words, settings.vocabulary, problems)
 
-    def test_errors(alpha: float, log1p: bool) -> DataFrame:
-        model = matrix.solve(TARGETS[log1p], replace(settings.baseline, kind="ridge", alpha=alpha))
+    def test_errors(model: TextModel, alpha: float, log1p: bool) -> DataFrame:
         return model.predict(split.test, ["ups"]).select(
             F.lit(float(alpha)).alias("alpha"),
             F.lit(log1p).alias("log1p_target"),
@@ -41,8 +44,8 @@ def sweep_ridge(split: Split, stop_words: Sequence[str], alphas: Sequence[float]
             F.abs(F.col("ups") - from_target(F.col("output"), log1p)).alias("abs_error"),
         )
 
-    fits = (partial(test_errors, *choice) for choice in product(alphas, TARGETS))
-    errors = spill(reduce(DataFrame.union, concurrently(split.rows.sparkSession, *fits)), "sweep")
+    tests = (partial(test_errors, model, *choice) for model, choice in zip(models, choices))
+    errors = spill(reduce(DataFrame.union, concurrently(split.rows.sparkSession, *tests)), "sweep")
     keys = ["alpha", "log1p_target"]
     best_first = Window.partitionBy("log1p_target").orderBy("target_rmse", F.desc("alpha"))
     return (

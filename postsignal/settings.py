@@ -62,7 +62,8 @@ class LinearSettings:
 
     ridge minimises ``sum(error^2) + alpha * |w|^2``. elasticnet minimises
     ``mean(error^2) / 2 + alpha * (l1_ratio * |w|_1 + (1 - l1_ratio) * |w|^2 / 2)``,
-    and lasso is the same with an ``l1_ratio`` of 1.
+    and lasso is the same with an ``l1_ratio`` of 1. A fit aims to bring the objective to within the share
+    ``tolerance`` of its minimum.
     """
 
     kind: str = "ridge"
@@ -70,7 +71,7 @@ class LinearSettings:
     l1_ratio: float = 0.5
     fit_intercept: bool = True
     max_iterations: int = 1000
-    tolerance: float = 1e-7
+    tolerance: float = 5e-4
 
     def __post_init__(self) -> None:
         _require(self.kind in LINEAR_KINDS, f"Unknown linear model {self.kind!r}; use one of {LINEAR_KINDS}")
@@ -125,7 +126,7 @@ class Settings:
 
     embedding_size: int = 64
     embedding_regressor: str = "elasticnet"
-    embedding_linear: LinearSettings = LinearSettings("elasticnet", alpha=0.1, l1_ratio=0.1, tolerance=1e-12)
+    embedding_linear: LinearSettings = LinearSettings("elasticnet", alpha=0.1, l1_ratio=0.1, tolerance=1e-6)
     embedding_trees: TreeSettings = TreeSettings(n_trees=100, learning_rate=0.1, feature_share=1.0)
 
     trees: TreeSettings = TreeSettings()
