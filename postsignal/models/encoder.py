@@ -9,6 +9,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,9 +99,19 @@ class OnnxEncoder:
         return onnxruntime.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
 
 
+@dataclass
+class _ByValue:
+    """Unpickles as ``encoder``, even if its class was defined in a script that the workers cannot import."""
+
+    encoder: SentenceEncoder
+
+    def __reduce__(self) -> tuple[Any, ...]:
+        return cloudpickle.loads, (cloudpickle.dumps(self.encoder),)
+
+
 def encode_posts(posts: DataFrame, encoder: SentenceEncoder, normalise: bool = False) -> DataFrame:
     """``id`` and ``embedding`` of every cleaned post, without a shuffle. Each worker loads the encoder once."""
-    shared = posts.sparkSession.sparkContext.broadcast(encoder)
+    shared = posts.sparkSession.sparkContext.broadcast(_ByValue(encoder))
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
