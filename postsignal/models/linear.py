@@ -1,20 +1,15 @@
-"""Ridge, lasso and elastic net on Spark ML's ``LinearRegression``."""
+"""Linear models, and their fit on dense features with Spark ML's ``LinearRegression``."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from postsignal.functions.arrays import dot
 from postsignal.settings import LinearSettings
@@ -23,7 +18,10 @@ from postsignal.sources import files
 logger = logging.getLogger(__name__)
 
 # Up to this many features, one pass collects the normal equations and no further pass is needed.
-MAX_ONE_PASS_FEATURES = 1_024
+MAX_ONE_PASS_FEATURES = 2_048
+
+# Steps on the normal equations read no data, so this many of them count as one of ``max_iterations``.
+CHEAP_STEPS_PER_ITERATION = 100
 
 
 @dataclass
@@ -32,39 +30,35 @@ class LinearModel:
     intercept: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: LinearSettings, solver: str = "l-bfgs") -> LinearModel:
-        """Fit ``label`` on the vector column ``features``. The rows are read several times.
+    def fit(cls, rows: DataFrame, width: int, settings: LinearSettings) -> LinearModel:
+        """Fit ``label`` on ``features``, an array of ``width`` numbers. The rows are read several times.
 
-        Spark divides the label by its standard deviation before it applies the L2 penalty, and averages
-        the squared errors. The penalties are converted so that it minimises what ``settings`` states.
+        Spark divides the label by its standard deviation before it applies the L2 penalty. The penalties are
+        converted so that it minimises what ``settings`` states.
         """
-        spread = F.stddev_pop("label") if solver == "normal" else F.stddev_samp("label")
+        one_pass = width <= MAX_ONE_PASS_FEATURES
+        spread = F.stddev_pop("label") if one_pass else F.stddev_samp("label")
         n, deviation, mean = rows.agg(F.count("*"), spread, F.avg("label")).first()
         if n == 0:
             raise ValueError("There are no training rows.")
         if not deviation and (settings.fit_intercept or not mean):
-            return cls(np.zeros(rows.first().features.size), mean)
+            return cls(np.zeros(width), mean)
         l1, l2 = settings.penalties(n)
         l2 *= deviation or 0.0
+        max_steps = settings.max_iterations * (CHEAP_STEPS_PER_ITERATION if one_pass else 1)
         fitted = LinearRegression(
             regParam=l1 + l2,
             elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
             standardization=False,
             fitIntercept=settings.fit_intercept,
-            solver=solver,
-            maxIter=settings.max_iterations,
+            solver="normal" if one_pass else "l-bfgs",
+            maxIter=max_steps,
             tol=settings.tolerance**2,
-        ).fit(rows)
-        if fitted.summary.totalIterations >= settings.max_iterations:
+        ).fit(rows.select("label", array_to_vector("features").alias("features")))
+        if fitted.summary.totalIterations >= max_steps:
             logger.warning("The %s fit stopped at max_iterations before it converged.", settings.kind)
         return cls(fitted.coefficients.toArray(), fitted.intercept)
 
-    @classmethod
-    def fit_arrays(cls, rows: DataFrame, width: int, settings: LinearSettings) -> LinearModel:
-        """As ``fit``, for ``features`` that are arrays of ``width`` numbers."""
-        vectors = rows.select("label", array_to_vector("features").alias("features"))
-        return cls.fit(vectors, settings, "normal" if width <= MAX_ONE_PASS_FEATURES else "l-bfgs")
-
     def output(self, features: Column) -> Column:
         """The prediction for an array of features."""
         return self.intercept + dot(features, F.lit(self.coefficients))
@@ -77,36 +71,3 @@ class LinearModel:
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         document = files.read_json(spark, f"{folder}/linear.json")
         return cls(np.array(document["coefficients"]), document["intercept"])
-
-
-class Problem(NamedTuple):
-    """The column to fit, and how."""
-
-    label: str
-    settings: LinearSettings
-
-
-class ScaledFit(NamedTuple):
-    """Each column's largest absolute value, and models of the columns divided by it."""
-
-    max_abs: np.ndarray
-    models: list[LinearModel]
-
-
-def sparse_vectors(rows: DataFrame, keep: list[str], indices: Column, values: Column, width: int) -> DataFrame:
-    """The columns ``keep`` and a sparse ML vector ``features``, from ascending indices and their values.
-
-    SQL has no cast to the vector type, but Arrow batches in its layout can be declared to be of it.
-    """
-    layout = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(width).alias("size"),
-        indices.cast("array<int>").alias("indices"),
-        values.alias("values"),
-    )
-    schema = StructType([*(rows.schema[name] for name in keep), StructField("features", VectorUDT())])
-
-    def unchanged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches
-
-    return rows.select(*keep, layout.alias("features")).mapInArrow(unchanged, schema)

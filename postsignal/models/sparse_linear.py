@@ -1,0 +1,119 @@
+"""Ridge, lasso and elastic net on a sparse matrix, with one Spark pass per step of the search.
+
+Spark ML's ``LinearRegression`` standardises every column whatever it is told. On TF-IDF matrices that costs it
+three to ten times as many passes for the same accuracy, and it cannot share them among several fits.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import add
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postsignal.models.blocks import cached_blocks
+from postsignal.models.linear import LinearModel
+from postsignal.models.searches import Moments, Search
+from postsignal.operators.batches import settle_worker
+from postsignal.settings import LinearSettings
+
+Total = TypeVar("Total")
+
+# Tasks' sums are merged in stages, so that no process takes in more than this many bytes of them.
+MERGE_BYTES = 256 << 20
+
+
+class Problem(NamedTuple):
+    """The column to fit, and how."""
+
+    label: str
+    settings: LinearSettings
+
+
+def fit_sparse(rows: DataFrame, width: int, problems: Sequence[Problem]) -> tuple[np.ndarray, list[LinearModel]]:
+    """Each column's largest absolute value, and for each problem a model of the columns divided by it.
+
+    ``rows`` hold the arrays ``indices`` and ``values``. All problems share the passes. What is broadcast and
+    merged is a vector of ``width`` numbers for each.
+    """
+    labels = F.array(*(F.col(label).cast("double") for label, _ in problems)).alias("labels")
+    blocks = cached_blocks(rows.select(F.col("indices").cast("array<int>"), "values", labels), _Block.of)
+    try:
+        moments = _merged(blocks, lambda part: _moments(part, width, len(problems)), width * (len(problems) + 3))
+        if moments.n == 0:
+            raise ValueError("There are no training rows.")
+        searches = [Search.start(moments, label, problem.settings) for label, problem in enumerate(problems)]
+        while going := [search for search in searches if not search.is_done()]:
+            products = _gram_products(blocks, np.array([search.probe() for search in going]))
+            for search, product in zip(going, products):
+                search.step(product)
+    finally:
+        blocks.unpersist()
+    return moments.max_abs, [search.model() for search in searches]
+
+
+class _Block(NamedTuple):
+    """Sparse rows one after the other, and their labels with one line per problem."""
+
+    lengths: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> _Block:
+        indices, values, labels = (column.flatten().to_numpy() for column in batch.columns)
+        lengths = batch["indices"].value_lengths().to_numpy()
+        return cls(lengths, indices, values.astype(np.float32), labels.reshape(batch.num_rows, -1).T)
+
+
+def _moments(blocks: Iterable[_Block], width: int, n_labels: int) -> Moments:
+    n, (max_abs, sums, squares) = 0, np.zeros((3, width))
+    (label_sums, label_squares), label_products = np.zeros((2, n_labels)), np.zeros((n_labels, width))
+    for block in blocks:
+        indices, values = block.indices.astype(np.intp), block.values.astype(np.float64)
+        n += len(block.lengths)
+        np.maximum.at(max_abs, indices, np.abs(values))
+        np.add.at(sums, indices, values)
+        np.add.at(squares, indices, values * values)
+        label_sums += block.labels.sum(axis=1)
+        label_squares += np.square(block.labels).sum(axis=1)
+        for products, label in zip(label_products, block.labels):
+            np.add.at(products, indices, values * np.repeat(label, block.lengths))
+    return Moments(n, max_abs, sums, squares, label_sums, label_squares, label_products)
+
+
+def _gram_products(blocks: RDD[_Block], vectors: np.ndarray) -> np.ndarray:
+    """``X.T @ X @ vector`` for each line of ``vectors``."""
+    shared = blocks.context.broadcast(vectors)
+
+    def multiply(part: Iterable[_Block]) -> np.ndarray:
+        products = np.zeros(shared.value.shape)
+        for block in part:
+            lengths, indices = block.lengths[block.lengths > 0], block.indices.astype(np.intp)
+            starts, values = lengths.cumsum() - lengths, block.values.astype(np.float64)
+            for vector, product in zip(shared.value, products):
+                outputs = np.add.reduceat(values * vector.take(indices), starts)
+                np.add.at(product, indices, values * np.repeat(outputs, lengths))
+        return products
+
+    try:
+        return _merged(blocks, multiply, vectors.size)
+    finally:
+        shared.destroy()
+
+
+def _merged(blocks: RDD[_Block], summarise: Callable[[Iterable[_Block]], Total], n_numbers: int) -> Total:
+    def per_partition(part: Iterable[_Block]) -> Iterator[Total]:
+        settle_worker()
+        yield summarise(part)
+
+    fan_in = max(MERGE_BYTES // (8 * max(n_numbers, 1)), 2)
+    depth = math.ceil(math.log(blocks.getNumPartitions() + 1, fan_in))
+    return blocks.mapPartitions(per_partition).treeReduce(add, depth) if depth else summarise([])

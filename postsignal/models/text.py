@@ -8,13 +8,12 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.ml.feature import MaxAbsScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsignal.functions.arrays import dot
-from postsignal.models.linear import LinearModel, Problem, ScaledFit, sparse_vectors
-from postsignal.models.ridge import fit_ridge
+from postsignal.models.linear import LinearModel
+from postsignal.models.sparse_linear import Problem, fit_sparse
 from postsignal.models.wide_linear import fit_wide
 from postsignal.operators.batches import element_of
 from postsignal.operators.lookup import Lookup
@@ -87,7 +86,7 @@ def fit_text_models(
 ) -> list[TextModel]:
     """One model per problem, all on the same vocabularies and the same matrix.
 
-    Up to ``MAX_SOLVER_FEATURES`` columns, the solvers send the coefficients to every task. Beyond that the
+    Up to ``MAX_SOLVER_FEATURES`` coefficients in all, the solver sends them to every task. Beyond that the
     coefficients are a table and never leave the cluster.
     """
     bundle = TfidfBundle.fit(posts, stop_words, vocabulary).numbered_throughout()
@@ -99,27 +98,12 @@ def fit_text_models(
         F.concat(*(f"{block}.term_index" for block in bundle.blocks)).alias("indices"),
         F.concat(*(f"{block}.weight" for block in bundle.blocks)).alias("values"),
     )
-    if width > MAX_SOLVER_FEATURES.of(posts.sparkSession):
+    if width * len(problems) > MAX_SOLVER_FEATURES.of(posts.sparkSession):
         return _fit_as_tables(bundle, rows, problems)
-    all_ridge = all(settings.kind == "ridge" for _, settings in problems)
-    max_abs, models = (fit_ridge if all_ridge else _fit_with_spark_ml)(rows, width, problems)
+    max_abs, models = fit_sparse(rows, width, problems)
     return [_with_vectors(bundle, max_abs, model) for model in models]
 
 
-def _fit_with_spark_ml(rows: DataFrame, width: int, problems: Sequence[Problem]) -> ScaledFit:
-    labels = sorted({label for label, _ in problems})
-    vectors = checkpoint(sparse_vectors(rows, labels, F.col("indices"), F.col("values"), max(width, 1)))
-    if vectors.isEmpty():
-        raise ValueError("There are no training rows.")
-    scaler = MaxAbsScaler(inputCol="features", outputCol="scaled").fit(vectors)
-    scaled = scaler.transform(vectors)
-    models = [
-        LinearModel.fit(scaled.select(label, "scaled").toDF("label", "features"), settings)
-        for label, settings in problems
-    ]
-    return ScaledFit(scaler.maxAbs.toArray(), models)
-
-
 def _with_vectors(bundle: TfidfBundle, max_abs: np.ndarray, model: LinearModel) -> TextModel:
     spark = bundle.vocabularies[0].table.sparkSession
     vectors = {"max_abs": max_abs, "coefficient": model.coefficients}

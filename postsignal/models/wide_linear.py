@@ -1,39 +1,38 @@
 """Ridge, lasso and elastic net with more coefficients than one machine should hold.
 
-Spark ML sends the whole coefficient vector to every task. Here the coefficients are a table, and each step of
-a spectral proximal-gradient method (Wright, Nowak and Figueiredo, 2009) is two joins with the matrix.
+No coefficient vector is sent to the tasks. The coefficients are a table, and each step of a spectral
+proximal-gradient search is two joins with the matrix.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import deque
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsignal.models.searches import STEP_MEMORY, SpectralProximalGradient, has_levelled_off
 from postsignal.operators.lookup import SaltedRows
 from postsignal.session import checkpoint
 from postsignal.settings import LinearSettings
 
 logger = logging.getLogger(__name__)
 
-# A step stands if it does not raise the objective above the worst of this many before it.
-STEP_MEMORY = 10
+# The same objective may come out this much higher when its terms are added in another order.
+ROUNDING = 1e-12
 
 
 class _Point(NamedTuple):
     """``table`` holds each ``feature``'s ``coefficient``, ``gradient`` and ``curvature``.
 
-    ``step`` is the step size that the move to this point suggests, and ``slack`` is 0 at the minimum.
+    ``step`` is the step size that the move to this point suggests.
     """
 
     table: DataFrame
     intercept: float
     objective: float
     step: float
-    slack: float
 
 
 def fit_wide(entries: DataFrame, labels: DataFrame, settings: LinearSettings) -> tuple[DataFrame, float]:
@@ -44,16 +43,16 @@ def fit_wide(entries: DataFrame, labels: DataFrame, settings: LinearSettings) ->
     """
     problem = _Problem(entries, labels, settings)
     point = problem.start()
-    first_slack, step, recent = point.slack, point.step, deque([point.objective], STEP_MEMORY)
+    step, objectives = point.step, [point.objective]
     for _ in range(settings.max_iterations):
-        if point.slack <= settings.tolerance**2 * first_slack:
+        if has_levelled_off(objectives, SpectralProximalGradient.patience, settings.tolerance):
             break
         candidate = problem.move(point, step)
-        if candidate.objective > max(recent):
+        if candidate.objective > max(objectives[-STEP_MEMORY:]) * (1 + ROUNDING):
             step = min(step / 2, candidate.step)
         else:
             point, step = candidate, candidate.step
-            recent.append(point.objective)
+            objectives.append(point.objective)
     else:
         logger.warning("The %s fit stopped at max_iterations before it converged.", settings.kind)
     return point.table.select("feature", "coefficient"), point.intercept
@@ -72,13 +71,10 @@ class _Problem:
         return self._evaluate(features.withColumns(dict.fromkeys(("coefficient", "change", "gradient"), F.lit(0.0))))
 
     def move(self, point: _Point, step: float) -> _Point:
-        moved = self._proximal_step(step)
-        return self._evaluate(point.table.withColumns({"coefficient": moved, "change": moved - F.col("coefficient")}))
-
-    def _proximal_step(self, step: float) -> Column:
         reach = step / F.col("curvature")
         target = F.col("coefficient") - reach * F.col("gradient")
-        return F.when(F.abs(target) > reach * self.l1, target - F.signum(target) * reach * self.l1).otherwise(0.0)
+        moved = F.when(F.abs(target) > reach * self.l1, target - F.signum(target) * reach * self.l1).otherwise(0.0)
+        return self._evaluate(point.table.withColumns({"coefficient": moved, "change": moved - F.col("coefficient")}))
 
     def _evaluate(self, table: DataFrame) -> _Point:
         """``table`` has new coefficients, their ``change``, and the gradient from before it."""
@@ -94,11 +90,10 @@ class _Problem:
         gradient = self.l2 * coefficient - F.col("pull")
         table = table.join(pulls, "feature").withColumns({"turn": gradient - F.col("gradient"), "gradient": gradient})
         table = checkpoint(table.drop("pull"))
-        penalty, distance, bend, slack = table.agg(
+        penalty, distance, bend = table.agg(
             F.sum(self.l1 * F.abs(coefficient) + self.l2 / 2 * coefficient**2),
             F.sum(curvature * change**2),
             F.sum(change * F.col("turn")),
-            F.sum(curvature * (self._proximal_step(1.0) - coefficient) ** 2),
         ).first()
         objective = (variance + (mean - intercept) ** 2) / 2 + penalty
-        return _Point(table, intercept, objective, distance / bend if bend > 0 else 1.0, slack)
+        return _Point(table, intercept, objective, distance / bend if bend > 0 else 1.0)

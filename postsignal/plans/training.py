@@ -111,7 +111,7 @@ def fit_text(split: Split, stop_words: Sequence[str], settings: Settings) -> Fit
 def fit_embedding_regressor(table: FeatureTable, settings: Settings) -> Fitted:
     if settings.embedding_regressor == "trees":
         return fit_trees(table, settings.embedding_trees, settings)
-    model = LinearModel.fit_arrays(table.training, len(table.names), settings.embedding_linear)
+    model = LinearModel.fit(table.training, len(table.names), settings.embedding_linear)
     return Fitted({"model": model}, _predictions(table.test, model.output(F.col("features")), settings))
 
 
