@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from postsignal.functions.arrays import bind
 
 # Unicode White_Space and the separators U+001C to U+001F. Java's \s knows only the ASCII ones.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+
+# Any run of white space but a single plain space, which is by far the most common and needs no replacing.
+ODD_SPACING = rf"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))"
 
 # What counts as a fenced code block, a link, an emoji and a word of two or more characters.
 CODE_BLOCK = r"(?s)```.*?```"
@@ -34,7 +37,7 @@ def lower_case(text: Column) -> Column:
 
 def clean_lightly(text: Column) -> Column:
     """Turn each link, and then each run of white space, into one space. Null stays null."""
-    return F.regexp_replace(F.regexp_replace(text, LINK, " "), f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(F.regexp_replace(text, LINK, " "), ODD_SPACING, " ")
 
 
 def clean_text(text: Column, lowercase: bool = True) -> Column:
@@ -88,7 +91,7 @@ def reading_ease(cleaned: Column) -> dict[str, Column]:
 
     A syllable is a run of vowels, and a word without vowels has one.
     """
-    words = _count(cleaned, "[^ ]+")
+    words = F.size(F.split(cleaned, " ")) - (cleaned == "").cast("int")
     sentences = F.greatest(_count(cleaned, "[.!?]+"), F.lit(1))
     words_with_vowels = _count(cleaned, "[aeiouy][^ ]*")
     syllables = _count(cleaned, "[aeiouy]+") + words - words_with_vowels

@@ -42,13 +42,15 @@ class Trees(NamedTuple):
 
     def leaves(self, rows: BinnedRows, bins: Bins) -> np.ndarray:
         """The leaf of every row, with one line per tree."""
-        leaves = np.zeros((len(self.value), len(rows)), np.int16)
+        leaves = np.zeros((len(self.value), len(rows)), np.uint8)
         split_bin = self.split_bin[:, : self.n_leaves.max() - 1]
         columns, line = np.unique(bins.column[split_bin], return_inverse=True)
         table = rows.table(bins, columns)
-        for i, bound in enumerate(split_bin.astype(table.dtype).T):
-            moves = (leaves == self.split_leaf[:, i, None]) & (table[line[:, i]] > bound[:, None])
-            np.maximum(leaves, moves * np.int16(i + 1), out=leaves)
+        # As a byte, UNUSED is 255, which is above every leaf.
+        split_leaf, bound = self.split_leaf.astype(np.uint8), split_bin.astype(table.dtype)
+        for i in range(bound.shape[1]):
+            moves = (leaves == split_leaf[:, i, None]) & (table[line[:, i]] > bound[:, i, None])
+            np.maximum(leaves, moves.view(np.uint8) * np.uint8(i + 1), out=leaves)
         return leaves
 
     def outputs(self, rows: BinnedRows, bins: Bins) -> np.ndarray:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsignal.functions.text import clean_lightly, lower_case, ngrams, tokens
 from postsignal.functions.times import utc_date, utc_hour
 from postsignal.operators.sizing import spread
-from postsignal.session import concurrently
 
 PLAIN_FEATURES = ("hour", "weekday", "length")
 
@@ -32,9 +31,9 @@ def hashed_features(posts: DataFrame, slots: int) -> DataFrame:
     )
     for kind, width in widths.items():
         rows = HashingTF(inputCol=kind, outputCol=f"{kind}_counts", numFeatures=width).transform(rows)
-    fits = [partial(IDF(inputCol=f"{kind}_counts", outputCol=f"{kind}_tfidf").fit, rows) for kind in widths]
-    for model in concurrently(posts.sparkSession, *fits):
-        rows = model.transform(rows)
+    for kind, idf in zip(widths, np.split(_idf(rows, slots), [slots])):
+        weigh = ElementwiseProduct(scalingVec=DenseVector(idf), inputCol=f"{kind}_counts", outputCol=f"{kind}_tfidf")
+        rows = weigh.transform(rows)
     return rows.select(
         "id",
         "label",
@@ -51,18 +50,23 @@ def hashed_features(posts: DataFrame, slots: int) -> DataFrame:
     )
 
 
-def hashed_width(slots: int) -> int:
-    return slots + slots // 2 + len(PLAIN_FEATURES)
+def _side_by_side(unigram_slots: Column, bigram_slots: Column, slots: int, n_further: int) -> Column:
+    """The slots of both blocks in one numbering, followed by the next ``n_further`` numbers."""
+    further = [slots + slots // 2 + i for i in range(n_further)]
+    return F.concat(unigram_slots, F.transform(bigram_slots, lambda slot: slot + slots), F.lit(further))
+
+
+def _idf(rows: DataFrame, slots: int) -> np.ndarray:
+    """The idf of both blocks from one pass. A further slot, which every post occupies, counts the posts."""
+    occupied = (F.unwrap_udt(f"{kind}_counts")["indices"] for kind in ("unigram", "bigram"))
+    counts = rows.select(F.explode(_side_by_side(*occupied, slots, 1)).alias("slot")).groupBy("slot").count().toArrow()
+    n_posts = np.bincount(counts["slot"], counts["count"], minlength=slots + slots // 2 + 1)
+    return np.log((n_posts[-1] + 1) / (n_posts[:-1] + 1))
 
 
 def as_sparse_rows(features: DataFrame, slots: int) -> DataFrame:
     """``id``, ``label``, and both hashed blocks and the plain features as one sparse row. Null counts as 0."""
-    first_plain = slots + slots // 2
-    indices = F.concat(
-        "unigram_slots",
-        F.transform("bigram_slots", lambda slot: slot + slots),
-        F.lit(list(range(first_plain, hashed_width(slots)))),
-    )
+    indices = _side_by_side(F.col("unigram_slots"), F.col("bigram_slots"), slots, len(PLAIN_FEATURES))
     plain = F.array(*(F.coalesce(name, F.lit(0.0)) for name in PLAIN_FEATURES))
     values = F.concat("unigram_weights", "bigram_weights", plain)
     return features.select("id", "label", F.struct(indices.alias("indices"), values.alias("values")).alias("features"))

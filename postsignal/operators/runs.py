@@ -80,7 +80,8 @@ def ensemble_against_members(predictions: DataFrame, members: list[str]) -> Data
     """The metrics of the ensemble and of each member on the same posts, with the last member's scores."""
 
     def candidate(name: Column, is_ensemble: bool, prediction: Column) -> Column:
-        return F.struct(name.alias("candidate"), F.lit(is_ensemble).alias("is_ensemble"), prediction.alias("prediction"))
+        flag = F.lit(is_ensemble).alias("is_ensemble")
+        return F.struct(name.alias("candidate"), flag, prediction.alias("prediction"))
 
     candidates = F.array_append(
         F.transform("votes", lambda vote: candidate(vote["run_id"], False, vote["prediction"])),

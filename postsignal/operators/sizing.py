@@ -29,7 +29,7 @@ MAX_TASK_ROWS = Limit("spark.postsignal.maxBoostingTaskRows", 2_000_000)
 
 # How much larger than its compressed files a table is taken to be in memory.
 FILE_EXPANSION = 8
-MIN_TASK_BYTES = 128 << 10
+MIN_TASK_BYTES = 96 << 10
 MAX_TASK_BYTES = 128 << 20
 
 
@@ -86,11 +86,15 @@ def check_size(table: DataFrame) -> tuple[DataFrame, bool]:
 def spread(rows: DataFrame, key: str = "id") -> DataFrame:
     """Share out an input of a few files among the cores before costly work on each row.
 
-    An input with enough files or bytes to occupy the cluster is returned as it is, without a shuffle.
+    An input with enough files or bytes to occupy half of the cluster is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows)
-    if size >= cores * MAX_TASK_BYTES:
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    if 2 * size >= cores * MAX_TASK_BYTES:
         return rows
     tasks = min(cores, math.ceil(size / MIN_TASK_BYTES))
-    return rows.repartition(tasks, key) if tasks > len(rows.inputFiles()) else rows
+    return rows.repartition(tasks, key) if tasks >= 2 * max(len(rows.inputFiles()), 1) else rows
+
+
+def distinct_ids(rows: DataFrame) -> DataFrame:
+    """One of the copies of each id. In a large input they shrink before the shuffle, however many there are."""
+    return spread(rows).dropDuplicates(["id"])

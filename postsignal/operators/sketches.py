@@ -14,7 +14,7 @@ from postsignal.operators.batches import Batches, in_pieces, map_batches
 from postsignal.operators.metrics import scored
 from postsignal.operators.target_stats import by_key
 from postsignal.operators.terms import Terms, WordTerms, feature_name
-from postsignal.session import checkpoint
+from postsignal.session import checkpoint, session_defaults
 
 # An approximate percentile is off by at most 1 / accuracy in rank.
 MEDIAN_ACCURACY = 1_000
@@ -23,6 +23,9 @@ TAIL_ACCURACY = 10_000
 # A HyperLogLog sketch with 2^14 registers has a relative standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 
+# A task sorts its input once it has met this many groups. Their sketches take under 100 MB.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2000"}
+
 
 def approx_score_medians(posts: DataFrame) -> DataFrame:
     """The exact count and mean, and the estimated median, of the scores of each subreddit and author."""
@@ -95,11 +98,11 @@ def approx_cardinalities(posts: DataFrame, terms: WordTerms) -> DataFrame:
         # The sketch skips empty strings, so it is fed hashes.
         return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_REGISTER_BITS)
 
-    sketches = checkpoint(
-        posts.select("subreddit", "author", F.posexplode_outer(terms.source()).alias("place", "term"))
-        .groupBy("subreddit")
-        .agg(F.count_if(first_of_post).alias("n_posts"), *(sketch(v).alias(name) for name, v in counted.items()))
-    )
+    occurrences = posts.select("subreddit", "author", F.posexplode_outer(terms.listed()).alias("place", "term"))
+    aggregates = [sketch(value).alias(name) for name, value in counted.items()]
+    sketches = occurrences.groupBy("subreddit").agg(F.count_if(first_of_post).alias("n_posts"), *aggregates)
+    with session_defaults(posts.sparkSession, SKETCHES_IN_MEMORY):
+        sketches = checkpoint(sketches)
     per_subreddit = sketches.dropna(subset="subreddit").select(
         F.lit("subreddit").alias("scope"),
         F.col("subreddit").alias("label"),

@@ -34,19 +34,24 @@ def top_terms(posts: DataFrame, vocabulary: Vocabulary, key: str, k: int = 20) -
     return top.select(key, "term", "position", "total_weight", "n_posts")
 
 
-def summarise_rows(matrix: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The size, sum and heaviest feature of each row of a matrix with ``term_index`` and ``weight`` arrays.
+def summarised_matrix(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each post's ``term_index`` and ``weight`` arrays, with their size, their sum and their heaviest entry.
 
     The arrays are in term order, so a tie for the heaviest goes to the first term.
     """
+    matrix = vocabulary.weigh(posts, ["id"], "term_index").select("id", f"{vocabulary.terms.block}.*")
     weights = F.col("weight")
-    summary = matrix.select(
-        "id",
-        F.size(weights).alias("n_features"),
-        total(weights).alias("weight_sum"),
-        F.get("term_index", (F.array_position(weights, F.array_max(weights)) - 1).cast("int")).alias("term_index"),
-        F.array_max(weights).alias("top_weight"),
-    )
-    names = vocabulary.table.select("term_index", feature_name(vocabulary.terms, F.col("term")).alias("top_feature"))
-    named = Lookup(names, "term_index").attach(summary)
+    summary = {
+        "n_features": F.size(weights),
+        "weight_sum": total(weights),
+        "top_index": F.get("term_index", (F.array_position(weights, F.array_max(weights)) - 1).cast("int")),
+        "top_weight": F.array_max(weights),
+    }
+    return matrix.withColumns(summary)
+
+
+def row_summaries(matrix: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The summaries in a ``summarised_matrix``, with the name of each row's heaviest feature."""
+    names = vocabulary.table.select("term_index", feature_name(vocabulary.terms, F.col("term")))
+    named = Lookup(names.toDF("top_index", "top_feature"), "top_index").attach(matrix)
     return named.select("id", "n_features", "weight_sum", "top_feature", "top_weight")

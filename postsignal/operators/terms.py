@@ -5,6 +5,7 @@ Terms are counted within each post's own row, so posts are never shuffled to cou
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
@@ -19,6 +20,8 @@ from postsignal.functions.arrays import value_counts
 from postsignal.functions.text import ngrams, tokens
 from postsignal.operators.batches import Batches, in_pieces, map_batches, owners
 
+TOTALS = "term string, occurrences bigint, n_posts bigint"
+
 
 class Occurrences(NamedTuple):
     """Every occurrence of a term in a batch: its ``row``, and its ``term`` as an index into ``names``."""
@@ -47,8 +50,40 @@ class Occurrences(NamedTuple):
         return np.bincount(self.term, minlength=len(self.names))
 
 
+class Terms(ABC):
+    """A kind of terms. ``block`` names its part of a feature matrix, and ``prefix`` starts its feature names."""
+
+    block: ClassVar[str]
+    prefix: ClassVar[str]
+
+    @abstractmethod
+    def source(self) -> Column:
+        """The text that ``find`` reads."""
+
+    @abstractmethod
+    def find(self, source: pa.Array) -> Occurrences: ...
+
+    @abstractmethod
+    def counts(self, posts: DataFrame) -> DataFrame:
+        """``id``, ``term`` and ``occurrences`` for each post and distinct term."""
+
+    def totals(self, posts: DataFrame) -> DataFrame:
+        """``term``, its ``occurrences`` and the ``n_posts`` that hold it.
+
+        Each batch is added up in Arrow first, which is several times faster than grouping ``counts``.
+        """
+
+        def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in in_pieces(batches):
+                found = self.find(batch[0])
+                n_posts = np.bincount(found.per_row()[1], minlength=len(found.names))
+                yield pa.record_batch({"term": found.names, "occurrences": found.per_term(), "n_posts": n_posts})
+
+        return add_totals(map_batches(posts.select(self.source()), count, TOTALS))
+
+
 @dataclass(frozen=True)
-class WordTerms:
+class WordTerms(Terms):
     """Words, and runs of neighbouring words after the stop words are gone."""
 
     stop_words: tuple[str, ...] = ()
@@ -57,25 +92,31 @@ class WordTerms:
     block: ClassVar[str] = "word"
     prefix: ClassVar[str] = ""
 
-    def source(self) -> Column:
-        """The column that ``find`` reads: all the post's terms."""
+    def listed(self) -> Column:
+        """All the post's terms as an array."""
         return ngrams(tokens(F.col("body"), self.stop_words), *self.sizes)
 
-    def find(self, source: pa.ListArray) -> Occurrences:
-        return Occurrences.of(source.flatten(), owners(source.value_lengths()))
+    def source(self) -> Column:
+        return F.array_join(tokens(F.col("body")), " ")
 
-    def counts(self, posts: DataFrame) -> DataFrame:
-        """``id``, ``term`` and ``occurrences`` for each post and distinct term."""
-        return posts.select("id", F.inline(value_counts(self.source()))).withColumnRenamed("value", "term")
+    def find(self, source: pa.Array) -> Occurrences:
+        lists = pc.split_pattern(source.cast(pa.string()), " ")
+        kept = ~pc.is_in(lists.flatten(), pa.array(["", *self.stop_words])).to_numpy(zero_copy_only=False)
+        words, row_of_word = lists.flatten().filter(kept), owners(lists.value_lengths())[kept]
+        grams, rows = [], []
+        for size in range(self.sizes[0], self.sizes[1] + 1):
+            last_row = row_of_word[size - 1 :]
+            starts = np.flatnonzero(last_row == row_of_word[: len(last_row)])
+            grams.append(pc.binary_join_element_wise(*(words.take(starts + i) for i in range(size)), " "))
+            rows.append(row_of_word[starts])
+        return Occurrences.of(pa.concat_arrays(grams), np.concatenate(rows))
 
-    def totals(self, posts: DataFrame) -> DataFrame:
-        """``term``, its ``occurrences`` and the ``n_posts`` that hold it."""
-        totals = F.sum("occurrences").alias("occurrences"), F.count("*").alias("n_posts")
-        return self.counts(posts).groupBy("term").agg(*totals)
+    def counts(self, posts: DataFrame) -> DataFrame:
+        return posts.select("id", F.inline(value_counts(self.listed()))).withColumnRenamed("value", "term")
 
 
 @dataclass(frozen=True)
-class CharTerms:
+class CharTerms(Terms):
     """All substrings of a few code points, spaces and punctuation included.
 
     They are cut with Arrow: SQL's ``substring`` walks the text from its start for every gram, which is
@@ -88,7 +129,6 @@ class CharTerms:
     prefix: ClassVar[str] = "char::"
 
     def source(self) -> Column:
-        """The column that ``find`` reads: the post's text."""
         return F.coalesce("body", F.lit(""))
 
     def find(self, source: pa.Array) -> Occurrences:
@@ -108,8 +148,6 @@ class CharTerms:
         return Occurrences.of(pa.concat_arrays(grams), np.concatenate(rows))
 
     def counts(self, posts: DataFrame) -> DataFrame:
-        """``id``, ``term`` and ``occurrences`` for each post and distinct term."""
-
         def count(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in in_pieces(batches):
                 found = self.find(batch[1])
@@ -119,21 +157,6 @@ class CharTerms:
 
         return map_batches(posts.select("id", self.source()), count, "id string, term string, occurrences int")
 
-    def totals(self, posts: DataFrame) -> DataFrame:
-        """``term``, its ``occurrences`` and the ``n_posts`` that hold it."""
-
-        def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in in_pieces(batches):
-                found = self.find(batch[0])
-                n_posts = np.bincount(found.per_row()[1], minlength=len(found.names))
-                yield pa.record_batch({"term": found.names, "occurrences": found.per_term(), "n_posts": n_posts})
-
-        partial = map_batches(posts.select(self.source()), count, "term string, occurrences long, n_posts long")
-        return add_totals(partial)
-
-
-Terms = WordTerms | CharTerms
-
 
 def add_totals(totals: DataFrame) -> DataFrame:
     """Merge term totals that were counted over different posts."""

@@ -15,7 +15,7 @@ from postsignal.operators.metrics import errors_by_month, errors_by_subreddit, r
 from postsignal.plans.workspace import Run, RunRecord, Workspace
 from postsignal.session import concurrently
 from postsignal.sources import files
-from postsignal.sources.tables import StoredTable, read_stored, write_tables
+from postsignal.sources.tables import StoredTable, read_stored, write_table
 
 REPORT_SAMPLE_ROWS = 10
 
@@ -114,7 +114,7 @@ def _measure_and_write(
     spark: SparkSession, folder: str, measure: Callable[[], dict[str, float | None]], builders: TableBuilders
 ) -> tuple[dict[str, float | None], dict[str, StoredTable]]:
     def write(name: str) -> StoredTable:
-        return write_tables(folder, "csv", {name: builders[name]()})[name]
+        return write_table(builders[name](), f"{folder}/{name}", "csv")
 
     metrics, *written = concurrently(spark, measure, *(partial(write, name) for name in builders))
     files.write_json(spark, f"{folder}/metrics.json", metrics)

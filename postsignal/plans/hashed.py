@@ -17,7 +17,7 @@ from postsignal.plans.publishing import export_sample
 from postsignal.plans.training import MEAN
 from postsignal.settings import Settings
 from postsignal.sources import files
-from postsignal.sources.tables import read_source, read_stored, store, write_tables
+from postsignal.sources.tables import read_source, read_stored, store, write_table
 from postsignal.sources.versions import Versions
 
 
@@ -31,9 +31,9 @@ def preprocess_hashed(spark: SparkSession, source: str, output: str, settings: S
     """Replace the feature table at ``output`` with that of the Parquet or JSON-lines posts at ``source``."""
     posts = typed_posts(read_source(spark, source), settings.columns)
     with Versions(spark, output).add() as folder:
-        written = write_tables(folder, "parquet", {"features": hashed_features(posts, settings.hash_slots)})
-        files.write_json(spark, f"{folder}/manifest.json", {"hash_slots": settings.hash_slots, **written})
-    return read_stored(spark, written["features"])
+        written = write_table(hashed_features(posts, settings.hash_slots), f"{folder}/features", "parquet")
+        files.write_json(spark, f"{folder}/manifest.json", {"hash_slots": settings.hash_slots, "features": written})
+    return read_stored(spark, written)
 
 
 def train_hashed(

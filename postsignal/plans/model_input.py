@@ -65,13 +65,14 @@ def stack_features(split: Split, embeddings: DataFrame | None, size: int) -> Dat
 def feature_table(posts: DataFrame, split: Split, embeddings: DataFrame | None, size: int) -> FeatureTable:
     """Stack and store the features of a split of ``posts``: the meta features alone if no post has an embedding."""
     rows = spill(stack_features(split, embeddings, size), "features")
-    if embeddings is not None and (
-        not rows.where("has_embedding").isEmpty() or not usable_embeddings(embeddings, size).join(posts, "id").isEmpty()
-    ):
-        return FeatureTable(rows, stacked_names(size))
-    logger.warning("No post has a usable embedding of %d numbers; only the meta features are available.", size)
-    meta = F.slice("features", -len(META_FEATURES), len(META_FEATURES))
-    return FeatureTable(rows.withColumn("features", meta), stacked_names(0))
+    if embeddings is None:
+        return FeatureTable(rows, stacked_names(0))
+    # The stored rows nearly always settle it. The join is for the unlabelled posts, which they lack.
+    if rows.where("has_embedding").isEmpty() and usable_embeddings(embeddings, size).join(posts, "id").isEmpty():
+        logger.warning("No post has a usable embedding of %d numbers; only the meta features are available.", size)
+        meta = F.slice("features", size + 1, len(META_FEATURES))
+        return FeatureTable(rows.withColumn("features", meta), stacked_names(0))
+    return FeatureTable(rows, stacked_names(size))
 
 
 def encode(workspace: Workspace, posts: DataFrame, encoder: SentenceEncoder, normalise: bool = False) -> DataFrame:

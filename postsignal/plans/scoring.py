@@ -12,6 +12,7 @@ from postsignal.functions.numbers import from_target, to_target
 from postsignal.models.text import TextModel
 from postsignal.operators.lines import cleaned
 from postsignal.operators.runs import latest_run
+from postsignal.operators.sizing import distinct_ids
 from postsignal.operators.splits import labelled
 from postsignal.plans.workspace import RunRecord, Workspace
 from postsignal.settings import Settings
@@ -52,7 +53,7 @@ class Scorer:
         spark, folder = models.spark, models.current_path()
         return cls(TextModel.load(spark, folder), **files.read_json(spark, f"{folder}/refit.json"))
 
-    def score(self, posts: DataFrame, *keep: str) -> DataFrame:
+    def score(self, posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Predict raw posts with unique ids. Nothing is refitted; a post without known terms gets the intercept."""
         return self.model.predict(cleaned(posts), ["id", *keep]).select(
             "id",
@@ -77,4 +78,4 @@ def refit(posts: DataFrame, stop_words: Sequence[str], models: Versions, setting
 
 def score_posts(scorer: Scorer, posts: DataFrame, output: Versions) -> DataFrame:
     """Predict each distinct post once and store the predictions as Parquet."""
-    return output.store(scorer.score(posts.select("id", "body").dropDuplicates(["id"])))
+    return output.store(scorer.score(distinct_ids(posts.select("id", "body"))))

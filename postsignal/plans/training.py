@@ -24,7 +24,7 @@ from postsignal.session import concurrently
 from postsignal.settings import Settings, TreeSettings
 from postsignal.sources import files
 from postsignal.sources.schemas import POST_COLUMNS
-from postsignal.sources.tables import write_tables
+from postsignal.sources.tables import read_stored, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -155,14 +155,17 @@ def _store_run(workspace: Workspace, record: RunRecord, fitted: Fitted) -> Run:
     """Write the run's files, and only then the record that makes it the latest run."""
     spark, folder = workspace.spark, workspace.run_folder(record.run_id)
 
+    def write(name: str, rows: DataFrame, file_format: str = "csv") -> None:
+        of_this_run = rows.select(F.lit(record.run_id).alias("run_id"), "*")
+        record.tables[name] = write_table(of_this_run, f"{folder}/{name}", file_format)
+
     def predict_and_measure() -> None:
-        record.tables |= write_tables(folder, "parquet", {"predictions": fitted.predictions})
-        record.metrics = run_metrics(workspace.open_run(record).predictions)
+        write("predictions", fitted.predictions, "parquet")
+        record.metrics = run_metrics(read_stored(spark, record.tables["predictions"]))
         files.write_json(spark, f"{folder}/metrics.json", record.metrics)
 
     saves = (partial(model.save, spark, f"{folder}/{name}") for name, model in fitted.models.items())
-    tables, *_ = concurrently(spark, partial(write_tables, folder, "csv", fitted.tables), predict_and_measure, *saves)
-    record.tables |= tables
+    concurrently(spark, predict_and_measure, *saves, *(partial(write, *table) for table in fitted.tables.items()))
     record.intervals = interval_levels(quantile_levels(fitted.predictions))
     record.finished_at = timestamp()
     workspace.save_record(record)

@@ -12,7 +12,7 @@ from postsignal.functions.text import clean_text
 from postsignal.operators.lines import CRAWL_ORDER, accepted, cleaned, newest_crawls
 from postsignal.operators.splits import labelled
 from postsignal.operators.target_stats import KEYS, score_totals, update_totals
-from postsignal.operators.terms import Terms, add_totals
+from postsignal.operators.terms import TOTALS, Terms, add_totals
 from postsignal.operators.tfidf import select_terms
 from postsignal.plans.workspace import Workspace
 from postsignal.session import concurrently
@@ -96,8 +96,7 @@ class TermCounts:
         return select_terms(self._totals(), self._counted_ids().count(), min_posts, max_terms)
 
     def _totals(self) -> DataFrame:
-        reader = self.versions.spark.read.schema("term string, occurrences bigint, n_posts bigint")
-        return reader.parquet(f"{self.versions.current_path()}/totals")
+        return self.versions.spark.read.schema(TOTALS).parquet(f"{self.versions.current_path()}/totals")
 
     def _counted_ids(self) -> DataFrame:
         folders = (f"{version.path}/ids" for version in self.versions.newest_first())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postsignal.operators.lines import cleaned
+from postsignal.operators.sizing import distinct_ids
 from postsignal.plans.prepare import prepare
 from postsignal.plans.workspace import Workspace
 from postsignal.settings import Settings, VocabularySettings
@@ -30,7 +31,7 @@ def prepared_posts(workspace: Workspace, data_dir: str) -> DataFrame:
 
 def new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw posts that await a prediction, each once."""
-    return read_table(spark, data_dir, "new_posts").dropDuplicates(["id"])
+    return distinct_ids(read_table(spark, data_dir, "new_posts"))
 
 
 def stored_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postsignal.operators.lines import cleaned
 from postsignal.operators.splits import stratified_split
-from postsignal.operators.term_reports import max_abs_scaled, summarise_rows, top_terms
+from postsignal.operators.term_reports import max_abs_scaled, row_summaries, summarised_matrix, top_terms
 from postsignal.operators.terms import CharTerms, WordTerms, feature_name
 from postsignal.operators.tfidf import TfidfBundle, Vocabulary, select_terms
 from postsignal.plans.hashed import preprocess_hashed
@@ -57,8 +57,7 @@ def char_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, folder = cleaned_posts(spark, data_dir), scratch_folder(spark, "char-tfidf")
     vocabulary = Vocabulary.fit(posts, CharTerms())
     vocabulary.save(f"{folder}/vocabulary")
-    rows = vocabulary.weigh(posts, ["id"], "term_index").select("id", f"{CharTerms.block}.*")
-    return summarise_rows(store(rows, f"{folder}/matrix"), vocabulary)
+    return row_summaries(store(summarised_matrix(posts, vocabulary), f"{folder}/matrix"), vocabulary)
 
 
 def tfidf_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:

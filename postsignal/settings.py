@@ -7,7 +7,7 @@ from typing import Any, TypeVar
 
 LINEAR_KINDS = ("ridge", "lasso", "elasticnet")
 EMBEDDING_REGRESSORS = ("elasticnet", "trees")
-MAX_LEAVES = 256
+MAX_LEAVES = 255
 
 Section = TypeVar("Section")
 

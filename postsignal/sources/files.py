@@ -31,8 +31,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all the files of a folder."""
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    return file_system.getContentSummary(location).getLength()
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
@@ -46,8 +47,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    # Joined in the JVM, a long listing takes one call and not several per name.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.split("\n"))
+    return sorted(name for name in names if name and not name.startswith((".", "_")))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsignal.sources import files
 from postsignal.sources.tables import empty_table
 from postsignal.sources.versions import Version, Versions
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+MERGED_CHANGES = "merged"
+
+# The snapshot is rewritten only once the changes since it amount to this share of its size.
+REWRITE_SHARE = 0.1
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,7 +36,7 @@ class KeyedTable:
 
     Of the rows with the same key, the one greatest in ``order`` wins, and of those the one written last.
     An upsert writes only the changed rows, so its cost follows the batch and not the table. Writing the
-    same batch again changes nothing. After ``max_batches`` of them the table is rewritten as one snapshot.
+    same batch again changes nothing. After ``max_batches`` of them, they are merged into one.
     """
 
     versions: Versions
@@ -54,36 +59,45 @@ class KeyedTable:
         if not batches:
             return stored
         changed = self._scan(*batches).select(self.keys)
-        rivals = [self._scan(batch).withColumn("_version", F.lit(batch.number)) for batch in batches]
-        if self.order:
-            rivals.append(stored.join(changed, self.keys, "left_semi").withColumn("_version", F.lit(0)))
-        winners = newest_per_key(reduce(DataFrame.unionByName, rivals), self.keys, [*self.order, "_version"])
-        return winners.select(stored.columns).unionByName(stored.join(changed, self.keys, "left_anti"))
+        contested = [stored.join(changed, self.keys, "left_semi")] if self.order else []
+        winners = self._winners([*map(self._scan, batches), *contested])
+        return winners.unionByName(stored.join(changed, self.keys, "left_anti"))
 
     def keys_written(self, after: int, until: int) -> DataFrame:
         """The keys of the upserts after one version, which is at least the first, up to another."""
-        later = takewhile(lambda version: version.number > after, self.versions.newest_first())
-        return self._scan(*(v for v in later if v.label == CHANGES and v.number <= until)).select(self.keys)
+        written = takewhile(lambda version: version.number > after, self.versions.newest_first(until, CHANGES))
+        return self._scan(*written).select(self.keys)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once."""
+        self._write(rows, CHANGES if self.version() else SNAPSHOT)
         snapshot, batches = self._parts()
-        self._write(rows, CHANGES if snapshot else SNAPSHOT)
-        if snapshot and len(batches) + 1 >= self.max_batches:
+        if len(batches) < self.max_batches:
+            return
+        stored_bytes, *batch_bytes = (files.size(self.versions.spark, part.path) for part in (snapshot, *batches))
+        if sum(batch_bytes) < REWRITE_SHARE * stored_bytes:
+            self._write(self._winners([*map(self._scan, batches)]), MERGED_CHANGES)
+        else:
             self._write(self.read(), SNAPSHOT)
 
+    def _winners(self, newest_first: list[DataFrame]) -> DataFrame:
+        rivals = (rows.withColumn("_recency", F.lit(-age)) for age, rows in enumerate(newest_first))
+        winners = newest_per_key(reduce(DataFrame.unionByName, rivals), self.keys, [*self.order, "_recency"])
+        return winners.select(newest_first[0].columns)
+
     def _write(self, rows: DataFrame, label: str) -> None:
         with self.versions.add(label) as folder:
             rows.write.parquet(folder)
 
     def _parts(self, until: int | None = None) -> tuple[Version | None, list[Version]]:
+        """The snapshot that counts at a version, and the batches on top of it, newest first."""
         batches = []
-        for version in self.versions.newest_first():
-            if until is not None and version.number > until:
-                continue
+        for version in self.versions.newest_first(until):
             if version.label == SNAPSHOT:
                 return version, batches
             batches.append(version)
+            if version.label == MERGED_CHANGES:
+                return next(self.versions.newest_first(version.number, SNAPSHOT)), batches
         return None, []
 
     def _scan(self, *versions: Version) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,16 +96,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, nullValue="\uffff").csv(path)
 
 
-def write_tables(folder: str, file_format: str, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
-    """Write each table as "csv" or "parquet" under its name in ``folder``."""
-    written = {}
-    for name, rows in tables.items():
-        written[name] = StoredTable(path=f"{folder}/{name}", format=file_format, schema=rows.schema.toDDL())
-        if file_format == "csv":
-            write_csv(rows, written[name]["path"])
-        else:
-            rows.write.parquet(written[name]["path"])
-    return written
+def write_table(rows: DataFrame, path: str, file_format: str) -> StoredTable:
+    """Write a new table as "csv" or "parquet"."""
+    if file_format == "csv":
+        write_csv(rows, path)
+    else:
+        rows.write.parquet(path)
+    return StoredTable(path=path, format=file_format, schema=rows.schema.toDDL())
 
 
 def read_stored(spark: SparkSession, table: StoredTable) -> DataFrame:

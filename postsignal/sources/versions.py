@@ -2,6 +2,7 @@
 
 Nothing is overwritten or deleted: a job that stops half-way leaves the earlier output readable, and a
 mistyped output path destroys nothing. How long superseded folders stay is up to the owner of the storage.
+Each output has one writer at a time.
 """
 
 from __future__ import annotations
@@ -38,10 +39,11 @@ class Versions:
                 found.append(Version(int(number), label, f"{self.root}/{name}"))
         return sorted(found, reverse=True)
 
-    def newest_first(self) -> Iterator[Version]:
-        """The complete versions."""
+    def newest_first(self, until: int | None = None, label: str | None = None) -> Iterator[Version]:
+        """The complete versions; if asked, only those up to a number or with a label."""
         for version in self._listed():
-            if files.exists(self.spark, f"{version.path}/{COMPLETE_MARKER}"):
+            wanted = (until is None or version.number <= until) and label in (None, version.label)
+            if wanted and files.exists(self.spark, f"{version.path}/{COMPLETE_MARKER}"):
                 yield version
 
     def newest(self) -> Version | None:

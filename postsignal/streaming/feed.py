@@ -8,14 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from postsignal.session import session_defaults
+from postsignal.session import is_local, session_defaults
 from postsignal.sources import files
 from postsignal.sources.keyed_table import KeyedTable
 from postsignal.sources.schemas import TABLES
-from postsignal.sources.tables import dump_lines, empty_table, is_parquet
+from postsignal.sources.tables import dump_lines, is_parquet
 from postsignal.sources.versions import Versions
+from postsignal.streaming.post_log import PostLog
 
-# No row is ever too late, so state is never evicted. RocksDB keeps it on disk and saves only its changes.
+# No row is ever too late, so no group leaves the state. RocksDB keeps it on disk and saves only its changes.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,11 +50,16 @@ class Feed:
     def versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.output}/{name}")
 
+    def log(self, name: str, schema: str) -> PostLog:
+        return PostLog(self.spark, f"{self.output}/{name}", schema)
+
     def run(self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each batch and its number to ``write``, until the stream stops."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-        with session_defaults(self.spark, STATE_ON_DISK):
+        # Every partition of the state is a database of its own, and Spark's default of 200 swamps one machine.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with session_defaults(self.spark, STATE_ON_DISK | (partitions if is_local(self.spark) else {})):
             query = writer.option("checkpointLocation", f"{self.output}/progress").start()
         try:
             query.awaitTermination()
@@ -66,28 +72,6 @@ class Feed:
         self.run(aggregate, lambda changed, _: table.upsert(changed), mode="update")
         return table.read()
 
-    def append_once(self, posts: DataFrame, derive: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
-        """Append ``derive`` of each post that the table does not hold yet, and return the stored table.
-
-        The table's own ids tell what has been seen, so there is no state to grow, and a batch that was half
-        written when the stream stopped is completed rather than doubled.
-        """
-        path = f"{self.output}/table"
-
-        def stored() -> DataFrame:
-            exists = files.exists(self.spark, path)
-            return self.spark.read.schema(schema).parquet(path) if exists else empty_table(self.spark, schema)
-
-        def write(batch: DataFrame, _: int) -> None:
-            table = stored()
-            # This way round, a small batch is broadcast and the table's ids are scanned without a shuffle.
-            seen = table.select("id").join(batch.select("id").distinct(), "id", "left_semi")
-            unseen = batch.dropDuplicates(["id"]).join(seen, "id", "left_anti")
-            derive(unseen).select(table.columns).write.mode("append").parquet(path)
-
-        self.run(posts, write)
-        return stored()
-
     def _reader(self, file_format: str) -> DataStreamReader:
         reader = self.spark.readStream.format(file_format)
         # By default Spark passes over files that are a week older than the newest it has seen.

@@ -1,0 +1,48 @@
+"""An append-only table that takes each post once, from a queue that may deliver it many times."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postsignal.sources import files
+from postsignal.sources.tables import empty_table
+
+
+@dataclass(frozen=True)
+class PostLog:
+    """Parquet with the columns of ``schema`` and a folder per ``day``, which all copies of a post agree on.
+
+    The table's own ids tell what has been seen. So no stream state grows, no copy comes too late to be
+    recognised, and a batch that was half written when a stream stopped is completed rather than doubled.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self) -> DataFrame:
+        schema = f"{self.schema}, day string"
+        if not files.exists(self.spark, self.path):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def on_days_of(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the days that a batch touches. The calendar bounds their list."""
+        days = [day for (day,) in batch.select("day").distinct().collect()]
+        return self.read().where(F.col("day").isin(days))
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """One copy of each of the batch's posts that the table does not hold."""
+        distinct = batch.dropDuplicates(["id"])
+        if not files.exists(self.spark, self.path):
+            return distinct
+        # With the table on the left, Spark can broadcast a small batch and scan the stored ids where they lie.
+        seen = self.on_days_of(batch).select("id").join(distinct, "id", "left_semi")
+        return distinct.join(seen, "id", "left_anti")
+
+    def append(self, rows: DataFrame) -> None:
+        columns = empty_table(self.spark, self.schema).columns
+        rows.select(*columns, "day").write.mode("append").partitionBy("day").parquet(self.path)

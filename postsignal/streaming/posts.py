@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from postsignal.functions.times import day_label
 from postsignal.operators.lines import parse_lines, rejected
 from postsignal.operators.target_stats import KeyMeans
 from postsignal.plans.scoring import Scorer
@@ -23,7 +28,7 @@ def prepare_arrivals(feed: Feed, columns: Columns = Columns()) -> DataFrame:
     table, quarantine = posts_table(feed.versions("table")), feed.versions("rejected")
 
     def write(lines: DataFrame, number: int) -> None:
-        parsed = parse_lines(number_lines(lines), columns).persist()
+        parsed = parse_lines(_shared_out(number_lines(lines)), columns).persist()
         try:
             merge_crawls(table, parsed)
             last = quarantine.newest()
@@ -38,10 +43,24 @@ def prepare_arrivals(feed: Feed, columns: Columns = Columns()) -> DataFrame:
 
 def score_arrivals(feed: Feed, scorer: Scorer) -> DataFrame:
     """Predict each arriving post once, however late or often it is delivered."""
-    posts = feed.rows("new_posts").select("id", "received_at", "body")
-    return feed.append_once(posts, lambda unseen: scorer.score(unseen, "received_at"), SCORED_POSTS)
+    score = partial(scorer.score, keep=["received_at", "day"])
+    return _append_once(feed, ["received_at", "body"], score, SCORED_POSTS)
 
 
 def encode_arrivals(feed: Feed, means: KeyMeans) -> DataFrame:
     """Give each arriving post, once, the saved counts and mean scores of its subreddit and author."""
-    return feed.append_once(feed.rows("new_posts").select("id", "subreddit", "author"), means.attach, ENCODED_POSTS)
+    return _append_once(feed, ["subreddit", "author"], means.attach, ENCODED_POSTS)
+
+
+def _append_once(feed: Feed, columns: list[str], derive: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Store what ``derive`` makes of the ``columns`` of each new post, under the day the queue took it."""
+    log = feed.log("table", schema)
+    day = F.coalesce(day_label(F.unix_seconds("received_at")), F.lit("unknown")).alias("day")
+    feed.run(feed.rows("new_posts").select("id", day, *columns), lambda batch, _: log.append(derive(log.unseen(batch))))
+    return log.read().drop("day")
+
+
+def _shared_out(lines: DataFrame) -> DataFrame:
+    """A batch of a few files would leave most cores idle while its lines are parsed."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines

@@ -46,8 +46,8 @@ def text_matrix(data_dir: str, chars: bool = False, split: str = sql.SPLIT) -> M
     return Matrix(posts, list(names), x / x[~posts.is_test].max(axis=0))
 
 
-def stacked_matrix(data_dir: str) -> Matrix:
-    posts = run_sql(f"from ({STACKED_FEATURES}) join posts using (id)", data_dir).to_pandas().set_index("id")
+def stacked_matrix(data_dir: str, features: str = STACKED_FEATURES) -> Matrix:
+    posts = run_sql(f"from ({features}) join posts using (id)", data_dir).to_pandas().set_index("id")
     return Matrix(posts, [], np.stack(posts.features.tolist()))
 
 

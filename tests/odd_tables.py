@@ -26,7 +26,7 @@ ARROW_TYPES = {
 NOON = datetime(2025, 7, 1, 12, tzinfo=UTC)
 WORDS = "kelp brine otter reef tide coral squid the and of null nan x_1 42 größe".split()
 STOP_WORDS = ("and", "it's", "of", "the")
-KEYS = [None, "", "sea", "Sea", "sea ", " ", "null", 'a,"b"', "two\nlines", "#tag", "[deleted]", "🐙", "￮"]
+KEYS = [None, "", "sea", "Sea", "sea ", " ", "null", 'a,"b"', "two\nlines", "#tag", "[deleted]", "🐙", "\uffee"]
 TIMES = [None, 0, -1, 1_750_000_000_000, 9_223_372_036, -9_223_372_036, 9_223_372_037, 2**63 - 1, -(2**63)]
 BODIES = [
     None,
@@ -34,11 +34,11 @@ BODIES = [
     " \t\n",
     "ab",
     "a b c",
-    "kelp  brine\x1freef​tide\x85",
+    "kelp\xa0\u2003brine\x1freef\u200btide\x85",
     "```one``````two``` otter ```never closed",
     "see https://example.org/a?b=c and HTTP://EXAMPLE.ORG, http:// or xhttp://y",
     "reef ```\nhttps://example.org\n``` https://example.org/end",
-    "ÄÖ İstanbul ΟΔΟΣ ǅ éé ² ٤٢ タスク",
+    "ÄÖ İstanbul ΟΔΟΣ ǅ e\u0301e\u0301 ² ٤٢ タスク",
     "Really?! 😂✨🫠 yes... rhythm tsk",
     "it's the OTTER's, \"quoted\" \\ back\r\nslash",
     "x" * 3000,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsignal.models.boosting import BoostedTrees
-from postsignal.models.boosting_pass import FAN_IN
+from postsignal.models.boosting_pass import FAN_IN, Pass
 from postsignal.models.losses import Pinball, SquaredError
 from postsignal.models.trees import UNUSED
 from postsignal.operators.sizing import MAX_TASK_ROWS
@@ -74,6 +74,13 @@ def test_model_depends_on_neither_row_order_nor_the_number_of_tasks(spark, grid)
     assert predict(spread_out, rows).to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-12)
 
 
+def test_fit_survives_the_loss_of_its_cached_rows(spark, grid, monkeypatch):
+    rows, settings = as_rows(spark, *grid), TreeSettings(20, max_depth=2, min_leaf_rows=5, trees_per_pass=1)
+    expected, run = predict(fit_mean(rows, settings), rows), Pass.run
+    monkeypatch.setattr(Pass, "run", lambda self, blocks: run(self, blocks.unpersist(blocking=True)))
+    assert predict(fit_mean(rows, settings), rows).to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-12)
+
+
 def test_quantiles_follow_a_planted_spread_and_survive_a_reload(spark, tmp_path):
     rng = np.random.default_rng(2)
     x = rng.uniform(0, 1, (24_000, 3))

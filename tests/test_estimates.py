@@ -24,7 +24,8 @@ def tables(request):
 
 
 def residuals_by_run(tables):
-    return {run: np.sort(rows) for run, rows in run_sql(f"from {SCORED}", tables).to_pandas().groupby("run_id").residual}
+    rows = run_sql(f"from {SCORED}", tables).to_pandas()
+    return {run: np.sort(residuals) for run, residuals in rows.groupby("run_id").residual}
 
 
 def assert_rank(values, estimate, level, slack):
@@ -60,7 +61,7 @@ def test_frequent_character_grams_are_all_found(spark, tables):
     assert_frequent(estimates.approx_top_char_ngrams(spark, tables).collect(), tables, 0.0002)
 
 
-def test_frequent_terms_survive_many_rounds_of_eviction(spark, data_dir):
+def test_frequent_terms_survive_many_evictions(spark, data_dir):
     with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
         found = frequent_terms(cleaned_posts(spark, data_dir), CharTerms(), share=0.001).collect()
     assert_frequent(found, data_dir, 0.001)

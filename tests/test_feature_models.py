@@ -6,6 +6,7 @@ import pytest
 from postsignal.operators.embeddings import stacked_names
 from postsignal.operators.intervals import quantile_column
 from postsignal.queries import chains, feature_models
+from postsignal.queries.embeddings_sql import MEAN_POOLED_EMBEDDINGS, STACKED_FEATURES
 from postsignal.queries.features_sql import HASH_SPLIT
 from postsignal.queries.ingestion_sql import FILE_AUDIT, NEWEST_CRAWLS
 from postsignal.queries.inputs_sql import CLEANED_POSTS, CREATED, SPLIT
@@ -45,6 +46,14 @@ def test_embedding_model_predicts_as_the_exact_elastic_net(spark, data_dir, stac
     assert rows.prediction.to_numpy() == pytest.approx(np.expm1(rows.prediction_log))
 
 
+def test_model_on_pooled_embeddings_predicts_as_the_exact_elastic_net(spark, data_dir):
+    pooled = f"(select id, embedding from ({MEAN_POOLED_EMBEDDINGS}))"
+    matrix = brute_force.stacked_matrix(data_dir, STACKED_FEATURES.replace("post_embeddings", pooled))
+    rows = held_out(feature_models.train_on_pooled_embeddings(spark, data_dir), matrix)
+    exact = matrix.test_outputs(*brute_force.elastic_net(*matrix.training(), l1=0.01, l2=0.09))
+    assert np.abs(rows.prediction_log - exact).max() < 0.005
+
+
 def test_embedding_trees_beat_a_constant(spark, data_dir, stacked):
     rows = held_out(feature_models.embedding_tree_model(spark, data_dir), stacked)
     assert error_against_constant(rows, rows.prediction_log, stacked) < 0.8

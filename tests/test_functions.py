@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postsignal.functions import numbers, text
 from postsignal.operators.terms import CharTerms, WordTerms
 
-PIECES = ["```", "`", "http://", "https://", "HTTP://", "Ab", "É", "ΟΣ", "😂", " ", "\n", "\xa0", "\x1c", "​"]
+PIECES = ["```", "`", "http://", "https://", "HTTP://", "Ab", "É", "ΟΣ", "😂", " ", "\n", "\xa0", "\x1c", "\u200b"]
 texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=30, max_size=60)
 
 
@@ -38,12 +38,15 @@ def test_cleaning_follows_unicode_rules(spark, bodies):
 def test_character_grams_are_all_substrings_within_one_text(bodies, shortest, extra):
     sizes = range(shortest, shortest + extra + 1)
     found = CharTerms((sizes[0], sizes[-1])).find(pa.array(["sliced off", *bodies])[1:])
-    expected = [(row, body[i : i + n]) for row, body in enumerate(bodies) for n in sizes for i in range(len(body) - n + 1)]
+    expected = [
+        (row, body[i : i + n]) for row, body in enumerate(bodies) for n in sizes for i in range(len(body) - n + 1)
+    ]
     assert Counter(zip(found.row, found.names.take(found.term).to_pylist())) == Counter(expected)
 
 
 def test_word_grams_bridge_punctuation_and_stop_words(spark):
-    posts = spark.createDataFrame([("a", "kelp, the x reef's kelp"), ("b", "the"), ("c", None)], "id string, body string")
+    rows = [("a", "kelp, the x reef's kelp"), ("b", "the"), ("c", None)]
+    posts = spark.createDataFrame(rows, "id string, body string")
     counts = {row.term: row.occurrences for row in WordTerms(("the",), (1, 3)).counts(posts).collect()}
     assert counts == {"kelp": 2, "reef": 1, "kelp reef": 1, "reef kelp": 1, "kelp reef kelp": 1}
 

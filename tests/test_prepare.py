@@ -40,7 +40,8 @@ def test_json_lines_with_other_column_names(workspace, dumps):
 
 def test_typed_table_with_other_column_names(spark, workspace, tmp_path):
     source = str(tmp_path / "export.pq")
-    spark.createDataFrame([(7, "Hi  There", "3"), (None, "lost", "x")], "key int, text string, score string").write.parquet(source)
+    rows = [(7, "Hi  There", "3"), (None, "lost", "x")]
+    spark.createDataFrame(rows, "key int, text string, score string").write.parquet(source)
     prepared = prepare(workspace, source, RENAMED)
     assert_same_rows(prepared.posts(), [("7", None, None, None, "hi there", 3)])
     assert prepared.rejected().count() == 1

@@ -50,7 +50,8 @@ def read_csv(folder):
 def test_all_stages_of_the_chain_record_the_same_metrics(workspace, odd_dir):
     report = run_chain(workspace, "baseline", table_path(odd_dir, "post_lines"), STOP_WORDS).report
     run = workspace.latest_run()
-    folders = workspace.run_folder(run.record.run_id), workspace.run_output(run.record.run_id, "evaluation").current_path()
+    run_id = run.record.run_id
+    folders = workspace.run_folder(run_id), workspace.run_output(run_id, "evaluation").current_path()
     assert set(report.metrics) == {"n", "rmse", "mae", "median_ae", "r2"}
     assert all(read_json(folder, "metrics.json") == report.metrics for folder in (*folders, report.folder))
     assert run.record.metrics == run.record.evaluation_metrics == report.metrics
@@ -129,16 +130,16 @@ def test_hashed_jobs_read_json_lines_and_replace_their_outputs(spark, odd_dir, t
     expected = {"rmse": (errors**2).mean() ** 0.5, "mae": errors.abs().mean(), "test_count": len(rows)}
     assert read_json(run.folder, "metrics.json") == pytest.approx(expected)
     prediction = BoostedTrees.load(spark, f"{run.folder}/model").outputs(spark, F.col("features"))["mean"]
-    reloaded = as_sparse_rows(from_parquet, 64).join(run.predictions, "id", "left_semi").select("id", "label", prediction)
-    assert_same_rows(reloaded, run.predictions)
+    test = as_sparse_rows(from_parquet, 64).join(run.predictions, "id", "left_semi")
+    assert_same_rows(test.select("id", "label", prediction), run.predictions)
 
 
 def test_evaluation_writes_its_tables_and_the_report_reuses_them(spark, workspace, odd_dir, monkeypatch):
     run = latest_archived_run(spark, odd_dir)
     computed = evaluation.build_report(workspace, run)
     findings = evaluation.evaluate(workspace, run)
-    figures = {"scatter", "histogram", "density", "qq_points", "qq_fit", "by_length", "interval_coverage", "top_features"}
-    assert set(findings.tables) == {"by_subreddit", "by_month"} | figures
+    figures = {"scatter", "histogram", "density", "qq_points", "qq_fit", "by_length", "interval_coverage"}
+    assert set(findings.tables) == {"by_subreddit", "by_month", "top_features"} | figures
     assert all(len(read_csv(table["path"])) for table in findings.tables.values())
     assert read_csv(findings.tables["by_subreddit"]["path"]).rmse.is_monotonic_increasing
     assert workspace.record("gbdt_b").tables == findings.tables

@@ -24,7 +24,8 @@ from tests.odd_tables import KEYS
 
 
 def test_crawls_in_any_order_and_twice_give_the_same_table_and_totals(spark, workspace, odd_dir):
-    table, lines = replace(posts_table(workspace.output("posts")), max_batches=3), read_table(spark, odd_dir, "post_lines")
+    table = replace(posts_table(workspace.output("posts")), max_batches=3)
+    lines = read_table(spark, odd_dir, "post_lines")
     for part in (2, 0, 1, 2):
         seed_posts(table, raw_posts(spark, odd_dir))
         if part != 1:
@@ -36,6 +37,16 @@ def test_crawls_in_any_order_and_twice_give_the_same_table_and_totals(spark, wor
         assert_same_rows(totals, score_totals(table.read(), "subreddit"))
 
 
+def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, workspace):
+    table = KeyedTable(workspace.output("table"), "id long, value long", ["id"], max_batches=2)
+    table.upsert(spark.range(20_000).withColumn("value", F.xxhash64("id")))
+    for value in range(3):
+        table.upsert(spark.range(value, 4, numPartitions=1).withColumn("value", F.lit(value).cast("long")))
+    assert [version.label for version in table.versions.newest_first()].count("snapshot") == 1
+    assert table.read().count() == 20_000
+    assert_same_rows(table.read().where("id < 4"), [(0, 0), (1, 1), (2, 2), (3, 2)])
+
+
 def test_a_failed_upsert_leaves_the_table_readable(spark, workspace):
     table = KeyedTable(workspace.output("table"), "id long, value long", ["id"])
     assert table.read().count() == 0
@@ -71,7 +82,8 @@ def test_leaderboard_keeps_earlier_runs_and_adds_no_rows_on_a_rerun(spark, works
 
 
 def test_exported_sample_is_one_file_with_a_header(spark, workspace):
-    rows, output = spark.range(50).selectExpr("string(id)", "0.5d as prediction", "id as label"), workspace.output("csv")
+    rows = spark.range(50).selectExpr("string(id)", "0.5d as prediction", "id as label")
+    output = workspace.output("csv")
     export_sample(rows, output, size=20)
     assert export_sample(rows, output, size=5).count() == 5
     (written,) = Path(output.current_path()).glob("*.csv")
