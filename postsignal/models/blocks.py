@@ -15,24 +15,18 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from postsignal.operators.batches import Batches, in_pieces, map_batches
-from postsignal.session import shared_folder
 
 Block = TypeVar("Block")
 
-BLOCK_BYTES = 4 << 20
-
 # The blocks are pickled bytes already. This level keeps Spark from serialising and compressing them again.
 BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
-def cached_blocks(rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block]) -> RDD[Block]:
-    """Cached for speed, and checkpointed so that a lost executor costs only a read. Unpersist them after use."""
+def cached_blocks(rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block], batch_bytes: int) -> RDD[Block]:
+    """A block for each ``batch_bytes`` of rows. Spark rebuilds those of a lost executor. Unpersist them after use."""
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, BLOCK_BYTES):
+        for batch in in_pieces(batches, batch_bytes):
             yield pa.record_batch({"block": [pickle.dumps(to_block(batch), pickle.HIGHEST_PROTOCOL)]})
 
-    blocks = map_batches(rows, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    shared_folder(rows.sparkSession)
-    blocks.persist(BLOCK_STORAGE).checkpoint()
-    return blocks
+    return map_batches(rows, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)).persist(BLOCK_STORAGE)

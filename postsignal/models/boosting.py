@@ -37,10 +37,12 @@ from postsignal.models.losses import Loss
 from postsignal.models.trees import UNUSED, Trees
 from postsignal.operators.batches import Batches, map_batches
 from postsignal.operators.sizing import MAX_TASK_ROWS
-from postsignal.session import ship_package
+from postsignal.session import shared_folder, ship_package
 from postsignal.settings import TreeSettings
 from postsignal.sources import files
 
+BLOCK_BYTES = 8 << 20
+
 # A bag is shared out among idle cores only if each of them then gets this many rows.
 MIN_TASK_ROWS = 50_000
 
@@ -209,7 +211,13 @@ def _partitions(rows: DataFrame, n_rows: int, settings: TreeSettings) -> int:
 
 
 def _training_blocks(rows: DataFrame, bins: Broadcast[Bins], n_models: int, partitions: int) -> RDD[Block]:
+    """The binned rows, dealt into bags. They are checkpointed, so that a lost executor repeats no shuffle."""
+
     def to_block(batch: pa.RecordBatch) -> Block:
         return Block(bins.value.apply(batch["features"]), np.tile(batch["label"].to_numpy(), (n_models, 1)))
 
-    return cached_blocks(rows.repartition(partitions, "id").select(F.col("label").cast("double"), "features"), to_block)
+    dealt = rows.repartition(partitions, "id").select(F.col("label").cast("double"), "features")
+    blocks = cached_blocks(dealt, to_block, BLOCK_BYTES)
+    shared_folder(rows.sparkSession)
+    blocks.checkpoint()
+    return blocks

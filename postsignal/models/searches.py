@@ -2,12 +2,16 @@
 
 A search names a vector, is handed ``X.T @ X @ vector`` from a pass over the rows, and takes a step. Scaling by
 each column's largest value and centring are applied to the vectors here, so the matrix stays sparse.
+
+Spark ML's ``LinearRegression`` standardises every column whatever it is told. On TF-IDF matrices that costs it
+three or more times as many passes for the same accuracy, and it cannot share them among several fits.
 """
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +46,22 @@ class Moments(NamedTuple):
         return summed._replace(max_abs=np.maximum(self.max_abs, other.max_abs))
 
 
+def minimise(
+    moments: Moments, problems: Sequence[LinearSettings], multiply: Callable[[list[np.ndarray]], list[np.ndarray]]
+) -> list[LinearModel]:
+    """For each label, a model of the columns divided by their ``max_abs``. All searches share each pass."""
+    if moments.n == 0:
+        raise ValueError("There are no training rows.")
+    searches = []
+    for label, settings in enumerate(problems):
+        l1, _ = settings.penalties(moments.n)
+        searches.append((SpectralProximalGradient if l1 else ConjugateGradients)(moments, label, settings))
+    while going := [search for search in searches if not search.is_done()]:
+        for search, product in zip(going, multiply([search.probe() for search in going])):
+            search.step(product)
+    return [search.model() for search in searches]
+
+
 class Search(ABC):
     """Minimises ``smooth + l1 * |w|_1``, where ``smooth`` is ``(sum(error^2) + l2 * |w|^2) / 2``."""
 
@@ -63,11 +83,6 @@ class Search(ABC):
         self.objectives = [self.smooth]
         self.rounding = np.finfo(np.float64).eps * moments.label_squares[label]
 
-    @staticmethod
-    def start(moments: Moments, label: int, settings: LinearSettings) -> Search:
-        has_l1 = settings.penalties(moments.n)[0] > 0
-        return (SpectralProximalGradient if has_l1 else ConjugateGradients)(moments, label, settings)
-
     def is_done(self) -> bool:
         return self._has_converged() or len(self.objectives) > self.settings.max_iterations
 

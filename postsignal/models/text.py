@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsignal.functions.arrays import dot
-from postsignal.models.linear import LinearModel
-from postsignal.models.sparse_linear import Problem, fit_sparse
+from postsignal.models.searches import minimise
+from postsignal.models.text_matrix import TextMatrix
 from postsignal.models.wide_linear import fit_wide
 from postsignal.operators.batches import element_of
 from postsignal.operators.lookup import Lookup
@@ -25,6 +26,13 @@ from postsignal.settings import LinearSettings, VocabularySettings
 from postsignal.sources import files
 
 
+class Problem(NamedTuple):
+    """The column to fit, and how."""
+
+    label: str
+    settings: LinearSettings
+
+
 @dataclass
 class TextModel:
     """Vocabularies whose tables hold each term's ``idf``, ``max_abs`` and ``coefficient``, and an intercept."""
@@ -86,42 +94,54 @@ def fit_text_models(
 ) -> list[TextModel]:
     """One model per problem, all on the same vocabularies and the same matrix.
 
-    Up to ``MAX_SOLVER_FEATURES`` coefficients in all, the solver sends them to every task. Beyond that the
-    coefficients are a table and never leave the cluster.
+    While the vocabularies are small and there are at most ``MAX_SOLVER_FEATURES`` coefficients in all, these
+    are vectors that go to every task. Beyond that they are tables and never leave the cluster.
     """
-    bundle = TfidfBundle.fit(posts, stop_words, vocabulary).numbered_throughout()
-    width = sum(each.size.rows for each in bundle)
-    labels = sorted({label for label, _ in problems})
-    rows = bundle.weigh(posts, ["id", *labels], "term_index").select(
-        "id",
-        *labels,
-        F.concat(*(f"{block}.term_index" for block in bundle.blocks)).alias("indices"),
-        F.concat(*(f"{block}.weight" for block in bundle.blocks)).alias("values"),
-    )
-    if width * len(problems) > MAX_SOLVER_FEATURES.of(posts.sparkSession):
-        return _fit_as_tables(bundle, rows, problems)
-    max_abs, models = fit_sparse(rows, width, problems)
-    return [_with_vectors(bundle, max_abs, model) for model in models]
-
-
-def _with_vectors(bundle: TfidfBundle, max_abs: np.ndarray, model: LinearModel) -> TextModel:
-    spark = bundle.vocabularies[0].table.sparkSession
-    vectors = {"max_abs": max_abs, "coefficient": model.coefficients}
-    columns = [element_of(spark, values, "term_index").alias(name) for name, values in vectors.items()]
-    fitted = [each.with_table(each.table.select("term", "idf", *columns)) for each in bundle]
-    return TextModel(TfidfBundle(fitted), model.intercept)
-
-
-def _fit_as_tables(bundle: TfidfBundle, rows: DataFrame, problems: Sequence[Problem]) -> list[TextModel]:
-    rows = checkpoint(rows)
-    entries = rows.select("id", F.inline(F.arrays_zip("indices", "values"))).toDF("id", "feature", "value")
+    bundle = TfidfBundle.fit(posts, stop_words, vocabulary)
+    n_coefficients = len(problems) * sum(each.size.rows for each in bundle)
+    if all(each.size.is_small for each in bundle) and n_coefficients <= MAX_SOLVER_FEATURES.of(posts.sparkSession):
+        return _fit_as_vectors(posts, bundle, problems)
+    return _fit_as_tables(posts, bundle, problems)
+
+
+def _fit_as_vectors(posts: DataFrame, bundle: TfidfBundle, problems: Sequence[Problem]) -> list[TextModel]:
+    with closing(TextMatrix(posts, [problem.label for problem in problems], bundle)) as matrix:
+        moments = matrix.moments()
+        solutions = minimise(moments, [problem.settings for problem in problems], matrix.gram_products)
+    numbered = _numbered_throughout(bundle)
+    max_abs = F.col("idf") * element_of(posts.sparkSession, moments.max_abs, "term_index")
+    models = []
+    for solution in solutions:
+        coefficient = element_of(posts.sparkSession, solution.coefficients, "term_index")
+        tables = [each.table.withColumns({"max_abs": max_abs, "coefficient": coefficient}) for each in numbered]
+        models.append(_model(bundle, tables, solution.intercept))
+    return models
+
+
+def _fit_as_tables(posts: DataFrame, bundle: TfidfBundle, problems: Sequence[Problem]) -> list[TextModel]:
+    numbered = _numbered_throughout(bundle)
+    entries = reduce(DataFrame.union, (each.entries(posts, ["id"], "term_index") for each in numbered))
+    entries = checkpoint(entries.toDF("id", "feature", "value"))
     max_abs = Lookup(entries.groupBy("feature").agg(F.max("value").alias("max_abs")), "feature")
     scaled = checkpoint(max_abs.attach(entries).selectExpr("id", "feature", "value / max_abs as value"))
     models = []
     for label, settings in problems:
-        coefficients, intercept = fit_wide(scaled, rows.select("id", F.col(label).alias("label")), settings)
-        by_index = coefficients.join(max_abs.table, "feature").withColumnRenamed("feature", "term_index")
-        columns = "term", "idf", "max_abs", "coefficient"
-        fitted = [each.with_table(each.table.join(by_index, "term_index").select(*columns)) for each in bundle]
-        models.append(TextModel(TfidfBundle(fitted), intercept))
+        labels = checkpoint(posts.select("id", F.col(label).alias("label")))
+        coefficients, intercept = fit_wide(scaled, labels, settings)
+        fitted = coefficients.join(max_abs.table, "feature").withColumnRenamed("feature", "term_index")
+        models.append(_model(bundle, [each.table.join(fitted, "term_index") for each in numbered], intercept))
     return models
+
+
+def _numbered_throughout(bundle: TfidfBundle) -> list[Vocabulary]:
+    """The vocabularies, with the ``term_index`` of each going on where the one before it ends."""
+    numbered, start = [], 0
+    for each in bundle:
+        numbered.append(each.with_table(each.table.withColumn("term_index", F.col("term_index") + start)))
+        start += each.size.rows
+    return numbered
+
+
+def _model(bundle: TfidfBundle, tables: list[DataFrame], intercept: float) -> TextModel:
+    saved = (table.select("term", "idf", "max_abs", "coefficient") for table in tables)
+    return TextModel(TfidfBundle([each.with_table(table) for each, table in zip(bundle, saved)]), intercept)

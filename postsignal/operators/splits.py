@@ -12,6 +12,9 @@ from postsignal.functions.numbers import ceil_share, seeded_digest, seeded_draw
 from postsignal.operators.ranking import kth_smallest
 from postsignal.settings import SplitSettings
 
+# Scores below this are counted one by one. Only a median that is not among them has to be found by ranking.
+HIGH_SCORE = 4_096
+
 # Of n uniform digests, the one at any given share lies further than this over sqrt(n) from where it is
 # expected with a probability below 1e-13 (Dvoretzky-Kiefer-Wolfowitz).
 CUT_MARGIN = 4.0
@@ -36,17 +39,32 @@ def stratified_split(posts: DataFrame, settings: SplitSettings = SplitSettings()
     is a plain projection of ``posts``, which are neither sorted nor shuffled.
     """
     posts = labelled(posts)
-    # No score lies between the middle two, so the lower of them divides the posts as the median does.
-    middle = kth_smallest(posts, [], F.col("ups"), lambda n: ceil_share(n, Fraction(1, 2)), "ups").first()
-    if middle is None:
+    middle, n, n_low = _middle_score(posts)
+    if n == 0:
         return posts.withColumns({"stratum": F.lit(0), "is_test": F.lit(False)})
-    posts = posts.withColumn("stratum", (F.col("ups") > middle.ups).cast("int"))
-    smaller_stratum = min(middle.n_at_most, middle.n - middle.n_at_most) or middle.n
+    posts = posts.withColumn("stratum", (F.col("ups") > middle).cast("int"))
+    smaller_stratum = min(n_low, n - n_low) or n
     order = F.concat(seeded_digest(F.col("id"), settings.seed), "id")
     cuts = _find_cuts(posts, order, settings.test_size, margin=CUT_MARGIN / math.sqrt(smaller_stratum))
     return posts.withColumn("is_test", order <= F.lit(cuts)[F.col("stratum")])
 
 
+def _middle_score(posts: DataFrame) -> tuple[int, int, int]:
+    """The lower of the middle two scores, the number of posts, and how many of them do not exceed that score.
+
+    No score lies between the middle two, so the lower divides the posts as the median does.
+    """
+    histogram = sorted(posts.groupBy(F.least("ups", F.lit(HIGH_SCORE))).count().collect())
+    n, n_low = sum(count for _, count in histogram), 0
+    for score, count in histogram:
+        n_low += count
+        if score == HIGH_SCORE:
+            return kth_smallest(posts, [], F.col("ups"), lambda size: ceil_share(size, Fraction(1, 2)), "ups").first()
+        if 2 * n_low >= n:
+            return score, n, n_low
+    return 0, 0, 0
+
+
 def _find_cuts(posts: DataFrame, order: Column, share: float, margin: float) -> list[str]:
     """The ``order`` of the last test post in each stratum.
 

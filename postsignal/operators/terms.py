@@ -23,6 +23,17 @@ from postsignal.operators.batches import Batches, in_pieces, map_batches, owners
 TOTALS = "term string, occurrences bigint, n_posts bigint"
 
 
+def pair_keys(row: np.ndarray, term: np.ndarray) -> np.ndarray:
+    """One number for each (row, term) pair, in the same order as the pairs."""
+    return row << 32 | term
+
+
+def count_pairs(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (row, term) pairs in ascending order, and how often each occurs."""
+    keys, counts = np.unique(pair_keys(row, term), return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, counts
+
+
 class Occurrences(NamedTuple):
     """Every occurrence of a term in a batch: its ``row``, and its ``term`` as an index into ``names``."""
 
@@ -42,9 +53,7 @@ class Occurrences(NamedTuple):
         return Occurrences(names, self.row[known], term[known])
 
     def per_row(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct (row, term) pairs in ascending order, and how often each occurs."""
-        pairs, counts = np.unique(self.row << 32 | self.term, return_counts=True)
-        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+        return count_pairs(self.row, self.term)
 
     def per_term(self) -> np.ndarray:
         return np.bincount(self.term, minlength=len(self.names))
@@ -63,6 +72,14 @@ class Terms(ABC):
     @abstractmethod
     def find(self, source: pa.Array) -> Occurrences: ...
 
+    @abstractmethod
+    def shorten(self, names: pa.Array) -> pa.Array:
+        """Each term without its last word or character."""
+
+    def stems(self, names: pa.Array) -> np.ndarray:
+        """The place of each term's shortened form among ``names``, or -1."""
+        return pc.index_in(self.shorten(names), names).fill_null(-1).to_numpy()
+
     @abstractmethod
     def counts(self, posts: DataFrame) -> DataFrame:
         """``id``, ``term`` and ``occurrences`` for each post and distinct term."""
@@ -111,6 +128,9 @@ class WordTerms(Terms):
             rows.append(row_of_word[starts])
         return Occurrences.of(pa.concat_arrays(grams), np.concatenate(rows))
 
+    def shorten(self, names: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(names, " ?[^ ]+$", "")
+
     def counts(self, posts: DataFrame) -> DataFrame:
         return posts.select("id", F.inline(value_counts(self.listed()))).withColumnRenamed("value", "term")
 
@@ -147,6 +167,9 @@ class CharTerms(Terms):
                 rows.append(last_row[in_one_row])
         return Occurrences.of(pa.concat_arrays(grams), np.concatenate(rows))
 
+    def shorten(self, names: pa.Array) -> pa.Array:
+        return pc.utf8_slice_codeunits(names, 0, -1)
+
     def counts(self, posts: DataFrame) -> DataFrame:
         def count(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in in_pieces(batches):

@@ -90,21 +90,23 @@ class Vocabulary:
         return self.weigh(posts, keep, carry).select(*keep, matrix_entries(self.terms.block, carry))
 
     @cached_property
-    def _on_executors(self) -> Broadcast:
+    def on_executors(self) -> Broadcast[pa.Table]:
+        """The table in term order."""
+        if not self.size.is_small:
+            raise ValueError(f"A vocabulary of {self.size.rows} terms is too large to broadcast.")
         table = self.table.drop("occurrences", "n_posts").toArrow().sort_by("term")
         return self.table.sparkSession.sparkContext.broadcast(table)
 
     def _weigh_in_place(self, posts: DataFrame, keep: list[str], carry: str) -> DataFrame:
         """With the vocabulary on every executor, posts are weighed where they lie: no shuffle."""
-        terms, vocabulary = self.terms, self._on_executors
+        terms, vocabulary = self.terms, self.on_executors
 
         def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
             names, idf, carried = (vocabulary.value[name].combine_chunks() for name in ("term", "idf", carry))
             for batch in in_pieces(batches):
                 row, term, counts = terms.find(batch["_source"]).among(names).per_row()
                 raw = counts * idf.to_numpy()[term]
-                norms = np.sqrt(np.bincount(row, raw * raw))
-                weights = raw / np.where(norms == 0, 1.0, norms)[row]
+                weights = raw / row_norms(row, raw, batch.num_rows)[row]
                 arrays = [as_lists(values, row, batch.num_rows) for values in (carried.take(term), weights)]
                 matrix = pa.StructArray.from_arrays(arrays, [carry, "weight"])
                 yield batch.append_column(terms.block, matrix).drop_columns("_source")
@@ -124,6 +126,12 @@ class Vocabulary:
         return posts.join(rows, "id", "left").select(*keep, matrix.alias(self.terms.block))
 
 
+def row_norms(row: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
+    """The Euclidean length of each row's values, or 1 where it is 0."""
+    norms = np.sqrt(np.bincount(row, values * values, n_rows))
+    return np.where(norms == 0, 1.0, norms)
+
+
 def matrix_entries(block: str, carry: str) -> Column:
     """A generator of ``carry`` and ``weight`` for each entry of a matrix row made by ``weigh``."""
     return F.inline(F.arrays_zip(F.col(block)[carry].alias(carry), F.col(block)["weight"].alias("weight")))
@@ -148,12 +156,6 @@ class TfidfBundle:
     def __iter__(self) -> Iterator[Vocabulary]:
         return iter(self.vocabularies)
 
-    def numbered_throughout(self) -> TfidfBundle:
-        """The bundle with each vocabulary's ``term_index`` going on where the one before it ends."""
-        starts = accumulate((each.size.rows for each in self), initial=0)
-        indices = (F.col("term_index") + start for start in starts)
-        return TfidfBundle([each.with_table(each.table.withColumn("term_index", i)) for each, i in zip(self, indices)])
-
     @property
     def blocks(self) -> list[str]:
         return [vocabulary.terms.block for vocabulary in self.vocabularies]

@@ -59,10 +59,11 @@ def test_split_holds_out_the_exact_share_of_each_stratum(spark, data_dir, test_s
         assert n_test == np.ceil(round(n * test_size, 9))
 
 
-def test_split_is_the_same_when_the_cut_lies_outside_the_expected_band(spark, data_dir, monkeypatch):
+def test_split_is_the_same_when_median_and_cuts_are_not_where_expected(spark, data_dir, either_size, monkeypatch):
     posts = raw_posts(spark, data_dir).select("id", "ups")
     expected = splits.stratified_split(posts)
     monkeypatch.setattr(splits, "CUT_MARGIN", 1e-6)
+    monkeypatch.setattr(splits, "HIGH_SCORE", 2)
     assert_same_rows(splits.stratified_split(posts.repartition(7)), expected)
 
 

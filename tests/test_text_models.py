@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postsignal.models import sparse_linear
+from postsignal.models import text_matrix
 from postsignal.models.text import TextModel
 from postsignal.operators.sizing import MAX_SOLVER_FEATURES
 from postsignal.plans.model_input import Split
@@ -93,7 +93,7 @@ def test_refit_scores_new_posts_as_the_exact_model(spark, data_dir):
 
 
 def test_ridge_without_intercept_and_with_staged_merging(spark, odd_dir, odd_split, monkeypatch):
-    monkeypatch.setattr(sparse_linear, "MERGE_BYTES", 1)
+    monkeypatch.setattr(text_matrix, "MERGE_BYTES", 1)
     matrix, linear = brute_force.text_matrix(odd_dir), LinearSettings(alpha=3.0, fit_intercept=False)
     model = TextModel.fit(odd_split.training.repartition(9), STOP_WORDS, WORDS_ONLY.vocabulary, linear)
     expected = matrix.test_outputs(*brute_force.ridge(*matrix.training(), 3.0, fit_intercept=False))
