@@ -1,28 +1,32 @@
 """Minimising penalised least squares when the matrix is known only by its moments and by products with it.
 
 A search names a vector, is handed ``X.T @ X @ vector`` from a pass over the rows, and takes a step. Scaling by
-each column's largest value and centring are applied to the vectors here, so the matrix stays sparse.
+each column's largest value and centring are applied to the vectors here, so the matrix stays sparse. A vector
+has a number per feature. It is a numpy array or, with too many features for that, a column of a table.
 
-Spark ML's ``LinearRegression`` standardises every column whatever it is told. On TF-IDF matrices that costs it
-three or more times as many passes for the same accuracy, and it cannot share them among several fits.
+Spark ML's ``LinearRegression`` standardises every column whatever it is told. On character n-grams that costs
+it three times as many passes for the same accuracy, and it cannot share them among several fits.
 """
 
 from __future__ import annotations
 
 import logging
+import sys
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import ClassVar, NamedTuple, Protocol
 
 import numpy as np
+from pyspark.sql import Column
 
-from postsignal.models.linear import LinearModel
 from postsignal.settings import LinearSettings
 
 logger = logging.getLogger(__name__)
 
+Vector = np.ndarray | Column
+
 # Character n-grams are nearly linear combinations of each other. Scaling all columns to one length hides that
-# from conjugate gradients and triples their steps, so only those with a sum of squares above this are scaled.
+# from conjugate gradients and doubles their steps, so only those with a sum of squares above this are scaled.
 CURVATURE_FLOOR = 1_000.0
 
 # A spectral step stands if it does not raise the objective above the worst of this many before it.
@@ -30,91 +34,111 @@ STEP_MEMORY = 10
 MIN_STEPS = 5
 
 
+class Problem(NamedTuple):
+    """The column to fit, and how."""
+
+    label: str
+    settings: LinearSettings
+
+
 class Moments(NamedTuple):
-    """Sums over the rows: of each column, of each label, and of their products with a line per label."""
+    """Sums over the rows: of each column, of each label, and of each label's products with the columns."""
 
     n: int
-    max_abs: np.ndarray
-    sums: np.ndarray
-    squares: np.ndarray
-    label_sums: np.ndarray
-    label_squares: np.ndarray
-    label_products: np.ndarray
+    max_abs: Vector
+    sums: Vector
+    squares: Vector
+    label_sums: Sequence[float]
+    label_squares: Sequence[float]
+    label_products: Sequence[Vector]
 
     def __add__(self, other: Moments) -> Moments:
-        summed = Moments(*(mine + theirs for mine, theirs in zip(self, other)))
+        summed = Moments(*map(np.add, self, other))
         return summed._replace(max_abs=np.maximum(self.max_abs, other.max_abs))
 
 
-def minimise(
-    moments: Moments, problems: Sequence[LinearSettings], multiply: Callable[[list[np.ndarray]], list[np.ndarray]]
-) -> list[LinearModel]:
-    """For each label, a model of the columns divided by their ``max_abs``. All searches share each pass."""
+class Vectors(Protocol):
+    """What a search does with vectors beyond arithmetic."""
+
+    def total(self, vector: Vector) -> float: ...
+
+    def positive_part(self, vector: Vector) -> Vector: ...
+
+
+class Arrays:
+    def total(self, vector: np.ndarray) -> float:
+        return float(vector.sum())
+
+    def positive_part(self, vector: np.ndarray) -> np.ndarray:
+        return np.maximum(vector, 0.0)
+
+
+def start_search(moments: Moments, label: int, settings: LinearSettings, vectors: Vectors) -> Search:
     if moments.n == 0:
         raise ValueError("There are no training rows.")
-    searches = []
-    for label, settings in enumerate(problems):
-        l1, _ = settings.penalties(moments.n)
-        searches.append((SpectralProximalGradient if l1 else ConjugateGradients)(moments, label, settings))
-    while going := [search for search in searches if not search.is_done()]:
-        for search, product in zip(going, multiply([search.probe() for search in going])):
-            search.step(product)
-    return [search.model() for search in searches]
+    l1, _ = settings.penalties(moments.n)
+    return (SpectralProximalGradient if l1 else ConjugateGradients)(moments, label, settings, vectors)
 
 
 class Search(ABC):
-    """Minimises ``smooth + l1 * |w|_1``, where ``smooth`` is ``(sum(error^2) + l2 * |w|^2) / 2``."""
+    """Minimises ``smooth + l1 * |w|_1``, where ``smooth`` is ``(sum(error^2) + l2 * |w|^2) / 2``.
+
+    ``descent`` is the negative gradient of ``smooth`` at ``coefficients``.
+    """
 
-    direction: np.ndarray
+    # The vectors that change from step to step.
+    changing: ClassVar = ("coefficients", "descent", "direction")
 
     # Progress comes in spurts, so it is judged over this share of all the steps so far.
-    patience: float
+    patience: ClassVar[float]
 
-    def __init__(self, moments: Moments, label: int, settings: LinearSettings):
-        self.settings, self.n = settings, moments.n
+    def __init__(self, moments: Moments, label: int, settings: LinearSettings, vectors: Vectors):
+        self.settings, self.vectors, self.n = settings, vectors, moments.n
         self.l1, self.l2 = (self.n * penalty for penalty in settings.penalties(self.n))
-        self.scale = 1 / np.where(moments.max_abs == 0, 1.0, moments.max_abs)
+        self.scale = 1 / moments.max_abs
         centring = settings.fit_intercept / self.n
         self.means, self.label_mean = centring * moments.sums * self.scale, centring * moments.label_sums[label]
         self.curvature = moments.squares * self.scale**2 + self.l2
-        self.coefficients = np.zeros(len(self.scale))
+        self.coefficients = self.direction = 0.0 * self.scale
         self.descent = moments.label_products[label] * self.scale - self.n * self.label_mean * self.means
         self.smooth = (moments.label_squares[label] - self.n * self.label_mean**2) / 2
         self.objectives = [self.smooth]
-        self.rounding = np.finfo(np.float64).eps * moments.label_squares[label]
+        self.rounding = sys.float_info.epsilon * moments.label_squares[label]
 
     def is_done(self) -> bool:
         return self._has_converged() or len(self.objectives) > self.settings.max_iterations
 
-    def probe(self) -> np.ndarray:
+    def probe(self) -> Vector:
         """The vector whose product the next step needs."""
         return self.direction * self.scale
 
-    def step(self, product: np.ndarray) -> None:
-        centred = product * self.scale - self.n * _dot(self.means, self.direction) * self.means
+    def step(self, product: Vector) -> None:
+        centred = product * self.scale - self.n * self.vectors.total(self.means * self.direction) * self.means
         self._step(centred + self.l2 * self.direction)
 
-    def model(self) -> LinearModel:
+    def solution(self) -> tuple[Vector, float]:
+        """The coefficients of the scaled columns, and the intercept."""
         if not self._has_converged():
             logger.warning("The %s fit stopped at max_iterations before it converged.", self.settings.kind)
-        return LinearModel(self.coefficients, float(self.label_mean - _dot(self.means, self.coefficients)))
-
-    def _has_converged(self) -> bool:
-        stands_still = _dot(self.direction, self.curvature * self.direction) <= self.rounding
-        return stands_still or has_levelled_off(self.objectives, self.patience, self.settings.tolerance)
+        return self.coefficients, float(self.label_mean - self.vectors.total(self.means * self.coefficients))
 
     @abstractmethod
-    def _step(self, bend: np.ndarray) -> None:
+    def _step(self, bend: Vector) -> None:
         """Move along ``direction``, which changes the gradient by ``bend``, and choose the next direction."""
 
-    def _move(self, length: float, bend: np.ndarray) -> None:
-        self.smooth -= length * (_dot(self.direction, self.descent) - length / 2 * _dot(self.direction, bend))
-        self.coefficients += length * self.direction
-        self.descent -= length * bend
-        self.objectives.append(self.smooth + self._l1_penalty(self.coefficients))
+    @abstractmethod
+    def _stands_still(self) -> bool:
+        """Whether the next step would be lost in rounding."""
+
+    def _has_converged(self) -> bool:
+        steps = len(self.objectives) - 1
+        recent = self.objectives[int(steps * (1 - self.patience)) :]
+        is_level = steps >= MIN_STEPS and max(recent) - min(recent) <= self.settings.tolerance * recent[-1]
+        return is_level or self._stands_still()
 
-    def _l1_penalty(self, coefficients: np.ndarray) -> float:
-        return self.l1 and self.l1 * np.abs(coefficients).sum()
+    def _move(self, length: float, bend: Vector) -> None:
+        self.coefficients = self.coefficients + length * self.direction
+        self.descent = self.descent - length * bend
 
 
 class ConjugateGradients(Search):
@@ -122,48 +146,59 @@ class ConjugateGradients(Search):
 
     patience = 0.25
 
-    def __init__(self, moments: Moments, label: int, settings: LinearSettings):
-        super().__init__(moments, label, settings)
-        self.curvature += CURVATURE_FLOOR
+    def __init__(self, moments: Moments, label: int, settings: LinearSettings, vectors: Vectors):
+        super().__init__(moments, label, settings, vectors)
+        self.curvature = self.curvature + CURVATURE_FLOOR
         self.direction = self.descent / self.curvature
-        self.slope = _dot(self.descent, self.direction)
+        self.slope = vectors.total(self.descent * self.direction)
 
-    def _step(self, bend: np.ndarray) -> None:
-        self._move(self.slope / _dot(self.direction, bend), bend)
+    def _step(self, bend: Vector) -> None:
+        length = self.slope / self.vectors.total(self.direction * bend)
+        self._move(length, bend)
+        self.smooth -= length * self.slope / 2
+        self.objectives.append(self.smooth)
         scaled, earlier_slope = self.descent / self.curvature, self.slope
-        self.slope = _dot(self.descent, scaled)
+        self.slope = self.vectors.total(self.descent * scaled)
         self.direction = scaled + self.slope / earlier_slope * self.direction
 
+    def _stands_still(self) -> bool:
+        return self.slope <= self.rounding
+
 
 class SpectralProximalGradient(Search):
     """For lasso and elastic net (Wright, Nowak and Figueiredo, 2009). Unselected columns get exactly 0."""
 
     patience = 0.5
 
-    def __init__(self, moments: Moments, label: int, settings: LinearSettings):
-        super().__init__(moments, label, settings)
+    def __init__(self, moments: Moments, label: int, settings: LinearSettings, vectors: Vectors):
+        super().__init__(moments, label, settings, vectors)
+        self.l1_penalty = 0.0
         self._aim(step_size=1.0)
 
-    def _step(self, bend: np.ndarray) -> None:
-        steepening = max(_dot(self.direction, bend), self.rounding)
-        extra_penalty = self._l1_penalty(self.coefficients + self.direction) - self._l1_penalty(self.coefficients)
-        slope = _dot(self.direction, self.descent) - extra_penalty
-        overshoots = self.objectives[-1] - slope + steepening / 2 >= max(self.objectives[-STEP_MEMORY:])
-        self._move(slope / steepening if overshoots else 1.0, bend)
-        self._aim(_dot(self.direction, self.curvature * self.direction) / steepening)
+    def _step(self, bend: Vector) -> None:
+        steepening = max(self.vectors.total(self.direction * bend), self.rounding)
+        slope = self.vectors.total(self.direction * self.descent)
+        length, l1_penalty = 1.0, self._l1_penalty_at(1.0)
+        gain = slope - (l1_penalty - self.l1_penalty)
+        if self.objectives[-1] - gain + steepening / 2 >= max(self.objectives[-STEP_MEMORY:]):
+            length = gain / steepening
+            l1_penalty = self._l1_penalty_at(length)
+        self._move(length, bend)
+        self.smooth -= length * (slope - length * steepening / 2)
+        self.l1_penalty = l1_penalty
+        self.objectives.append(self.smooth + l1_penalty)
+        self._aim(self.distance / steepening)
 
     def _aim(self, step_size: float) -> None:
-        reach = step_size / self.curvature
+        reach, positive_part = step_size / self.curvature, self.vectors.positive_part
         target = self.coefficients + reach * self.descent
-        self.direction = target - target.clip(-reach * self.l1, reach * self.l1) - self.coefficients
-
-
-def has_levelled_off(objectives: list[float], patience: float, tolerance: float) -> bool:
-    """Whether the objective has stayed within ``tolerance`` of itself over the last share of the steps."""
-    recent = objectives[int((len(objectives) - 1) * (1 - patience)) :]
-    return len(objectives) > MIN_STEPS and max(recent) - min(recent) <= tolerance * objectives[-1]
+        shrunk = positive_part(target - reach * self.l1) - positive_part(-target - reach * self.l1)
+        self.direction = shrunk - self.coefficients
+        self.distance = self.vectors.total(self.curvature * self.direction**2)
 
+    def _l1_penalty_at(self, length: float) -> float:
+        moved = self.coefficients + length * self.direction
+        return self.l1 * self.vectors.total(self.vectors.positive_part(moved) + self.vectors.positive_part(-moved))
 
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    """Without BLAS, whose idle threads would spin on the cores that local tasks need."""
-    return np.einsum("i,i", left, right)
+    def _stands_still(self) -> bool:
+        return self.distance <= self.rounding

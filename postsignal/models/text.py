@@ -3,36 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
-from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsignal.functions.arrays import dot
-from postsignal.models.searches import minimise
-from postsignal.models.text_matrix import TextMatrix
-from postsignal.models.wide_linear import fit_wide
+from postsignal.models.broadcast_fit import fit_by_broadcast
+from postsignal.models.chunked_fit import fit_in_chunks
+from postsignal.models.searches import Problem
 from postsignal.operators.batches import element_of
-from postsignal.operators.lookup import Lookup
 from postsignal.operators.sizing import MAX_SOLVER_FEATURES
 from postsignal.operators.terms import CharTerms, WordTerms, feature_name
-from postsignal.operators.tfidf import TfidfBundle, Vocabulary
-from postsignal.session import checkpoint
+from postsignal.operators.tfidf import TfidfBundle, Vocabulary, Weights
 from postsignal.settings import LinearSettings, VocabularySettings
 from postsignal.sources import files
 
 
-class Problem(NamedTuple):
-    """The column to fit, and how."""
-
-    label: str
-    settings: LinearSettings
-
-
 @dataclass
 class TextModel:
     """Vocabularies whose tables hold each term's ``idf``, ``max_abs`` and ``coefficient``, and an intercept."""
@@ -40,11 +28,6 @@ class TextModel:
     bundle: TfidfBundle
     intercept: float
 
-    def __post_init__(self) -> None:
-        slope = F.col("coefficient") / F.coalesce(F.nullifzero("max_abs"), F.lit(1.0))
-        columns = "term", "idf", slope.alias("slope")
-        self._slopes = TfidfBundle([each.with_table(each.table.select(*columns)) for each in self.bundle])
-
     @classmethod
     def fit(
         cls, posts: DataFrame, stop_words: Sequence[str], vocabulary: VocabularySettings, linear: LinearSettings
@@ -72,12 +55,14 @@ class TextModel:
 
     def predict(self, posts: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, the number of known terms ``n_features``, and the model's ``output``."""
-        blocks = [F.col(block) for block in self.bundle.blocks]
-        n_features = reduce(add, (F.size(block["weight"]) for block in blocks))
-        output = reduce(add, (dot(block["slope"], block["weight"]) for block in blocks)) + self.intercept
-        return self._slopes.weigh(posts, keep, "slope").select(
-            *keep, n_features.alias("n_features"), output.alias("output")
-        )
+        intercept = self.intercept
+
+        def predict(blocks: list[Weights], n_posts: int) -> list[np.ndarray]:
+            n_features = sum(np.bincount(block.row, minlength=n_posts) for block in blocks)
+            output = sum(np.bincount(block.row, _contributions(block), n_posts) for block in blocks)
+            return [n_features.astype(np.int32), output + float(intercept)]
+
+        return self.bundle.derive(posts, keep, predict, {"n_features": "int", "output": "double"})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.bundle.save(f"{folder}/vocabularies")
@@ -92,56 +77,32 @@ class TextModel:
 def fit_text_models(
     posts: DataFrame, stop_words: Sequence[str], vocabulary: VocabularySettings, problems: Sequence[Problem]
 ) -> list[TextModel]:
-    """One model per problem, all on the same vocabularies and the same matrix.
+    """One model per problem, all on the same vocabularies.
 
-    While the vocabularies are small and there are at most ``MAX_SOLVER_FEATURES`` coefficients in all, these
-    are vectors that go to every task. Beyond that they are tables and never leave the cluster.
+    While these are small and there are at most ``MAX_SOLVER_FEATURES`` coefficients in all, the coefficients go
+    to every task. Beyond that they stay in tables and never leave the cluster.
     """
-    bundle = TfidfBundle.fit(posts, stop_words, vocabulary)
-    n_coefficients = len(problems) * sum(each.size.rows for each in bundle)
-    if all(each.size.is_small for each in bundle) and n_coefficients <= MAX_SOLVER_FEATURES.of(posts.sparkSession):
-        return _fit_as_vectors(posts, bundle, problems)
-    return _fit_as_tables(posts, bundle, problems)
-
-
-def _fit_as_vectors(posts: DataFrame, bundle: TfidfBundle, problems: Sequence[Problem]) -> list[TextModel]:
-    with closing(TextMatrix(posts, [problem.label for problem in problems], bundle)) as matrix:
-        moments = matrix.moments()
-        solutions = minimise(moments, [problem.settings for problem in problems], matrix.gram_products)
-    numbered = _numbered_throughout(bundle)
-    max_abs = F.col("idf") * element_of(posts.sparkSession, moments.max_abs, "term_index")
-    models = []
-    for solution in solutions:
-        coefficient = element_of(posts.sparkSession, solution.coefficients, "term_index")
-        tables = [each.table.withColumns({"max_abs": max_abs, "coefficient": coefficient}) for each in numbered]
-        models.append(_model(bundle, tables, solution.intercept))
+    spark, models = posts.sparkSession, []
+    bundle = TfidfBundle.fit(posts, stop_words, vocabulary).numbered_throughout()
+    if bundle.is_small and len(problems) * sum(each.size.rows for each in bundle) <= MAX_SOLVER_FEATURES.of(spark):
+        largest, solutions = fit_by_broadcast(posts, bundle, problems)
+        fitted = {"largest": element_of(spark, largest, "term_index")}
+        for solution in solutions:
+            fitted["coefficient"] = element_of(spark, solution.coefficients, "term_index")
+            models.append(_model(bundle, [each.table.withColumns(fitted) for each in bundle], solution.intercept))
+    else:
+        for problem in problems:
+            table, intercept = fit_in_chunks(posts, bundle, problem)
+            models.append(_model(bundle, [each.table.join(table, "term_index") for each in bundle], intercept))
     return models
 
 
-def _fit_as_tables(posts: DataFrame, bundle: TfidfBundle, problems: Sequence[Problem]) -> list[TextModel]:
-    numbered = _numbered_throughout(bundle)
-    entries = reduce(DataFrame.union, (each.entries(posts, ["id"], "term_index") for each in numbered))
-    entries = checkpoint(entries.toDF("id", "feature", "value"))
-    max_abs = Lookup(entries.groupBy("feature").agg(F.max("value").alias("max_abs")), "feature")
-    scaled = checkpoint(max_abs.attach(entries).selectExpr("id", "feature", "value / max_abs as value"))
-    models = []
-    for label, settings in problems:
-        labels = checkpoint(posts.select("id", F.col(label).alias("label")))
-        coefficients, intercept = fit_wide(scaled, labels, settings)
-        fitted = coefficients.join(max_abs.table, "feature").withColumnRenamed("feature", "term_index")
-        models.append(_model(bundle, [each.table.join(fitted, "term_index") for each in numbered], intercept))
-    return models
-
-
-def _numbered_throughout(bundle: TfidfBundle) -> list[Vocabulary]:
-    """The vocabularies, with the ``term_index`` of each going on where the one before it ends."""
-    numbered, start = [], 0
-    for each in bundle:
-        numbered.append(each.with_table(each.table.withColumn("term_index", F.col("term_index") + start)))
-        start += each.size.rows
-    return numbered
-
-
 def _model(bundle: TfidfBundle, tables: list[DataFrame], intercept: float) -> TextModel:
-    saved = (table.select("term", "idf", "max_abs", "coefficient") for table in tables)
+    """``tables`` hold each term's ``coefficient`` and its ``largest`` training weight without the idf."""
+    saved = (table.selectExpr("term", "idf", "idf * largest as max_abs", "coefficient") for table in tables)
     return TextModel(TfidfBundle([each.with_table(table) for each, table in zip(bundle, saved)]), intercept)
+
+
+def _contributions(block: Weights) -> np.ndarray:
+    max_abs = block.column("max_abs").to_numpy()
+    return block.column("coefficient").to_numpy() * block.weight / np.where(max_abs == 0, 1.0, max_abs)

@@ -1,36 +1,26 @@
-"""The TF-IDF matrix of the training posts, cached on the executors in a form that is quick to multiply by.
+"""The TF-IDF matrix of some training posts, in a form that is small to cache and quick to multiply by.
 
 A weight is a count times the term's idf over the post's norm. The idf is the same down a column and so drops
 out of max-abs scaling, which leaves only occurrences and one norm per post to store. And wherever "otter"
-occurs, so do "otte" and "ott": it is enough to store the longest term that starts at each place in the text.
-Together that takes a fifth of the bytes of a sparse matrix, and loses nothing.
+occurs, so do its stems "otte" and "ott": it is enough to store the longest term that starts at each place in
+the text. Together that takes a fifth of the bytes of a sparse matrix, and loses nothing.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from operator import add
-from typing import NamedTuple, TypeVar
+from collections.abc import Iterable, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from postsignal.models.blocks import cached_blocks
 from postsignal.models.searches import Moments
-from postsignal.operators.batches import TEXT_PIECE_BYTES, settle_worker
-from postsignal.operators.terms import count_pairs, pair_keys
-from postsignal.operators.tfidf import TfidfBundle, row_norms
+from postsignal.operators.terms import Terms, count_pairs, pair_keys
+from postsignal.operators.tfidf import row_norms
 
-Total = TypeVar("Total")
 
-# Tasks' sums are merged in stages, so that no process takes in more than this many bytes of them.
-MERGE_BYTES = 256 << 20
-
-
-class _Block(NamedTuple):
+class TextBlock(NamedTuple):
     """Some posts. ``lengths`` and ``norms`` have a line per vocabulary, and ``labels`` a line per label.
 
     ``terms`` lists the stored occurrences in the order of ``lengths``, which says how many each post has.
@@ -41,83 +31,73 @@ class _Block(NamedTuple):
     norms: np.ndarray
     labels: np.ndarray
 
-
-class TextMatrix:
-    """The matrix of term counts over norms, for vocabularies small enough to broadcast. Close it after use."""
-
-    def __init__(self, posts: DataFrame, labels: Sequence[str], bundle: TfidfBundle):
-        kinds, tables = [each.terms for each in bundle], [each.on_executors for each in bundle]
-        starts = np.cumsum([0, *(each.size.rows for each in bundle)])
-        stems = [terms.stems(table.value["term"]) for terms, table in zip(kinds, tables)]
-        stem = np.concatenate([np.where(found < 0, -1, found + start) for found, start in zip(stems, starts)])
-        self.width, self.n_labels = len(stem), len(labels)
-        self._stem = shared_stem = posts.sparkSession.sparkContext.broadcast(stem)
-        self._term, self._contained = _with_stems(np.arange(self.width), np.arange(self.width), stem)
-
-        def to_block(batch: pa.RecordBatch) -> _Block:
-            stored, lengths, norms = [], [], []
-            for terms, table, start in zip(kinds, tables, starts):
-                row, term, counts = terms.find(batch[terms.block]).among(table.value["term"]).per_row()
-                norms.append(row_norms(row, counts * table.value["idf"].to_numpy()[term], batch.num_rows))
-                counts = _as_longest(row, term + start, counts, shared_stem.value)
-                stored.append(np.repeat(term + start, counts).astype(np.int32))
-                lengths.append(np.bincount(row, counts, batch.num_rows).astype(np.int32))
-            values = batch["labels"].flatten().to_numpy().reshape(batch.num_rows, -1).T
-            return _Block(np.concatenate(stored), np.array(lengths), np.array(norms), values)
-
-        label_array = F.array(*labels).cast("array<double>").alias("labels")
-        sources = posts.select(label_array, *(terms.source().alias(terms.block) for terms in kinds))
-        self._blocks = cached_blocks(sources, to_block, TEXT_PIECE_BYTES)
-
-    def moments(self) -> Moments:
-        stem, n_labels = self._stem, self.n_labels
-        return self._sum(lambda blocks: _moments(blocks, stem.value, n_labels), self.width * (n_labels + 3))
-
-    def gram_products(self, vectors: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """``X.T @ X @ vector`` for each of the vectors, from one pass."""
-        per_stored_term = np.array([np.bincount(self._term, vector[self._contained]) for vector in vectors])
-        shared = self._blocks.context.broadcast(per_stored_term)
-        try:
-            products = self._sum(lambda blocks: _gram_products(blocks, shared.value), per_stored_term.size)
-        finally:
-            shared.destroy()
-        return [np.bincount(self._contained, product[self._term]) for product in products]
-
-    def close(self) -> None:
-        self._blocks.unpersist()
-
-    def _sum(self, summarise: Callable[[Iterable[_Block]], Total], n_numbers: int) -> Total:
-        def per_partition(blocks: Iterable[_Block]) -> Iterator[Total]:
-            settle_worker()
-            yield summarise(blocks)
-
-        fan_in = max(MERGE_BYTES // (8 * max(n_numbers, 1)), 2)
-        depth = math.ceil(math.log(self._blocks.getNumPartitions() + 1, fan_in))
-        return self._blocks.mapPartitions(per_partition).treeReduce(add, depth) if depth else summarise([])
-
-
-def _as_longest(row: np.ndarray, term: np.ndarray, counts: np.ndarray, stem: np.ndarray) -> np.ndarray:
-    """For ascending (row, term) pairs, how many of their occurrences are not the start of a longer term."""
-    has_stem = stem[term] >= 0
-    of_stem = np.searchsorted(pair_keys(row, term), pair_keys(row[has_stem], stem[term[has_stem]]))
-    return counts - np.bincount(of_stem, counts[has_stem], len(counts)).astype(counts.dtype)
-
-
-def _with_stems(owner: np.ndarray, term: np.ndarray, stem: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The (owner, term) pairs, and the same owners with each term's stem, that stem's stem, and so on."""
-    owners, terms = [owner], [term]
-    while (has_stem := stem[terms[-1]] >= 0).any():
-        owners.append(owners[-1][has_stem])
-        terms.append(stem[terms[-1][has_stem]])
-    return np.concatenate(owners), np.concatenate(terms)
-
-
-def _moments(blocks: Iterable[_Block], stem: np.ndarray, n_labels: int) -> Moments:
-    n, (max_abs, sums, squares) = 0, np.zeros((3, len(stem)))
-    (label_sums, label_squares), label_products = np.zeros((2, n_labels)), np.zeros((n_labels, len(stem)))
+    @classmethod
+    def of(
+        cls, batch: pa.RecordBatch, labels: Sequence[str], kinds: list[Terms], tables: list[pa.Table], stems: Stems
+    ) -> TextBlock:
+        stored, lengths, norms, start = [], [], [], 0
+        for terms, table in zip(kinds, tables):
+            row, term, counts = terms.find(batch[terms.block]).among(table["term"]).per_row()
+            norms.append(row_norms(row, counts * table["idf"].to_numpy()[term], batch.num_rows))
+            counts = stems.count_as_longest(row, term + start, counts)
+            stored.append(np.repeat(term + start, counts).astype(np.int32))
+            lengths.append(np.bincount(row, counts, batch.num_rows).astype(np.int32))
+            start += len(table)
+        values = np.array([batch[label].to_numpy() for label in labels], np.float64)
+        return cls(np.concatenate(stored), np.array(lengths), np.array(norms), values)
+
+
+class Stems:
+    """For the terms of several vocabularies, numbered throughout, the next shorter term of each, or -1."""
+
+    def __init__(self, of_term: np.ndarray):
+        self.of_term = of_term
+
+    @classmethod
+    def find(cls, kinds: list[Terms], tables: list[pa.Table]) -> Stems:
+        parts, start = [], 0
+        for terms, table in zip(kinds, tables):
+            found = terms.stems(table["term"])
+            parts.append(np.where(found < 0, -1, found + start))
+            start += len(table)
+        return cls(np.concatenate(parts))
+
+    def count_as_longest(self, row: np.ndarray, term: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For ascending (row, term) pairs, how many of their occurrences do not start a longer term."""
+        has_stem = self.of_term[term] >= 0
+        place = np.searchsorted(pair_keys(row, term), pair_keys(row[has_stem], self.of_term[term[has_stem]]))
+        return counts - np.bincount(place, counts[has_stem], len(counts)).astype(counts.dtype)
+
+    def unfold(self, owner: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The (owner, term) pairs, and the same owners with each term's stem, that stem's stem, and so on."""
+        owners, terms = [owner], [term]
+        while (has_stem := self.of_term[terms[-1]] >= 0).any():
+            owners.append(owners[-1][has_stem])
+            terms.append(self.of_term[terms[-1][has_stem]])
+        return np.concatenate(owners), np.concatenate(terms)
+
+    def to_stored(self, vector: np.ndarray) -> np.ndarray:
+        """What a stored occurrence of each term is worth: its own number and those of all its stems."""
+        longer, shorter = self._lineage
+        return np.bincount(longer, vector[shorter])
+
+    def from_stored(self, vector: np.ndarray) -> np.ndarray:
+        """The transpose of ``to_stored``."""
+        longer, shorter = self._lineage
+        return np.bincount(shorter, vector[longer])
+
+    @cached_property
+    def _lineage(self) -> tuple[np.ndarray, np.ndarray]:
+        every_term = np.arange(len(self.of_term))
+        return self.unfold(every_term, every_term)
+
+
+def sum_moments(blocks: Iterable[TextBlock], stems: Stems, n_labels: int) -> Moments:
+    n, (max_abs, sums, squares) = 0, np.zeros((3, len(stems.of_term)))
+    (label_sums, label_squares), label_products = np.zeros((2, n_labels)), np.zeros((n_labels, len(sums)))
     for block in blocks:
         cells = np.repeat(np.arange(block.lengths.size), block.lengths.ravel())
-        cell, term, counts = count_pairs(*_with_stems(cells, block.terms, stem))
+        cell, term, counts = count_pairs(*stems.unfold(cells, block.terms))
         values, row = counts / block.norms.ravel()[cell], cell % block.labels.shape[1]
         n += block.labels.shape[1]
         np.maximum.at(max_abs, term, values)
@@ -130,7 +110,8 @@ def _moments(blocks: Iterable[_Block], stem: np.ndarray, n_labels: int) -> Momen
     return Moments(n, max_abs, sums, squares, label_sums, label_squares, label_products)
 
 
-def _gram_products(blocks: Iterable[_Block], vectors: np.ndarray) -> np.ndarray:
+def sum_products(blocks: Iterable[TextBlock], vectors: np.ndarray) -> np.ndarray:
+    """``S.T @ S @ vector`` for each line of ``vectors``, where S holds the stored occurrences over the norms."""
     products = np.zeros(vectors.shape)
     for block in blocks:
         filled = block.lengths > 0

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postsignal.session import ship_package
@@ -26,7 +27,7 @@ def settle_worker() -> None:
     gc.freeze()
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
 
     def run(batches: Batches) -> Batches:
@@ -37,6 +38,19 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(rows: DataFrame, key: str, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``applyInArrow`` for a function that uses this package. The groups must be of bounded size."""
+    # Spark hands over timestamps in the session's time zone, but takes them back only in UTC.
+    expected = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
+        return (batch.cast(expected) for batch in function(batches))
+
+    ship_package(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(run, schema)
+
+
 def element_of(spark: SparkSession, values: np.ndarray, index: str) -> Column:
     """``values[index]`` for a vector of checked size that is too long to be a literal in a plan."""
     shared = spark.sparkContext.broadcast(values)

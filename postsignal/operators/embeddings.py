@@ -11,6 +11,13 @@ from postsignal.operators.lookup import Lookup
 from postsignal.operators.meta_features import META_FEATURES
 
 
+def most_common_size(embeddings: DataFrame) -> int:
+    """The length that most of the vectors have; 0 if all are null or empty."""
+    sizes = embeddings.select(F.array_size("embedding").alias("size")).where("size > 0")
+    commonest = sizes.groupBy("size").count().orderBy(F.desc("count"), F.desc("size")).first()
+    return commonest.size if commonest else 0
+
+
 def usable_embeddings(embeddings: DataFrame, size: int) -> DataFrame:
     """The rows whose ``embedding`` holds exactly ``size`` finite numbers."""
     return embeddings.select("id", "embedding").where(is_usable_vector(F.col("embedding"), size))

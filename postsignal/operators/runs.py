@@ -57,8 +57,6 @@ def ensemble_members(runs: DataFrame, predictions: DataFrame) -> list[str]:
     latest = top_per_group(finished(runs), ["model_type"], _latest_first(), 1).select("run_id")
     predicting = predictions.where(is_finite(F.col("prediction"))).select("run_id").distinct()
     members = latest.join(predicting, "run_id").orderBy("run_id").take(MAX_ENSEMBLE_MEMBERS + 1)
-    if not members:
-        raise NoFinishedRun("Nothing to average: no latest finished run has a finite prediction.")
     if len(members) > MAX_ENSEMBLE_MEMBERS:
         raise ValueError(f"An ensemble takes at most {MAX_ENSEMBLE_MEMBERS} model types.")
     return [member.run_id for member in members]
@@ -66,13 +64,19 @@ def ensemble_members(runs: DataFrame, predictions: DataFrame) -> list[str]:
 
 def ensemble_average(predictions: DataFrame, members: list[str]) -> DataFrame:
     """The mean ``prediction`` of each id that all ``members`` predict, and their ``votes`` by run_id."""
+    if not members:
+        raise NoFinishedRun("Nothing to average: no latest finished run has a finite prediction.")
+    return _averaged(predictions, members)
+
+
+def _averaged(predictions: DataFrame, members: list[str]) -> DataFrame:
     vote = F.struct("run_id", "prediction", "ups")
     return (
         predictions.where(F.col("run_id").isin(members) & is_finite(F.col("prediction")))
         .groupBy("id")
         .agg(F.sort_array(F.collect_set(vote)).alias("votes"))
         .where(F.size("votes") == len(members))
-        .withColumn("prediction", total(F.col("votes.prediction")) / len(members))
+        .withColumn("prediction", total(F.col("votes.prediction")) / F.size("votes"))
     )
 
 
@@ -88,7 +92,7 @@ def ensemble_against_members(predictions: DataFrame, members: list[str]) -> Data
         candidate(F.lit("ensemble"), True, F.col("prediction")),
     )
     ups = F.element_at("votes", -1)["ups"].alias("ups")
-    rows = ensemble_average(predictions, members).select(ups, F.inline(candidates))
+    rows = _averaged(predictions, members).select(ups, F.inline(candidates))
     return regression_metrics(rows, ["candidate", "is_ensemble"]).select("candidate", "is_ensemble", "n", *METRICS)
 
 

@@ -39,7 +39,7 @@ def summarised_matrix(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The arrays are in term order, so a tie for the heaviest goes to the first term.
     """
-    matrix = vocabulary.weigh(posts, ["id"], "term_index").select("id", f"{vocabulary.terms.block}.*")
+    matrix = vocabulary.weigh(posts, ["id"], "term_index")
     weights = F.col("weight")
     summary = {
         "n_features": F.size(weights),

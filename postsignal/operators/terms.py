@@ -67,7 +67,7 @@ class Terms(ABC):
 
     @abstractmethod
     def source(self) -> Column:
-        """The text that ``find`` reads."""
+        """The text that ``find`` reads, as a column named after the block."""
 
     @abstractmethod
     def find(self, source: pa.Array) -> Occurrences: ...
@@ -80,14 +80,10 @@ class Terms(ABC):
         """The place of each term's shortened form among ``names``, or -1."""
         return pc.index_in(self.shorten(names), names).fill_null(-1).to_numpy()
 
-    @abstractmethod
-    def counts(self, posts: DataFrame) -> DataFrame:
-        """``id``, ``term`` and ``occurrences`` for each post and distinct term."""
-
     def totals(self, posts: DataFrame) -> DataFrame:
         """``term``, its ``occurrences`` and the ``n_posts`` that hold it.
 
-        Each batch is added up in Arrow first, which is several times faster than grouping ``counts``.
+        Each batch is added up in Arrow first, which is several times faster than a row per post and term.
         """
 
         def count(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -114,7 +110,7 @@ class WordTerms(Terms):
         return ngrams(tokens(F.col("body"), self.stop_words), *self.sizes)
 
     def source(self) -> Column:
-        return F.array_join(tokens(F.col("body")), " ")
+        return F.array_join(tokens(F.col("body")), " ").alias(self.block)
 
     def find(self, source: pa.Array) -> Occurrences:
         lists = pc.split_pattern(source.cast(pa.string()), " ")
@@ -132,6 +128,7 @@ class WordTerms(Terms):
         return pc.replace_substring_regex(names, " ?[^ ]+$", "")
 
     def counts(self, posts: DataFrame) -> DataFrame:
+        """``id``, ``term`` and ``occurrences`` for each post and distinct term."""
         return posts.select("id", F.inline(value_counts(self.listed()))).withColumnRenamed("value", "term")
 
 
@@ -149,7 +146,7 @@ class CharTerms(Terms):
     prefix: ClassVar[str] = "char::"
 
     def source(self) -> Column:
-        return F.coalesce("body", F.lit(""))
+        return F.coalesce("body", F.lit("")).alias(self.block)
 
     def find(self, source: pa.Array) -> Occurrences:
         """Every n-th character boundary, taken as string offsets, gives n-grams without copying text."""
@@ -170,16 +167,6 @@ class CharTerms(Terms):
     def shorten(self, names: pa.Array) -> pa.Array:
         return pc.utf8_slice_codeunits(names, 0, -1)
 
-    def counts(self, posts: DataFrame) -> DataFrame:
-        def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in in_pieces(batches):
-                found = self.find(batch[1])
-                row, term, counts = found.per_row()
-                columns = [batch["id"].take(row), found.names.take(term), counts.astype(np.int32)]
-                yield pa.record_batch(columns, names=["id", "term", "occurrences"])
-
-        return map_batches(posts.select("id", self.source()), count, "id string, term string, occurrences int")
-
 
 def add_totals(totals: DataFrame) -> DataFrame:
     """Merge term totals that were counted over different posts."""

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial, reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from postsignal.functions.arrays import unit_length
 from postsignal.operators.batches import Batches, as_lists, in_pieces, map_batches
-from postsignal.operators.lookup import SaltedRows
+from postsignal.operators.chunks import map_chunks
+from postsignal.operators.ranking import with_position
 from postsignal.operators.sizing import Size, measure, size_aggregates
 from postsignal.operators.terms import CharTerms, Terms, WordTerms, feature_name
 from postsignal.session import checkpoint, concurrently
@@ -26,25 +26,35 @@ from postsignal.sources import files
 # Spark's monotonically_increasing_id holds the partition above, and the row within it below, this bit.
 PARTITION_SHIFT = 33
 
+# A limit brings every partition's first rows together in one task. A larger cap than this is applied by rank.
+MAX_TOP_TERMS = 10_000
 
-def select_terms(totals: DataFrame, n_posts: int, min_posts: int = 1, max_terms: int | None = None) -> DataFrame:
-    """The terms that enough of ``n_posts`` hold, cut to the most frequent, with their smoothed ``idf``."""
+
+def select_terms(totals: DataFrame, min_posts: int = 1, max_terms: int | None = None) -> DataFrame:
+    """The terms that enough posts hold, cut to the most frequent."""
     kept = totals.where(F.col("n_posts") >= min_posts)
-    if max_terms is not None:
-        kept = kept.orderBy(F.desc("occurrences"), "term").limit(max_terms)
-    return kept.withColumn("idf", F.log((1 + n_posts) / (1 + F.col("n_posts"))) + 1)
+    if max_terms is None:
+        return kept
+    if max_terms <= MAX_TOP_TERMS:
+        return kept.orderBy(F.desc("occurrences"), "term").limit(max_terms)
+    ranked = with_position(kept.withColumn("rarity", -F.col("occurrences")), [], ["rarity", "term"], "place")
+    return ranked.where(F.col("place") <= max_terms).select(kept.columns)
+
+
+def with_idf(totals: DataFrame, n_posts: int) -> DataFrame:
+    """Add each term's smoothed inverse document frequency in a corpus of ``n_posts``."""
+    return totals.withColumn("idf", F.log((1 + n_posts) / (1 + F.col("n_posts"))) + 1)
 
 
 def _with_term_index(terms: DataFrame) -> tuple[DataFrame, Size]:
     """Number the terms from 0 in code-point order: a distributed sort, then an offset per partition."""
     ordered = checkpoint(terms.orderBy("term").withColumn("term_index", F.monotonically_increasing_id()))
     partition = F.shiftright("term_index", PARTITION_SHIFT)
-    parts = sorted(ordered.groupBy(partition.alias("number")).agg(*size_aggregates(ordered)).collect())
-    *starts, n_rows = accumulate((part.n_rows for part in parts), initial=0)
-    offsets = dict(zip((part.number for part in parts), starts))
-    offset = F.lit([offsets.get(number, 0) for number in range(max(offsets, default=0) + 1)])[partition]
-    numbered = ordered.withColumn("term_index", offset + F.col("term_index") % 2**PARTITION_SHIFT)
-    return numbered, Size.of(terms.sparkSession, n_rows, sum(part.n_bytes for part in parts))
+    parts = ordered.groupBy(partition.alias("number")).agg(*size_aggregates(ordered)).collect()
+    sizes = {part.number: part.n_rows for part in parts}
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    numbered = ordered.withColumn("term_index", F.lit(starts)[partition] + F.col("term_index") % 2**PARTITION_SHIFT)
+    return numbered, Size.of(terms.sparkSession, sum(sizes.values()), sum(part.n_bytes for part in parts))
 
 
 class Vocabulary:
@@ -53,11 +63,17 @@ class Vocabulary:
     def __init__(self, terms: Terms, table: DataFrame, size: Size | None = None):
         self.terms = terms
         self.table = table
-        self.size = size or measure(table)
+        self._known_size = size
 
     @classmethod
     def fit(cls, posts: DataFrame, terms: Terms, min_posts: int = 1, max_terms: int | None = None) -> Vocabulary:
-        return cls(terms, *_with_term_index(select_terms(terms.totals(posts), posts.count(), min_posts, max_terms)))
+        kept = select_terms(terms.totals(posts), min_posts, max_terms)
+        (table, size), n_posts = concurrently(posts.sparkSession, partial(_with_term_index, kept), posts.count)
+        return cls(terms, with_idf(table, n_posts), size)
+
+    @cached_property
+    def size(self) -> Size:
+        return self._known_size or measure(self.table)
 
     def with_table(self, table: DataFrame) -> Vocabulary:
         """The same terms with other numbers beside them."""
@@ -76,54 +92,51 @@ class Vocabulary:
         return cls(terms, spark.read.schema(saved["schema"]).parquet(f"{folder}/terms"))
 
     def weigh(self, posts: DataFrame, keep: Sequence[str], carry: str = "term") -> DataFrame:
-        """The columns ``keep`` of every post, and its row of the TF-IDF matrix.
+        """The columns ``keep`` of every post, and its row of the TF-IDF matrix as two arrays in term order.
 
-        That row is a column named after the block: a struct of two arrays with an element per known
-        term, in term order. ``weight`` is count times idf, scaled to length 1; the other array holds the
-        table's column ``carry``. Posts have unique ids.
+        ``weight`` is count times idf, scaled to length 1. The other array holds the table's column ``carry``.
         """
-        weigh = self._weigh_in_place if self.size.is_small else self._weigh_by_join
-        return weigh(posts, list(keep), carry)
 
-    def entries(self, posts: DataFrame, keep: Sequence[str], carry: str = "term") -> DataFrame:
-        """The matrix in long form: ``keep``, ``carry`` and ``weight`` for each post and known term."""
-        return self.weigh(posts, keep, carry).select(*keep, matrix_entries(self.terms.block, carry))
+        def as_arrays(blocks: list[Weights], n_posts: int) -> list[pa.Array]:
+            (block,) = blocks
+            return [as_lists(values, block.row, n_posts) for values in (block.column(carry), block.weight)]
+
+        types = {carry: f"array<{dict(self.table.dtypes)[carry]}>", "weight": "array<double>"}
+        return TfidfBundle([self]).derive(posts, keep, as_arrays, types)
+
+    def entries(self, posts: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The matrix in long form: ``keep``, ``term`` and ``weight`` for each post and known term."""
+        return self.weigh(posts, keep).select(*keep, F.inline(F.arrays_zip("term", "weight")))
+
+    @property
+    def without_counts(self) -> DataFrame:
+        return self.table.drop("occurrences", "n_posts")
 
     @cached_property
     def on_executors(self) -> Broadcast[pa.Table]:
         """The table in term order."""
         if not self.size.is_small:
             raise ValueError(f"A vocabulary of {self.size.rows} terms is too large to broadcast.")
-        table = self.table.drop("occurrences", "n_posts").toArrow().sort_by("term")
-        return self.table.sparkSession.sparkContext.broadcast(table)
-
-    def _weigh_in_place(self, posts: DataFrame, keep: list[str], carry: str) -> DataFrame:
-        """With the vocabulary on every executor, posts are weighed where they lie: no shuffle."""
-        terms, vocabulary = self.terms, self.on_executors
-
-        def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
-            names, idf, carried = (vocabulary.value[name].combine_chunks() for name in ("term", "idf", carry))
-            for batch in in_pieces(batches):
-                row, term, counts = terms.find(batch["_source"]).among(names).per_row()
-                raw = counts * idf.to_numpy()[term]
-                weights = raw / row_norms(row, raw, batch.num_rows)[row]
-                arrays = [as_lists(values, row, batch.num_rows) for values in (carried.take(term), weights)]
-                matrix = pa.StructArray.from_arrays(arrays, [carry, "weight"])
-                yield batch.append_column(terms.block, matrix).drop_columns("_source")
-
-        carried_type = self.table.schema[carry].dataType
-        matrix_type = StructType().add(carry, ArrayType(carried_type)).add("weight", ArrayType(DoubleType()))
-        schema = StructType([*(posts.schema[name] for name in keep), StructField(terms.block, matrix_type)])
-        return map_batches(posts.select(*keep, terms.source().alias("_source")), weigh, schema)
-
-    def _weigh_by_join(self, posts: DataFrame, keep: list[str], carry: str) -> DataFrame:
-        """For a vocabulary of any size. A group is one post's terms, and common terms are salted."""
-        known = SaltedRows(self.terms.counts(posts), "term").join(self.table.drop("occurrences", "n_posts"))
-        entry = F.struct("term", F.col(carry).alias("carried"), (F.col("occurrences") * F.col("idf")).alias("raw"))
-        rows = known.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
-        entries = F.coalesce("_entries", F.array())
-        matrix = F.struct(entries["carried"].alias(carry), unit_length(entries["raw"]).alias("weight"))
-        return posts.join(rows, "id", "left").select(*keep, matrix.alias(self.terms.block))
+        return self.table.sparkSession.sparkContext.broadcast(self.without_counts.toArrow().sort_by("term"))
+
+
+class Weights(NamedTuple):
+    """The entries of a batch of posts in one vocabulary's ``table``, ascending by ``row`` and ``term``."""
+
+    table: pa.Table
+    row: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, terms: Terms, table: pa.Table) -> Weights:
+        row, term, counts = terms.find(batch[terms.block]).among(table["term"]).per_row()
+        raw = counts * table["idf"].to_numpy()[term]
+        return cls(table, row, term, raw / row_norms(row, raw, batch.num_rows)[row])
+
+    def column(self, name: str) -> pa.Array:
+        """The table's column ``name`` for each entry."""
+        return self.table[name].take(self.term).combine_chunks()
 
 
 def row_norms(row: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
@@ -132,11 +145,6 @@ def row_norms(row: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
     return np.where(norms == 0, 1.0, norms)
 
 
-def matrix_entries(block: str, carry: str) -> Column:
-    """A generator of ``carry`` and ``weight`` for each entry of a matrix row made by ``weigh``."""
-    return F.inline(F.arrays_zip(F.col(block)[carry].alias(carry), F.col(block)["weight"].alias("weight")))
-
-
 @dataclass
 class TfidfBundle:
     """Vocabularies whose matrices stand side by side, each scaled to length 1 on its own."""
@@ -157,8 +165,23 @@ class TfidfBundle:
         return iter(self.vocabularies)
 
     @property
-    def blocks(self) -> list[str]:
-        return [vocabulary.terms.block for vocabulary in self.vocabularies]
+    def kinds(self) -> list[Terms]:
+        return [each.terms for each in self]
+
+    @property
+    def is_small(self) -> bool:
+        return all(each.size.is_small for each in self)
+
+    def tables(self) -> dict[Terms, DataFrame]:
+        return {each.terms: each.without_counts for each in self}
+
+    def numbered_throughout(self) -> TfidfBundle:
+        """The bundle with each vocabulary's ``term_index`` going on where the one before it ends."""
+        numbered, start = [], 0
+        for each in self:
+            numbered.append(each.with_table(each.table.withColumn("term_index", F.col("term_index") + start)))
+            start += each.size.rows
+        return TfidfBundle(numbered)
 
     def save(self, folder: str) -> None:
         saves = (partial(each.save, f"{folder}/{i}-{each.terms.block}") for i, each in enumerate(self.vocabularies))
@@ -171,13 +194,31 @@ class TfidfBundle:
             raise FileNotFoundError(f"No vocabularies in {folder}")
         return cls(concurrently(spark, *(partial(Vocabulary.load, spark, f"{folder}/{name}") for name in names)))
 
-    def weigh(self, posts: DataFrame, keep: Sequence[str], carry: str = "term") -> DataFrame:
-        """The columns ``keep``, and one column per block as ``Vocabulary.weigh`` makes it."""
-        *earlier, last = self.vocabularies
-        needed = list(dict.fromkeys([*keep, "id", "body"]))
-        for done, vocabulary in enumerate(earlier):
-            posts = vocabulary.weigh(posts, [*needed, *self.blocks[:done]], carry)
-        return last.weigh(posts, [*keep, *self.blocks[:-1]], carry)
+    def derive(
+        self,
+        posts: DataFrame,
+        keep: Sequence[str],
+        function: Callable[[list[Weights], int], list[pa.Array | np.ndarray]],
+        types: Mapping[str, str],
+    ) -> DataFrame:
+        """The columns ``keep`` of posts with unique ids, and new ones of the given ``types``.
+
+        ``function`` makes them from a batch's weights in each vocabulary and its number of posts. With small
+        vocabularies, posts are weighed where they lie. With large ones they are dealt into chunks.
+        """
+        kinds, names = self.kinds, [*keep, *types]
+        kept_types = {name: posts.schema[name].dataType.simpleString() for name in keep}
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in {**kept_types, **types}.items())
+
+        def apply(batches: Batches, tables: list[pa.Table]) -> Batches:
+            for batch in batches:
+                derived = function([Weights.of(batch, *each) for each in zip(kinds, tables)], batch.num_rows)
+                yield pa.record_batch([*(batch[name] for name in keep), *derived], names=names)
+
+        if not self.is_small:
+            return map_chunks(posts, keep, self.tables(), apply, schema)
+        shared, sources = [each.on_executors for each in self], posts.select(*keep, *(each.source() for each in kinds))
+        return map_batches(sources, lambda batches: apply(in_pieces(batches), [each.value for each in shared]), schema)
 
     def entries(self, posts: DataFrame) -> DataFrame:
         """The matrices in long form: ``id``, ``feature``, ``block`` and ``weight``."""

@@ -104,10 +104,10 @@ def _reread(spark: SparkSession, record: RunRecord, name: str) -> DataFrame:
 
 
 def _first_posts(predictions: DataFrame) -> DataFrame:
-    """The usable rows with the smallest ids. These are found first, so that no text is shuffled."""
+    """The usable rows with the smallest ids. These are found first, so that hardly any text is read."""
     rows = scored(predictions)
-    first = rows.select("id").distinct().orderBy("id").limit(REPORT_SAMPLE_ROWS)
-    return rows.join(F.broadcast(first), "id").dropDuplicates(["id"]).orderBy("id").limit(REPORT_SAMPLE_ROWS)
+    first = [row.id for row in rows.select("id").distinct().orderBy("id").take(REPORT_SAMPLE_ROWS)]
+    return rows.where(F.col("id").isin(first)).dropDuplicates(["id"]).coalesce(1).sortWithinPartitions("id")
 
 
 def _measure_and_write(

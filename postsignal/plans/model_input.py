@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from postsignal.functions.numbers import to_target
 from postsignal.models.encoder import SentenceEncoder, encode_posts
-from postsignal.operators.embeddings import stacked_names, usable_embeddings, with_stacked_features
-from postsignal.operators.meta_features import META_FEATURES, with_row_features
+from postsignal.operators.embeddings import most_common_size, stacked_names, usable_embeddings, with_stacked_features
+from postsignal.operators.meta_features import with_row_features
 from postsignal.operators.sizing import spread
 from postsignal.operators.splits import stratified_split
 from postsignal.operators.target_stats import with_key_features
@@ -49,10 +49,7 @@ class FeatureTable(Split):
     """A stored split with the array ``features``, whose elements are called ``names``."""
 
     names: list[str]
-
-    @property
-    def has_embeddings(self) -> bool:
-        return len(self.names) > len(META_FEATURES)
+    has_embeddings: bool
 
 
 def stack_features(split: Split, embeddings: DataFrame | None, size: int) -> DataFrame:
@@ -62,17 +59,17 @@ def stack_features(split: Split, embeddings: DataFrame | None, size: int) -> Dat
     return stacked.select(*POST_COLUMNS, "is_test", "label", "has_embedding", "features")
 
 
-def feature_table(posts: DataFrame, split: Split, embeddings: DataFrame | None, size: int) -> FeatureTable:
-    """Stack and store the features of a split of ``posts``: the meta features alone if no post has an embedding."""
-    rows = spill(stack_features(split, embeddings, size), "features")
-    if embeddings is None:
-        return FeatureTable(rows, stacked_names(0))
+def feature_table(posts: DataFrame, split: Split, embeddings: DataFrame | None, size: int | None) -> FeatureTable:
+    """Stack and store the features of a split of ``posts``, and find out whether any post has an embedding."""
+    size = 0 if embeddings is None else size or most_common_size(embeddings)
+    rows = spill(stack_features(split, embeddings if size else None, size), "features")
     # The stored rows nearly always settle it. The join is for the unlabelled posts, which they lack.
-    if rows.where("has_embedding").isEmpty() and usable_embeddings(embeddings, size).join(posts, "id").isEmpty():
-        logger.warning("No post has a usable embedding of %d numbers; only the meta features are available.", size)
-        meta = F.slice("features", size + 1, len(META_FEATURES))
-        return FeatureTable(rows.withColumn("features", meta), stacked_names(0))
-    return FeatureTable(rows, stacked_names(size))
+    is_bare = not size or (
+        rows.where("has_embedding").isEmpty() and usable_embeddings(embeddings, size).join(posts, "id").isEmpty()
+    )
+    if is_bare:
+        logger.warning("No post has a usable embedding; only the meta features are available.")
+    return FeatureTable(rows, stacked_names(size), has_embeddings=not is_bare)
 
 
 def encode(workspace: Workspace, posts: DataFrame, encoder: SentenceEncoder, normalise: bool = False) -> DataFrame:
@@ -85,6 +82,6 @@ def find_embeddings(workspace: Workspace, path: str | None = None) -> DataFrame
     if path is None and (encoded := workspace.output("embeddings").newest()):
         path = encoded.path
     if path is None or not files.matches_anything(workspace.spark, path):
-        logger.warning("There are no embeddings at %s.", path or workspace.root)
+        logger.info("There are no embeddings at %s.", path or workspace.root)
         return None
     return workspace.spark.read.parquet(path).select("id", "embedding")

@@ -65,7 +65,7 @@ def train_embedding_model(
         table = feature_table(posts, split, embeddings, settings.embedding_size)
         if table.has_embeddings:
             return _store_run(workspace, record, fit_embedding_regressor(table, settings))
-    logger.warning("Falling back on the text baseline.")
+    logger.warning("Without embeddings, training falls back on the text baseline.")
     record = RunRecord.begin(workspace.spark, "baseline_fallback", settings)
     return _store_run(workspace, record, fit_text(split, stop_words, settings))
 

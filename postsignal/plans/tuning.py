@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from postsignal.functions.numbers import from_target, to_target
 from postsignal.models.boosting import BoostedTrees
 from postsignal.models.losses import SquaredError
-from postsignal.models.text import Problem, TextModel, fit_text_models
+from postsignal.models.searches import Problem
+from postsignal.models.text import TextModel, fit_text_models
 from postsignal.operators.ranking import exact_median
 from postsignal.plans.model_input import FeatureTable, Split
 from postsignal.plans.training import MEAN

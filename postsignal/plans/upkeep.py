@@ -13,11 +13,11 @@ from postsignal.operators.lines import CRAWL_ORDER, accepted, cleaned, newest_cr
 from postsignal.operators.splits import labelled
 from postsignal.operators.target_stats import KEYS, score_totals, update_totals
 from postsignal.operators.terms import TOTALS, Terms, add_totals
-from postsignal.operators.tfidf import select_terms
+from postsignal.operators.tfidf import select_terms, with_idf
 from postsignal.plans.workspace import Workspace
 from postsignal.session import concurrently
 from postsignal.sources.keyed_table import KeyedTable
-from postsignal.sources.schemas import POST_COLUMNS, POSTS
+from postsignal.sources.schemas import POSTS
 from postsignal.sources.versions import Versions
 
 
@@ -27,9 +27,9 @@ def posts_table(versions: Versions) -> KeyedTable:
 
 
 def seed_posts(table: KeyedTable, posts: DataFrame) -> None:
-    """Start the table with an export of raw posts with unique ids, unless it has been started already."""
+    """Start the table with cleaned posts with unique ids, unless it has been started already."""
     if not table.version():
-        table.upsert(cleaned(posts).select(*POST_COLUMNS))
+        table.upsert(posts)
 
 
 def merge_crawls(table: KeyedTable, parsed: DataFrame) -> None:
@@ -93,7 +93,7 @@ class TermCounts:
 
     def vocabulary(self, min_posts: int, max_terms: int | None) -> DataFrame:
         """The terms that a fit on the whole corpus would keep, found without reading any of its text."""
-        return select_terms(self._totals(), self._counted_ids().count(), min_posts, max_terms)
+        return with_idf(select_terms(self._totals(), min_posts, max_terms), self._counted_ids().count())
 
     def _totals(self) -> DataFrame:
         return self.versions.spark.read.schema(TOTALS).parquet(f"{self.versions.current_path()}/totals")

@@ -10,7 +10,7 @@ from postsignal.operators.target_stats import mean_score
 from postsignal.plans.prepare import prepare, validate_lines
 from postsignal.plans.upkeep import merge_crawls, posts_table, refresh_score_totals, seed_posts, with_origin
 from postsignal.plans.workspace import Workspace
-from postsignal.queries.inputs import raw_posts
+from postsignal.queries.inputs import cleaned_posts
 from postsignal.sources.schemas import POST_COLUMNS
 from postsignal.sources.tables import read_table, table_path
 
@@ -29,7 +29,7 @@ def validate_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_prepared_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts after the dumps are merged in: each once, in its newest version, with its origin."""
     table = posts_table(Workspace.scratch(spark).output("posts"))
-    seed_posts(table, raw_posts(spark, data_dir))
+    seed_posts(table, cleaned_posts(spark, data_dir))
     seeded = table.read()
     merge_crawls(table, parse_lines(read_table(spark, data_dir, "post_lines")))
     return with_origin(table.read(), seeded).select(*POST_COLUMNS, "origin")
@@ -45,7 +45,7 @@ def refresh_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         measures = F.col("n_scored").alias(f"n_{moment}"), mean_score().alias(f"mean_{moment}")
         return totals.dropna(subset="subreddit").select("subreddit", *measures)
 
-    seed_posts(table, raw_posts(spark, data_dir))
+    seed_posts(table, cleaned_posts(spark, data_dir))
     before = refreshed("before")
     merge_crawls(table, parse_lines(read_table(spark, data_dir, "post_lines")))
     return before.join(refreshed("after"), "subreddit", "full").fillna(0, ["n_before", "n_after"])

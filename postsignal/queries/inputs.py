@@ -11,7 +11,7 @@ from postsignal.plans.workspace import Workspace
 from postsignal.settings import Settings, VocabularySettings
 from postsignal.sources.tables import read_stop_words, read_table, table_path
 
-DEFAULTS = Settings()
+DEFAULTS = Settings(embedding_size=64)
 WORDS_ONLY = Settings(vocabulary=VocabularySettings(use_chars=False))
 
 

@@ -9,7 +9,7 @@ from postsignal.operators.lines import cleaned
 from postsignal.operators.splits import stratified_split
 from postsignal.operators.term_reports import max_abs_scaled, row_summaries, summarised_matrix, top_terms
 from postsignal.operators.terms import CharTerms, WordTerms, feature_name
-from postsignal.operators.tfidf import TfidfBundle, Vocabulary, select_terms
+from postsignal.operators.tfidf import TfidfBundle, Vocabulary, with_idf
 from postsignal.plans.hashed import preprocess_hashed
 from postsignal.plans.upkeep import TermCounts
 from postsignal.plans.workspace import Workspace
@@ -48,7 +48,7 @@ def word_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def char_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every character 3-, 4- and 5-gram with its counts and its inverse document frequency."""
     terms = CharTerms()
-    table = select_terms(terms.totals(cleaned_posts(spark, data_dir)), raw_posts(spark, data_dir).count())
+    table = with_idf(terms.totals(cleaned_posts(spark, data_dir)), raw_posts(spark, data_dir).count())
     return table.select(feature_name(terms, F.col("term")).alias("feature"), "occurrences", "n_posts", "idf")
 
 

@@ -124,7 +124,8 @@ class Settings:
     vocabulary: VocabularySettings = VocabularySettings()
     baseline: LinearSettings = LinearSettings()
 
-    embedding_size: int = 64
+    # Vectors of any other length count as missing. None takes the most common length.
+    embedding_size: int | None = None
     embedding_regressor: str = "elasticnet"
     embedding_linear: LinearSettings = LinearSettings("elasticnet", alpha=0.1, l1_ratio=0.1, tolerance=1e-6)
     embedding_trees: TreeSettings = TreeSettings(n_trees=100, learning_rate=0.1, feature_share=1.0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -77,5 +78,9 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
+def write_json_lines(spark: SparkSession, path: str, documents: Iterable[Any]) -> None:
+    write_bytes(spark, path, "".join(f"{json.dumps(document)}\n" for document in documents).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))

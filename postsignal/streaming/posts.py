@@ -14,6 +14,7 @@ from postsignal.operators.target_stats import KeyMeans
 from postsignal.plans.scoring import Scorer
 from postsignal.plans.upkeep import merge_crawls, posts_table
 from postsignal.settings import Columns
+from postsignal.sources.keyed_table import KeyedTable
 from postsignal.sources.tables import number_lines
 from postsignal.streaming.feed import Feed
 
@@ -23,9 +24,9 @@ ENCODED_POSTS = (
 )
 
 
-def prepare_arrivals(feed: Feed, columns: Columns = Columns()) -> DataFrame:
-    """Keep the newest crawl of every post in a stored table, and each batch's rejected lines beside it."""
-    table, quarantine = posts_table(feed.versions("table")), feed.versions("rejected")
+def prepare_arrivals(feed: Feed, table: KeyedTable | None = None, columns: Columns = Columns()) -> DataFrame:
+    """Keep the newest crawl of every post in a ``posts_table``, by default the feed's own. Set bad lines aside."""
+    table, quarantine = table or posts_table(feed.versions("table")), feed.versions("rejected")
 
     def write(lines: DataFrame, number: int) -> None:
         parsed = parse_lines(_shared_out(number_lines(lines)), columns).persist()

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from postsignal.operators.sizing import ROWS_PER_SALT, SMALL_TABLE_BYTES
+from postsignal.operators.sizing import CHUNK_BYTES, ROWS_PER_SALT, SMALL_TABLE_BYTES
 from postsignal.plans.workspace import Workspace
 from postsignal.session import build_session, session_defaults
 from tests.odd_tables import write_odd_tables
@@ -13,6 +13,7 @@ from tests.odd_tables import write_odd_tables
 AS_IF_HUGE = {
     SMALL_TABLE_BYTES.setting: "0",
     ROWS_PER_SALT.setting: "5",
+    CHUNK_BYTES.setting: "4000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from postsignal.operators.lines import parse_lines
 from postsignal.plans.prepare import current_prepared, prepare, validate_lines
+from postsignal.plans.upkeep import merge_crawls
+from postsignal.queries.ingestion_sql import MERGED_POSTS
 from postsignal.settings import Columns
 from postsignal.sources.schemas import POST_COLUMNS
 from postsignal.sources.tables import read_source, table_path
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 # Made up for the test, corrupted lines included.
 DUMP = [
@@ -49,11 +52,17 @@ def test_typed_table_with_other_column_names(spark, workspace, tmp_path):
         prepare(workspace, source)
 
 
-def test_preview_holds_the_first_twenty_posts(workspace, odd_dir):
+def test_preview_holds_the_first_twenty_stored_posts(workspace, odd_dir):
     prepared = prepare(workspace, table_path(odd_dir, "post_lines"))
-    (preview,) = Path(prepared.folder, "preview").glob("*.json")
-    first = prepared.accepted().orderBy("line_id").select(*POST_COLUMNS).take(20)
-    assert [json.loads(line) for line in preview.read_bytes().splitlines()] == [row.asDict() for row in first]
+    preview = Path(prepared.folder, "preview.jsonl").read_text().splitlines()
+    stored = prepared.accepted().select(*POST_COLUMNS).collect()
+    assert [json.loads(line) for line in preview] == [row.asDict() for row in stored[:20]]
+
+
+def test_training_sees_merged_crawls(spark, workspace, odd_dir):
+    prepared = prepare(workspace, table_path(odd_dir, "posts"))
+    merge_crawls(prepared.table(), parse_lines(read_source(spark, table_path(odd_dir, "post_lines"))))
+    assert_matches_sql(current_prepared(workspace).posts(), f"select * exclude (origin) from ({MERGED_POSTS})", odd_dir)
 
 
 def test_missing_input_is_a_clear_error(workspace, tmp_path):

@@ -105,13 +105,15 @@ def test_test_scores_reach_no_model(workspace, posts, embeddings):
 
 
 def test_without_usable_embeddings_training_falls_back(workspace, posts, embeddings, tmp_path):
-    unusable = embeddings.where("id = 'unknown' or size(embedding) != 64")
+    unusable = embeddings.where("id = 'unknown' or size(embedding) = 0 or isnan(get(embedding, 63))")
+    uses_embedding = "feature like 'embed%' and importance > 0"
     assert find_embeddings(workspace, str(tmp_path / "absent.parquet")) is None
     baseline = training.train_baseline(workspace, posts, STOP_WORDS)
     fallback = training.train_embedding_model(workspace, posts, unusable, STOP_WORDS)
     assert workspace.latest_run().record.model_type == "baseline_fallback"
     assert_same_rows(fallback.predictions.drop("run_id"), baseline.predictions.drop("run_id"))
-    trees = training.train_gbdt(workspace, posts, unusable, QUICK)
+    assert not training.train_gbdt(workspace, posts, unusable, QUICK).importances.where(uses_embedding).take(1)
+    trees = training.train_gbdt(workspace, posts, None, QUICK)
     assert [row.feature[:5] for row in trees.importances.collect()] == ["meta_"] * 16
     assert workspace.latest_run("baseline").record.run_id == baseline.record.run_id
 
@@ -173,6 +175,7 @@ def test_no_finished_run_is_a_clear_error(spark, unfinished_dir, query):
         runs.publish_run_predictions,
         runs.run_leaderboard,
         runs.export_prediction_sample,
+        runs.ensemble_vs_members,
     ],
 )
 def test_no_finished_run_gives_no_rows(spark, unfinished_dir, query):

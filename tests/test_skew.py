@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postsignal.operators import ranking, splits
+from postsignal.operators import ranking, splits, tfidf
 from postsignal.operators.lookup import Lookup
 from postsignal.operators.sizing import ROWS_PER_SALT
+from postsignal.operators.terms import CharTerms
 from postsignal.queries.inputs import raw_posts
 from postsignal.session import spill
 from postsignal.settings import SplitSettings
@@ -52,6 +53,13 @@ def test_a_large_lookup_shares_the_hot_key_among_tasks(spark, skewed, as_if_huge
     assert len({row.task for row in joined if row.key == 0}) > 1
 
 
+def test_a_large_vocabulary_cap_keeps_the_same_terms_as_a_limit(spark, odd_dir, either_size, monkeypatch):
+    totals = CharTerms().totals(raw_posts(spark, odd_dir))
+    expected = tfidf.select_terms(totals, max_terms=100)
+    monkeypatch.setattr(tfidf, "MAX_TOP_TERMS", 1)
+    assert_same_rows(tfidf.select_terms(totals, max_terms=100), expected)
+
+
 @pytest.mark.parametrize("test_size", [0.01, 1 / 3, 0.95])
 def test_split_holds_out_the_exact_share_of_each_stratum(spark, data_dir, test_size):
     split = splits.stratified_split(raw_posts(spark, data_dir), SplitSettings(test_size, seed=5))

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postsignal.models import text_matrix
+from postsignal.models import broadcast_fit
 from postsignal.models.text import TextModel
-from postsignal.operators.sizing import MAX_SOLVER_FEATURES
+from postsignal.operators.sizing import CHUNK_BYTES, MAX_SOLVER_FEATURES
 from postsignal.plans.model_input import Split
 from postsignal.queries import text_models
 from postsignal.queries.inputs import WORDS_ONLY, cleaned_posts
@@ -93,7 +93,7 @@ def test_refit_scores_new_posts_as_the_exact_model(spark, data_dir):
 
 
 def test_ridge_without_intercept_and_with_staged_merging(spark, odd_dir, odd_split, monkeypatch):
-    monkeypatch.setattr(text_matrix, "MERGE_BYTES", 1)
+    monkeypatch.setattr(broadcast_fit, "MERGE_BYTES", 1)
     matrix, linear = brute_force.text_matrix(odd_dir), LinearSettings(alpha=3.0, fit_intercept=False)
     model = TextModel.fit(odd_split.training.repartition(9), STOP_WORDS, WORDS_ONLY.vocabulary, linear)
     expected = matrix.test_outputs(*brute_force.ridge(*matrix.training(), 3.0, fit_intercept=False))
@@ -101,16 +101,23 @@ def test_ridge_without_intercept_and_with_staged_merging(spark, odd_dir, odd_spl
     assert_outputs(model.predict(odd_split.test, ["id"]), expected, 0.02, "output")
 
 
-@pytest.mark.parametrize("linear", [LinearSettings("ridge", 10.0), LinearSettings("elasticnet", 0.1, 0.2)], ids=str)
-def test_coefficients_kept_as_a_table_give_the_same_model(spark, odd_dir, odd_split, as_if_huge, linear):
+@pytest.mark.parametrize("linear", [LinearSettings("ridge", 10.0), LinearSettings("elasticnet", 0.1, 0.2)])
+def test_coefficients_kept_as_a_table_give_the_same_model(odd_dir, odd_split, as_if_huge, linear):
     matrix = brute_force.text_matrix(odd_dir)
     x, y = matrix.training()
-    with session_defaults(spark, {MAX_SOLVER_FEATURES.setting: "1"}):
-        model = TextModel.fit(odd_split.training, STOP_WORDS, WORDS_ONLY.vocabulary, linear)
+    model = TextModel.fit(odd_split.training, STOP_WORDS, WORDS_ONLY.vocabulary, linear)
     expected = matrix.test_outputs(*brute_force.elastic_net(x, y, *linear.penalties(len(y))))
     assert_outputs(model.predict(odd_split.test, ["id"]), expected, 0.01, "output")
 
 
+def test_words_and_characters_fitted_in_chunks_predict_as_the_exact_model(spark, odd_dir, odd_split):
+    matrix = brute_force.text_matrix(odd_dir, chars=True)
+    with session_defaults(spark, {MAX_SOLVER_FEATURES.setting: "1", CHUNK_BYTES.setting: "300"}):
+        model = TextModel.fit(odd_split.training, STOP_WORDS, VocabularySettings(), LinearSettings())
+    expected = matrix.test_outputs(*brute_force.ridge(*matrix.training(), 1.0))
+    assert_outputs(model.predict(odd_split.test, ["id"]), expected, 0.03, "output")
+
+
 def test_saved_model_and_its_coefficient_table_predict_the_same(spark, odd_split, tmp_path):
     model = TextModel.fit(odd_split.training, STOP_WORDS, VocabularySettings(), LinearSettings())
     model.save(spark, str(tmp_path))

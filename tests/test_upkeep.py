@@ -27,7 +27,7 @@ def test_crawls_in_any_order_and_twice_give_the_same_table_and_totals(spark, wor
     table = replace(posts_table(workspace.output("posts")), max_batches=3)
     lines = read_table(spark, odd_dir, "post_lines")
     for part in (2, 0, 1, 2):
-        seed_posts(table, raw_posts(spark, odd_dir))
+        seed_posts(table, cleaned(raw_posts(spark, odd_dir)))
         if part != 1:
             refresh_score_totals(table, workspace.output("totals"), "subreddit")
         merge_crawls(table, parse_lines(lines.where(F.col("source_file") == f"dump-{part}")))
