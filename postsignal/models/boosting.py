@@ -10,8 +10,7 @@ the data once per level of every tree: 4,500 times for 900 trees of depth 5. Thi
 * Leaf values always come from all rows. They are set tree after tree on what the earlier trees left, so no
   tree raises the squared training error.
 
-Only splits and sums per leaf reach the Spark application's main process; their size depends on the settings
-and not on the data.
+Only splits and sums per leaf leave the executors. Their size depends on the settings and not on the data.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import combinations
 from typing import Any
 
@@ -43,6 +42,9 @@ from postsignal.sources import files
 
 BLOCK_BYTES = 8 << 20
 
+# A few rows are dealt into fewer bags, so that each can still fill this many leaves.
+MIN_LEAVES_PER_BAG = 4
+
 # A bag is shared out among idle cores only if each of them then gets this many rows.
 MIN_TASK_ROWS = 50_000
 
@@ -66,6 +68,8 @@ class BoostedTrees:
         n_rows = rows.count()
         if n_rows == 0:
             raise ValueError("There are no training rows.")
+        most_bags = max(n_rows // (MIN_LEAVES_PER_BAG * settings.min_leaf_rows), 1)
+        settings = replace(settings, trees_per_pass=min(settings.trees_per_pass, most_bags))
         bins = Bins.fit(rows, settings.max_bins, settings.min_leaf_rows)
         shared_bins = rows.sparkSession.sparkContext.broadcast(bins)
         fits = [_Fit(loss, n_trees, settings) for loss, n_trees in goals.values()]

@@ -22,8 +22,8 @@ try:
 except ImportError:
     onnxruntime = tokenizers = None
 
-# The most that a single ONNX file can hold, and so the bound on what is broadcast.
-MAX_MODEL_BYTES = 2 << 30
+# The largest encoder file that is broadcast.
+MAX_MODEL_BYTES = 1 << 30
 
 
 class EncoderUnavailable(RuntimeError):
@@ -64,7 +64,7 @@ class OnnxEncoder:
         return type(self), (self.model, self.tokenizer, self.max_tokens, self.batch_size)
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch(list(texts))
+        encodings = map(self._tokenizer.encode, texts)
         windows = [(row, part.ids) for row, first in enumerate(encodings) for part in (first, *first.overflowing)]
         # Windows of like length share a batch, so that little of it is padding.
         rows, ids = zip(*sorted(windows, key=lambda window: len(window[1])))

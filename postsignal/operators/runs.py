@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from postsignal.functions.arrays import total
 from postsignal.functions.numbers import is_finite
-from postsignal.operators.metrics import METRICS, regression_metrics, scored
+from postsignal.operators.metrics import regression_metrics, scored
 from postsignal.operators.ranking import top_per_group
 
-MAX_ENSEMBLE_MEMBERS = 1_000
+MAX_ENSEMBLE_MEMBERS = 100
 
 
 class NoFinishedRun(LookupError):
@@ -63,37 +62,38 @@ def ensemble_members(runs: DataFrame, predictions: DataFrame) -> list[str]:
 
 
 def ensemble_average(predictions: DataFrame, members: list[str]) -> DataFrame:
-    """The mean ``prediction`` of each id that all ``members`` predict, and their ``votes`` by run_id."""
+    """``id`` and the mean ``prediction`` of each post that all ``members`` predict."""
     if not members:
         raise NoFinishedRun("Nothing to average: no latest finished run has a finite prediction.")
-    return _averaged(predictions, members)
-
-
-def _averaged(predictions: DataFrame, members: list[str]) -> DataFrame:
-    vote = F.struct("run_id", "prediction", "ups")
-    return (
-        predictions.where(F.col("run_id").isin(members) & is_finite(F.col("prediction")))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_set(vote)).alias("votes"))
-        .where(F.size("votes") == len(members))
-        .withColumn("prediction", total(F.col("votes.prediction")) / F.size("votes"))
-    )
+    return _side_by_side(predictions, members).select("id", "prediction")
 
 
 def ensemble_against_members(predictions: DataFrame, members: list[str]) -> DataFrame:
     """The metrics of the ensemble and of each member on the same posts, with the last member's scores."""
+    columns = {("ensemble", True): "prediction"} | {(run, False): f"vote_{i}" for i, run in enumerate(members)}
+    candidates = [
+        F.struct(F.lit(name).alias("candidate"), F.lit(flag).alias("is_ensemble"), F.col(column).alias("prediction"))
+        for (name, flag), column in columns.items()
+    ]
+    rows = _side_by_side(predictions, members).select("ups", F.inline(F.array(*candidates)))
+    return regression_metrics(rows, ["candidate", "is_ensemble"])
 
-    def candidate(name: Column, is_ensemble: bool, prediction: Column) -> Column:
-        flag = F.lit(is_ensemble).alias("is_ensemble")
-        return F.struct(name.alias("candidate"), flag, prediction.alias("prediction"))
 
-    candidates = F.array_append(
-        F.transform("votes", lambda vote: candidate(vote["run_id"], False, vote["prediction"])),
-        candidate(F.lit("ensemble"), True, F.col("prediction")),
+def _side_by_side(predictions: DataFrame, members: list[str]) -> DataFrame:
+    """A row per post with every member's ``vote_<i>``, their mean ``prediction``, and the last member's ``ups``."""
+
+    def of_runs(runs: list[str], column: str) -> Column:
+        return F.max(F.when(F.col("run_id").isin(runs), F.col(column)))
+
+    votes = {f"vote_{i}": of_runs([run], "prediction") for i, run in enumerate(members)}
+    mean = F.try_divide(sum(votes.values(), F.lit(0.0)), F.lit(len(members)))
+    columns = {**votes, "prediction": mean, "ups": of_runs(members[-1:], "ups")}
+    return (
+        predictions.where(F.col("run_id").isin(members) & is_finite(F.col("prediction")))
+        .groupBy("id")
+        .agg(*(column.alias(name) for name, column in columns.items()))
+        .dropna(subset="prediction")
     )
-    ups = F.element_at("votes", -1)["ups"].alias("ups")
-    rows = _averaged(predictions, members).select(ups, F.inline(candidates))
-    return regression_metrics(rows, ["candidate", "is_ensemble"]).select("candidate", "is_ensemble", "n", *METRICS)
 
 
 def compare_runs(predictions: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def check_size(table: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def spread(rows: DataFrame, key: str = "id") -> DataFrame:
-    """Share out an input of a few files among the cores before costly work on each row.
+    """Share out an input of a few files among the cores before costly work on each row. ``key`` is unique.
 
     An input with enough files or bytes to occupy half of the cluster is returned as it is, without a shuffle.
     """
@@ -97,5 +97,5 @@ def spread(rows: DataFrame, key: str = "id") -> DataFrame:
 
 
 def distinct_ids(rows: DataFrame) -> DataFrame:
-    """One of the copies of each id. In a large input they shrink before the shuffle, however many there are."""
-    return spread(rows).dropDuplicates(["id"])
+    """One of the copies of each id. Unless the input is small, they shrink before they are shuffled."""
+    return (spread(rows) if reads_little(rows) else rows).dropDuplicates(["id"])

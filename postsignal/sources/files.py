@@ -21,6 +21,12 @@ def safe_name(text: str) -> str:
     return re.sub(r"[^\w-]|^_", lambda found: f"~{ord(found[0]):x}~", text, flags=re.ASCII) or "~"
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path that names the same place from any working directory."""
+    file_system, location = _resolve(spark, path)
+    return path if location.isAbsolute() else file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)

@@ -102,7 +102,7 @@ def write_table(rows: DataFrame, path: str, file_format: str) -> StoredTable:
         write_csv(rows, path)
     else:
         rows.write.parquet(path)
-    return StoredTable(path=path, format=file_format, schema=rows.schema.toDDL())
+    return StoredTable(path=files.absolute(rows.sparkSession, path), format=file_format, schema=rows.schema.toDDL())
 
 
 def read_stored(spark: SparkSession, table: StoredTable) -> DataFrame:

@@ -35,8 +35,8 @@ class PostLog:
         return self.read().where(F.col("day").isin(days))
 
     def unseen(self, batch: DataFrame) -> DataFrame:
-        """One copy of each of the batch's posts that the table does not hold."""
-        distinct = batch.dropDuplicates(["id"])
+        """One copy of each of the batch's posts that the table does not hold. A row without an id is no post."""
+        distinct = batch.dropna(subset="id").dropDuplicates(["id"])
         if not files.exists(self.spark, self.path):
             return distinct
         # With the table on the left, Spark can broadcast a small batch and scan the stored ids where they lie.

@@ -21,9 +21,11 @@ AS_IF_HUGE = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """Far from UTC, since no result may depend on the session's time zone."""
+    """Tuned for many tiny jobs, and far from UTC, since no result may depend on the session's time zone."""
     config = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
