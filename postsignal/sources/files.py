@@ -27,6 +27,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return path if location.isAbsolute() else file_system.makeQualified(location).toString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme, for readers that do not know the session's default."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
