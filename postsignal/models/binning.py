@@ -1,4 +1,4 @@
-"""Cutting features into bins, the only form in which trees see them.
+"""Features column by column, and the bins in which trees see them while they grow.
 
 ``features`` is either an array of numbers, or a struct of ascending ``indices`` and their ``values`` in
 which every feature that is left out is 0.
@@ -6,113 +6,109 @@ which every feature that is left out is 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from postsignal.functions.numbers import floor_divide
 from postsignal.operators.batches import owners
+from postsignal.operators.lookup import Lookup
+from postsignal.operators.ranking import with_running_total
+from postsignal.session import spill
 
-# Values are rounded to this many binary digits before they are counted. That bounds the distinct values of
-# a feature, and unlike a quantile sketch it gives the same edges in whatever order the tasks finish.
-SIGNIFICANT_BITS = 7
+# Bounds the edges that are broadcast, and the histogram of a node.
+MAX_BINS_IN_ALL = 1 << 23
 
 
-@dataclass(frozen=True)
-class Bins:
-    """The bins of all features in one numbering: each bin's ``feature`` and its inclusive ``upper`` edge."""
+def has_dense_features(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["features"].dataType, ArrayType)
 
-    feature: np.ndarray
+
+class Columns(NamedTuple):
+    """Some rows' ``values``, one column after the other.
+
+    Sparse columns also have the ``rows`` of their values, and a ``default`` for the rows that they leave out.
+    """
+
+    n_rows: int
+    starts: np.ndarray
+    values: np.ndarray
+    rows: np.ndarray | None = None
+    default: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, features: pa.Array, wanted: np.ndarray) -> Columns:
+        """The ascending features ``wanted`` as columns 0, 1, and so on."""
+        n_rows, bounds = len(features), np.arange(len(wanted) + 1)
+        if not pa.types.is_struct(features.type):
+            matrix = features.flatten().to_numpy(zero_copy_only=False).reshape(n_rows, -1)
+            return cls(n_rows, bounds * n_rows, matrix.T[wanted].ravel())
+        feature, values = (features.field(name).flatten().to_numpy() for name in ("indices", "values"))
+        chosen = np.flatnonzero(np.isin(feature, wanted))
+        chosen = chosen[np.argsort(feature[chosen], kind="stable")]
+        starts = np.searchsorted(np.searchsorted(wanted, feature[chosen]), bounds).astype(np.int32)
+        rows = owners(features.field("values").value_lengths())[chosen].astype(np.min_scalar_type(n_rows))
+        return cls(n_rows, starts, values[chosen], rows, np.zeros(len(wanted)))
+
+    def column(self, number: int) -> np.ndarray:
+        part = slice(self.starts[number], self.starts[number + 1])
+        if self.rows is None:
+            return self.values[part]
+        column = np.full(self.n_rows, self.default[number])
+        column[self.rows[part]] = self.values[part]
+        return column
+
+
+class Bins(NamedTuple):
+    """The ``features`` that can be split, the ``first`` bin of each, and every bin's inclusive ``upper`` edge."""
+
+    features: np.ndarray
+    first: np.ndarray
     upper: np.ndarray
 
     @classmethod
     def fit(cls, rows: DataFrame, max_bins: int, min_rows: int) -> Bins:
-        """Cut each feature at its quantiles. One that under ``min_rows`` rows hold can split nothing."""
-        is_dense = isinstance(rows.schema["features"].dataType, ArrayType)
+        """Give each value a bin if there are few enough, and otherwise cut at exact ranks.
+
+        The edges are values of the rows, so shifting or scaling a feature changes no bin. A feature is left out only
+        if no split on it could give ``min_rows`` rows to both sides.
+        """
+        is_dense = has_dense_features(rows)
         pairs = F.map_from_arrays("features.indices", "features.values")
         entries = (F.posexplode("features") if is_dense else F.explode(pairs)).alias("feature", "value")
-        shares = F.array(*(F.lit(i / max_bins) for i in range(1, max_bins)))
-        edges = F.array_except(F.percentile("value", shares, F.col("count")), F.array(F.max("value")))
-        if not is_dense:
-            edges = F.array_union(edges, F.array(F.lit(0.0)))
-        table = (
-            rows.select(entries)
-            .groupBy("feature", _rounded_up(F.col("value")).alias("value"))
-            .count()
-            .groupBy("feature")
-            .agg(F.sum("count").alias("n"), F.array_append(F.sort_array(edges), np.inf).alias("upper"))
-            .where((F.col("n") >= min_rows) & (F.size("upper") > 1))
-            .toArrow()
-            .sort_by("feature")
-        )
-        upper = table["upper"].combine_chunks()
-        return cls(table["feature"].to_numpy()[owners(upper.value_lengths())], upper.flatten().to_numpy())
-
-    def __len__(self) -> int:
-        return len(self.feature)
-
-    @cached_property
-    def first(self) -> np.ndarray:
-        """The first bin of each feature that has bins."""
-        return np.flatnonzero(np.diff(self.feature, prepend=-1))
-
-    @cached_property
-    def column(self) -> np.ndarray:
-        """For each bin, the place of its feature among those that have bins."""
-        return np.searchsorted(self.feature[self.first], self.feature)
-
-    @cached_property
-    def zero(self) -> np.ndarray:
-        """The bin that holds 0, for each feature that has bins."""
-        return self._find(self.feature[self.first], np.zeros(len(self.first)))
-
-    def apply(self, features: pa.Array) -> BinnedRows:
-        is_dense = not pa.types.is_struct(features.type)
-        values = features if is_dense else features.field("values")
-        row = owners(values.value_lengths())
-        if is_dense:
-            feature = np.arange(len(row)) - np.searchsorted(row, np.arange(len(features)))[row]
-        else:
-            feature = features.field("indices").flatten().to_numpy()
-        known = np.isin(feature, self.feature)
-        found = self._find(feature[known], values.flatten().to_numpy(zero_copy_only=False)[known])
-        return BinnedRows(np.bincount(row[known], minlength=len(features)).astype(np.int32), found)
-
-    def _find(self, feature: np.ndarray, value: np.ndarray) -> np.ndarray:
-        found = np.searchsorted(_ordered_pairs(self.feature, self.upper), _ordered_pairs(feature, value))
-        return found.astype(np.min_scalar_type(len(self)))
-
-
-@dataclass(frozen=True)
-class BinnedRows:
-    """The bins of some rows, one row after the other, and how many of these ``entries`` each row has."""
-
-    lengths: np.ndarray
-    entries: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.lengths)
-
-    def table(self, bins: Bins, columns: np.ndarray) -> np.ndarray:
-        """The bin of every row in the distinct ``columns``, with one line per column."""
-        if len(self.entries) == len(self) * len(bins.first):
-            return np.ascontiguousarray(self.entries.reshape(len(self), len(bins.first)).T[columns])
-        line_of_column = np.full(len(bins.first), -1)
-        line_of_column[columns] = np.arange(len(columns))
-        line, row = line_of_column[bins.column][self.entries], np.repeat(np.arange(len(self)), self.lengths)
-        wanted = np.flatnonzero(line >= 0)
-        table = np.repeat(bins.zero[columns, None], len(self), axis=1)
-        table[line[wanted], row[wanted]] = self.entries[wanted]
-        return table
-
-
-def _rounded_up(value: Column) -> Column:
-    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) + (1 - SIGNIFICANT_BITS))
-    return F.coalesce(F.ceil(F.try_divide(value, step)) * step, F.lit(0.0))
+        counts = spill(rows.select(entries).groupBy("feature", "value").count(), "feature-values")
+        sizes = counts.groupBy("feature").agg(F.count("*").alias("n_values"), F.sum("count").alias("n_rows"))
+        can_split = (F.col("n_rows") >= min_rows) & (F.col("n_values") > int(is_dense))
+        usable = Lookup(sizes.where(can_split), "feature").attach(counts, "inner")
+
+        weight = F.when(F.col("n_values") <= max_bins, 1).otherwise(F.col("count"))
+        before, through = (floor_divide(F.col(end) * max_bins, F.col("total")) for end in ("before", "through"))
+        edges = F.collect_list("value") if is_dense else F.array_union(F.collect_list("value"), F.lit([0.0]))
+        closing = with_running_total(usable, ["feature"], ["value"], weight).where(before < through)
+        table = spill(closing.groupBy("feature").agg(F.sort_array(edges).alias("upper")), "bins")
+        if (table.agg(F.sum(F.size("upper"))).first()[0] or 0) > MAX_BINS_IN_ALL:
+            raise ValueError(f"The features have more than {MAX_BINS_IN_ALL} bins in all. Lower max_bins.")
+
+        found = table.toArrow().sort_by("feature")
+        edge_lists = found["upper"].combine_chunks()
+        upper, first = edge_lists.flatten().to_numpy().copy(), np.append(0, np.cumsum(edge_lists.value_lengths()))
+        upper[first[1:] - 1] = np.inf
+        return cls(found["feature"].to_numpy(), first, upper)
+
+    def apply(self, features: pa.Array) -> Columns:
+        """The rank of each value's bin among those of its feature."""
+        raw, columns = Columns.of(features, self.features), np.arange(len(self.features))
+        edges = _ordered_pairs(np.repeat(columns, np.diff(self.first)), self.upper)
+
+        def ranks(column: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return (np.searchsorted(edges, _ordered_pairs(column, values)) - self.first[column]).astype(np.uint8)
+
+        values = ranks(np.repeat(columns, np.diff(raw.starts)), raw.values)
+        return raw._replace(values=values, default=None if raw.rows is None else ranks(columns, raw.default))
 
 
 def _ordered_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -22,11 +22,22 @@ Block = TypeVar("Block")
 BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
-def cached_blocks(rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block], batch_bytes: int) -> RDD[Block]:
-    """A block for each ``batch_bytes`` of rows. Spark rebuilds those of a lost executor. Unpersist them after use."""
+def blocks_of(rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block], batch_bytes: int) -> RDD[Block]:
+    """A block for each ``batch_bytes`` of rows. Spark rebuilds those of a lost executor."""
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, batch_bytes):
+        for batch in _joined(in_pieces(batches, batch_bytes), batch_bytes):
             yield pa.record_batch({"block": [pickle.dumps(to_block(batch), pickle.HIGHEST_PROTOCOL)]})
 
-    return map_batches(rows, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)).persist(BLOCK_STORAGE)
+    return map_batches(rows, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _joined(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if waiting and sum(each.nbytes for each in waiting) + batch.nbytes > max_bytes:
+            yield pa.concat_batches(waiting)
+            waiting = []
+        waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -1,93 +1,88 @@
-"""Gradient-boosted trees for the mean and for quantiles, fitted from histograms that Spark adds up.
-
-Spark ML's ``GBTRegressor`` has no quantile loss and no limit on leaves, makes sparse rows dense, and reads
-the data once per level of every tree: 4,500 times for 900 trees of depth 5. This fit reads it 44 times:
-
-* All models share each pass.
-* Trees come in waves of ``trees_per_pass``. The rows are dealt into as many bags by their id, and each tree
-  of a wave finds its splits on one bag, as in stochastic gradient boosting (Friedman, 2002).
-* Every pass starts a wave and adds a level to each wave that is still growing.
-* Leaf values always come from all rows. They are set tree after tree on what the earlier trees left, so no
-  tree raises the squared training error.
-
-Only splits and sums per leaf leave the executors. Their size depends on the settings and not on the data.
-"""
+"""Gradient-boosted trees for the mean and for quantiles: predicting, explaining and saving them."""
 
 from __future__ import annotations
 
-import io
-import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
-from itertools import combinations
-from typing import Any
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from postsignal.models.binning import BinnedRows, Bins
-from postsignal.models.blocks import BLOCK_STORAGE, cached_blocks
-from postsignal.models.boosting_pass import LEAF_STATISTICS, OVERLAPS, Block, Pass, Topic, Work
+from postsignal.models.binning import Columns
+from postsignal.models.boosting_fit import fit_trees
 from postsignal.models.losses import Loss
-from postsignal.models.trees import UNUSED, Trees
+from postsignal.models.trees import Split, Tree
 from postsignal.operators.batches import Batches, map_batches
-from postsignal.operators.sizing import MAX_TASK_ROWS
-from postsignal.session import shared_folder, ship_package
+from postsignal.session import ship_package
 from postsignal.settings import TreeSettings
 from postsignal.sources import files
 
-BLOCK_BYTES = 8 << 20
-
-# A few rows are dealt into fewer bags, so that each can still fill this many leaves.
-MIN_LEAVES_PER_BAG = 4
-
-# A bag is shared out among idle cores only if each of them then gets this many rows.
-MIN_TASK_ROWS = 50_000
-
-# The cached residuals are rewritten after this many passes. In between, tasks apply the newer trees.
-PASSES_PER_REFRESH = 8
+NODES = pa.schema(
+    {
+        "model": pa.string(),
+        "tree": pa.int32(),
+        "path": pa.string(),
+        "n_posts": pa.int64(),
+        "value": pa.float64(),
+        "feature": pa.string(),
+        "feature_index": pa.int32(),
+        "threshold": pa.float64(),
+        "gain": pa.float64(),
+        "split_order": pa.int32(),
+    }
+)
+
+
+class Booster(NamedTuple):
+    """A prediction is ``start`` plus the value of one leaf of each tree."""
+
+    start: float
+    trees: list[Tree]
+
+    def on_columns(self, features: pa.Array) -> tuple[np.ndarray, Columns, list[Tree]]:
+        """The features that the trees use, those as columns, and the trees renumbered to match."""
+        used = sorted({split.feature for tree in self.trees for split in tree.splits})
+        column = {feature: number for number, feature in enumerate(used)}
+        trees = [
+            tree._replace(splits=[split._replace(feature=column[split.feature]) for split in tree.splits])
+            for tree in self.trees
+        ]
+        return np.array(used, int), Columns.of(features, np.array(used, int)), trees
+
+    def steps(self, features: pa.Array) -> Iterator[np.ndarray]:
+        """The starting value of every row, and then what each tree adds."""
+        _, rows, trees = self.on_columns(features)
+        yield np.full(rows.n_rows, self.start)
+        yield from (tree.outputs(rows) for tree in trees)
+
+    def base_value(self) -> float:
+        """The mean prediction over the training rows."""
+        return self.start + sum(tree.mean_output() for tree in self.trees)
 
 
 @dataclass
 class BoostedTrees:
-    """Named models over the same bins. A model is a list of waves, the first of which is its constant."""
+    """Named models on the same features. Their size depends on the settings and not on the data."""
 
-    bins: Bins
-    models: dict[str, list[Trees]]
+    models: dict[str, Booster]
+    feature_names: Sequence[str] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, goals: Mapping[str, tuple[Loss, int]], settings: TreeSettings) -> BoostedTrees:
+    def fit(
+        cls, rows: DataFrame, goals: Mapping[str, tuple[Loss, int]], settings: TreeSettings, names: Sequence[str] = ()
+    ) -> BoostedTrees:
         """Fit ``label`` on ``features``, with one model for each named loss and number of trees.
 
-        ``rows`` have a unique ``id``. They are read three times, so they should be a stored table.
+        ``rows`` have a unique ``id``. They are read a few times, so they should be a stored table.
         """
-        n_rows = rows.count()
-        if n_rows == 0:
-            raise ValueError("There are no training rows.")
-        most_bags = max(n_rows // (MIN_LEAVES_PER_BAG * settings.min_leaf_rows), 1)
-        settings = replace(settings, trees_per_pass=min(settings.trees_per_pass, most_bags))
-        bins = Bins.fit(rows, settings.max_bins, settings.min_leaf_rows)
-        shared_bins = rows.sparkSession.sparkContext.broadcast(bins)
-        fits = [_Fit(loss, n_trees, settings) for loss, n_trees in goals.values()]
-        cached = [_training_blocks(rows, shared_bins, len(fits), _partitions(rows, n_rows, settings))]
-        try:
-            for number in range(max(fit.n_passes for fit in fits)):
-                if number and number % PASSES_PER_REFRESH == 0:
-                    refresh = Pass(shared_bins, settings, [fit.hand_over() for fit in fits])
-                    cached.append(cached[-1].map(refresh.catch_up).persist(BLOCK_STORAGE))
-                results = Pass(shared_bins, settings, [fit.work(number) for fit in fits]).run(cached[-1])
-                for model, fit in enumerate(fits):
-                    fit.advance(number, {topic: result for topic, result in results.items() if topic.model == model})
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
-        finally:
-            for blocks in cached:
-                blocks.unpersist()
-        return cls(bins, {name: fit.waves for name, fit in zip(goals, fits)})
+        fitted = fit_trees(rows, goals.values(), settings)
+        return cls({name: Booster(*model) for name, model in zip(goals, fitted)}, names)
 
     def outputs(self, spark: SparkSession, features: Column) -> Column:
         """A struct with the prediction of each model."""
@@ -95,19 +90,35 @@ class BoostedTrees:
 
         @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in self.models]))
         def predict(batch: pa.Array) -> pa.Array:
-            rows = self.bins.apply(batch)
-            totals = [sum(self._tree_outputs(name, rows)) for name in self.models]
+            totals = [sum(model.steps(batch)) for model in self.models.values()]
             return pa.StructArray.from_arrays(totals, list(self.models))
 
         return predict(features)
 
+    def contributions(self, spark: SparkSession, name: str, features: Column) -> Column:
+        """The exact Shapley value of each named feature. With the ``base_value`` they add up to the prediction."""
+        ship_package(spark)
+        model, width = self.models[name], len(self.feature_names)
+
+        @F.arrow_udf("array<double>")
+        def explain(batch: pa.Array) -> pa.Array:
+            used, rows, trees = model.on_columns(batch)
+            totals = np.zeros((width, rows.n_rows))
+            for tree in trees:
+                for columns, values in tree.shapley_values(rows):
+                    totals[used[columns]] += values
+            return pa.ListArray.from_arrays(np.arange(rows.n_rows + 1) * width, totals.T.ravel())
+
+        return explain(features)
+
     def staged_errors(self, name: str, rows: DataFrame) -> DataFrame:
         """``n_trees``, ``n`` and the ``rmse`` against ``label`` of a model cut to its first 0, 1, ... trees."""
+        model = self.models[name]
 
         def squared_errors(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 residual, sums = batch["label"].to_numpy(), []
-                for output in self._tree_outputs(name, self.bins.apply(batch["features"])):
+                for output in model.steps(batch["features"]):
                     residual = residual - output
                     sums.append(np.square(residual).sum())
                 yield pa.record_batch({"n": [batch.num_rows], "sums": [sums]})
@@ -121,107 +132,40 @@ class BoostedTrees:
 
     def split_counts(self, name: str, width: int) -> np.ndarray:
         """How often a model splits on each of ``width`` features."""
-        used = np.concatenate([wave.split_bin[wave.split_bin != UNUSED] for wave in self.models[name]])
-        return np.bincount(self.bins.feature[used], minlength=width)
+        used = [split.feature for tree in self.models[name].trees for split in tree.splits]
+        return np.bincount(np.array(used, int), minlength=width)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        arrays = {"names": list(self.models), "feature": self.bins.feature, "upper": self.bins.upper}
-        for name, waves in self.models.items():
-            arrays[f"{name}.wave_ends"] = np.cumsum([len(wave.value) for wave in waves])
-            arrays |= {f"{name}.{part}": np.concatenate(lines) for part, lines in zip(Trees._fields, zip(*waves))}
-        content = io.BytesIO()
-        np.savez_compressed(content, **arrays)
-        files.write_bytes(spark, f"{folder}/trees.npz", content.getvalue())
+        """Write a Parquet table of ``NODES``, and the starting values. Any tool can predict from these two."""
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist(list(self._nodes()), NODES), content)
+        files.write_bytes(spark, f"{folder}/nodes.parquet", content.getvalue().to_pybytes())
+        starts = {name: model.start for name, model in self.models.items()}
+        files.write_json(spark, f"{folder}/trees.json", {"starts": starts, "feature_names": list(self.feature_names)})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
-        arrays = np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/trees.npz")))
-        models = {}
-        for name in arrays["names"].tolist():
-            parts = [np.split(arrays[f"{name}.{part}"], arrays[f"{name}.wave_ends"][:-1]) for part in Trees._fields]
-            models[name] = [Trees(*wave) for wave in zip(*parts)]
-        return cls(Bins(arrays["feature"], arrays["upper"]), models)
-
-    def _tree_outputs(self, name: str, rows: BinnedRows) -> Iterator[np.ndarray]:
-        for wave in self.models[name]:
-            yield from wave.outputs(rows, self.bins)
-
-
-@dataclass
-class _Fit:
-    """One model in the making.
-
-    Pass 0 sets the constant, wave 0. Wave w gets a level in each of the ``max_depth`` passes from pass w on,
-    and its leaf values in the pass after these.
-    """
-
-    loss: Loss
-    n_trees: int
-    settings: TreeSettings
-    waves: list[Trees] = field(init=False)
-    finished: list[Trees] = field(default_factory=list)
-
-    def __post_init__(self) -> None:
-        step = self.settings.trees_per_pass
-        sizes = [1, *(min(step, self.n_trees - start) for start in range(0, self.n_trees, step))]
-        self.waves = [Trees.unsplit(size, self.settings.max_leaves) for size in sizes]
-
-    @property
-    def n_passes(self) -> int:
-        return len(self.waves) + self.settings.max_depth
-
-    def work(self, number: int) -> Work:
-        if number >= self.n_passes:
-            return Work(self.loss, [], {}, None)
-        oldest = max(number - self.settings.max_depth, 0)
-        growing = {wave: self.waves[wave] for wave in range(oldest + 1, min(number + 1, len(self.waves)))}
-        return Work(self.loss, self.finished, growing, self.waves[oldest] if oldest or not number else None)
-
-    def hand_over(self) -> Work:
-        """The finished waves, which from now on are part of the cached residuals."""
-        finished, self.finished = self.finished, []
-        return Work(self.loss, finished, {}, None)
-
-    def advance(self, number: int, results: Mapping[Topic, Any]) -> None:
-        work = self.work(number)
-        for topic, result in results.items():
-            if topic.subject in work.growing:
-                work.growing[topic.subject].split(topic.bag, *result)
-        if work.grown:
-            statistics, overlaps = (
-                sum(result.astype(np.float64) for topic, result in results.items() if topic.subject == subject)
-                for subject in (LEAF_STATISTICS, OVERLAPS)
-            )
-            rate = self.settings.learning_rate if number else 1.0
-            values = _leaf_values(self.loss.best_steps(statistics), overlaps, rate)
-            work.grown.value[:, : values.shape[1]] = values
-            self.finished.append(work.grown)
-
-
-def _leaf_values(best_steps: np.ndarray, overlaps: np.ndarray, rate: float) -> np.ndarray:
-    """Shrink each leaf's step, after taking off what earlier trees of the wave add to its rows on average."""
-    steps = best_steps.copy()
-    for (earlier, later), shared in zip(combinations(range(len(steps)), 2), overlaps):
-        steps[later] -= rate * steps[earlier] @ shared / np.maximum(shared.sum(axis=0), 1)
-    return rate * steps
-
-
-def _partitions(rows: DataFrame, n_rows: int, settings: TreeSettings) -> int:
-    """A multiple of the number of bags, so that a row's bag depends on its id and not on the cluster."""
-    spark, n_bags = rows.sparkSession, settings.trees_per_pass
-    to_fit = math.ceil(n_rows / n_bags / MAX_TASK_ROWS.of(spark))
-    to_keep_busy = min(spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS) // n_bags
-    return n_bags * max(to_fit, to_keep_busy)
-
-
-def _training_blocks(rows: DataFrame, bins: Broadcast[Bins], n_models: int, partitions: int) -> RDD[Block]:
-    """The binned rows, dealt into bags. They are checkpointed, so that a lost executor repeats no shuffle."""
-
-    def to_block(batch: pa.RecordBatch) -> Block:
-        return Block(bins.value.apply(batch["features"]), np.tile(batch["label"].to_numpy(), (n_models, 1)))
-
-    dealt = rows.repartition(partitions, "id").select(F.col("label").cast("double"), "features")
-    blocks = cached_blocks(dealt, to_block, BLOCK_BYTES)
-    shared_folder(rows.sparkSession)
-    blocks.checkpoint()
-    return blocks
+        saved = files.read_json(spark, f"{folder}/trees.json")
+        models = {name: Booster(start, []) for name, start in saved["starts"].items()}
+        nodes = pq.read_table(pa.BufferReader(files.read_bytes(spark, f"{folder}/nodes.parquet"))).to_pylist()
+        for (name, _), of_tree in groupby(nodes, lambda node: (node["model"], node["tree"])):
+            models[name].trees.append(_as_tree(list(of_tree)))
+        return cls(models, saved["feature_names"])
+
+    def _nodes(self) -> Iterator[dict]:
+        for name, model in self.models.items():
+            for number, tree in enumerate(model.trees, 1):
+                nodes = [
+                    {"model": name, "tree": number, "path": path, "n_posts": int(n_rows), "value": value}
+                    for path, n_rows, value in zip(tree.paths(), tree.n_rows, tree.values)
+                ]
+                for order, (node, index, threshold, gain) in enumerate(tree.splits, 1):
+                    nodes[node].update(feature_index=index, threshold=threshold, gain=gain, split_order=order)
+                    nodes[node]["feature"] = self.feature_names[index] if self.feature_names else None
+                yield from nodes
+
+
+def _as_tree(nodes: list[dict]) -> Tree:
+    inner = sorted((node["split_order"], number) for number, node in enumerate(nodes) if node["split_order"])
+    splits = [Split(at, nodes[at]["feature_index"], nodes[at]["threshold"], nodes[at]["gain"]) for _, at in inner]
+    return Tree(splits, *(np.array([node[name] for node in nodes], float) for name in ("n_posts", "value")))

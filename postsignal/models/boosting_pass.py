@@ -1,136 +1,176 @@
-"""One pass of boosting over the training rows: what tasks add up, and how their sums are merged."""
+"""One pass of boosting over all training rows: what tasks add up, and how their sums are merged.
+
+The tasks form a grid. The rows are cut into parts of bounded size, and where that leaves cores idle, the columns are
+cut into groups as well. A group's histograms are merged and searched on executors; only the best splits return.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
-from typing import Any, NamedTuple
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, Broadcast
+from pyspark import RDD
 
-from postsignal.models.binning import BinnedRows, Bins
-from postsignal.models.losses import Loss
-from postsignal.models.trees import Trees, best_splits
+from postsignal.models.binning import Columns
+from postsignal.models.losses import Loss, ResidualCounts
+from postsignal.models.trees import BestSplit, Tree
 from postsignal.operators.batches import settle_worker
 from postsignal.settings import TreeSettings
 
 # No task merges the sums of more than this many others.
 FAN_IN = 32
 
-# Pulls are rounded to whole multiples of this, so that their sums do not depend on the order of the rows.
-PULL_UNIT = 2.0**-20
-
-LEAF_STATISTICS = "leaf statistics"
-OVERLAPS = "overlaps"
+# A gain below this share of the terms it is computed from is rounding noise.
+NOISE = 1e-12
 
 
 class Block(NamedTuple):
-    """Some training rows, and their residuals with one line per model."""
+    """Some binned training rows, the ``first`` bin of each column, and their residuals with one line per model."""
 
-    rows: BinnedRows
+    rows: Columns
+    first: np.ndarray
     residuals: np.ndarray
 
 
 class Work(NamedTuple):
-    """What one model needs from a pass.
+    """What a model needs from a pass: the best splits of the ``nodes`` of a tree or, without any, its leaf quantiles.
 
-    ``finished`` waves are not yet in the blocks' residuals. The ``growing`` ones, by their number, need a
-    further level of splits, and the ``grown`` one needs its leaf values.
+    ``finished`` trees are not yet in the blocks' residuals. Pulls are rounded to multiples of ``unit``, which is as
+    fine as it can be while their sums stay exact, and so independent of the order of the rows.
     """
 
     loss: Loss
-    finished: list[Trees]
-    growing: dict[int, Trees]
-    grown: Trees | None
-
-
-class Topic(NamedTuple):
-    """What a sum is about: ``subject`` is the number of a growing wave, LEAF_STATISTICS or OVERLAPS."""
-
-    model: int
-    subject: int | str
-    bag: int
+    unit: float
+    finished: list[Tree]
+    tree_number: int
+    tree: Tree
+    nodes: list[int]
+
+
+class Histogram(NamedTuple):
+    """For a group of columns: each node's rows (``sums[0]``) and pull (``sums[1]``) per bin, and last in all."""
+
+    first_column: int
+    n_columns_in_all: int
+    first: np.ndarray
+    default: np.ndarray | None
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block, columns: range, slots: np.ndarray, n_nodes: int, pull: np.ndarray) -> Histogram:
+        """``slots`` is each row's place among the nodes, or ``n_nodes`` if it is in none."""
+        rows, group, bounds = block.rows, slice(columns.start, columns.stop), slice(columns.start, columns.stop + 1)
+        first, entries = block.first[bounds] - block.first[columns.start], slice(*rows.starts[bounds][[0, -1]])
+        width = first[-1] + 1
+        if rows.rows is None:
+            cells = first[:-1, None] + slots * width
+            cells, pulls, default = cells.ravel(), np.tile(pull, len(columns)), None
+        else:
+            row = rows.rows[entries].astype(np.intp)
+            cells = np.repeat(first[:-1], np.diff(rows.starts[bounds])) + (slots * width)[row]
+            pulls, default = pull[row], rows.default[group]
+        cells += rows.values[entries]
+        sums = np.empty((2, n_nodes, width))
+        for total, of_entry, of_row in zip(sums, (None, pulls), (None, pull)):
+            total[:] = np.bincount(cells, of_entry, (n_nodes + 1) * width).reshape(-1, width)[:n_nodes]
+            total[:, -1] = np.bincount(slots, of_row, n_nodes)[:n_nodes]
+        return cls(columns.start, len(block.first) - 1, first, default, sums)
+
+    def __add__(self, other: Histogram) -> Histogram:
+        return self._replace(sums=self.sums + other.sums)
+
+    def best_splits(self, settings: TreeSettings, tree_number: int) -> list[BestSplit]:
+        """Of equal gains the first column and bin wins. A node that no split qualifies for has a gain of 0."""
+        left, whole = self.sums.copy(), self.sums[..., -1:]
+        if self.default is not None:
+            listed = np.add.reduceat(left, self.first, axis=-1)[..., :-1]
+            left[..., self.first[:-1] + self.default] += whole - listed
+        # Each column's cells add up to the whole node, so taking that off restarts the running sum.
+        left[..., self.first[1:]] -= whole
+        right = whole - np.cumsum(left, axis=-1, out=left)
+
+        def worth(side: np.ndarray) -> np.ndarray:
+            return np.square(side[1]) / np.maximum(side[0] + settings.leaf_penalty, 1)
+
+        totals = (worth(left) + worth(right)) * (np.minimum(left[0], right[0]) >= settings.min_leaf_rows)
+        totals[:, :-1] *= np.repeat(self._drawn_columns(settings, tree_number), np.diff(self.first))
+        best = np.arange(len(totals)), totals.argmax(axis=1)
+        gains = totals[best] - worth(whole)[:, 0]
+        gains[gains <= settings.min_gain + NOISE * totals[best]] = 0
+        column = np.searchsorted(self.first, best[1], "right") - 1
+        parts = gains, self.first_column + column, best[1] - self.first[column], *left[:, *best], *right[:, *best]
+        return list(map(BestSplit, *(part.tolist() for part in parts)))
+
+    def _drawn_columns(self, settings: TreeSettings, tree_number: int) -> np.ndarray:
+        shuffled = np.random.default_rng([abs(settings.seed), tree_number]).permutation(self.n_columns_in_all)
+        n_drawn = max(1, round(settings.feature_share * self.n_columns_in_all))
+        return shuffled[self.first_column :][: len(self.first) - 1] < n_drawn
+
+
+Sums = Histogram | ResidualCounts
+Finding = list[BestSplit] | np.ndarray
+# The model, the group of columns, and the part of the rows.
+Topic = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
 class Pass:
-    """Partition p holds rows of bag ``p % trees_per_pass``. Tree b of each wave is split on bag b."""
+    """Partition p holds part ``p % n_parts`` of the rows, and works on group ``p // n_parts`` of the columns."""
 
-    bins: Broadcast[Bins]
     settings: TreeSettings
-    work: list[Work]
+    n_parts: int
+    n_groups: int
+    work: dict[int, Work]
 
-    def run(self, blocks: RDD[Block]) -> dict[Topic, Any]:
-        """The splits of every growing tree, and each bag's share of the sums about the grown ones."""
-        n_bags = self.settings.trees_per_pass
-        senders = blocks.getNumPartitions() // n_bags
-        sums = blocks.mapPartitionsWithIndex(self._sum_partition)
+    def run(self, blocks: RDD[Block]) -> dict[int, list[Finding]]:
+        """What each model asked for, from one group of columns after the other."""
+        sums, senders = blocks.mapPartitionsWithIndex(self._sum_partition), self.n_parts
         while senders > 1:
             senders = math.ceil(senders / FAN_IN)
-            sums = sums.map(_to_next_level).reduceByKey(np.add, n_bags * senders)
-        return sums.map(self._conclude).collectAsMap()
+            sums = sums.map(_to_next_level).reduceByKey(add, len(self.work) * self.n_groups * senders)
+        found = sorted(sums.map(self._conclude).collect(), key=lambda item: item[0])
+        return {model: [finding for topic, finding in found if topic[0] == model] for model in self.work}
 
     def catch_up(self, block: Block) -> Block:
-        """The block with the finished waves taken off its residuals."""
+        """The block with the finished trees taken off its residuals."""
         residuals = block.residuals.copy()
-        for residual, work in zip(residuals, self.work):
-            for wave in work.finished:
-                residual -= wave.outputs(block.rows, self.bins.value).sum(axis=0)
-        return Block(block.rows, residuals)
+        for model, work in self.work.items():
+            for tree in work.finished:
+                residuals[model] -= tree.outputs(block.rows)
+        return block._replace(residuals=residuals)
 
-    def _sum_partition(self, partition: int, blocks: Iterable[Block]) -> Iterator[tuple[tuple[Topic, int], Any]]:
+    def _sum_partition(self, partition: int, blocks: Iterable[Block]) -> Iterator[tuple[Topic, Sums]]:
         settle_worker()
-        sender, bag = divmod(partition, self.settings.trees_per_pass)
-        sums = defaultdict(int)
-        for rows, residuals in map(self.catch_up, blocks):
-            for model, (work, residual) in enumerate(zip(self.work, residuals)):
-                if work.growing:
-                    self._add_histograms(sums, model, bag, rows, work.loss.pull(residual))
-                if work.grown:
-                    leaves, n_leaves = work.grown.leaves(rows, self.bins.value), work.grown.n_leaves.max()
-                    sums[Topic(model, LEAF_STATISTICS, bag)] += work.loss.leaf_statistics(residual, leaves, n_leaves)
-                    sums[Topic(model, OVERLAPS, bag)] += _overlaps(leaves, n_leaves)
-        return (((topic, sender), total) for topic, total in sums.items())
-
-    def _add_histograms(self, sums: dict[Topic, Any], model: int, bag: int, rows: BinnedRows, pull: np.ndarray) -> None:
-        bins = self.bins.value
-        row_terms = np.rint(pull / PULL_UNIT) + 1j
-        entry_terms = np.repeat(row_terms, rows.lengths)
-        for number, wave in self.work[model].growing.items():
-            if bag >= len(wave.value):
-                continue
-            topic, tree = Topic(model, number, bag), wave.only(bag)
-            if topic not in sums:
-                sums[topic] = np.zeros((tree.n_leaves[0], len(bins) + 1), np.complex128)
-            leaf = tree.leaves(rows, bins)[0].astype(np.intp)
-            cells = np.repeat(leaf * (len(bins) + 1), rows.lengths)
-            cells += rows.entries
-            np.add.at(sums[topic].ravel(), cells, entry_terms)
-            np.add.at(sums[topic][:, -1], leaf, row_terms)
-
-    def _conclude(self, item: tuple[tuple[Topic, int], np.ndarray]) -> tuple[Topic, Any]:
-        """Histograms end here, on an executor. Counts travel on in the smallest type that holds them."""
-        (topic, _), total = item
-        if topic.subject in (LEAF_STATISTICS, OVERLAPS):
-            is_count = np.issubdtype(total.dtype, np.integer)
-            return topic, total.astype(np.min_scalar_type(total.max(initial=0))) if is_count else total
-        n_columns = len(self.bins.value.first)
-        shuffled = np.random.default_rng([abs(self.settings.seed), topic.subject, topic.bag]).permutation(n_columns)
-        allowed = shuffled < max(1, round(self.settings.feature_share * n_columns))
-        return topic, best_splits(total, self.bins.value, allowed, self.settings.min_leaf_rows)
-
-
-def _to_next_level(item: tuple[tuple[Topic, int], np.ndarray]) -> tuple[tuple[Topic, int], np.ndarray]:
-    (topic, sender), total = item
-    return (topic, sender // FAN_IN), total
-
-
-def _overlaps(leaves: np.ndarray, n_leaves: int) -> np.ndarray:
-    """For each two trees of a wave, how many rows each leaf of the earlier shares with each of the later."""
-    trees = combinations(leaves.astype(np.intp), 2)
-    counts = [np.bincount(earlier * n_leaves + later, minlength=n_leaves**2) for earlier, later in trees]
-    return np.reshape(counts, (len(counts), n_leaves, n_leaves))
+        (group, part), sums = divmod(partition, self.n_parts), {}
+        for block in map(self.catch_up, blocks):
+            for model, work in self.work.items():
+                if work.nodes or group == model % self.n_groups:
+                    more = self._sum_block(block, group, work, block.residuals[model])
+                    sums[model] = sums[model] + more if model in sums else more
+        return (((model, group, part), total) for model, total in sums.items())
+
+    def _sum_block(self, block: Block, group: int, work: Work, residual: np.ndarray) -> Sums:
+        leaves = work.tree.leaves(block.rows)
+        if not work.nodes:
+            return ResidualCounts.of(leaves, residual)
+        slot_of_node = np.full(len(work.tree.values), len(work.nodes))
+        slot_of_node[work.nodes] = np.arange(len(work.nodes))
+        columns = range(*np.searchsorted(block.first, np.array([group, group + 1]) * block.first[-1] // self.n_groups))
+        pull = np.rint(work.loss.pull(residual) / work.unit) * work.unit
+        return Histogram.of(block, columns, slot_of_node.take(leaves), len(work.nodes), pull)
+
+    def _conclude(self, item: tuple[Topic, Sums]) -> tuple[Topic, Finding]:
+        topic, total = item
+        work = self.work[topic[0]]
+        if work.nodes:
+            return topic, total.best_splits(self.settings, work.tree_number)
+        return topic, total.quantiles(work.loss.level, len(work.tree.values))
+
+
+def _to_next_level(item: tuple[Topic, Sums]) -> tuple[Topic, Sums]:
+    (model, group, sender), total = item
+    return (model, group, sender // FAN_IN), total

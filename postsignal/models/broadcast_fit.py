@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
-from postsignal.models.blocks import cached_blocks
+from postsignal.models.blocks import BLOCK_STORAGE, blocks_of
 from postsignal.models.linear import LinearModel
 from postsignal.models.searches import Arrays, Problem, start_search
 from postsignal.models.text_matrix import Stems, TextBlock, sum_moments, sum_products
@@ -41,7 +41,7 @@ def fit_by_broadcast(
         return TextBlock.of(batch, labels, kinds, [table.value for table in tables], shared_stems.value)
 
     sources = posts.select(*set(labels), *(terms.source() for terms in kinds))
-    blocks = cached_blocks(sources, to_block, TEXT_PIECE_BYTES)
+    blocks = blocks_of(sources, to_block, TEXT_PIECE_BYTES).persist(BLOCK_STORAGE)
     try:
         n_sums = len(stems.of_term) * (len(labels) + 3)
         moments = _sum(blocks, lambda part: sum_moments(part, shared_stems.value, len(labels)), n_sums)

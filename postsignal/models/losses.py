@@ -1,59 +1,59 @@
-"""What boosted trees minimise.
-
-A loss gives the direction in which each row pulls, statistics of a leaf's residuals that can be added up
-across tasks, and from these the step that suits the leaf best.
-"""
+"""What boosted trees minimise. A loss gives the direction in which each row pulls."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-# Residuals are counted between these edges: 0, and half-octave steps from 2^-7 to 2^24 on both sides.
-_MAGNITUDES = 2.0 ** np.arange(-7, 24.5, 0.5)
-RESIDUAL_EDGES = np.concatenate([-_MAGNITUDES[::-1], [0.0], _MAGNITUDES])
+# A residual is counted by its sign, its exponent and so many binary places, whatever its scale.
+RESIDUAL_PLACES = 10
+DROPPED_BITS = np.finfo(np.float64).nmant - RESIDUAL_PLACES
+LEAF_SHIFT = 64 - DROPPED_BITS
+ZERO_CODE = 1 << (LEAF_SHIFT - 1)
 
 
 @dataclass(frozen=True)
 class SquaredError:
-    """Fits the mean."""
+    """Fits the mean. A leaf's step is the mean pull of its rows."""
 
     def pull(self, residual: np.ndarray) -> np.ndarray:
         return residual
 
-    def leaf_statistics(self, residual: np.ndarray, leaves: np.ndarray, n_leaves: int) -> np.ndarray:
-        """For each tree and leaf, the number of rows and the sum of their residuals."""
-        totals = [[np.bincount(leaf, weights, n_leaves) for weights in (None, residual)] for leaf in leaves]
-        return np.swapaxes(totals, 1, 2)
-
-    def best_steps(self, statistics: np.ndarray) -> np.ndarray:
-        return statistics[..., 1] / np.maximum(statistics[..., 0], 1)
-
 
 @dataclass(frozen=True)
 class Pinball:
-    """Fits the quantile at ``level``."""
+    """Fits the quantile at ``level``. A leaf's step is that quantile of its residuals."""
 
     level: float
 
     def pull(self, residual: np.ndarray) -> np.ndarray:
         return self.level - (residual <= 0)
 
-    def leaf_statistics(self, residual: np.ndarray, leaves: np.ndarray, n_leaves: int) -> np.ndarray:
-        """For each tree and leaf, a histogram of the residuals."""
-        n_cells = len(RESIDUAL_EDGES) - 1
-        start = np.searchsorted(RESIDUAL_EDGES[1:-1], residual) * n_leaves
-        counts = [np.bincount(start + leaf, minlength=n_cells * n_leaves) for leaf in leaves]
-        return np.reshape(counts, (len(leaves), n_cells, n_leaves)).swapaxes(1, 2)
 
-    def best_steps(self, statistics: np.ndarray) -> np.ndarray:
-        """The quantile of each histogram, interpolated within its cell; 0 for an empty one."""
-        through = statistics.cumsum(axis=-1)
-        wanted = self.level * through[..., -1:]
-        holds = (through - statistics < wanted) & (wanted <= through)
-        points = RESIDUAL_EDGES[1:] - np.diff(RESIDUAL_EDGES) * (through - wanted) / np.maximum(statistics, 1)
-        return points.sum(axis=-1, where=holds)
+Loss = SquaredError | Pinball
 
 
-Loss = SquaredError | Pinball
+class ResidualCounts(NamedTuple):
+    """How often each leaf has each rounded residual. Counts add up in any order and give quantiles to within 0.1%."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, leaves: np.ndarray, residual: np.ndarray) -> ResidualCounts:
+        size = np.abs(residual).view(np.int64) >> DROPPED_BITS
+        keys = (leaves.astype(np.int64) << LEAF_SHIFT) + ZERO_CODE + np.where(residual < 0, -size, size)
+        return cls(*np.unique(keys, return_counts=True))
+
+    def __add__(self, other: ResidualCounts) -> ResidualCounts:
+        keys, place = np.unique(np.concatenate([self.keys, other.keys]), return_inverse=True)
+        return ResidualCounts(keys, np.bincount(place, np.concatenate([self.counts, other.counts])))
+
+    def quantiles(self, level: float, n_nodes: int) -> np.ndarray:
+        """The smallest residual of each leaf that the share ``level`` of them do not exceed; 0 for other nodes."""
+        sizes = np.bincount(self.keys >> LEAF_SHIFT, self.counts, n_nodes)
+        wanted = np.cumsum(sizes) - sizes + np.ceil(level * sizes)
+        codes = self.keys[np.searchsorted(np.cumsum(self.counts), wanted)] % (1 << LEAF_SHIFT) - ZERO_CODE
+        return (sizes > 0) * np.sign(codes) * (np.abs(codes) << DROPPED_BITS).view(np.float64)

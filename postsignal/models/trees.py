@@ -1,83 +1,112 @@
-"""Regression trees over binned rows: sending rows to leaves, and finding splits in histograms."""
+"""Regression trees: sending rows to leaves, explaining them, and growing them leaf by leaf."""
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-from postsignal.models.binning import BinnedRows, Bins
-
-UNUSED = -1
-
-
-class Trees(NamedTuple):
-    """A few trees, one per line of each array.
-
-    All rows start in leaf 0. Split i moves the rows of ``split_leaf[i]`` that lie above ``split_bin[i]``, in
-    that bin's feature, to the new leaf i + 1. ``value`` is what each leaf adds to the prediction.
-    """
-
-    split_leaf: np.ndarray
-    split_bin: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def unsplit(cls, n_trees: int, max_leaves: int) -> Trees:
-        unused = np.full((n_trees, max_leaves - 1), UNUSED)
-        return cls(unused.astype(np.int16), unused.astype(np.int32), np.zeros((n_trees, max_leaves)))
-
-    @property
-    def n_leaves(self) -> np.ndarray:
-        return 1 + (self.split_leaf != UNUSED).sum(axis=1)
-
-    def only(self, tree: int) -> Trees:
-        return Trees(*(array[tree : tree + 1] for array in self))
-
-    def split(self, tree: int, leaves: np.ndarray, bins: np.ndarray) -> None:
-        """Make as many of the splits, from the first, as the tree has room for."""
-        places = np.flatnonzero(self.split_leaf[tree] == UNUSED)[: len(leaves)]
-        self.split_leaf[tree, places] = leaves[: len(places)]
-        self.split_bin[tree, places] = bins[: len(places)]
-
-    def leaves(self, rows: BinnedRows, bins: Bins) -> np.ndarray:
-        """The leaf of every row, with one line per tree."""
-        leaves = np.zeros((len(self.value), len(rows)), np.uint8)
-        split_bin = self.split_bin[:, : self.n_leaves.max() - 1]
-        columns, line = np.unique(bins.column[split_bin], return_inverse=True)
-        table = rows.table(bins, columns)
-        # As a byte, UNUSED is 255, which is above every leaf.
-        split_leaf, bound = self.split_leaf.astype(np.uint8), split_bin.astype(table.dtype)
-        for i in range(bound.shape[1]):
-            moves = (leaves == split_leaf[:, i, None]) & (table[line[:, i]] > bound[:, i, None])
-            np.maximum(leaves, moves.view(np.uint8) * np.uint8(i + 1), out=leaves)
-        return leaves
-
-    def outputs(self, rows: BinnedRows, bins: Bins) -> np.ndarray:
-        """What each tree adds to the prediction of every row, with one line per tree."""
-        return np.array([value.take(leaf) for value, leaf in zip(self.value, self.leaves(rows, bins))])
-
-
-def best_splits(
-    histogram: np.ndarray, bins: Bins, allowed_columns: np.ndarray, min_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves that are worth splitting, best first, and the bin at which to split each.
-
-    ``histogram`` has a line per leaf, with a cell per bin and a last cell for the whole leaf. A cell's real
-    part is the summed pull of its rows and its imaginary part their number.
+from postsignal.models.binning import Columns
+from postsignal.settings import TreeSettings
+
+
+class Split(NamedTuple):
+    """The rows of ``node`` go left if their ``feature`` is at most ``threshold``."""
+
+    node: int
+    feature: int
+    threshold: float
+    gain: float
+
+
+class Tree(NamedTuple):
+    """Node 0 is the root, and split i makes the nodes 2i + 1 and 2i + 2. Each has its ``n_rows`` and ``values``."""
+
+    splits: list[Split]
+    n_rows: np.ndarray
+    values: np.ndarray
+
+    def leaves(self, rows: Columns) -> np.ndarray:
+        """The node at which every row ends."""
+        at = np.zeros(rows.n_rows, np.uint16)
+        for number, (node, feature, threshold, _) in enumerate(self.splits):
+            at += (at == node) * ((rows.column(feature) > threshold) + np.uint16(2 * number + 1 - node))
+        return at
+
+    def outputs(self, rows: Columns) -> np.ndarray:
+        return self.values.take(self.leaves(rows))
+
+    def paths(self) -> list[str]:
+        """The way to each node, as turns "L" and "R"."""
+        paths = [""]
+        for split in self.splits:
+            paths += [paths[split.node] + turn for turn in "LR"]
+        return paths
+
+    def mean_output(self) -> float:
+        """Over the training rows."""
+        is_leaf = ~np.isin(np.arange(len(self.values)), [split.node for split in self.splits])
+        return float(self.values[is_leaf] @ self.n_rows[is_leaf] / self.n_rows[0])
+
+    def shapley_values(self, rows: Columns) -> Iterator[tuple[list[int], np.ndarray]]:
+        """For each leaf, the features on its path and what it adds to their exact Shapley values in every row.
+
+        A leaf's share of an expected output is a product over those features: whether the row meets a known feature's
+        conditions, and the share of training rows that meet an unknown one's. The Shapley value of such a product is
+        the integral of a polynomial (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
+        """
+        conditions: dict[int, dict[int, tuple[float, np.ndarray]]] = {0: {}}
+        for number, (node, feature, threshold, _) in enumerate(self.splits):
+            above, goes_right = conditions.pop(node), rows.column(feature) > threshold
+            share, is_met = above.get(feature, (1.0, True))
+            for child, follows in enumerate((~goes_right, goes_right), 2 * number + 1):
+                narrowed = share * self.n_rows[child] / self.n_rows[node], is_met & follows
+                conditions[child] = {**above, feature: narrowed}
+        points, weights = np.polynomial.legendre.leggauss(max(map(len, conditions.values())) // 2 + 1)
+        known = (points[:, None, None] + 1) / 2
+        for leaf, path in conditions.items():
+            if path:
+                shares, is_met = map(np.array, zip(*path.values()))
+                factors = known * is_met + (1 - known) * shares[:, None]
+                others = (weights[:, None, None] / 2 * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+                yield list(path), self.values[leaf] * (is_met - shares[:, None]) * others
+
+
+class BestSplit(NamedTuple):
+    """A node's best split, which counts if its gain is positive, with the rows and their pull on each side."""
+
+    gain: float
+    column: int
+    rank: int
+    n_left: float
+    left_pull: float
+    n_right: float
+    right_pull: float
+
+
+def grow(known: Mapping[str, BestSplit], settings: TreeSettings) -> tuple[Tree, list[int]]:
+    """Split the leaf that gains most, again and again, as far as the best splits are ``known`` by path.
+
+    Also returns the leaves that could be split but are not known yet. If there are none, the tree is final.
     """
-    leaves = np.flatnonzero(histogram[:, -1].imag >= 2 * min_rows)
-    if not len(leaves) or not len(bins):
-        return leaves[:0], leaves[:0]
-    cells, whole = histogram[leaves, :-1], histogram[leaves, -1:]
-    cells[:, bins.zero] += whole - np.add.reduceat(cells, bins.first, axis=1)
-    # Each feature's cells add up to the whole leaf, so taking that off restarts the running sum.
-    cells[:, bins.first[1:]] -= whole
-    left = cells.cumsum(axis=1)
-    n_left, n_right = left.imag, whole.imag - left.imag
-    surplus = left.real - n_left * (whole.real / whole.imag)
-    possible = allowed_columns[bins.column] & (np.minimum(n_left, n_right) >= min_rows)
-    gain = possible * surplus**2 * whole.imag / np.maximum(n_left * n_right, 1)
-    best_gain = gain.max(axis=1)
-    order = np.argsort(-best_gain, kind="stable")[: np.count_nonzero(best_gain)]
-    return leaves[order], gain.argmax(axis=1)[order]
+    if "" not in known:
+        return Tree([], np.zeros(1), np.zeros(1)), [0]
+    root = known[""]
+    nodes = [("", root.n_left + root.n_right, root.left_pull + root.right_pull)]
+    splits, unknown, queue = [], [], [(-root.gain, 0)]
+    while queue and queue[0][0] < 0 and len(splits) + 1 < settings.max_leaves:
+        _, node = heapq.heappop(queue)
+        path = nodes[node][0]
+        best = known[path]
+        splits.append(Split(node, best.column, best.rank, best.gain))
+        may_go_on = len(splits) + 1 < settings.max_leaves and len(path) + 1 != settings.max_depth
+        for child in ((path + "L", best.n_left, best.left_pull), (path + "R", best.n_right, best.right_pull)):
+            if child[0] in known:
+                heapq.heappush(queue, (-known[child[0]].gain, len(nodes)))
+            elif may_go_on and child[1] >= 2 * settings.min_leaf_rows:
+                unknown.append(len(nodes))
+            nodes.append(child)
+    _, n_rows, pulls = map(np.array, zip(*nodes))
+    return Tree(splits, n_rows, settings.learning_rate * pulls / (n_rows + settings.leaf_penalty)), unknown

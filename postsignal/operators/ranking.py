@@ -66,6 +66,12 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return ranked.select(*rows.columns, F.col("_through").alias(name))
 
 
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    """Add the sum of ``weight`` ``before`` and ``through`` each row in ``order``, and its group's ``total``."""
+    spans = _with_spans(rows, keys, order, weight, wanted=F.lit(True))
+    return spans.select(*rows.columns, "_before", "_through", "_n").toDF(*rows.columns, "before", "through", "total")
+
+
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Every non-null ``value`` with its ``position``, from 1, among the ``n`` sorted values of its group.
 

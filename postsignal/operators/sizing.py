@@ -26,7 +26,7 @@ SMALL_TABLE_BYTES = Limit("spark.postsignal.smallTableBytes", 128 << 20)
 ROWS_PER_SALT = Limit("spark.postsignal.rowsPerSalt", 1_000_000)
 MAX_SOLVER_FEATURES = Limit("spark.postsignal.maxSolverFeatures", 1 << 23)
 CHUNK_BYTES = Limit("spark.postsignal.chunkBytes", 32 << 20)
-MAX_TASK_ROWS = Limit("spark.postsignal.maxBoostingTaskRows", 2_000_000)
+MAX_TASK_ROWS = Limit("spark.postsignal.maxBoostingTaskRows", 250_000)
 
 # How much larger than its compressed files a table is taken to be in memory.
 FILE_EXPANSION = 8

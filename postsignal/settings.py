@@ -88,27 +88,29 @@ class LinearSettings:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Gradient-boosted regression trees.
+    """Gradient-boosted regression trees, in which the leaf that gains most is split next.
 
-    ``trees_per_pass`` trees are started with every pass over the training rows, and share the rows among
-    them to find their splits. With 1, every split is found on all rows, at a pass per tree.
+    A node of n rows whose residuals add up to S is worth ``S^2 / (n + leaf_penalty)``, and a split must gain more than
+    ``min_gain`` of that. Each level of a tree costs a pass over the rows; a ``max_depth`` of None sets no limit.
     """
 
     n_trees: int = 300
     learning_rate: float = 0.05
     max_leaves: int = 31
-    max_depth: int = 5
+    max_depth: int | None = 5
     min_leaf_rows: int = 20
+    leaf_penalty: float = 0.0
+    min_gain: float = 0.0
     feature_share: float = 0.9
-    max_bins: int = 32
-    trees_per_pass: int = 8
+    max_bins: int = 255
     seed: int = 42
 
     def __post_init__(self) -> None:
-        _require(self.n_trees >= 1 and self.trees_per_pass >= 1, "Tree counts must be at least 1")
+        _require(self.n_trees >= 1 and self.min_leaf_rows >= 1, "n_trees and min_leaf_rows must be at least 1")
+        _require(self.leaf_penalty >= 0 and self.min_gain >= 0, "leaf_penalty and min_gain must not be negative")
         _require(0 < self.learning_rate <= 1, "learning_rate must lie above 0 and be at most 1")
         _require(0 < self.feature_share <= 1, "feature_share must lie above 0 and be at most 1")
-        _require(self.max_depth >= 1 and self.min_leaf_rows >= 1, "max_depth and min_leaf_rows must be at least 1")
+        _require(self.max_depth is None or self.max_depth >= 1, "max_depth must be at least 1")
         _require(2 <= self.max_bins <= 255, "max_bins must lie between 2 and 255")
         _require(2 <= self.max_leaves <= MAX_LEAVES, f"max_leaves must lie between 2 and {MAX_LEAVES}")
 

@@ -9,6 +9,7 @@ import pandas as pd
 
 from postsignal.queries import inputs_sql as sql
 from postsignal.queries.embeddings_sql import STACKED_FEATURES
+from postsignal.settings import TreeSettings
 from tests.compare import run_sql
 
 
@@ -100,3 +101,28 @@ def _tree(x: np.ndarray, y: np.ndarray, depth: int, min_rows: int) -> np.ndarray
         for side in (best, ~best):
             fitted[side] = _tree(x[side], y[side], depth - 1, min_rows)
     return fitted
+
+
+def boost_leaf_by_leaf(x: np.ndarray, y: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, list[list[float]]]:
+    """As ``boost``, with a leaf limit, a leaf penalty and a least gain. Also gives each tree's gains in order."""
+    cuts = [column <= value for column in x.T for value in np.unique(column)]
+    residual, gains = y - y.mean(), []
+
+    def worth(rows: np.ndarray) -> float:
+        is_large = rows.sum() >= settings.min_leaf_rows
+        return residual[rows].sum() ** 2 / (rows.sum() + settings.leaf_penalty) if is_large else -np.inf
+
+    for _ in range(settings.n_trees):
+        leaves = [np.ones(len(y), bool)]
+        gains.append([])
+        while len(leaves) < settings.max_leaves:
+            table = np.array([[worth(at & cut) + worth(at & ~cut) - worth(at) for cut in cuts] for at in leaves])
+            if table.max() <= settings.min_gain:
+                break
+            gains[-1].append(table.max())
+            best_leaf, best_cut = np.unravel_index(table.argmax(), table.shape)
+            parent = leaves.pop(best_leaf)
+            leaves += [parent & cuts[best_cut], parent & ~cuts[best_cut]]
+        for leaf in leaves:
+            residual[leaf] -= settings.learning_rate * residual[leaf].sum() / (leaf.sum() + settings.leaf_penalty)
+    return y - residual, gains

@@ -1,14 +1,16 @@
 """Boosted trees against a textbook version and on planted signals."""
 
+from itertools import permutations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from postsignal.models import boosting_fit
 from postsignal.models.boosting import BoostedTrees
 from postsignal.models.boosting_pass import FAN_IN, Pass
-from postsignal.models.losses import Pinball, SquaredError
-from postsignal.models.trees import UNUSED
+from postsignal.models.losses import Pinball, ResidualCounts, SquaredError
 from postsignal.operators.sizing import MAX_TASK_ROWS
 from postsignal.session import session_defaults
 from postsignal.settings import TreeSettings
@@ -39,48 +41,102 @@ def grid():
 
 
 @pytest.mark.parametrize("sparse", [False, True], ids=["dense", "sparse"])
-def test_one_tree_is_the_best_greedy_tree(spark, grid, sparse):
+def test_forty_trees_are_those_of_textbook_boosting(spark, grid, sparse):
     rows = as_rows(spark, *grid, sparse)
-    settings = TreeSettings(1, learning_rate=0.5, max_depth=4, min_leaf_rows=7, feature_share=1.0, trees_per_pass=1)
-    expected = brute_force.boost(*grid, n_trees=1, rate=0.5, depth=4, min_rows=7)
+    settings = TreeSettings(40, learning_rate=0.1, max_depth=4, min_leaf_rows=7, feature_share=1.0)
+    expected = brute_force.boost(*grid, n_trees=40, rate=0.1, depth=4, min_rows=7)
     assert predict(fit_mean(rows, settings), rows)["mean"].to_numpy() == pytest.approx(expected)
 
 
+def test_leaves_are_split_in_the_order_of_their_penalised_gains_at_any_depth(spark, grid):
+    settings = TreeSettings(4, 0.6, 14, None, min_leaf_rows=5, leaf_penalty=10, min_gain=8, feature_share=1.0)
+    rows = as_rows(spark, *grid)
+    model = fit_mean(rows, settings)
+    predictions, gains = brute_force.boost_leaf_by_leaf(*grid, settings)
+    assert [pytest.approx([split.gain for split in tree.splits]) for tree in model.models["mean"].trees] == gains
+    assert len(gains[0]) == 13 > len(gains[-1])
+    assert predict(model, rows)["mean"].to_numpy() == pytest.approx(predictions)
+
+
 def test_every_tree_keeps_its_limits_and_fits_what_the_earlier_ones_left(spark, grid):
     x, y = grid
-    settings = TreeSettings(45, learning_rate=0.2, max_leaves=6, min_leaf_rows=9, feature_share=0.5, trees_per_pass=4)
+    settings = TreeSettings(45, learning_rate=0.2, max_leaves=6, min_leaf_rows=9, feature_share=0.5)
     rows = as_rows(spark, x, y)
     model = fit_mean(rows, settings)
-    binned, residual, errors = model.bins.apply(pa.array(list(x))), y - y.mean(), [y.std()]
-    for wave in model.models["mean"][1:]:
-        for leaf, value, bins in zip(wave.leaves(binned, model.bins), wave.value, wave.split_bin):
-            sizes = np.bincount(leaf)
-            assert len(sizes) <= 6 and sizes.min() >= 9
-            assert len(set(model.bins.feature[bins[bins != UNUSED]])) <= 2
-            assert value[: len(sizes)] == pytest.approx(0.2 * np.bincount(leaf, residual) / sizes)
-            residual = residual - value[leaf]
-            errors.append(brute_force.rmse(residual))
+    _, columns, trees = model.models["mean"].on_columns(pa.array(list(x)))
+    residual, errors = y - y.mean(), [y.std()]
+    for tree in trees:
+        leaves, leaf, sizes = np.unique(tree.leaves(columns), return_inverse=True, return_counts=True)
+        assert len(sizes) <= 6 and sizes.min() >= 9 and tree.n_rows[leaves].tolist() == sizes.tolist()
+        assert len({split.feature for split in tree.splits}) <= 2
+        assert tree.values[leaves] == pytest.approx(0.2 * np.bincount(leaf, residual) / sizes)
+        residual = residual - tree.outputs(columns)
+        errors.append(brute_force.rmse(residual))
     assert len(errors) == 46
     assert model.split_counts("mean", 5)[4] == 0
     assert_same_rows(model.staged_errors("mean", rows), [(i, len(y), float(error)) for i, error in enumerate(errors)])
 
 
-def test_model_depends_on_neither_row_order_nor_the_number_of_tasks(spark, grid):
-    rows, settings = as_rows(spark, *grid), TreeSettings(4, max_depth=2, min_leaf_rows=5, trees_per_pass=2)
-    expected = predict(fit_mean(rows, settings), rows)
-    rows_for_two_merge_stages = len(grid[1]) // (2 * (FAN_IN + 1))
-    with session_defaults(spark, {MAX_TASK_ROWS.setting: str(rows_for_two_merge_stages)}):
-        spread_out = fit_mean(rows.orderBy(F.desc("id")), settings)
+@pytest.mark.parametrize(("n_parts", "sparse"), [(FAN_IN + 1, False), (2, True)])
+def test_model_depends_on_neither_row_order_nor_the_grid_of_tasks(spark, grid, monkeypatch, n_parts, sparse):
+    rows, settings = as_rows(spark, *grid, sparse), TreeSettings(max_depth=2, min_leaf_rows=5)
+    goals = {"mean": (SquaredError(), 4), "high": (Pinball(0.8), 2)}
+    expected = predict(BoostedTrees.fit(rows, goals, settings), rows)
+    monkeypatch.setattr(boosting_fit, "MIN_TASK_WORK", 1)
+    with session_defaults(spark, {MAX_TASK_ROWS.setting: str(len(grid[1]) // n_parts)}):
+        spread_out = BoostedTrees.fit(rows.orderBy(F.desc("id")), goals, settings)
     assert predict(spread_out, rows).to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-12)
 
 
 def test_fit_survives_the_loss_of_its_cached_rows(spark, grid, monkeypatch):
-    rows, settings = as_rows(spark, *grid), TreeSettings(20, max_depth=2, min_leaf_rows=5, trees_per_pass=1)
+    rows, settings = as_rows(spark, *grid), TreeSettings(20, max_depth=2, min_leaf_rows=5)
     expected, run = predict(fit_mean(rows, settings), rows), Pass.run
     monkeypatch.setattr(Pass, "run", lambda self, blocks: run(self, blocks.unpersist(blocking=True)))
     assert predict(fit_mean(rows, settings), rows).to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-12)
 
 
+def test_shifted_features_and_scaled_labels_give_the_same_fit(spark):
+    rng = np.random.default_rng(4)
+    x = rng.uniform(0, 1, (3000, 1))
+    y = 10 * x[:, 0] + rng.normal(0, 1, len(x))
+    goals = {"mean": (SquaredError(), 2), "high": (Pinball(0.9), 2)}
+
+    def fitted(shift, scale):
+        rows = as_rows(spark, x + shift, y * scale)
+        return predict(BoostedTrees.fit(rows, goals, TreeSettings(learning_rate=1.0, max_depth=3)), rows) / scale
+
+    plain = fitted(0, 1)
+    assert brute_force.rmse(y - plain["mean"]) < 1.1
+    for found in (fitted(1001, 1e-4), fitted(-1e6, 1e9)):
+        assert found["mean"].to_numpy() == pytest.approx(plain["mean"].to_numpy())
+        assert (y <= found.high).mean() == pytest.approx(0.9, abs=0.01)
+
+
+def test_contributions_are_the_shapley_values_over_all_orders_of_the_features(spark, grid):
+    x, rows = grid[0], as_rows(spark, *grid)
+    model = BoostedTrees.fit(rows, {"mean": (SquaredError(), 2)}, TreeSettings(min_leaf_rows=5), list("abcde"))
+    booster = model.models["mean"]
+
+    def worth(tree, line, known, node=0):
+        for number, split in enumerate(tree.splits):
+            if split.node == node:
+                children = [2 * number + 1, 2 * number + 2]
+                if split.feature in known:
+                    children = [children[int(line[split.feature] > split.threshold)]]
+                return np.average([worth(tree, line, known, at) for at in children], weights=tree.n_rows[children])
+        return tree.values[node]
+
+    found = dict(rows.where("id < 3").select("id", model.contributions(spark, "mean", F.col("features"))).collect())
+    for row, contributions in found.items():
+        subsets = {frozenset(order[:size]) for order in permutations(range(5)) for size in range(6)}
+        worths = {known: sum(worth(tree, x[row], known) for tree in booster.trees) for known in subsets}
+        expected = np.zeros(5)
+        for order in permutations(range(5)):
+            expected[list(order)] += np.diff([worths[frozenset(order[:size])] for size in range(6)]) / 120
+        assert contributions == pytest.approx(expected)
+        assert booster.base_value() == pytest.approx(booster.start + worths[frozenset()])
+
+
 def test_quantiles_follow_a_planted_spread_and_survive_a_reload(spark, tmp_path):
     rng = np.random.default_rng(2)
     x = rng.uniform(0, 1, (24_000, 3))
@@ -110,7 +166,9 @@ def test_no_training_rows_is_a_clear_error(spark, grid):
 
 
 @pytest.mark.parametrize("level", [0.1, 0.5, 0.9])
-def test_leaf_quantile_from_a_histogram_is_close_to_the_exact_one(level):
-    residual, loss = np.random.default_rng(3).normal(0.5, 2, 20_000), Pinball(level)
-    steps = loss.best_steps(loss.leaf_statistics(residual, np.zeros((1, len(residual)), int), n_leaves=2))
-    assert steps[0] == pytest.approx([np.quantile(residual, level), 0], abs=0.08)
+@pytest.mark.parametrize("scale", [1e-12, 1, 1e15])
+def test_leaf_quantiles_from_merged_counts_are_close_to_the_exact_ones(level, scale):
+    residual, leaves = np.random.default_rng(3).normal(0.5, 2, 20_000) * scale, np.arange(20_000) % 2 * 2
+    merged = ResidualCounts.of(leaves[:7000], residual[:7000]) + ResidualCounts.of(leaves[7000:], residual[7000:])
+    even, odd = (np.quantile(residual[start::2], level, method="inverted_cdf") / scale for start in (0, 1))
+    assert merged.quantiles(level, 4) / scale == pytest.approx([even, 0, odd, 0], rel=1e-3)

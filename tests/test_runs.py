@@ -25,7 +25,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_tables import NOON, STOP_WORDS, write_odd_tables
 from tests.stated_queries import STATEMENTS
 
-FEW_TREES = TreeSettings(n_trees=4, max_depth=2, min_leaf_rows=3, trees_per_pass=2)
+FEW_TREES = TreeSettings(n_trees=4, max_depth=2, min_leaf_rows=3)
 QUICK = Settings(trees=FEW_TREES, embedding_trees=FEW_TREES, hashed_trees=FEW_TREES, quantile_trees=2)
 
 
