@@ -61,10 +61,12 @@ def build_report(workspace: Workspace, run: Run) -> Findings:
     def measure() -> dict[str, float | None]:
         return record.evaluation_metrics or run_metrics(run.predictions)
 
-    with workspace.output("report").add() as folder:
+    output = workspace.result("report")
+    with output.replace() as folder:
         metrics, tables = _measure_and_write(spark, folder, measure, builders)
         files.write_json(spark, f"{folder}/run.json", asdict(record))
-    return Findings(spark, folder, record, metrics, tables)
+    in_place = {name: table | {"path": f"{output.path}/{name}"} for name, table in tables.items()}
+    return Findings(spark, output.path, record, metrics, in_place)
 
 
 _ERROR_TABLE_ORDER = {"by_subreddit": ["rmse", "subreddit"], "by_month": ["month"]}

@@ -17,8 +17,11 @@ from postsignal.plans.publishing import export_sample
 from postsignal.plans.training import MEAN
 from postsignal.settings import Settings
 from postsignal.sources import files
-from postsignal.sources.tables import read_source, read_stored, store, write_table
-from postsignal.sources.versions import Versions
+from postsignal.sources.outputs import Output
+from postsignal.sources.tables import read_source, store
+
+# Readers of the Parquet table pass over a name with a leading underscore.
+MANIFEST = "_manifest.json"
 
 
 class HashedRun(NamedTuple):
@@ -30,10 +33,11 @@ class HashedRun(NamedTuple):
 def preprocess_hashed(spark: SparkSession, source: str, output: str, settings: Settings = Settings()) -> DataFrame:
     """Replace the feature table at ``output`` with that of the Parquet or JSON-lines posts at ``source``."""
     posts = typed_posts(read_source(spark, source), settings.columns)
-    with Versions(spark, output).add() as folder:
-        written = write_table(hashed_features(posts, settings.hash_slots), f"{folder}/features", "parquet")
-        files.write_json(spark, f"{folder}/manifest.json", {"hash_slots": settings.hash_slots, "features": written})
-    return read_stored(spark, written)
+    features = hashed_features(posts, settings.hash_slots)
+    with Output(spark, output).replace() as folder:
+        features.write.parquet(folder)
+        files.write_json(spark, f"{folder}/{MANIFEST}", {"hash_slots": settings.hash_slots})
+    return spark.read.schema(features.schema).parquet(output)
 
 
 def train_hashed(
@@ -43,18 +47,21 @@ def train_hashed(
 
     Its test predictions and metrics lie beside it. With ``sample_output``, a CSV sample goes there.
     """
-    manifest = files.read_json(spark, f"{Versions(spark, features).current_path()}/manifest.json")
-    labelled = read_stored(spark, manifest["features"]).where("label is not null")
+    if not files.exists(spark, f"{features}/{MANIFEST}"):
+        raise FileNotFoundError(f"No hashed features at {features}")
+    manifest = files.read_json(spark, f"{features}/{MANIFEST}")
+    labelled = spark.read.parquet(features).where("label is not null")
     rows = hash_split(as_sparse_rows(labelled, manifest["hash_slots"]), settings.split)
     trees = settings.hashed_trees
     model = BoostedTrees.fit(rows.where("not is_test"), {MEAN: (SquaredError(), trees.n_trees)}, trees)
     prediction = model.outputs(spark, F.col("features"))[MEAN].alias("prediction")
-    with Versions(spark, output).add() as folder:
+    with Output(spark, output).replace() as folder:
         model.save(spark, f"{folder}/model")
         predictions = store(rows.where("is_test").select("id", "label", prediction), f"{folder}/predictions")
         errors = predictions.selectExpr("label - prediction as residual").agg(*error_aggregates()).first()
         metrics = {"rmse": errors.rmse, "mae": errors.mae, "test_count": errors.n}
         files.write_json(spark, f"{folder}/metrics.json", metrics)
+    predictions = spark.read.schema(predictions.schema).parquet(f"{output}/predictions")
     if sample_output:
-        export_sample(predictions, Versions(spark, sample_output))
-    return HashedRun(folder, metrics, predictions)
+        export_sample(predictions, Output(spark, sample_output))
+    return HashedRun(output, metrics, predictions)

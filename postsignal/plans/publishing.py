@@ -9,6 +9,7 @@ from postsignal.functions.numbers import is_finite
 from postsignal.operators.lookup import Lookup
 from postsignal.operators.runs import finished, leaderboard, metrics_of_runs
 from postsignal.sources.keyed_table import KeyedTable
+from postsignal.sources.outputs import Output
 from postsignal.sources.run_table import RunTable
 from postsignal.sources.tables import read_csv, write_csv
 from postsignal.sources.versions import Versions
@@ -40,12 +41,12 @@ def update_leaderboard(register: Versions, runs: DataFrame, predictions: DataFra
     return leaderboard(table.read())
 
 
-def export_sample(predictions: DataFrame, output: Versions, size: int = SAMPLE_ROWS) -> DataFrame:
+def export_sample(predictions: DataFrame, output: Output, size: int = SAMPLE_ROWS) -> DataFrame:
     """Replace ``output`` with one CSV file of ``id``, ``prediction`` and ``label``, and read it back.
 
     The sample is the ids with the smallest hashes, so it is the same for every model of the same posts.
     """
     sample = predictions.select("id", "prediction", "label").dropDuplicates(["id"]).orderBy(F.md5("id"), "id")
-    with output.add() as folder:
+    with output.replace() as folder:
         write_csv(sample.limit(size), folder)
-    return read_csv(output.spark, folder, sample.schema)
+    return read_csv(output.spark, output.path, sample.schema)

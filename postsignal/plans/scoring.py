@@ -17,6 +17,7 @@ from postsignal.operators.splits import labelled
 from postsignal.plans.workspace import RunRecord, Workspace
 from postsignal.settings import Settings
 from postsignal.sources import files
+from postsignal.sources.outputs import Output
 from postsignal.sources.tables import read_stop_words, read_table, table_path
 from postsignal.sources.versions import Versions
 
@@ -76,6 +77,6 @@ def refit(posts: DataFrame, stop_words: Sequence[str], models: Versions, setting
         files.write_json(spark, f"{folder}/refit.json", {"run_id": run_id, "log1p_target": settings.log1p_target})
 
 
-def score_posts(scorer: Scorer, posts: DataFrame, output: Versions) -> DataFrame:
+def score_posts(scorer: Scorer, posts: DataFrame, output: Output) -> DataFrame:
     """Predict each distinct post once and store the predictions as Parquet."""
     return output.store(scorer.score(distinct_ids(posts.select("id", "body"))))

@@ -16,6 +16,7 @@ from postsignal.operators.runs import NoFinishedRun, latest_run
 from postsignal.session import scratch_folder
 from postsignal.settings import Settings
 from postsignal.sources import files
+from postsignal.sources.outputs import Output
 from postsignal.sources.tables import StoredTable, read_stored, read_table, table_path
 from postsignal.sources.versions import Versions
 
@@ -107,6 +108,10 @@ class Workspace:
     def output(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.root}/{name}")
 
+    def result(self, name: str, path: str | None = None) -> Output:
+        """An output for readers outside the library: at ``path``, or else under its name here."""
+        return Output(self.spark, path or f"{self.root}/{name}")
+
     def run_folder(self, run_id: str) -> str:
         return f"{self.root}/runs/{files.safe_name(run_id)}"
 

@@ -60,7 +60,7 @@ def build_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_run_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all finished runs, then the latest once more, and count what the stored table holds of each."""
     register, rows = read_table(spark, data_dir, "runs"), predictions(spark, data_dir)
-    table = RunTable(Workspace.scratch(spark).output("published"), rows.schema)
+    table = RunTable(Workspace.scratch(spark).result("published"), rows.schema)
     publish_finished_runs(table, register, rows)
     publish_finished_runs(table, runs.latest(register), rows)
     return published_summary(table, register)
@@ -76,7 +76,7 @@ def export_prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 2,000 predictions of the latest run, as read back from its CSV file."""
     latest = runs.latest(read_table(spark, data_dir, "runs"))
     rows = predictions(spark, data_dir).join(latest, "run_id", "left_semi").withColumnRenamed("ups", "label")
-    return export_sample(rows, Workspace.scratch(spark).output("sample"))
+    return export_sample(rows, Workspace.scratch(spark).result("sample"))
 
 
 def top_run_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith((".", "_")))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    (file_system, origin), (_, destination) = _resolve(spark, source), _resolve(spark, qualified(spark, target))
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. An existing one is an error and stays as it is."""
     file_system, location = _resolve(spark, path)

@@ -8,32 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postsignal.sources import files
-from postsignal.sources.tables import empty_table
-from postsignal.sources.versions import Versions
+from postsignal.sources.outputs import Output
 
 
 @dataclass
 class RunTable:
-    """Each publication is a version with a folder ``run_id=...`` per run. A run's newest folder counts."""
+    """An ordinary table partitioned by ``run_id``."""
 
-    versions: Versions
+    output: Output
     schema: StructType | str
 
     def publish(self, rows: DataFrame) -> None:
-        """Replace the runs that ``rows`` hold, all of them or none. Rows are written where they lie."""
-        with self.versions.add() as folder:
+        """Replace the runs that ``rows`` hold. Rows are written where they lie."""
+        with self.output.replace_partitions() as folder:
             rows.write.partitionBy("run_id").parquet(folder)
 
     def read(self) -> DataFrame:
-        """The current rows. A filter on ``run_id`` reads only the folders it names."""
-        spark = self.versions.spark
-        rows, seen = empty_table(spark, self.schema), set()
-        for version in self.versions.newest_first():
-            current = sorted(set(files.list_names(spark, version.path)) - seen)
-            if current:
-                reader = spark.read.schema(self.schema).option("basePath", version.path)
-                rows = rows.unionByName(reader.parquet(*(f"{version.path}/{name}" for name in current)))
-                seen.update(current)
+        rows = self.output.spark.read.schema(self.schema).parquet(self.output.path)
         # Spark names the folder of an empty run_id as it would that of null.
-        return rows.withColumn("run_id", F.coalesce("run_id", F.lit("")))
+        return rows.select(F.coalesce("run_id", F.lit("")).alias("run_id"), *rows.drop("run_id").columns)

@@ -122,23 +122,25 @@ def test_hashed_jobs_read_json_lines_and_replace_their_outputs(spark, odd_dir, t
     source, features, output, sample = (str(tmp_path / name) for name in ("dump", "features", "model", "sample"))
     raw_posts(spark, odd_dir).write.json(source)
     settings = replace(QUICK, hash_slots=64, split=SplitSettings(0.5, seed=1))
-    from_parquet = preprocess_hashed(spark, table_path(odd_dir, "posts"), features, settings)
-    assert_same_rows(preprocess_hashed(spark, source, features, settings), from_parquet)
+    from_parquet = preprocess_hashed(spark, table_path(odd_dir, "posts"), features, settings).collect()
+    preprocess_hashed(spark, source, features, settings)
+    assert_same_rows(spark.read.parquet(features), from_parquet)
     first = train_hashed(spark, features, output, settings=QUICK)
     run = train_hashed(spark, features, output, sample, settings)
-    rows = read_csv(f"{sample}/v000001")
+    rows = read_csv(sample)
     errors = rows.label - rows.prediction
     assert run.metrics["test_count"] > first.metrics["test_count"]
     expected = {"rmse": (errors**2).mean() ** 0.5, "mae": errors.abs().mean(), "test_count": len(rows)}
     assert read_json(run.folder, "metrics.json") == pytest.approx(expected)
     prediction = BoostedTrees.load(spark, f"{run.folder}/model").outputs(spark, F.col("features"))["mean"]
-    test = as_sparse_rows(from_parquet, 64).join(run.predictions, "id", "left_semi")
+    test = as_sparse_rows(spark.read.parquet(features), 64).join(run.predictions, "id", "left_semi")
     assert_same_rows(test.select("id", "label", prediction), run.predictions)
 
 
 def test_evaluation_writes_its_tables_and_the_report_reuses_them(spark, workspace, odd_dir, monkeypatch):
     run = latest_archived_run(spark, odd_dir)
     computed = evaluation.build_report(workspace, run)
+    first_tables = {name: computed.table(name).collect() for name in ("sample", "by_subreddit", "by_month")}
     findings = evaluation.evaluate(workspace, run)
     figures = {"scatter", "histogram", "density", "qq_points", "qq_fit", "by_length", "interval_coverage"}
     assert set(findings.tables) == {"by_subreddit", "by_month", "top_features"} | figures
@@ -149,10 +151,10 @@ def test_evaluation_writes_its_tables_and_the_report_reuses_them(spark, workspac
     for recomputing in ("run_metrics", "errors_by_subreddit", "errors_by_month"):
         monkeypatch.setattr(evaluation, recomputing, None)
     reused = evaluation.build_report(workspace, run)
-    assert workspace.output("report").current_path() == reused.folder != computed.folder
+    assert reused.folder == computed.folder == f"{workspace.root}/report"
     assert reused.metrics == computed.metrics
-    for name in ("sample", "by_subreddit", "by_month"):
-        assert_same_rows(reused.table(name), computed.table(name))
+    for name, rows in first_tables.items():
+        assert_same_rows(reused.table(name), rows)
 
 
 @pytest.fixture(scope="module")

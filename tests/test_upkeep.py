@@ -67,11 +67,25 @@ def test_term_counts_in_overlapping_batches_equal_a_fit_from_scratch(spark, work
 
 
 def test_publishing_a_run_again_replaces_only_that_run(spark, workspace):
-    table = RunTable(workspace.output("published"), "run_id string, value double")
+    table = RunTable(workspace.result("published"), "run_id string, value double")
     others = [(run, float("nan")) for run in ("", "007", "a/b=c *", "ü", "{x}")] * 2
     table.publish(spark.createDataFrame([("again", 1.0), ("again", 1.0), *others], table.schema))
     table.publish(spark.createDataFrame([("again", 2.0)], table.schema))
     assert_same_rows(table.read(), [("again", 2.0), *others])
+    assert spark.read.parquet(table.output.path).count() == 1 + len(others)
+
+
+def test_an_output_is_replaced_only_by_a_complete_one_and_nothing_else_is_touched(spark, workspace, tmp_path):
+    output = workspace.result("numbers")
+    output.store(spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        output.store(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) as id"))
+    assert spark.read.parquet(output.path).count() == 3
+    output.store(spark.range(2))
+    assert spark.read.parquet(output.path).count() == 2
+    assert spark.read.parquet(f"{output.path}.history/*_replaced").count() == 3
+    with pytest.raises(FileExistsError):
+        workspace.result("numbers", str(tmp_path)).store(spark.range(1))
 
 
 def test_leaderboard_keeps_earlier_runs_and_adds_no_rows_on_a_rerun(spark, workspace, odd_dir):
@@ -83,10 +97,10 @@ def test_leaderboard_keeps_earlier_runs_and_adds_no_rows_on_a_rerun(spark, works
 
 def test_exported_sample_is_one_file_with_a_header(spark, workspace):
     rows = spark.range(50).selectExpr("string(id)", "0.5d as prediction", "id as label")
-    output = workspace.output("csv")
+    output = workspace.result("csv")
     export_sample(rows, output, size=20)
     assert export_sample(rows, output, size=5).count() == 5
-    (written,) = Path(output.current_path()).glob("*.csv")
+    (written,) = Path(output.path).glob("*.csv")
     assert written.read_text().splitlines()[0] == "id,prediction,label"
 
 
