@@ -49,8 +49,8 @@ class FeatureColumns:
         return F.col("product")
 
 
-def fit_in_chunks(posts: DataFrame, bundle: TfidfBundle, problem: Problem) -> tuple[DataFrame, float]:
-    """Each ``term_index`` with its ``largest`` count over norm and its ``coefficient``, and the intercept.
+def fit_in_chunks(posts: DataFrame, bundle: TfidfBundle, problem: Problem) -> tuple[DataFrame, float, int]:
+    """Each ``term_index`` with its ``largest`` count over norm and its ``coefficient``, the intercept, and the steps.
 
     The bundle's terms are numbered throughout.
     """
@@ -74,9 +74,9 @@ def fit_in_chunks(posts: DataFrame, bundle: TfidfBundle, problem: Problem) -> tu
     finally:
         blocks.unpersist()
         wanted.unpersist()
-    coefficient, intercept = search.solution()
+    coefficient, intercept, n_steps = search.solution()
     fitted = columns.table.select("feature", "max_abs", coefficient)
-    return fitted.toDF("term_index", "largest", "coefficient"), intercept
+    return fitted.toDF("term_index", "largest", "coefficient"), intercept, n_steps
 
 
 def _chunk_parts(posts: DataFrame, bundle: TfidfBundle, label: str) -> DataFrame:

@@ -24,10 +24,22 @@ MAX_ONE_PASS_FEATURES = 2_048
 CHEAP_STEPS_PER_ITERATION = 100
 
 
+class NotConverged(RuntimeError):
+    """A fit used up its steps before it reached the minimum."""
+
+
+def report_unconverged(settings: LinearSettings) -> None:
+    message = f"The {settings.kind} fit did not converge within max_iterations={settings.max_iterations}."
+    if not settings.allow_unconverged:
+        raise NotConverged(f"{message} Raise that, or set allow_unconverged to keep the model as it is.")
+    logger.warning(message)
+
+
 @dataclass
 class LinearModel:
     coefficients: np.ndarray
     intercept: float
+    n_steps: int = 0
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, settings: LinearSettings) -> LinearModel:
@@ -56,18 +68,18 @@ class LinearModel:
             tol=settings.tolerance**2,
         ).fit(rows.select("label", array_to_vector("features").alias("features")))
         if fitted.summary.totalIterations >= max_steps:
-            logger.warning("The %s fit stopped at max_iterations before it converged.", settings.kind)
-        return cls(fitted.coefficients.toArray(), fitted.intercept)
+            report_unconverged(settings)
+        return cls(fitted.coefficients.toArray(), fitted.intercept, fitted.summary.totalIterations)
 
     def output(self, features: Column) -> Column:
         """The prediction for an array of features."""
         return self.intercept + dot(features, F.lit(self.coefficients))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        document = {"intercept": self.intercept, "coefficients": self.coefficients.tolist()}
+        document = {"intercept": self.intercept, "n_steps": self.n_steps, "coefficients": self.coefficients.tolist()}
         files.write_json(spark, f"{folder}/linear.json", document)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         document = files.read_json(spark, f"{folder}/linear.json")
-        return cls(np.array(document["coefficients"]), document["intercept"])
+        return cls(np.array(document["coefficients"]), document["intercept"], document["n_steps"])

@@ -10,7 +10,6 @@ it three times as many passes for the same accuracy, and it cannot share them am
 
 from __future__ import annotations
 
-import logging
 import sys
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -19,10 +18,9 @@ from typing import ClassVar, NamedTuple, Protocol
 import numpy as np
 from pyspark.sql import Column
 
+from postsignal.models.linear import report_unconverged
 from postsignal.settings import LinearSettings
 
-logger = logging.getLogger(__name__)
-
 Vector = np.ndarray | Column
 
 # Character n-grams are nearly linear combinations of each other. Scaling all columns to one length hides that
@@ -116,11 +114,12 @@ class Search(ABC):
         centred = product * self.scale - self.n * self.vectors.total(self.means * self.direction) * self.means
         self._step(centred + self.l2 * self.direction)
 
-    def solution(self) -> tuple[Vector, float]:
-        """The coefficients of the scaled columns, and the intercept."""
+    def solution(self) -> tuple[Vector, float, int]:
+        """The coefficients of the scaled columns, the intercept, and the number of steps taken."""
         if not self._has_converged():
-            logger.warning("The %s fit stopped at max_iterations before it converged.", self.settings.kind)
-        return self.coefficients, float(self.label_mean - self.vectors.total(self.means * self.coefficients))
+            report_unconverged(self.settings)
+        intercept = float(self.label_mean - self.vectors.total(self.means * self.coefficients))
+        return self.coefficients, intercept, len(self.objectives) - 1
 
     @abstractmethod
     def _step(self, bend: Vector) -> None:

@@ -27,6 +27,7 @@ class TextModel:
 
     bundle: TfidfBundle
     intercept: float
+    n_steps: int = 0
 
     @classmethod
     def fit(
@@ -66,12 +67,11 @@ class TextModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.bundle.save(f"{folder}/vocabularies")
-        files.write_json(spark, f"{folder}/text.json", {"intercept": self.intercept})
+        files.write_json(spark, f"{folder}/text.json", {"intercept": self.intercept, "n_steps": self.n_steps})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextModel:
-        intercept = files.read_json(spark, f"{folder}/text.json")["intercept"]
-        return cls(TfidfBundle.load(spark, f"{folder}/vocabularies"), intercept)
+        return cls(TfidfBundle.load(spark, f"{folder}/vocabularies"), **files.read_json(spark, f"{folder}/text.json"))
 
 
 def fit_text_models(
@@ -89,18 +89,20 @@ def fit_text_models(
         fitted = {"largest": element_of(spark, largest, "term_index")}
         for solution in solutions:
             fitted["coefficient"] = element_of(spark, solution.coefficients, "term_index")
-            models.append(_model(bundle, [each.table.withColumns(fitted) for each in bundle], solution.intercept))
+            tables = [each.table.withColumns(fitted) for each in bundle]
+            models.append(TextModel(_saved_form(bundle, tables), solution.intercept, solution.n_steps))
     else:
         for problem in problems:
-            table, intercept = fit_in_chunks(posts, bundle, problem)
-            models.append(_model(bundle, [each.table.join(table, "term_index") for each in bundle], intercept))
+            table, intercept, n_steps = fit_in_chunks(posts, bundle, problem)
+            tables = [each.table.join(table, "term_index") for each in bundle]
+            models.append(TextModel(_saved_form(bundle, tables), intercept, n_steps))
     return models
 
 
-def _model(bundle: TfidfBundle, tables: list[DataFrame], intercept: float) -> TextModel:
+def _saved_form(bundle: TfidfBundle, tables: list[DataFrame]) -> TfidfBundle:
     """``tables`` hold each term's ``coefficient`` and its ``largest`` training weight without the idf."""
     saved = (table.selectExpr("term", "idf", "idf * largest as max_abs", "coefficient") for table in tables)
-    return TextModel(TfidfBundle([each.with_table(table) for each, table in zip(bundle, saved)]), intercept)
+    return TfidfBundle([each.with_table(table) for each, table in zip(bundle, saved)])
 
 
 def _contributions(block: Weights) -> np.ndarray:

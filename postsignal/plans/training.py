@@ -166,6 +166,8 @@ def _store_run(workspace: Workspace, record: RunRecord, fitted: Fitted) -> Run:
 
     saves = (partial(model.save, spark, f"{folder}/{name}") for name, model in fitted.models.items())
     concurrently(spark, predict_and_measure, *saves, *(partial(write, *table) for table in fitted.tables.items()))
+    solved = {name: model for name, model in fitted.models.items() if isinstance(model, TextModel | LinearModel)}
+    record.solver_steps = {name: model.n_steps for name, model in solved.items()}
     record.intervals = interval_levels(quantile_levels(fitted.predictions))
     record.finished_at = timestamp()
     workspace.save_record(record)

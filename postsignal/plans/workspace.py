@@ -41,6 +41,8 @@ class RunRecord:
     tracking_id: str | None = None
     settings: dict[str, Any] = field(default_factory=dict)
     intervals: list[tuple[float, float]] = field(default_factory=list)
+    solver_steps: dict[str, int] = field(default_factory=dict)
+    warnings: list[str] = field(default_factory=list)
     metrics: dict[str, float | None] = field(default_factory=dict)
     evaluation_metrics: dict[str, float | None] = field(default_factory=dict)
     tables: dict[str, StoredTable] = field(default_factory=dict)

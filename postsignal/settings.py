@@ -63,7 +63,7 @@ class LinearSettings:
     ridge minimises ``sum(error^2) + alpha * |w|^2``. elasticnet minimises
     ``mean(error^2) / 2 + alpha * (l1_ratio * |w|_1 + (1 - l1_ratio) * |w|^2 / 2)``,
     and lasso is the same with an ``l1_ratio`` of 1. A fit aims to bring the objective to within the share
-    ``tolerance`` of its minimum.
+    ``tolerance`` of its minimum. If ``max_iterations`` do not suffice, it fails unless ``allow_unconverged``.
     """
 
     kind: str = "ridge"
@@ -72,6 +72,7 @@ class LinearSettings:
     fit_intercept: bool = True
     max_iterations: int = 1000
     tolerance: float = 5e-4
+    allow_unconverged: bool = False
 
     def __post_init__(self) -> None:
         _require(self.kind in LINEAR_KINDS, f"Unknown linear model {self.kind!r}; use one of {LINEAR_KINDS}")

@@ -1,8 +1,10 @@
 """Held-out accuracy of the models on embeddings, meta features and hashed features."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from postsignal.models import linear
 from postsignal.operators.embeddings import stacked_names
 from postsignal.operators.intervals import quantile_column
 from postsignal.queries import chains, feature_models
@@ -10,6 +12,7 @@ from postsignal.queries.embeddings_sql import MEAN_POOLED_EMBEDDINGS, STACKED_FE
 from postsignal.queries.features_sql import HASH_SPLIT
 from postsignal.queries.ingestion_sql import FILE_AUDIT, NEWEST_CRAWLS
 from postsignal.queries.inputs_sql import CLEANED_POSTS, CREATED, SPLIT
+from postsignal.settings import LinearSettings
 from tests import brute_force
 from tests.brute_force import rmse
 from tests.compare import assert_matches_sql, run_sql
@@ -46,6 +49,18 @@ def test_embedding_model_predicts_as_the_exact_elastic_net(spark, data_dir, stac
     assert rows.prediction.to_numpy() == pytest.approx(np.expm1(rows.prediction_log))
 
 
+@pytest.mark.parametrize("one_pass_features", [2048, 1])
+def test_dense_elastic_net_is_exact_with_and_without_normal_equations(spark, monkeypatch, one_pass_features):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(60, 5)) * [1, 2, 0.5, 3, 1]
+    y = x @ [1, -2, 0, 0.5, 0] + rng.normal(size=60)
+    monkeypatch.setattr(linear, "MAX_ONE_PASS_FEATURES", one_pass_features)
+    rows = spark.createDataFrame(pa.table({"label": y, "features": list(x)}))
+    model = linear.LinearModel.fit(rows, 5, LinearSettings("elasticnet", 0.4, 0.5, tolerance=1e-6))
+    weights, intercept = brute_force.elastic_net(x, y, 0.2, 0.2)
+    assert [*model.coefficients, model.intercept] == pytest.approx([*weights, intercept], abs=1e-4)
+
+
 def test_model_on_pooled_embeddings_predicts_as_the_exact_elastic_net(spark, data_dir):
     pooled = f"(select id, embedding from ({MEAN_POOLED_EMBEDDINGS}))"
     matrix = brute_force.stacked_matrix(data_dir, STACKED_FEATURES.replace("post_embeddings", pooled))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsignal.models.boosting import BoostedTrees
-from postsignal.models.linear import LinearModel
+from postsignal.models.linear import LinearModel, NotConverged
 from postsignal.operators.hashing import as_sparse_rows
 from postsignal.operators.runs import NoFinishedRun
 from postsignal.plans import evaluation, training
@@ -19,7 +19,7 @@ from postsignal.plans.model_input import Split, feature_table, find_embeddings
 from postsignal.plans.workspace import latest_archived_run
 from postsignal.queries import runs, streams, text_models
 from postsignal.queries.inputs import cleaned_posts, raw_posts, stored_embeddings
-from postsignal.settings import Settings, SplitSettings, TreeSettings
+from postsignal.settings import LinearSettings, Settings, SplitSettings, TreeSettings, override
 from postsignal.sources.tables import table_path
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_tables import NOON, STOP_WORDS, write_odd_tables
@@ -75,6 +75,16 @@ def test_a_run_that_stops_is_ignored_and_the_restart_reuses_the_prepared_table(w
     assert [record.run_id for record in workspace.records()] == [result.report.record.run_id]
 
 
+def test_an_unconverged_fit_becomes_the_latest_run_only_if_allowed(workspace, posts):
+    hasty = Settings(baseline=LinearSettings(max_iterations=2))
+    with pytest.raises(NotConverged):
+        training.train_baseline(workspace, posts, STOP_WORDS, hasty)
+    with pytest.raises(NoFinishedRun):
+        workspace.latest_run()
+    training.train_baseline(workspace, posts, STOP_WORDS, override(hasty, "baseline.allow_unconverged", True))
+    assert workspace.latest_run().record.solver_steps == {"model": 2}
+
+
 def test_saved_trees_predict_the_same_and_quantiles_pair_inward(spark, workspace, posts, embeddings):
     settings = replace(QUICK, quantiles=(0.9, 0.025, 0.5, 0.1, 0.975), log1p_target=False)
     run = training.train_gbdt(workspace, posts, embeddings, settings)

@@ -1,7 +1,5 @@
 """The linear models on TF-IDF against exact solutions."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -129,7 +127,8 @@ def test_saved_model_and_its_coefficient_table_predict_the_same(spark, odd_split
 
 def test_vocabulary_settings_are_followed(odd_split):
     vocabulary = VocabularySettings((2, 3), max_words=7, char_ngrams=(2, 2), max_chars=5)
-    model = TextModel.fit(odd_split.training, STOP_WORDS, vocabulary, replace(LinearSettings(), max_iterations=2))
+    linear = LinearSettings(max_iterations=2, allow_unconverged=True)
+    model = TextModel.fit(odd_split.training, STOP_WORDS, vocabulary, linear)
     names = [row.feature for row in model.coefficients().collect()]
     assert [len(name) for name in names if name.startswith("char::")] == [len("char::ab")] * 5
     assert [" " in name for name in names if not name.startswith("char::")] == [True] * 7
