@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -13,7 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsignal.functions.arrays import is_usable_vector
 from postsignal.operators.batches import Batches, in_pieces, map_batches
+from postsignal.operators.sizing import check_size
 from postsignal.sources import files
 
 try:
@@ -22,12 +25,12 @@ try:
 except ImportError:
     onnxruntime = tokenizers = None
 
-# The largest encoder file that is broadcast.
+# The largest encoder that is broadcast.
 MAX_MODEL_BYTES = 1 << 30
 
 
 class EncoderUnavailable(RuntimeError):
-    """The encoder's files, or the packages that run it, are missing."""
+    """The encoder's files, or the packages that run it, are missing or of no use."""
 
 
 class SentenceEncoder(Protocol):
@@ -58,7 +61,12 @@ class OnnxEncoder:
                 raise EncoderUnavailable(f"No encoder file at {path}")
             if files.size(spark, path) >= MAX_MODEL_BYTES:
                 raise EncoderUnavailable(f"{path} is too large to send to every executor.")
-        return cls(*(files.read_bytes(spark, path) for path in paths), max_tokens, batch_size)
+        encoder = cls(*(files.read_bytes(spark, path) for path in paths), max_tokens, batch_size)
+        try:
+            encoder.encode(["a trial"])
+        except Exception as error:
+            raise EncoderUnavailable(f"The encoder in {folder} does not run: {error}") from error
+        return encoder
 
     def __reduce__(self) -> tuple[Any, ...]:
         return type(self), (self.model, self.tokenizer, self.max_tokens, self.batch_size)
@@ -99,19 +107,44 @@ class OnnxEncoder:
         return onnxruntime.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
 
 
+@dataclass(frozen=True)
+class TokenVectorEncoder:
+    """Static word vectors pooled by their mean. A text without a known word gets the mean of all the vectors."""
+
+    rows: dict[str, int] = field(repr=False)
+    vectors: np.ndarray = field(repr=False)
+
+    @classmethod
+    def from_table(cls, token_vectors: DataFrame, size: int) -> TokenVectorEncoder:
+        """From rows of ``token`` and ``vector``. For a table too large to broadcast, use ``mean_pooled``."""
+        usable, is_small = check_size(token_vectors.where(is_usable_vector(F.col("vector"), size)))
+        if not is_small:
+            raise EncoderUnavailable("The token vectors are too many to send to every executor.")
+        table = usable.toArrow().sort_by("token")
+        vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        rows = {token: row for row, token in enumerate(table["token"].to_pylist())}
+        return cls(rows, np.vstack([vectors, vectors.sum(axis=0) / max(len(vectors), 1)]))
+
+    def encode(self, texts: Sequence[str]) -> np.ndarray:
+        known = ([self.rows[word] for word in re.findall(r"\w+", text) if word in self.rows] for text in texts)
+        return np.array([self.vectors[rows or [-1]].mean(axis=0, dtype=np.float64) for rows in known])
+
+
 @dataclass
 class _ByValue:
-    """Unpickles as ``encoder``, even if its class was defined in a script that the workers cannot import."""
+    """Unpickles as an encoder, even if its class was defined in a script that the workers cannot import."""
 
-    encoder: SentenceEncoder
+    pickled: bytes
 
     def __reduce__(self) -> tuple[Any, ...]:
-        return cloudpickle.loads, (cloudpickle.dumps(self.encoder),)
+        return cloudpickle.loads, (self.pickled,)
 
 
 def encode_posts(posts: DataFrame, encoder: SentenceEncoder, normalise: bool = False) -> DataFrame:
     """``id`` and ``embedding`` of every cleaned post, without a shuffle. Each worker loads the encoder once."""
-    shared = posts.sparkSession.sparkContext.broadcast(_ByValue(encoder))
+    if len(pickled := cloudpickle.dumps(encoder)) >= MAX_MODEL_BYTES:
+        raise EncoderUnavailable("The encoder is too large to send to every executor.")
+    shared = posts.sparkSession.sparkContext.broadcast(_ByValue(pickled))
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame
 
 from postsignal.plans import training
 from postsignal.plans.evaluation import Findings, build_report, evaluate
-from postsignal.plans.model_input import find_embeddings
+from postsignal.plans.model_input import EmbeddingSource
 from postsignal.plans.prepare import Prepared, prepare
 from postsignal.plans.workspace import Run, Workspace
 from postsignal.settings import Settings
 
+logger = logging.getLogger(__name__)
+
 MODELS = ("baseline", "embed", "gbdt", "ensemble")
 
 
@@ -28,18 +31,25 @@ def train(
     model: str,
     posts: DataFrame,
     stop_words: Sequence[str] = (),
-    embeddings_path: str | None = None,
+    embeddings: EmbeddingSource = EmbeddingSource(),
     settings: Settings = Settings(),
 ) -> Run:
-    """Run the training job of one of ``MODELS``."""
+    """Run the training job of one of ``MODELS``. If embeddings are unavailable, its record says why."""
     _check_model(model)
     if model == "baseline":
         return training.train_baseline(workspace, posts, stop_words, settings)
-    embeddings = find_embeddings(workspace, embeddings_path)
+    vectors, warnings = embeddings.obtain(workspace, posts)
+    for warning in warnings:
+        logger.warning(warning)
     if model == "gbdt":
-        return training.train_gbdt(workspace, posts, embeddings, settings)
-    job = training.train_embedding_model if model == "embed" else training.train_ensemble
-    return job(workspace, posts, embeddings, stop_words, settings)
+        run = training.train_gbdt(workspace, posts, vectors, settings)
+    else:
+        job = training.train_embedding_model if model == "embed" else training.train_ensemble
+        run = job(workspace, posts, vectors, stop_words, settings)
+    if warnings:
+        run.record.warnings = warnings
+        workspace.save_record(run.record)
+    return run
 
 
 def run_chain(
@@ -47,7 +57,7 @@ def run_chain(
     model: str,
     source: str,
     stop_words: Sequence[str] = (),
-    embeddings_path: str | None = None,
+    embeddings: EmbeddingSource = EmbeddingSource(),
     settings: Settings = Settings(),
 ) -> ChainResult:
     """Run the four stages in order, each on the files that the one before it wrote.
@@ -57,7 +67,7 @@ def run_chain(
     _check_model(model)
     prepared = prepare(workspace, source, settings.columns)
     posts = prepared.posts()
-    run = train(workspace, model, posts, stop_words, embeddings_path, settings)
+    run = train(workspace, model, posts, stop_words, embeddings, settings)
     evaluate(workspace, run)
     return ChainResult(prepared, posts, build_report(workspace, run))
 

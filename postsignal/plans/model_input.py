@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsignal.functions.numbers import to_target
-from postsignal.models.encoder import SentenceEncoder, encode_posts
+from postsignal.models.encoder import EncoderUnavailable, SentenceEncoder, encode_posts
 from postsignal.operators.embeddings import most_common_size, stacked_names, usable_embeddings, with_stacked_features
 from postsignal.operators.meta_features import with_row_features
 from postsignal.operators.sizing import spread
@@ -82,6 +83,29 @@ def find_embeddings(workspace: Workspace, path: str | None = None) -> DataFrame
     if path is None and (encoded := workspace.output("embeddings").newest()):
         path = encoded.path
     if path is None or not files.matches_anything(workspace.spark, path):
-        logger.info("There are no embeddings at %s.", path or workspace.root)
         return None
     return workspace.spark.read.parquet(path).select("id", "embedding")
+
+
+@dataclass(frozen=True)
+class EmbeddingSource:
+    """Where a trainer gets embeddings: a stored table, else an encoder, else what the workspace has encoded."""
+
+    path: str | None = None
+    load_encoder: Callable[[], SentenceEncoder] | None = None
+    normalise: bool = False
+
+    def obtain(self, workspace: Workspace, posts: DataFrame) -> tuple[DataFrame | None, list[str]]:
+        """The embeddings, if there are any, and a warning for each source that was named but is unavailable."""
+        warnings = []
+        if self.path or not self.load_encoder:
+            stored = find_embeddings(workspace, self.path)
+            if stored is not None or not self.path:
+                return stored, warnings
+            warnings.append(f"There are no embeddings at {self.path}.")
+        if self.load_encoder:
+            try:
+                return encode(workspace, posts, self.load_encoder(), self.normalise), warnings
+            except EncoderUnavailable as error:
+                warnings.append(str(error))
+        return None, warnings

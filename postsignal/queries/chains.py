@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postsignal.operators.metrics import METRICS
 from postsignal.operators.splits import labelled
 from postsignal.plans.chain import ChainResult, run_chain
+from postsignal.plans.model_input import EmbeddingSource
 from postsignal.plans.workspace import Workspace
 from postsignal.queries.inputs import DEFAULTS, stop_words
 from postsignal.session import concurrently
@@ -15,7 +16,7 @@ from postsignal.sources.tables import table_path
 
 
 def _run_on_posts(spark: SparkSession, data_dir: str, model: str, words: tuple[str, ...] = ()) -> ChainResult:
-    posts, embeddings = table_path(data_dir, "posts"), table_path(data_dir, "post_embeddings")
+    posts, embeddings = table_path(data_dir, "posts"), EmbeddingSource(table_path(data_dir, "post_embeddings"))
     return run_chain(Workspace.scratch(spark), model, posts, words, embeddings, DEFAULTS)
 
 

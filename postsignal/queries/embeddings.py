@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsignal.models.encoder import OnnxEncoder, TokenVectorEncoder
 from postsignal.operators.embeddings import checked_embeddings, mean_pooled, stacked_names
 from postsignal.plans import model_input
 from postsignal.plans.workspace import Workspace
 from postsignal.queries.inputs import DEFAULTS, cleaned_posts, raw_posts, stored_embeddings
+from postsignal.sources import files
 from postsignal.sources.tables import read_table
 
 
+def encode_post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned post's stored embedding of length 1.
+
+    The encoder is the ONNX one in the folder ``encoder`` beside the tables, or else the table ``token_vectors``.
+    """
+    if files.exists(spark, f"{data_dir}/encoder"):
+        encoder = OnnxEncoder.load(spark, f"{data_dir}/encoder")
+    else:
+        encoder = TokenVectorEncoder.from_table(read_table(spark, data_dir, "token_vectors"), DEFAULTS.embedding_size)
+    return model_input.encode(Workspace.scratch(spark), cleaned_posts(spark, data_dir), encoder, normalise=True)
+
+
 def mean_pooled_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's stored embedding as the mean vector of its known tokens; null if it has none."""
     token_vectors = read_table(spark, data_dir, "token_vectors")

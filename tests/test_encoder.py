@@ -1,15 +1,21 @@
 """Windows, batches and pooling of the sentence encoder, with a lookup table in place of a transformer."""
 
+import re
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+import tokenizers
 
+from postsignal.cli import main
 from postsignal.models.encoder import EncoderUnavailable, OnnxEncoder
+from postsignal.models.linear import LinearModel
 from postsignal.plans.model_input import encode, find_embeddings
-from tests.compare import assert_same_rows
-
-tokenizers = pytest.importorskip("tokenizers")
+from postsignal.queries.embeddings import encode_post_texts
+from postsignal.queries.inputs_sql import CLEANED_POSTS
+from postsignal.sources.tables import table_path
+from tests.compare import assert_same_rows, run_sql
+from tests.onnx_lookup import write_encoder
 
 TOKENS = ["[UNK]", "kelp", "reef", "otter"]
 VECTORS = np.array([[9.0, 9.0], [1.0, 0.0], [0.0, 2.0], [-4.0, 8.0]])
@@ -52,3 +58,30 @@ def test_vectors_are_stored_by_id_where_training_finds_them(spark, workspace, no
 def test_missing_encoder_is_a_clear_error(spark, tmp_path):
     with pytest.raises(EncoderUnavailable):
         OnnxEncoder.load(spark, str(tmp_path))
+
+
+def test_training_encodes_first_and_falls_back_on_an_encoder_that_does_not_run(workspace, odd_dir, tmp_path):
+    encoder = write_encoder(tmp_path / "encoder", TOKENS, VECTORS)
+    command = ["run", "embed", table_path(odd_dir, "posts"), "--workspace", workspace.root, "--encoder", encoder]
+    main(command)
+    record = workspace.latest_run().record
+    assert (record.model_type, record.warnings) == ("embed", [])
+    assert len(LinearModel.load(workspace.spark, f"{workspace.run_folder(record.run_id)}/model").coefficients) == 2 + 16
+
+    # The model file is corrupted on purpose.
+    (tmp_path / "encoder" / "model.onnx").write_bytes(b"broken")
+    main(["train", "embed", *command[3:], "--embeddings", str(tmp_path / "mistyped.parquet")])
+    record = workspace.latest_run().record
+    assert record.model_type == "baseline_fallback"
+    assert "mistyped.parquet" in record.warnings[0] and "does not run" in record.warnings[1]
+
+
+def test_texts_are_encoded_as_the_pooled_vectors_of_all_their_words(spark, data_dir):
+    found = dict(encode_post_texts(spark, data_dir).collect())
+    bodies = dict(zip(*run_sql(f"select id, body from {CLEANED_POSTS}", data_dir).to_pydict().values()))
+    vectors = dict(zip(*run_sql("from token_vectors", data_dir).to_pydict().values()))
+    of_no_word = [np.mean(list(vectors.values()), axis=0)]
+    assert found.keys() == bodies.keys()
+    for post, body in bodies.items():
+        total = np.sum([vectors[word] for word in re.split(r"\W+", body) if word in vectors] or of_no_word, axis=0)
+        assert np.allclose(found[post], total / np.linalg.norm(total), atol=1e-4)
