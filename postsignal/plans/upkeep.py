@@ -20,10 +20,14 @@ from postsignal.sources.keyed_table import KeyedTable
 from postsignal.sources.schemas import POSTS
 from postsignal.sources.versions import Versions
 
+# What a merged post remembers of the row that it replaced: enough to take that row out of saved totals.
+REPLACED = "subreddit string, author string, ups bigint"
+
 
 def posts_table(versions: Versions) -> KeyedTable:
     """The stored table with the newest crawl of every cleaned post. A post that was never crawled has no line."""
-    return KeyedTable(versions, f"{POSTS}, line_id bigint, fetched_at timestamp", ["id"], CRAWL_ORDER)
+    schema = f"{POSTS}, line_id bigint, fetched_at timestamp, origin string, replaced struct<{REPLACED}>"
+    return KeyedTable(versions, schema, ["id"])
 
 
 def seed_posts(table: KeyedTable, posts: DataFrame) -> None:
@@ -33,16 +37,24 @@ def seed_posts(table: KeyedTable, posts: DataFrame) -> None:
 
 
 def merge_crawls(table: KeyedTable, parsed: DataFrame) -> None:
-    """Merge the accepted ones of parsed lines, in any batches and any order. A late line replaces no newer one."""
-    table.upsert(newest_crawls(accepted(parsed).withColumn("body", clean_text(F.col("body")))))
+    """Merge the accepted ones of parsed lines, in any batches and any order. A late line replaces no newer one.
+
+    One outer join, which reads no stored text, finds the newer lines, their origin and the rows that they replace.
+    """
+    stored = table.read().select(
+        "id",
+        F.struct(*CRAWL_ORDER).alias("stored_crawl"),
+        F.coalesce("origin", F.lit("updated")).alias("origin"),
+        F.struct(*KEYS, "ups").alias("replaced"),
+    )
+    is_newer = F.col("replaced").isNull() | (F.struct(*CRAWL_ORDER) >= F.col("stored_crawl"))
+    newer = newest_crawls(accepted(parsed)).join(stored, "id", "left").where(is_newer).drop("stored_crawl")
+    table.upsert(newer.withColumn("body", clean_text(F.col("body"))).fillna("inserted", "origin"))
 
 
-def with_origin(merged: DataFrame, seeded: DataFrame) -> DataFrame:
-    """Say of each merged post whether it was ``kept`` as ``seeded``, ``updated`` by a crawl, or ``inserted``."""
-    kept = merged.where(F.col("line_id").isNull()).withColumn("origin", F.lit("kept"))
-    known = seeded.select("id", F.lit("updated").alias("origin"))
-    crawled = merged.where(F.col("line_id").isNotNull()).join(known, "id", "left")
-    return kept.unionByName(crawled.fillna("inserted", "origin"))
+def with_origin(merged: DataFrame) -> DataFrame:
+    """Say of each post of a ``posts_table`` whether it was ``kept`` as seeded, ``updated`` or ``inserted``."""
+    return merged.fillna("kept", "origin")
 
 
 def save_key_totals(workspace: Workspace, posts: DataFrame) -> dict[str, DataFrame]:
@@ -55,17 +67,18 @@ def refresh_score_totals(table: KeyedTable, saved: Versions, key: str) -> DataFr
     """Bring the saved ``score_totals`` of a table of posts up to date, and return them.
 
     They are saved under the version of the table that they describe. Only the posts written since then are
-    taken out in their old form and added in their new one, so a rerun counts nothing twice.
+    read. They are taken out in their old form and added in their new one, so a rerun counts nothing twice.
     """
     earlier, now = saved.newest(), table.version()
     then = int(earlier.label) if earlier else 0
-    recomputed = score_totals(table.read(now), key)
+    recomputed = score_totals(table.read(), key)
     if not then:
         return saved.store(recomputed, label=str(now))
     totals = saved.spark.read.schema(recomputed.schema).parquet(earlier.path)
     if then == now:
         return totals
-    removed, added = (table.read(at).join(table.keys_written(then, now), "id", "left_semi") for at in (then, now))
+    added = table.written_after(then)
+    removed = added.where(F.col("replaced").isNotNull()).select("replaced.*")
     return saved.store(update_totals(totals, removed, added, key), label=str(now))
 
 

@@ -30,9 +30,8 @@ def upsert_prepared_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts after the dumps are merged in: each once, in its newest version, with its origin."""
     table = posts_table(Workspace.scratch(spark).output("posts"))
     seed_posts(table, cleaned_posts(spark, data_dir))
-    seeded = table.read()
     merge_crawls(table, parse_lines(read_table(spark, data_dir, "post_lines")))
-    return with_origin(table.read(), seeded).select(*POST_COLUMNS, "origin")
+    return with_origin(table.read()).select(*POST_COLUMNS, "origin")
 
 
 def refresh_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:

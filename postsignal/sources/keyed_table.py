@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postsignal.sources import files
+from postsignal.operators.sizing import input_bytes, reads_little
 from postsignal.sources.tables import empty_table
 from postsignal.sources.versions import Version, Versions
 
@@ -32,17 +32,15 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 @dataclass
 class KeyedTable:
-    """A snapshot and the batches of changed rows written after it. Keys are never null.
+    """A snapshot and the batches of changed rows written after it. Keys are never null, and the last write wins.
 
-    Of the rows with the same key, the one greatest in ``order`` wins, and of those the one written last.
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. Writing the
-    same batch again changes nothing. After ``max_batches`` of them, they are merged into one.
+    An upsert writes only the changed rows, and writing the same batch again changes nothing. The batches are merged
+    when there are ``max_batches`` of them, and into the snapshot when they have grown large.
     """
 
     versions: Versions
     schema: StructType | str
     keys: list[str]
-    order: Sequence[str] = ()
     max_batches: int = 32
 
     def version(self) -> int:
@@ -50,55 +48,48 @@ class KeyedTable:
         newest = self.versions.newest()
         return newest.number if newest else 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at ``version``. Only rows of changed keys are regrouped."""
-        snapshot, batches = self._parts(version)
-        if snapshot is None:
-            return self._scan()
-        stored = self._scan(snapshot)
+    def read(self) -> DataFrame:
+        """The snapshot is scanned once, and not shuffled while the changes are small."""
+        snapshot, batches = self._parts()
         if not batches:
-            return stored
+            return snapshot
         changed = self._scan(*batches).select(self.keys)
-        contested = [stored.join(changed, self.keys, "left_semi")] if self.order else []
-        winners = self._winners([*map(self._scan, batches), *contested])
-        return winners.unionByName(stored.join(changed, self.keys, "left_anti"))
+        unchanged = snapshot.join(F.broadcast(changed) if reads_little(changed) else changed, self.keys, "left_anti")
+        return self._winners(batches).unionByName(unchanged)
 
-    def keys_written(self, after: int, until: int) -> DataFrame:
-        """The keys of the upserts after one version, which is at least the first, up to another."""
-        written = takewhile(lambda version: version.number > after, self.versions.newest_first(until, CHANGES))
-        return self._scan(*written).select(self.keys)
+    def written_after(self, version: int) -> DataFrame:
+        """The rows of all the upserts after a version, which is at least the first."""
+        return self._scan(*takewhile(lambda each: each.number > version, self.versions.newest_first(CHANGES)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once."""
-        self._write(rows, CHANGES if self.version() else SNAPSHOT)
+        self.versions.store(rows, CHANGES if self.version() else SNAPSHOT)
         snapshot, batches = self._parts()
-        if len(batches) < self.max_batches:
+        changes, are_many = self._scan(*batches), len(batches) >= self.max_batches
+        if not batches or (reads_little(changes) and not are_many):
             return
-        stored_bytes, *batch_bytes = (files.size(self.versions.spark, part.path) for part in (snapshot, *batches))
-        if sum(batch_bytes) < REWRITE_SHARE * stored_bytes:
-            self._write(self._winners([*map(self._scan, batches)]), MERGED_CHANGES)
-        else:
-            self._write(self.read(), SNAPSHOT)
-
-    def _winners(self, newest_first: list[DataFrame]) -> DataFrame:
-        rivals = (rows.withColumn("_recency", F.lit(-age)) for age, rows in enumerate(newest_first))
-        winners = newest_per_key(reduce(DataFrame.unionByName, rivals), self.keys, [*self.order, "_recency"])
-        return winners.select(newest_first[0].columns)
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self.versions.add(label) as folder:
-            rows.write.parquet(folder)
-
-    def _parts(self, until: int | None = None) -> tuple[Version | None, list[Version]]:
-        """The snapshot that counts at a version, and the batches on top of it, newest first."""
+        if input_bytes(changes) >= REWRITE_SHARE * input_bytes(snapshot):
+            self.versions.store(self.read(), SNAPSHOT)
+        elif are_many:
+            self.versions.store(self._winners(batches), MERGED_CHANGES)
+
+    def _winners(self, newest_first: list[Version]) -> DataFrame:
+        scans = [self._scan(batch) for batch in newest_first]
+        if len(scans) == 1:
+            return scans[0]
+        rivals = reduce(DataFrame.union, (rows.withColumn("_recency", F.lit(-age)) for age, rows in enumerate(scans)))
+        return newest_per_key(rivals, self.keys, ["_recency"]).select(scans[0].columns)
+
+    def _parts(self) -> tuple[DataFrame, list[Version]]:
+        """The snapshot, and the batches on top of it, newest first."""
         batches = []
-        for version in self.versions.newest_first(until):
+        for version in self.versions.newest_first():
             if version.label == SNAPSHOT:
-                return version, batches
+                return self._scan(version), batches
             batches.append(version)
             if version.label == MERGED_CHANGES:
-                return next(self.versions.newest_first(version.number, SNAPSHOT)), batches
-        return None, []
+                return self._scan(next(self.versions.newest_first(SNAPSHOT))), batches
+        return self._scan(), []
 
     def _scan(self, *versions: Version) -> DataFrame:
         if not versions:

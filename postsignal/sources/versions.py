@@ -39,11 +39,10 @@ class Versions:
                 found.append(Version(int(number), label, f"{self.root}/{name}"))
         return sorted(found, reverse=True)
 
-    def newest_first(self, until: int | None = None, label: str | None = None) -> Iterator[Version]:
-        """The complete versions; if asked, only those up to a number or with a label."""
+    def newest_first(self, label: str | None = None) -> Iterator[Version]:
+        """The complete versions; if asked, only those with a label."""
         for version in self._listed():
-            wanted = (until is None or version.number <= until) and label in (None, version.label)
-            if wanted and files.exists(self.spark, f"{version.path}/{COMPLETE_MARKER}"):
+            if label in (None, version.label) and files.exists(self.spark, f"{version.path}/{COMPLETE_MARKER}"):
                 yield version
 
     def newest(self) -> Version | None:

@@ -13,7 +13,6 @@ from postsignal.functions.times import SECONDS_PER_HOUR, day_label, is_valid_tim
 from postsignal.operators.intervals import coverage
 from postsignal.operators.metrics import error_aggregates, scored
 from postsignal.operators.target_stats import by_key, mean_score, score_totals
-from postsignal.sources.keyed_table import KeyedTable
 from postsignal.streaming.feed import Feed
 
 
@@ -25,23 +24,16 @@ def track_score_statistics(feed: Feed) -> DataFrame:
 
 
 def track_daily_posts(feed: Feed, late_after_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
-    """Distinct posts per subreddit and UTC day of writing, and how many of them the queue took late.
-
-    Each post is logged once, and the days that a batch touches are counted anew from the log.
-    """
-    created, keys = F.col("created_utc"), ["subreddit", "day"]
-    log = feed.log("counted", "id string, subreddit string, is_late boolean")
-    table = KeyedTable(feed.versions("table"), "subreddit string, day string, n_posts bigint, n_late bigint", keys)
-
-    def write(batch: DataFrame, _: int) -> None:
-        log.append(log.unseen(batch))
-        counts = F.count("*").alias("n_posts"), F.count_if("is_late").alias("n_late")
-        table.upsert(log.on_days_of(batch).groupBy(keys).agg(*counts))
-
+    """Distinct posts per subreddit and UTC day of writing, and how many of them the queue took late."""
+    created = F.col("created_utc")
     is_late = F.col("received_at") > F.timestamp_seconds(created + late_after_seconds)
-    posts = feed.rows("new_posts").where(F.col("subreddit").isNotNull() & is_valid_time(created))
-    feed.run(posts.select("id", "subreddit", day_label(created).alias("day"), is_late.alias("is_late")), write)
-    return table.read()
+    daily = (
+        feed.first_deliveries("subreddit", "created_utc", "received_at")
+        .where(F.col("subreddit").isNotNull() & is_valid_time(created))
+        .groupBy("subreddit", day_label(created).alias("day"))
+        .agg(F.count("*").alias("n_posts"), F.count_if(is_late).alias("n_late"))
+    )
+    return feed.upsert(daily, ["subreddit", "day"])
 
 
 def track_weekly_errors(feed: Feed, interval: tuple[float, float] = (0.1, 0.9)) -> DataFrame:

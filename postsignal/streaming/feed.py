@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamReader
 from postsignal.session import is_local, session_defaults
 from postsignal.sources import files
 from postsignal.sources.keyed_table import KeyedTable
+from postsignal.sources.outputs import Output
 from postsignal.sources.schemas import TABLES
-from postsignal.sources.tables import dump_lines, is_parquet
+from postsignal.sources.tables import dump_lines, empty_table, is_parquet
 from postsignal.sources.versions import Versions
-from postsignal.streaming.post_log import PostLog
 
-# No row is ever too late, so no group leaves the state. RocksDB keeps it on disk and saves only its changes.
+# No row is ever too late, so no id or group leaves the state. RocksDB keeps it on disk and saves only its changes.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,6 +43,10 @@ class Feed:
         """Arriving Parquet or JSON-lines files with the declared schema of ``table``."""
         return self._load(self._reader("parquet" if is_parquet(self.source) else "json").schema(TABLES[table]))
 
+    def first_deliveries(self, *columns: str) -> DataFrame:
+        """Each new post once. The ids seen so far are kept as state, so a batch reads nothing that is stored."""
+        return self.rows("new_posts").select("id", *columns).dropna(subset="id").dropDuplicates(["id"])
+
     def lines(self) -> DataFrame:
         """Arriving raw dump files, or Parquet files of their lines."""
         return self.rows("post_lines") if is_parquet(self.source) else dump_lines(self._load(self._reader("text")))
@@ -50,9 +54,6 @@ class Feed:
     def versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.output}/{name}")
 
-    def log(self, name: str, schema: str) -> PostLog:
-        return PostLog(self.spark, f"{self.output}/{name}", schema)
-
     def run(self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each batch and its number to ``write``, until the stream stops."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
@@ -72,6 +73,26 @@ class Feed:
         self.run(aggregate, lambda changed, _: table.upsert(changed), mode="update")
         return table.read()
 
+    def append(self, stream: DataFrame, derive: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+        """Store what ``derive`` makes of each batch, and return the stored table.
+
+        A batch is a partition of the table that appears whole or not at all, and that a replay replaces.
+        """
+        output, nothing = Output(self.spark, f"{self.output}/table"), empty_table(self.spark, schema)
+
+        def write(batch: DataFrame, number: int) -> None:
+            try:
+                rows = derive(batch.persist()).select(nothing.columns).hint("rebalance")
+                with output.replace_partitions() as folder:
+                    rows.write.parquet(f"{folder}/batch={number}")
+            finally:
+                batch.unpersist()
+
+        self.run(stream, write)
+        if not files.exists(self.spark, output.path):
+            return nothing
+        return self.spark.read.schema(schema).parquet(output.path).drop("batch")
+
     def _reader(self, file_format: str) -> DataStreamReader:
         reader = self.spark.readStream.format(file_format)
         # By default Spark passes over files that are a week older than the newest it has seen.

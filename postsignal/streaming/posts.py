@@ -6,9 +6,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from postsignal.functions.times import day_label
 from postsignal.operators.lines import parse_lines, rejected
 from postsignal.operators.target_stats import KeyMeans
 from postsignal.plans.scoring import Scorer
@@ -39,12 +37,12 @@ def prepare_arrivals(feed: Feed, table: KeyedTable | None = None, columns: Colum
             parsed.unpersist()
 
     feed.run(feed.lines(), write)
-    return table.read()
+    return table.read().drop("origin", "replaced")
 
 
 def score_arrivals(feed: Feed, scorer: Scorer) -> DataFrame:
     """Predict each arriving post once, however late or often it is delivered."""
-    score = partial(scorer.score, keep=["received_at", "day"])
+    score = partial(scorer.score, keep=["received_at"])
     return _append_once(feed, ["received_at", "body"], score, SCORED_POSTS)
 
 
@@ -54,11 +52,8 @@ def encode_arrivals(feed: Feed, means: KeyMeans) -> DataFrame:
 
 
 def _append_once(feed: Feed, columns: list[str], derive: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
-    """Store what ``derive`` makes of the ``columns`` of each new post, under the day the queue took it."""
-    log = feed.log("table", schema)
-    day = F.coalesce(day_label(F.unix_seconds("received_at")), F.lit("unknown")).alias("day")
-    feed.run(feed.rows("new_posts").select("id", day, *columns), lambda batch, _: log.append(derive(log.unseen(batch))))
-    return log.read().drop("day")
+    """Store what ``derive`` makes of the ``columns`` of each new post."""
+    return feed.append(feed.first_deliveries(*columns), derive, schema)
 
 
 def _shared_out(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored tables under reruns, other batch orders and stops."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from postsignal.sources.keyed_table import KeyedTable
 from postsignal.sources.run_table import RunTable
 from postsignal.sources.schemas import POST_COLUMNS
 from postsignal.sources.tables import read_csv, read_table, write_csv
+from postsignal.sources.versions import Versions
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_tables import KEYS
 
@@ -31,12 +33,31 @@ def test_crawls_in_any_order_and_twice_give_the_same_table_and_totals(spark, wor
         if part != 1:
             refresh_score_totals(table, workspace.output("totals"), "subreddit")
         merge_crawls(table, parse_lines(lines.where(F.col("source_file") == f"dump-{part}")))
-    assert_matches_sql(with_origin(table.read(), table.read(1)).select(*POST_COLUMNS, "origin"), MERGED_POSTS, odd_dir)
+    assert_matches_sql(with_origin(table.read()).select(*POST_COLUMNS, "origin"), MERGED_POSTS, odd_dir)
     for _ in range(2):
         totals = refresh_score_totals(table, workspace.output("totals"), "subreddit")
         assert_same_rows(totals, score_totals(table.read(), "subreddit"))
 
 
+def test_a_merge_reads_no_stored_text_and_a_refresh_no_snapshot(spark, workspace, odd_dir, monkeypatch, capsys):
+    table, totals = posts_table(workspace.output("posts")), workspace.output("totals")
+    seed_posts(table, cleaned(raw_posts(spark, odd_dir)))
+    refresh_score_totals(table, totals, "author")
+    store = Versions.store
+    monkeypatch.setattr(Versions, "store", lambda to, rows, label: rows.explain("formatted") or store(to, rows, label))
+
+    def snapshot_scans_with_text() -> list[bool]:
+        scans = re.findall(r"Output \[\d+\]: (.*)\nBatched.*\nLocation: .*-snapshot", capsys.readouterr().out)
+        return ["body" in columns for columns in scans]
+
+    merge_crawls(table, parse_lines(read_table(spark, odd_dir, "post_lines")))
+    assert snapshot_scans_with_text() == [False]
+    refresh_score_totals(table, totals, "author")
+    assert snapshot_scans_with_text() == []
+    with_origin(table.read()).explain("formatted")
+    assert snapshot_scans_with_text() == [True]
+
+
 def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, workspace):
     table = KeyedTable(workspace.output("table"), "id long, value long", ["id"], max_batches=2)
     table.upsert(spark.range(20_000).withColumn("value", F.xxhash64("id")))
