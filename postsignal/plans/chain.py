@@ -65,7 +65,7 @@ def run_chain(
     After a stop, run it again: a complete prepared table is reused, and an unfinished run is ignored.
     """
     _check_model(model)
-    prepared = prepare(workspace, source, settings.columns)
+    prepared = prepare(workspace, source, settings.columns, crawl_time=settings.crawl_time)
     posts = prepared.posts()
     run = train(workspace, model, posts, stop_words, embeddings, settings)
     evaluate(workspace, run)

@@ -17,8 +17,9 @@ from postsignal.plans.publishing import export_sample
 from postsignal.plans.training import MEAN
 from postsignal.settings import Settings
 from postsignal.sources import files
+from postsignal.sources.dumps import read_source
 from postsignal.sources.outputs import Output
-from postsignal.sources.tables import read_source, store
+from postsignal.sources.tables import store
 
 # Readers of the Parquet table pass over a name with a leading underscore.
 MANIFEST = "_manifest.json"
@@ -32,7 +33,7 @@ class HashedRun(NamedTuple):
 
 def preprocess_hashed(spark: SparkSession, source: str, output: str, settings: Settings = Settings()) -> DataFrame:
     """Replace the feature table at ``output`` with that of the Parquet or JSON-lines posts at ``source``."""
-    posts = typed_posts(read_source(spark, source), settings.columns)
+    posts = typed_posts(read_source(spark, source, settings.crawl_time), settings.columns)
     features = hashed_features(posts, settings.hash_slots)
     with Output(spark, output).replace() as folder:
         features.write.parquet(folder)

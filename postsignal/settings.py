@@ -29,6 +29,17 @@ class Columns:
     ups: str = "ups"
 
 
+@dataclass(frozen=True)
+class CrawlTime:
+    """When a raw dump file was crawled: the UTC time in ``format`` that the group of ``pattern`` finds in its path.
+
+    Without a pattern it is the file's modification time, which copying the file may change.
+    """
+
+    pattern: str | None = None
+    format: str = "yyyy-MM-dd"
+
+
 @dataclass(frozen=True)
 class SplitSettings:
     """The share of posts held out for testing, and the seed that picks them."""
@@ -121,6 +132,7 @@ class Settings:
     """Everything that can be tuned, by job."""
 
     columns: Columns = Columns()
+    crawl_time: CrawlTime = CrawlTime()
     split: SplitSettings = SplitSettings()
     log1p_target: bool = True
 

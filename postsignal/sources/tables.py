@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postsignal.sources import files
@@ -49,29 +48,6 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith((".parquet", ".pq"))
 
 
-def read_source(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table as it is, or JSON-lines files as one ``post_lines`` row per line."""
-    if not files.matches_anything(spark, path):
-        raise FileNotFoundError(f"No input at {path}")
-    return spark.read.parquet(path) if is_parquet(path) else number_lines(dump_lines(spark.read.text(path)))
-
-
-def dump_lines(text_files: DataFrame) -> DataFrame:
-    """Tag each line of a text source with its file, whose modification time is the crawl time."""
-    return text_files.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("line"),
-    )
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines that have none a unique ``line_id`` that rises within each file."""
-    if "line_id" in lines.columns:
-        return lines
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
-
-
 def read_stop_words(spark: SparkSession, path: str) -> tuple[str, ...]:
     """A stop list from a Parquet table with a ``word`` column, or a text file with a word per line."""
     words = spark.read.schema(TABLES["stop_words"]).parquet(path) if is_parquet(path) else spark.read.text(path)

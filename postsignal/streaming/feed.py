@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from postsignal.session import is_local, session_defaults
+from postsignal.settings import CrawlTime
 from postsignal.sources import files
+from postsignal.sources.dumps import dump_lines
 from postsignal.sources.keyed_table import KeyedTable
 from postsignal.sources.outputs import Output
 from postsignal.sources.schemas import TABLES
-from postsignal.sources.tables import dump_lines, empty_table, is_parquet
+from postsignal.sources.tables import empty_table, is_parquet
 from postsignal.sources.versions import Versions
 
 # No row is ever too late, so no id or group leaves the state. RocksDB keeps it on disk and saves only its changes.
@@ -47,9 +49,11 @@ class Feed:
         """Each new post once. The ids seen so far are kept as state, so a batch reads nothing that is stored."""
         return self.rows("new_posts").select("id", *columns).dropna(subset="id").dropDuplicates(["id"])
 
-    def lines(self) -> DataFrame:
+    def lines(self, crawl_time: CrawlTime) -> DataFrame:
         """Arriving raw dump files, or Parquet files of their lines."""
-        return self.rows("post_lines") if is_parquet(self.source) else dump_lines(self._load(self._reader("text")))
+        if is_parquet(self.source):
+            return self.rows("post_lines")
+        return dump_lines(self._load(self._reader("text")), crawl_time)
 
     def versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.output}/{name}")

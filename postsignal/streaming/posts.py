@@ -11,9 +11,9 @@ from postsignal.operators.lines import parse_lines, rejected
 from postsignal.operators.target_stats import KeyMeans
 from postsignal.plans.scoring import Scorer
 from postsignal.plans.upkeep import merge_crawls, posts_table
-from postsignal.settings import Columns
+from postsignal.settings import Columns, CrawlTime
+from postsignal.sources.dumps import number_lines
 from postsignal.sources.keyed_table import KeyedTable
-from postsignal.sources.tables import number_lines
 from postsignal.streaming.feed import Feed
 
 SCORED_POSTS = "id string, received_at timestamp, run_id string, prediction_log double, prediction double"
@@ -22,7 +22,9 @@ ENCODED_POSTS = (
 )
 
 
-def prepare_arrivals(feed: Feed, table: KeyedTable | None = None, columns: Columns = Columns()) -> DataFrame:
+def prepare_arrivals(
+    feed: Feed, table: KeyedTable | None = None, columns: Columns = Columns(), crawl_time: CrawlTime = CrawlTime()
+) -> DataFrame:
     """Keep the newest crawl of every post in a ``posts_table``, by default the feed's own. Set bad lines aside."""
     table, quarantine = table or posts_table(feed.versions("table")), feed.versions("rejected")
 
@@ -36,7 +38,7 @@ def prepare_arrivals(feed: Feed, table: KeyedTable | None = None, columns: Colum
         finally:
             parsed.unpersist()
 
-    feed.run(feed.lines(), write)
+    feed.run(feed.lines(crawl_time), write)
     return table.read().drop("origin", "replaced")
 
 

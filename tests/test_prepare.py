@@ -9,9 +9,11 @@ from postsignal.operators.lines import parse_lines
 from postsignal.plans.prepare import current_prepared, prepare, validate_lines
 from postsignal.plans.upkeep import merge_crawls
 from postsignal.queries.ingestion_sql import MERGED_POSTS
-from postsignal.settings import Columns
+from postsignal.session import session_defaults
+from postsignal.settings import Columns, CrawlTime
 from postsignal.sources.schemas import POST_COLUMNS
-from postsignal.sources.tables import read_source, table_path
+from postsignal.sources.dumps import read_source
+from postsignal.sources.tables import table_path
 from tests.compare import assert_matches_sql, assert_same_rows
 
 # Made up for the test, corrupted lines included.
@@ -87,3 +89,17 @@ def test_audit_puts_rejected_lines_in_quarantine(spark, workspace, dumps):
     (audit,) = validate_lines(read_source(spark, str(dumps)), quarantine, RENAMED).collect()
     assert audit[:6] == ("day-1.jsonl", 5, 1, 1, 1, 2)
     assert_same_rows(spark.read.parquet(quarantine.current_path()).select("line"), zip(DUMP[2:]))
+
+
+@pytest.mark.parametrize("split_bytes", ["40", "128m"])
+def test_lines_are_ordered_by_path_and_offset_and_dated_by_their_file_names(spark, tmp_path, split_bytes):
+    lines = {"2025-03-01": [f"a{i}" for i in range(3)], "2025-03-02": [f"b{i}" for i in range(40)]}
+    for day, of_day in reversed(lines.items()):
+        (tmp_path / f"dump-{day}.jsonl").write_text("\n".join(of_day))
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = read_source(spark, str(tmp_path), CrawlTime(r"dump-(.*)\.jsonl"))
+        rows = found.selectExpr("line_id", "line", "string(date_from_unix_date(int(unix_seconds(fetched_at) / 86400)))")
+        in_order = [(line, day) for day, of_day in lines.items() for line in of_day]
+        assert_same_rows(rows, [(number, *line) for number, line in enumerate(in_order)])
+    with pytest.raises(Exception, match="No crawl time"):
+        read_source(spark, str(tmp_path), CrawlTime("(never)")).collect()
