@@ -32,6 +32,12 @@ def blocks_of(rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block], batc
     return map_batches(rows, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
+def stored(blocks: RDD[Block]) -> RDD[Block]:
+    """Cached for speed, and checkpointed so that a lost executor repeats no earlier work. Unpersist it after use."""
+    blocks.persist(BLOCK_STORAGE).checkpoint()
+    return blocks
+
+
 def _joined(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsignal.models.binning import Bins, has_dense_features
-from postsignal.models.blocks import BLOCK_STORAGE, blocks_of
+from postsignal.models.blocks import blocks_of, stored
 from postsignal.models.boosting_pass import Block, Finding, Pass, Work
 from postsignal.models.losses import Loss, Pinball
 from postsignal.models.trees import BestSplit, Tree, grow
@@ -91,24 +91,24 @@ def fit_trees(
     worth_a_task = len(fits) * (n_values + NODES_PER_PASS * len(bins.upper)) // MIN_TASK_WORK
     n_groups = max(min(rows.sparkSession.sparkContext.defaultParallelism, worth_a_task) // n_parts, 1)
 
-    stored = [_stored(_training_blocks(rows, bins, [fit.start for fit in fits], n_parts, n_groups))]
+    cached = [stored(_training_blocks(rows, bins, [fit.start for fit in fits], n_parts, n_groups))]
     try:
         for number in count(1):
             going = {model: fit for model, fit in enumerate(fits) if len(fit.trees) < fit.n_trees}
             if not going:
                 return [(fit.start, [_on_features(tree, bins) for tree in fit.trees]) for fit in fits]
             step = Pass(settings, n_parts, n_groups, {model: fit.work() for model, fit in going.items()})
-            findings = step.run(stored[-1])
-            if len(stored) > 1:
-                stored.pop(0).unpersist()
+            findings = step.run(cached[-1])
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
             if number % PASSES_PER_REFRESH == 0:
-                stored.append(_stored(stored[-1].map(step.catch_up)))
+                cached.append(stored(cached[-1].map(step.catch_up)))
                 for fit in going.values():
                     fit.n_stored = len(fit.trees)
             for model, fit in going.items():
                 fit.advance(step.work[model], findings[model])
     finally:
-        for blocks in stored:
+        for blocks in cached:
             blocks.unpersist()
 
 
@@ -139,9 +139,3 @@ def _training_blocks(rows: DataFrame, bins: Bins, starts: list[float], n_parts:
     shared_folder(rows.sparkSession)
     dealt = rows.repartition(n_parts, "id").select(F.col("label").cast("double"), "features")
     return context.union([blocks_of(dealt, to_block, BLOCK_BYTES)] * n_groups)
-
-
-def _stored(blocks: RDD[Block]) -> RDD[Block]:
-    """Cached for speed, and checkpointed so that a lost executor repeats neither a shuffle nor earlier trees."""
-    blocks.persist(BLOCK_STORAGE).checkpoint()
-    return blocks

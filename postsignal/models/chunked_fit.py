@@ -1,52 +1,122 @@
 """Fitting a linear model on text with more coefficients than one machine should hold.
 
-The search's vectors are columns of a table with a row per feature. The posts lie cached in chunks. In each step
-a chunk is sent the numbers of its own terms and sends back one sum for each; the posts stay where they are.
+The search's vectors are cut into slices, and the posts lie in chunks; both stay cached where they are. Each slice
+learns once which of its numbers each chunk needs. In a step, it sends every chunk one packed array and gets one back.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.mixins import NDArrayOperatorsMixin
+from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsignal.models.blocks import BLOCK_STORAGE, stored
 from postsignal.models.searches import Moments, Problem, Search, start_search
 from postsignal.models.text_matrix import Stems, TextBlock, sum_moments, sum_products
-from postsignal.operators.batches import Batches
+from postsignal.operators.batches import Batches, settle_worker
 from postsignal.operators.chunks import CHUNK, map_chunks
+from postsignal.operators.terms import TermTable
 from postsignal.operators.tfidf import TfidfBundle
-from postsignal.session import checkpoint
+from postsignal.session import checkpoint, spill
 
-SUMS = ("sums", "squares", "label_products")
+MOMENTS = {"max_abs": np.maximum, "sums": np.add, "squares": np.add, "label_products": np.add}
 
-# A chunk's rows hold either a block of its posts, or one of its features with that feature's moments.
-CHUNK_PARTS = f"{CHUNK} bigint, block binary, feature bigint, stem int, max_abs double, {' double, '.join(SUMS)} double"
+# The numbers that one slice sends to all the chunks in a step.
+SLICE_TRAFFIC = 4_000_000
+STEPS_PER_CHECKPOINT = 8
 
+# What a slice holds, by name.
+Slice = dict[str, Any]
 
-@dataclass
-class FeatureColumns:
-    """Vectors as column expressions over ``table``."""
 
-    table: DataFrame
+class Chunk(NamedTuple):
+    """Some posts, and the order that puts their terms slice by slice."""
 
-    def total(self, vector: Column) -> float:
-        return self.table.agg(F.sum(vector)).first()[0] or 0.0
+    blocks: list[TextBlock]
+    stems: Stems
+    by_slice: np.ndarray
 
-    def positive_part(self, vector: Column) -> Column:
-        return F.greatest(vector, F.lit(0.0))
 
-    def keep(self, search: Search, products: DataFrame) -> Column:
-        """Store the search's vectors, so that their expressions do not grow, with the summed ``products``."""
-        rows = self.table.withColumns({name: getattr(search, name) for name in search.changing}).drop("product")
-        rows = rows.unionByName(products, allowMissingColumns=True)
-        self.table = checkpoint(rows.groupBy("feature").agg(*(F.sum(name).alias(name) for name in rows.columns[1:])))
-        for name in search.changing:
-            setattr(search, name, F.col(name))
-        return F.col("product")
+class SlicedVector(NDArrayOperatorsMixin):
+    """Arithmetic that is put off until a slice is at hand."""
+
+    def __init__(self, evaluate: Callable[[Slice], np.ndarray]):
+        self.evaluate = evaluate
+
+    @classmethod
+    def named(cls, name: str) -> SlicedVector:
+        return cls(lambda held: held[name])
+
+    def __array_ufunc__(self, ufunc: np.ufunc, _: str, *operands: SlicedVector | float) -> SlicedVector:
+        return SlicedVector(
+            lambda held: ufunc(*(each.evaluate(held) if isinstance(each, SlicedVector) else each for each in operands))
+        )
+
+
+class Slices:
+    """Each RDD has one partition per slice, or per chunk, whose number is the key of all its elements.
+
+    A union of two RDDs that are partitioned alike brings their elements together without a shuffle.
+    """
+
+    def __init__(self, chunks: RDD[tuple[int, Chunk]], fixed: RDD[tuple[int, Slice]]):
+        self.chunks, self.fixed = chunks, fixed
+        self.states: list[RDD[tuple[int, Slice]]] = []
+        self.n_steps = 0
+
+    def map(self, function: Callable[[int, Slice], Iterable], *more: RDD, in_place: bool = False) -> RDD:
+        """Call ``function`` with each slice's number and all that it holds, here and in ``more``."""
+
+        def run(number: int, parts: Iterable[tuple[int, Slice]]) -> Iterable:
+            settle_worker()
+            return function(number, {name: value for _, part in parts for name, value in part.items()})
+
+        together = self.fixed
+        for rdd in (*self.states[-1:], *more):
+            together = together.union(rdd)
+        return together.mapPartitionsWithIndex(run, preservesPartitioning=in_place)
+
+    def totals(self, *vectors: SlicedVector) -> list[float]:
+        sums = self.map(lambda _, held: [[vector.evaluate(held).sum() for vector in vectors]]).collect()
+        while len(self.states) > 1:
+            self.states.pop(0).unpersist()
+        return np.sum(sums, axis=0).tolist()
+
+    def multiply(self, search: Search) -> SlicedVector:
+        """``X.T @ X @ search.probe()``. The search's vectors are stored with it, so their expressions do not grow."""
+        probe, changing = search.probe(), {name: getattr(search, name) for name in search.changing}
+
+        def send(number: int, held: Slice) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
+            values = probe.evaluate(held)
+            return ((chunk, (number, values.take(places))) for chunk, places in held["routes"].items())
+
+        def receive(number: int, held: Slice) -> list[tuple[int, Slice]]:
+            product = np.zeros(len(held["sums"]))
+            for chunk, places in held["routes"].items():
+                product[places] += held[f"from {chunk}"]
+            return [(number, {"product": product} | {name: each.evaluate(held) for name, each in changing.items()})]
+
+        asked = self.chunks.union(self.map(send).partitionBy(self.chunks.getNumPartitions()))
+        answers = asked.mapPartitionsWithIndex(_multiply).partitionBy(self.fixed.getNumPartitions())
+        state = self.map(receive, answers, in_place=True)
+        self.n_steps += 1
+        self.states.append(state.persist(BLOCK_STORAGE) if self.n_steps % STEPS_PER_CHECKPOINT else stored(state))
+        for name in changing:
+            setattr(search, name, SlicedVector.named(name))
+        return SlicedVector.named("product")
+
+    def release(self) -> None:
+        for rdd in (self.chunks, self.fixed, *self.states):
+            rdd.unpersist()
 
 
 def fit_in_chunks(posts: DataFrame, bundle: TfidfBundle, problem: Problem) -> tuple[DataFrame, float, int]:
@@ -54,59 +124,78 @@ def fit_in_chunks(posts: DataFrame, bundle: TfidfBundle, problem: Problem) -> tu
 
     The bundle's terms are numbered throughout.
     """
-    label = F.col(problem.label).cast("double")
+    spark, label = posts.sparkSession, F.col(problem.label).cast("double")
     n, label_sum, label_squares = posts.agg(F.count("*"), F.sum(label), F.sum(label * label)).first()
-    moments = Moments(n, *map(F.col, ("max_abs", *SUMS[:2])), [label_sum], [label_squares], [F.col(SUMS[2])])
-    parts = checkpoint(_chunk_parts(posts, bundle, problem.label))
-    features = parts.dropna(subset="feature")
-    merged = features.groupBy("feature").agg(F.max("max_abs"), *map(F.sum, SUMS)).toDF("feature", "max_abs", *SUMS)
-    columns = FeatureColumns(checkpoint(merged))
-    search = start_search(moments, 0, problem.settings, columns)
-
-    # Cached in the layout that each step asks for, neither of these is shuffled again.
-    blocks = _cached_by(parts.select(CHUNK, "block").dropna(subset="block"), CHUNK)
-    wanted = _cached_by(features.select(F.col(CHUNK).alias("for_chunk"), "feature", "stem"), "feature")
+    packed = checkpoint(_pack_chunks(posts, bundle, problem.label))
+    last_chunk, traffic = packed.agg(F.max(CHUNK), F.sum("n_terms")).fillna(0).first()
+    n_features, n_slices = sum(each.size.rows for each in bundle), max(math.ceil(traffic / SLICE_TRAFFIC), 2)
+
+    contents = packed.rdd.map(lambda row: (row[CHUNK], pickle.loads(row.content)))
+    chunks = contents.mapValues(lambda content: content[:3]).partitionBy(last_chunk + 1)
+    chunks = chunks.mapValues(lambda content: Chunk(*content[:2], np.argsort(content[2] % n_slices, kind="stable")))
+    requests = contents.flatMap(partial(_introduce, n_slices)).partitionBy(n_slices)
+    fixed = requests.mapPartitionsWithIndex(partial(_merge_moments, n_features, n_slices), preservesPartitioning=True)
+    slices = Slices(stored(chunks), stored(fixed))
     try:
+        max_abs, sums, squares, label_products = map(SlicedVector.named, MOMENTS)
+        moments = Moments(n, max_abs, sums, squares, [label_sum], [label_squares], [label_products])
+        search = start_search(moments, 0, problem.settings, slices)
         while not search.is_done():
-            numbers = wanted.join(columns.table.select("feature", search.probe().alias("number")), "feature")
-            pairs = blocks.groupBy(CHUNK).cogroup(numbers.groupBy("for_chunk"))
-            search.step(columns.keep(search, pairs.applyInArrow(_multiply, "feature bigint, product double")))
+            search.step(slices.multiply(search))
+        coefficients, intercept, n_steps = search.solution()
+
+        def as_row(number: int, held: Slice) -> list[list[list]]:
+            columns = np.arange(number, n_features, n_slices), held["max_abs"], coefficients.evaluate(held)
+            return [[column.tolist() for column in columns]]
+
+        lists = spark.createDataFrame(slices.map(as_row), "index array<bigint>, max array<double>, value array<double>")
+        fitted = lists.select(F.inline(F.arrays_zip(*lists.columns))).toDF("term_index", "largest", "coefficient")
+        return spill(fitted, "coefficients"), intercept, n_steps
     finally:
-        blocks.unpersist()
-        wanted.unpersist()
-    coefficient, intercept, n_steps = search.solution()
-    fitted = columns.table.select("feature", "max_abs", coefficient)
-    return fitted.toDF("term_index", "largest", "coefficient"), intercept, n_steps
+        slices.release()
 
 
-def _chunk_parts(posts: DataFrame, bundle: TfidfBundle, label: str) -> DataFrame:
+def _pack_chunks(posts: DataFrame, bundle: TfidfBundle, label: str) -> DataFrame:
+    """A row per chunk, whose ``content`` is its blocks, its terms' stems and features, and their moments."""
     kinds = bundle.kinds
 
-    def pack(batches: Batches, tables: list[pa.Table]) -> Batches:
+    def pack(batches: Batches, tables: list[TermTable]) -> Batches:
         batches, stems = list(batches), Stems.find(kinds, tables)
         blocks = [TextBlock.of(batch, [label], kinds, tables, stems) for batch in batches]
-        moments = sum_moments(blocks, stems, n_labels=1)
-        features = {
-            "feature": np.concatenate([table["term_index"] for table in tables]),
-            "stem": stems.of_term,
-            **{name: getattr(moments, name).ravel() for name in ("max_abs", *SUMS)},
-        }
-        packed = pa.table({"block": [pickle.dumps(block) for block in blocks]})
-        parts = pa.concat_tables([packed, pa.table(features)], promote_options="default")
-        return parts.add_column(0, CHUNK, pa.repeat(batches[0][CHUNK][0], len(parts))).to_batches()
-
-    return map_chunks(posts, [label], bundle.tables(), pack, CHUNK_PARTS)
-
-
-def _cached_by(rows: DataFrame, key: str) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, key).sortWithinPartitions(key).persist()
-
-
-def _multiply(blocks: pa.Table, numbers: pa.Table) -> pa.Table:
-    """A chunk's share of ``X.T @ X @ numbers``. In feature order, its terms are numbered as in its blocks."""
-    numbers = numbers.sort_by("feature")
-    stems = Stems(numbers["stem"].to_numpy())
-    unpacked = (pickle.loads(block.as_buffer()) for block in blocks["block"])
-    (product,) = sum_products(unpacked, stems.to_stored(numbers["number"].to_numpy())[None])
-    return pa.table({"feature": numbers["feature"], "product": pa.array(stems.from_stored(product), pa.float64())})
+        features = np.concatenate([each.table["term_index"] for each in tables])
+        content = pickle.dumps((blocks, stems, features, sum_moments(blocks, stems, n_labels=1)))
+        return [pa.record_batch({CHUNK: batches[0][CHUNK][:1], "n_terms": [len(features)], "content": [content]})]
+
+    return map_chunks(posts, [label], bundle.tables(), pack, f"{CHUNK} bigint, n_terms bigint, content binary")
+
+
+def _introduce(n_slices: int, item: tuple[int, tuple]) -> Iterator[tuple[int, tuple]]:
+    """Tell each slice which of its places a chunk uses, with the chunk's moments of them."""
+    chunk, (_, _, features, moments) = item
+    by_slice = np.argsort(features % n_slices, kind="stable")
+    numbers, starts = np.unique(features[by_slice] % n_slices, return_index=True)
+    for number, terms in zip(numbers.tolist(), np.split(by_slice, starts[1:])):
+        own = {name: getattr(moments, name).ravel()[terms] for name in MOMENTS}
+        yield number, (chunk, (features[terms] // n_slices).astype(np.int32), own)
+
+
+def _merge_moments(n_features: int, n_slices: int, number: int, requests: Iterable) -> list[tuple[int, Slice]]:
+    merged, routes = {name: np.zeros(len(range(number, n_features, n_slices))) for name in MOMENTS}, {}
+    for _, (chunk, places, moments) in requests:
+        routes[chunk] = places
+        for name, merge in MOMENTS.items():
+            merge.at(merged[name], places, moments[name])
+    return [(number, {"routes": dict(sorted(routes.items())), **merged})]
+
+
+def _multiply(number: int, items: Iterable[tuple[int, Any]]) -> Iterator[tuple[int, Slice]]:
+    """A chunk's share of the product, cut up as its numbers came."""
+    settle_worker()
+    chunk, *parts = [item for _, item in items] or [None]
+    if parts:
+        senders, values = zip(*sorted(parts, key=lambda part: part[0]))
+        vector = np.empty(len(chunk.by_slice))
+        vector[chunk.by_slice] = np.concatenate(values)
+        (product,) = sum_products(chunk.blocks, chunk.stems.to_stored(vector)[None])
+        shares = np.split(chunk.stems.from_stored(product)[chunk.by_slice], np.cumsum(list(map(len, values))))
+        yield from ((sender, {f"from {number}": share}) for sender, share in zip(senders, shares))

@@ -2,7 +2,7 @@
 
 A search names a vector, is handed ``X.T @ X @ vector`` from a pass over the rows, and takes a step. Scaling by
 each column's largest value and centring are applied to the vectors here, so the matrix stays sparse. A vector
-has a number per feature. It is a numpy array or, with too many features for that, a column of a table.
+has a number per feature. It is a numpy array or, with too many features for that, spread over the executors.
 
 Spark ML's ``LinearRegression`` standardises every column whatever it is told. On character n-grams that costs
 it three times as many passes for the same accuracy, and it cannot share them among several fits.
@@ -16,12 +16,12 @@ from collections.abc import Sequence
 from typing import ClassVar, NamedTuple, Protocol
 
 import numpy as np
-from pyspark.sql import Column
+from numpy.lib.mixins import NDArrayOperatorsMixin
 
 from postsignal.models.linear import report_unconverged
 from postsignal.settings import LinearSettings
 
-Vector = np.ndarray | Column
+Vector = np.ndarray | NDArrayOperatorsMixin
 
 # Character n-grams are nearly linear combinations of each other. Scaling all columns to one length hides that
 # from conjugate gradients and doubles their steps, so only those with a sum of squares above this are scaled.
@@ -56,19 +56,13 @@ class Moments(NamedTuple):
 
 
 class Vectors(Protocol):
-    """What a search does with vectors beyond arithmetic."""
-
-    def total(self, vector: Vector) -> float: ...
-
-    def positive_part(self, vector: Vector) -> Vector: ...
+    def totals(self, *vectors: Vector) -> list[float]:
+        """The sum of each vector. Several cost no more than one."""
 
 
 class Arrays:
-    def total(self, vector: np.ndarray) -> float:
-        return float(vector.sum())
-
-    def positive_part(self, vector: np.ndarray) -> np.ndarray:
-        return np.maximum(vector, 0.0)
+    def totals(self, *vectors: np.ndarray) -> list[float]:
+        return [float(vector.sum()) for vector in vectors]
 
 
 def start_search(moments: Moments, label: int, settings: LinearSettings, vectors: Vectors) -> Search:
@@ -81,7 +75,8 @@ def start_search(moments: Moments, label: int, settings: LinearSettings, vectors
 class Search(ABC):
     """Minimises ``smooth + l1 * |w|_1``, where ``smooth`` is ``(sum(error^2) + l2 * |w|^2) / 2``.
 
-    ``descent`` is the negative gradient of ``smooth`` at ``coefficients``.
+    ``descent`` is the negative gradient of ``smooth`` at ``coefficients``, and ``mean_change`` is what a whole step
+    along ``direction`` adds to the mean output.
     """
 
     # The vectors that change from step to step.
@@ -98,6 +93,7 @@ class Search(ABC):
         self.means, self.label_mean = centring * moments.sums * self.scale, centring * moments.label_sums[label]
         self.curvature = moments.squares * self.scale**2 + self.l2
         self.coefficients = self.direction = 0.0 * self.scale
+        self.mean_change = 0.0
         self.descent = moments.label_products[label] * self.scale - self.n * self.label_mean * self.means
         self.smooth = (moments.label_squares[label] - self.n * self.label_mean**2) / 2
         self.objectives = [self.smooth]
@@ -111,15 +107,15 @@ class Search(ABC):
         return self.direction * self.scale
 
     def step(self, product: Vector) -> None:
-        centred = product * self.scale - self.n * self.vectors.total(self.means * self.direction) * self.means
+        centred = product * self.scale - self.n * self.mean_change * self.means
         self._step(centred + self.l2 * self.direction)
 
     def solution(self) -> tuple[Vector, float, int]:
         """The coefficients of the scaled columns, the intercept, and the number of steps taken."""
         if not self._has_converged():
             report_unconverged(self.settings)
-        intercept = float(self.label_mean - self.vectors.total(self.means * self.coefficients))
-        return self.coefficients, intercept, len(self.objectives) - 1
+        (mean_output,) = self.vectors.totals(self.means * self.coefficients)
+        return self.coefficients, float(self.label_mean - mean_output), len(self.objectives) - 1
 
     @abstractmethod
     def _step(self, bend: Vector) -> None:
@@ -149,15 +145,16 @@ class ConjugateGradients(Search):
         super().__init__(moments, label, settings, vectors)
         self.curvature = self.curvature + CURVATURE_FLOOR
         self.direction = self.descent / self.curvature
-        self.slope = vectors.total(self.descent * self.direction)
+        self.slope, self.mean_change = vectors.totals(self.descent * self.direction, self.means * self.direction)
 
     def _step(self, bend: Vector) -> None:
-        length = self.slope / self.vectors.total(self.direction * bend)
+        length = self.slope / self.vectors.totals(self.direction * bend)[0]
         self._move(length, bend)
         self.smooth -= length * self.slope / 2
         self.objectives.append(self.smooth)
         scaled, earlier_slope = self.descent / self.curvature, self.slope
-        self.slope = self.vectors.total(self.descent * scaled)
+        self.slope, mean_change = self.vectors.totals(self.descent * scaled, self.means * scaled)
+        self.mean_change = mean_change + self.slope / earlier_slope * self.mean_change
         self.direction = scaled + self.slope / earlier_slope * self.direction
 
     def _stands_still(self) -> bool:
@@ -175,13 +172,13 @@ class SpectralProximalGradient(Search):
         self._aim(step_size=1.0)
 
     def _step(self, bend: Vector) -> None:
-        steepening = max(self.vectors.total(self.direction * bend), self.rounding)
-        slope = self.vectors.total(self.direction * self.descent)
-        length, l1_penalty = 1.0, self._l1_penalty_at(1.0)
+        terms = self.direction * bend, self.direction * self.descent, self._l1_penalties_at(1.0)
+        steepening, slope, l1_penalty = self.vectors.totals(*terms)
+        length, steepening = 1.0, max(steepening, self.rounding)
         gain = slope - (l1_penalty - self.l1_penalty)
         if self.objectives[-1] - gain + steepening / 2 >= max(self.objectives[-STEP_MEMORY:]):
             length = gain / steepening
-            l1_penalty = self._l1_penalty_at(length)
+            (l1_penalty,) = self.vectors.totals(self._l1_penalties_at(length))
         self._move(length, bend)
         self.smooth -= length * (slope - length * steepening / 2)
         self.l1_penalty = l1_penalty
@@ -189,15 +186,14 @@ class SpectralProximalGradient(Search):
         self._aim(self.distance / steepening)
 
     def _aim(self, step_size: float) -> None:
-        reach, positive_part = step_size / self.curvature, self.vectors.positive_part
+        reach = step_size / self.curvature
         target = self.coefficients + reach * self.descent
-        shrunk = positive_part(target - reach * self.l1) - positive_part(-target - reach * self.l1)
-        self.direction = shrunk - self.coefficients
-        self.distance = self.vectors.total(self.curvature * self.direction**2)
+        self.direction = np.sign(target) * np.maximum(np.abs(target) - reach * self.l1, 0.0) - self.coefficients
+        terms = self.curvature * self.direction**2, self.means * self.direction
+        self.distance, self.mean_change = self.vectors.totals(*terms)
 
-    def _l1_penalty_at(self, length: float) -> float:
-        moved = self.coefficients + length * self.direction
-        return self.l1 * self.vectors.total(self.vectors.positive_part(moved) + self.vectors.positive_part(-moved))
+    def _l1_penalties_at(self, length: float) -> Vector:
+        return self.l1 * np.abs(self.coefficients + length * self.direction)
 
     def _stands_still(self) -> bool:
         return self.distance <= self.rounding

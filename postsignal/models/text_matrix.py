@@ -9,14 +9,13 @@ the text. Together that takes a fifth of the bytes of a sparse matrix, and loses
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from postsignal.models.searches import Moments
-from postsignal.operators.terms import Terms, count_pairs, pair_keys
+from postsignal.operators.terms import Terms, TermTable, count_pairs, pair_keys
 from postsignal.operators.tfidf import row_norms
 
 
@@ -33,16 +32,16 @@ class TextBlock(NamedTuple):
 
     @classmethod
     def of(
-        cls, batch: pa.RecordBatch, labels: Sequence[str], kinds: list[Terms], tables: list[pa.Table], stems: Stems
+        cls, batch: pa.RecordBatch, labels: Sequence[str], kinds: list[Terms], tables: list[TermTable], stems: Stems
     ) -> TextBlock:
         stored, lengths, norms, start = [], [], [], 0
-        for terms, table in zip(kinds, tables):
-            row, term, counts = terms.find(batch[terms.block]).among(table["term"]).per_row()
-            norms.append(row_norms(row, counts * table["idf"].to_numpy()[term], batch.num_rows))
+        for terms, vocabulary in zip(kinds, tables):
+            row, term, counts = terms.find(batch[terms.block]).among(vocabulary).per_row()
+            norms.append(row_norms(row, counts * vocabulary.table["idf"].to_numpy()[term], batch.num_rows))
             counts = stems.count_as_longest(row, term + start, counts)
             stored.append(np.repeat(term + start, counts).astype(np.int32))
             lengths.append(np.bincount(row, counts, batch.num_rows).astype(np.int32))
-            start += len(table)
+            start += len(vocabulary.table)
         values = np.array([batch[label].to_numpy() for label in labels], np.float64)
         return cls(np.concatenate(stored), np.array(lengths), np.array(norms), values)
 
@@ -51,15 +50,20 @@ class Stems:
     """For the terms of several vocabularies, numbered throughout, the next shorter term of each, or -1."""
 
     def __init__(self, of_term: np.ndarray):
-        self.of_term = of_term
+        self.of_term = of_term.astype(np.int32)
+        # The terms that have one stem, those that have two, and so on, each with its next shorter term.
+        self._generations: list[tuple[np.ndarray, np.ndarray]] = []
+        is_latest = of_term < 0
+        while (is_latest := (of_term >= 0) & is_latest[of_term]).any():
+            self._generations.append((np.flatnonzero(is_latest).astype(np.int32), self.of_term[is_latest]))
 
     @classmethod
-    def find(cls, kinds: list[Terms], tables: list[pa.Table]) -> Stems:
+    def find(cls, kinds: list[Terms], tables: list[TermTable]) -> Stems:
         parts, start = [], 0
-        for terms, table in zip(kinds, tables):
-            found = terms.stems(table["term"])
+        for terms, vocabulary in zip(kinds, tables):
+            found = terms.stems(vocabulary.table["term"])
             parts.append(np.where(found < 0, -1, found + start))
-            start += len(table)
+            start += len(vocabulary.table)
         return cls(np.concatenate(parts))
 
     def count_as_longest(self, row: np.ndarray, term: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -78,18 +82,17 @@ class Stems:
 
     def to_stored(self, vector: np.ndarray) -> np.ndarray:
         """What a stored occurrence of each term is worth: its own number and those of all its stems."""
-        longer, shorter = self._lineage
-        return np.bincount(longer, vector[shorter])
+        worth = vector.copy()
+        for terms, stems in self._generations:
+            worth[terms] += worth.take(stems)
+        return worth
 
     def from_stored(self, vector: np.ndarray) -> np.ndarray:
         """The transpose of ``to_stored``."""
-        longer, shorter = self._lineage
-        return np.bincount(shorter, vector[longer])
-
-    @cached_property
-    def _lineage(self) -> tuple[np.ndarray, np.ndarray]:
-        every_term = np.arange(len(self.of_term))
-        return self.unfold(every_term, every_term)
+        sums = vector.copy()
+        for terms, stems in reversed(self._generations):
+            np.add.at(sums, stems, sums.take(terms))
+        return sums
 
 
 def sum_moments(blocks: Iterable[TextBlock], stems: Stems, n_labels: int) -> Moments:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postsignal.operators.batches import Batches, in_pieces, map_groups
 from postsignal.operators.sizing import CHUNK_BYTES
-from postsignal.operators.terms import Terms
+from postsignal.operators.terms import Terms, TermTable
 
 CHUNK = "chunk"
 
@@ -24,7 +24,7 @@ CHUNK = "chunk"
 ROW_BYTES = 64
 
 # Takes batches of posts, with the ``source`` of each kind of terms, and each kind's table in term order.
-WithVocabularies = Callable[[Batches, list[pa.Table]], Batches]
+WithVocabularies = Callable[[Batches, list[TermTable]], Batches]
 
 
 def map_chunks(
@@ -43,7 +43,7 @@ def map_chunks(
     def apply(batches: Batches) -> Batches:
         rows = pa.Table.from_batches(list(batches))
         own_posts, *own_slices = (_unpack(rows[name]) for name in ("_post", *slice_names))
-        return function(in_pieces(own_posts.to_batches()), [table.sort_by("term") for table in own_slices])
+        return function(in_pieces(own_posts.to_batches()), [TermTable(table.sort_by("term")) for table in own_slices])
 
     return map_groups(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed), CHUNK, apply, schema)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from postsignal.operators.batches import Batches, in_pieces, map_batches, owners
 
 TOTALS = "term string, occurrences bigint, n_posts bigint"
 
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 
 def pair_keys(row: np.ndarray, term: np.ndarray) -> np.ndarray:
     """One number for each (row, term) pair, in the same order as the pairs."""
@@ -34,6 +37,45 @@ def count_pairs(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys >> 32, keys & 0xFFFFFFFF, counts
 
 
+def _hash_strings(strings: pa.Array) -> np.ndarray:
+    """A polynomial hash of the bytes of each string."""
+    _, offset_buffer, content = strings.cast(pa.large_binary()).take(np.arange(len(strings))).buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(strings) + 1)
+    place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+    powers = np.cumprod(np.full(place.max(initial=0) + 1, HASH_BASE))
+    weighted = powers[place] * np.frombuffer(content, np.uint8, len(place))
+    return np.diff(np.cumulative_sum(weighted, include_initial=True)[offsets])
+
+
+class TermTable:
+    """A vocabulary's ``table`` with an index on its terms, which is built once in each process that uses it."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table.combine_chunks()
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.table,)
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        pieces = in_pieces(self.table.select(["term"]).to_batches())
+        hashes = np.concatenate([_hash_strings(piece["term"]) for piece in pieces])
+        order = np.argsort(hashes)
+        return hashes[order], order
+
+    def places(self, names: pa.Array) -> np.ndarray:
+        """The row of each name, or -1."""
+        if not len(self.table):
+            return np.full(len(names), -1)
+        (known, rows), hashes, terms = self._index, _hash_strings(names), self.table["term"]
+        nearest = np.searchsorted(known, hashes).clip(max=len(known) - 1)
+        places = np.where(known[nearest] == hashes, rows[nearest], -1)
+        hits = np.flatnonzero(places >= 0)
+        if len(collided := hits[pc.not_equal(terms.take(places[hits]), names.take(hits)).to_numpy()]):
+            places[collided] = pc.index_in(names.take(collided), terms).fill_null(-1)
+        return places
+
+
 class Occurrences(NamedTuple):
     """Every occurrence of a term in a batch: its ``row``, and its ``term`` as an index into ``names``."""
 
@@ -46,11 +88,11 @@ class Occurrences(NamedTuple):
         encoded = terms.dictionary_encode()
         return cls(encoded.dictionary, row, encoded.indices.to_numpy())
 
-    def among(self, names: pa.Array) -> Occurrences:
-        """Only the occurrences of ``names``, indexed by these."""
-        term = pc.index_in(self.names, names).fill_null(-1).to_numpy()[self.term]
+    def among(self, vocabulary: TermTable) -> Occurrences:
+        """Only the occurrences of the vocabulary's terms, indexed by its rows."""
+        term = vocabulary.places(self.names)[self.term]
         known = term >= 0
-        return Occurrences(names, self.row[known], term[known])
+        return Occurrences(vocabulary.table["term"], self.row[known], term[known])
 
     def per_row(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return count_pairs(self.row, self.term)

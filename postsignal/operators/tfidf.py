@@ -18,7 +18,7 @@ from postsignal.operators.batches import Batches, as_lists, in_pieces, map_batch
 from postsignal.operators.chunks import map_chunks
 from postsignal.operators.ranking import with_position
 from postsignal.operators.sizing import Size, measure, size_aggregates
-from postsignal.operators.terms import CharTerms, Terms, WordTerms, feature_name
+from postsignal.operators.terms import CharTerms, Terms, TermTable, WordTerms, feature_name
 from postsignal.session import checkpoint, concurrently
 from postsignal.settings import VocabularySettings
 from postsignal.sources import files
@@ -113,11 +113,11 @@ class Vocabulary:
         return self.table.drop("occurrences", "n_posts")
 
     @cached_property
-    def on_executors(self) -> Broadcast[pa.Table]:
+    def on_executors(self) -> Broadcast[TermTable]:
         """The table in term order."""
         if not self.size.is_small:
             raise ValueError(f"A vocabulary of {self.size.rows} terms is too large to broadcast.")
-        return self.table.sparkSession.sparkContext.broadcast(self.without_counts.toArrow().sort_by("term"))
+        return self.table.sparkSession.sparkContext.broadcast(TermTable(self.without_counts.toArrow().sort_by("term")))
 
 
 class Weights(NamedTuple):
@@ -129,10 +129,10 @@ class Weights(NamedTuple):
     weight: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch, terms: Terms, table: pa.Table) -> Weights:
-        row, term, counts = terms.find(batch[terms.block]).among(table["term"]).per_row()
-        raw = counts * table["idf"].to_numpy()[term]
-        return cls(table, row, term, raw / row_norms(row, raw, batch.num_rows)[row])
+    def of(cls, batch: pa.RecordBatch, terms: Terms, vocabulary: TermTable) -> Weights:
+        row, term, counts = terms.find(batch[terms.block]).among(vocabulary).per_row()
+        raw = counts * vocabulary.table["idf"].to_numpy()[term]
+        return cls(vocabulary.table, row, term, raw / row_norms(row, raw, batch.num_rows)[row])
 
     def column(self, name: str) -> pa.Array:
         """The table's column ``name`` for each entry."""
@@ -210,7 +210,7 @@ class TfidfBundle:
         kept_types = {name: posts.schema[name].dataType.simpleString() for name in keep}
         schema = ", ".join(f"`{name}` {kind}" for name, kind in {**kept_types, **types}.items())
 
-        def apply(batches: Batches, tables: list[pa.Table]) -> Batches:
+        def apply(batches: Batches, tables: list[TermTable]) -> Batches:
             for batch in batches:
                 derived = function([Weights.of(batch, *each) for each in zip(kinds, tables)], batch.num_rows)
                 yield pa.record_batch([*(batch[name] for name in keep), *derived], names=names)

@@ -1,11 +1,13 @@
 """The linear models on TF-IDF against exact solutions."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from postsignal.models import broadcast_fit
 from postsignal.models.text import TextModel
+from postsignal.operators import terms
 from postsignal.operators.sizing import CHUNK_BYTES, MAX_SOLVER_FEATURES
 from postsignal.plans.model_input import Split
 from postsignal.queries import text_models
@@ -42,6 +44,13 @@ def excess_objective(result, matrix, exact, l1, l2):
     return reached / least - 1
 
 
+@pytest.mark.parametrize("base", [terms.HASH_BASE, np.uint64(1)], ids=["usual", "anagrams collide"])
+def test_terms_are_found_exactly_in_an_indexed_vocabulary(monkeypatch, base):
+    monkeypatch.setattr(terms, "HASH_BASE", base)
+    vocabulary = terms.TermTable(pa.table({"term": ["ab", "ba", "kelp", "é "]}))
+    assert vocabulary.places(pa.array(["x", "ba", "klep", "ab", "é ", "ab\0"])[1:]).tolist() == [1, -1, 0, 3, -1]
+
+
 def test_ridge_coefficients_reach_the_minimum(spark, data_dir, words):
     x, y = words.training()
     result = text_models.ridge_coefficients(spark, data_dir)
