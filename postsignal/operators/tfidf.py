@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postsignal.operators.batches import Batches, as_lists, in_pieces, map_batches
 from postsignal.operators.chunks import map_chunks
-from postsignal.operators.ranking import with_position
+from postsignal.operators.ranking import with_position, with_running_total
 from postsignal.operators.sizing import Size, measure, size_aggregates
 from postsignal.operators.terms import CharTerms, Terms, TermTable, WordTerms, feature_name
 from postsignal.session import checkpoint, concurrently
@@ -37,8 +37,19 @@ def select_terms(totals: DataFrame, min_posts: int = 1, max_terms: int | None =
         return kept
     if max_terms <= MAX_TOP_TERMS:
         return kept.orderBy(F.desc("occurrences"), "term").limit(max_terms)
-    ranked = with_position(kept.withColumn("rarity", -F.col("occurrences")), [], ["rarity", "term"], "place")
-    return ranked.where(F.col("place") <= max_terms).select(kept.columns)
+    return rank_terms(kept).where(F.col("position") <= max_terms).select(kept.columns)
+
+
+def rank_terms(totals: DataFrame) -> DataFrame:
+    """Add each term's ``position``, from 1, by falling occurrences and then in code-point order."""
+    with_rarity = totals.withColumn("rarity", -F.col("occurrences"))
+    return with_position(with_rarity, [], ["rarity", "term"], "position").drop("rarity")
+
+
+def with_coverage(ranked: DataFrame) -> DataFrame:
+    """Add the share of all occurrences that a cap at each term's ``position`` would keep."""
+    running = with_running_total(ranked, [], ["position"], F.col("occurrences"))
+    return running.select(*ranked.columns, (F.col("through") / F.col("total")).alias("coverage"))
 
 
 def with_idf(totals: DataFrame, n_posts: int) -> DataFrame:
@@ -71,6 +82,11 @@ class Vocabulary:
         (table, size), n_posts = concurrently(posts.sparkSession, partial(_with_term_index, kept), posts.count)
         return cls(terms, with_idf(table, n_posts), size)
 
+    @classmethod
+    def numbered(cls, terms: Terms, table: DataFrame) -> Vocabulary:
+        """The vocabulary of the rows of ``table``, which get their ``term_index``."""
+        return cls(terms, *_with_term_index(table))
+
     @cached_property
     def size(self) -> Size:
         return self._known_size or measure(self.table)

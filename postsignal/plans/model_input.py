@@ -6,21 +6,22 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsignal.functions.numbers import to_target
 from postsignal.models.encoder import EncoderUnavailable, SentenceEncoder, encode_posts
 from postsignal.operators.embeddings import most_common_size, stacked_names, usable_embeddings, with_stacked_features
-from postsignal.operators.meta_features import with_row_features
+from postsignal.operators.meta_features import META_FEATURES, with_row_features, with_saved_meta_features
 from postsignal.operators.sizing import spread
 from postsignal.operators.splits import stratified_split
-from postsignal.operators.target_stats import with_key_features
+from postsignal.operators.target_stats import KEYS, score_totals, with_key_features
 from postsignal.plans.workspace import Workspace
 from postsignal.session import spill
 from postsignal.settings import Settings
 from postsignal.sources import files
-from postsignal.sources.schemas import POST_COLUMNS
+from postsignal.sources.schemas import POST_COLUMNS, TABLES
+from postsignal.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +54,50 @@ class FeatureTable(Split):
     has_embeddings: bool
 
 
+class FeaturesUnavailable(RuntimeError):
+    """New posts cannot be given the features that a model was trained on."""
+
+
+@dataclass
+class FeatureRecipe:
+    """All it takes to give new posts the features of a training table: each key's ``score_totals``, and the layout."""
+
+    totals: dict[str, DataFrame]
+    embedding_size: int
+    needs_embeddings: bool
+
+    @classmethod
+    def of(cls, table: FeatureTable) -> FeatureRecipe:
+        totals = {key: score_totals(table.training, key) for key in KEYS}
+        return cls(totals, len(table.names) - len(META_FEATURES), table.has_embeddings)
+
+    def apply(self, posts: DataFrame, embeddings: DataFrame | None) -> DataFrame:
+        """Add ``features``, ``has_embedding`` and the meta features to one batch of cleaned posts with unique ids."""
+        if embeddings is None:
+            if self.needs_embeddings:
+                raise FeaturesUnavailable("The model was trained on embeddings, but the new posts come without any.")
+            embeddings = empty_table(posts.sparkSession, TABLES["post_embeddings"])
+        elif self.needs_embeddings and usable_embeddings(embeddings, self.embedding_size).isEmpty():
+            if (size := most_common_size(embeddings)) not in (0, self.embedding_size):
+                raise FeaturesUnavailable(f"The model needs embeddings of {self.embedding_size} numbers, not {size}.")
+        described = with_saved_meta_features(posts, self.totals)
+        return with_stacked_features(described, embeddings if self.embedding_size else None, self.embedding_size)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        for key, totals in self.totals.items():
+            totals.write.parquet(f"{folder}/{key}_totals")
+        layout = {"embedding_size": self.embedding_size, "needs_embeddings": self.needs_embeddings}
+        files.write_json(spark, f"{folder}/features.json", {**layout, "names": stacked_names(self.embedding_size)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FeatureRecipe:
+        if not files.exists(spark, f"{folder}/features.json"):
+            raise FeaturesUnavailable(f"There are no saved features at {folder}.")
+        layout = files.read_json(spark, f"{folder}/features.json")
+        totals = {key: spark.read.parquet(f"{folder}/{key}_totals") for key in KEYS}
+        return cls(totals, layout["embedding_size"], layout["needs_embeddings"])
+
+
 def stack_features(split: Split, embeddings: DataFrame | None, size: int) -> DataFrame:
     """The split with ``features``. Only test posts keep their text, so most text is never shuffled."""
     measured = with_row_features(split.rows).withColumn("body", F.when(F.col("is_test"), F.col("body")))

@@ -1,4 +1,4 @@
-"""Predicting the scores of new posts with a saved text baseline."""
+"""Predicting the scores of new posts with saved models."""
 
 from __future__ import annotations
 
@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsignal.functions.numbers import from_target, to_target
+from postsignal.models.boosting import BoostedTrees
+from postsignal.models.linear import LinearModel
 from postsignal.models.text import TextModel
 from postsignal.operators.lines import cleaned
-from postsignal.operators.runs import latest_run
+from postsignal.operators.runs import NoFinishedRun, latest_run
 from postsignal.operators.sizing import distinct_ids
 from postsignal.operators.splits import labelled
+from postsignal.operators.target_stats import KEYS
+from postsignal.plans.model_input import FeatureRecipe
+from postsignal.plans.training import MEAN
 from postsignal.plans.workspace import RunRecord, Workspace
 from postsignal.settings import Settings
 from postsignal.sources import files
@@ -21,6 +26,8 @@ from postsignal.sources.outputs import Output
 from postsignal.sources.tables import read_stop_words, read_table, table_path
 from postsignal.sources.versions import Versions
 
+FEATURE_MODELS = ("gbdt", "embed")
+
 
 @dataclass
 class Scorer:
@@ -66,6 +73,55 @@ class Scorer:
         )
 
 
+@dataclass
+class FeatureScorer:
+    """A model on embeddings and meta features, with all that it needs from its run folder."""
+
+    model: BoostedTrees | LinearModel
+    recipe: FeatureRecipe
+    log1p_target: bool
+
+    @classmethod
+    def from_run(cls, spark: SparkSession, run_folder: str) -> FeatureScorer:
+        record = RunRecord.read(spark, run_folder)
+        if record is None or record.model_type not in FEATURE_MODELS:
+            raise NoFinishedRun(f"{run_folder} holds no finished {' or '.join(FEATURE_MODELS)} run.")
+        kind = BoostedTrees if files.exists(spark, f"{run_folder}/model/trees.json") else LinearModel
+        model, recipe = kind.load(spark, f"{run_folder}/model"), FeatureRecipe.load(spark, f"{run_folder}/features")
+        return cls(model, recipe, record.log1p_target)
+
+    def features(self, posts: DataFrame, embeddings: DataFrame | None) -> DataFrame:
+        """The features of each distinct raw post. Posts are counted within this batch, as they were in training."""
+        return self.recipe.apply(cleaned(distinct_ids(posts)), embeddings)
+
+    def score(self, posts: DataFrame, embeddings: DataFrame | None) -> DataFrame:
+        """Predict each distinct raw post, with a column for each quantile that the run has a model of."""
+        if isinstance(self.model, BoostedTrees):
+            outputs, names = self.model.outputs(posts.sparkSession, F.col("features")), list(self.model.models)
+        else:
+            outputs, names = F.struct(self.model.output(F.col("features")).alias(MEAN)), [MEAN]
+        scores = {name: from_target(F.col("outputs")[name], self.log1p_target) for name in names}
+        return self.features(posts, embeddings).withColumn("outputs", outputs).select(
+            "id",
+            "has_embedding",
+            *(f"{key}_target_mean" for key in KEYS),
+            scores.pop(MEAN).alias("prediction"),
+            F.col("outputs")[MEAN].alias("prediction_log"),
+            *(score.alias(name) for name, score in scores.items()),
+        )
+
+
+def explain(model: BoostedTrees, rows: DataFrame) -> DataFrame:
+    """Each row's ``prediction_log`` as a ``base_value`` plus ``contributions``, whose metadata lists their names."""
+    spark, features = rows.sparkSession, F.col("features")
+    return rows.select(
+        "id",
+        model.outputs(spark, features)[MEAN].alias("prediction_log"),
+        F.lit(model.models[MEAN].base_value()).alias("base_value"),
+        model.contributions(spark, MEAN, features).alias("contributions", metadata={"names": model.feature_names}),
+    )
+
+
 def refit(posts: DataFrame, stop_words: Sequence[str], models: Versions, settings: Settings = Settings()) -> None:
     """Fit the text baseline on all the labelled, cleaned posts, holding none out, and save it for scoring."""
     spark = posts.sparkSession

@@ -18,7 +18,7 @@ from postsignal.models.losses import Pinball, SquaredError
 from postsignal.models.text import TextModel
 from postsignal.operators.intervals import interval_levels, quantile_column, quantile_levels
 from postsignal.operators.metrics import run_metrics
-from postsignal.plans.model_input import FeatureTable, Split, feature_table
+from postsignal.plans.model_input import FeatureRecipe, FeatureTable, Split, feature_table
 from postsignal.plans.workspace import Run, RunRecord, Workspace, timestamp
 from postsignal.session import concurrently
 from postsignal.settings import Settings, TreeSettings
@@ -31,7 +31,7 @@ logger = logging.getLogger(__name__)
 # The name of the squared-error model among boosted trees.
 MEAN = "mean"
 
-Model = TextModel | LinearModel | BoostedTrees
+Model = TextModel | LinearModel | BoostedTrees | FeatureRecipe
 
 
 @dataclass
@@ -112,18 +112,20 @@ def fit_embedding_regressor(table: FeatureTable, settings: Settings) -> Fitted:
     if settings.embedding_regressor == "trees":
         return fit_trees(table, settings.embedding_trees, settings)
     model = LinearModel.fit(table.training, len(table.names), settings.embedding_linear)
-    return Fitted({"model": model}, _predictions(table.test, model.output(F.col("features")), settings))
+    predictions = _predictions(table.test, model.output(F.col("features")), settings)
+    return Fitted({"model": model, "features": FeatureRecipe.of(table)}, predictions)
 
 
 def fit_trees(table: FeatureTable, trees: TreeSettings, settings: Settings, levels: Sequence[float] = ()) -> Fitted:
     """Boosted trees for the mean, and for the quantiles at ``levels``."""
     spark = table.rows.sparkSession
     quantiles = {quantile_column(level): (Pinball(level), settings.quantile_trees) for level in sorted(levels)}
-    model = BoostedTrees.fit(table.training, {MEAN: (SquaredError(), trees.n_trees), **quantiles}, trees)
+    model = BoostedTrees.fit(table.training, {MEAN: (SquaredError(), trees.n_trees), **quantiles}, trees, table.names)
     scored = table.test.withColumn("outputs", model.outputs(spark, F.col("features")))
     bounds = (from_target(F.col("outputs")[name], settings.log1p_target).alias(name) for name in quantiles)
     predictions = _predictions(scored, F.col("outputs")[MEAN], settings, *bounds)
-    return Fitted({"model": model}, predictions, {"importances": _importances(spark, model, table.names)})
+    importances = _importances(spark, model, table.names)
+    return Fitted({"model": model, "features": FeatureRecipe.of(table)}, predictions, {"importances": importances})
 
 
 def _predictions(test: DataFrame, output: Column, settings: Settings, *extra: Column) -> DataFrame:
@@ -148,6 +150,7 @@ def _average(members: Mapping[str, Fitted]) -> Fitted:
         first.select(*POST_COLUMNS, names[0]),
     )
     models = {f"model/{member}": fitted.models["model"] for member, fitted in members.items()}
+    models["features"] = members["gbdt"].models["features"]
     return Fitted(models, joined.withColumn("prediction", sum(map(F.col, names)) / len(names)))
 
 

@@ -61,6 +61,12 @@ class RunRecord:
             settings=asdict(settings),
         )
 
+    @classmethod
+    def read(cls, spark: SparkSession, run_folder: str) -> RunRecord | None:
+        """None if the run has not finished."""
+        newest = Versions(spark, f"{run_folder}/record").newest()
+        return cls(**files.read_json(spark, f"{newest.path}/run.json")) if newest else None
+
 
 @dataclass
 class Run:
@@ -126,12 +132,12 @@ class Workspace:
             files.write_json(self.spark, f"{folder}/run.json", asdict(record))
 
     def record(self, run_id: str) -> RunRecord | None:
-        return self._read_record(self.run_folder(run_id))
+        return RunRecord.read(self.spark, self.run_folder(run_id))
 
     def records(self) -> list[RunRecord]:
         """The finished runs, earliest first. The folder of a run that stopped half-way has no record."""
         names = files.list_names(self.spark, f"{self.root}/runs")
-        found = filter(None, (self._read_record(f"{self.root}/runs/{name}") for name in names))
+        found = filter(None, (RunRecord.read(self.spark, f"{self.root}/runs/{name}") for name in names))
         return sorted(found, key=lambda record: (record.finished_at, record.run_id))
 
     def latest_run(self, *model_types: str) -> Run:
@@ -157,7 +163,3 @@ class Workspace:
             kind = " or ".join(model_types) or "training"
             raise NoFinishedRun(f"No {kind} run has finished in {self.root}. Train a model first.")
         return wanted
-
-    def _read_record(self, run_folder: str) -> RunRecord | None:
-        newest = Versions(self.spark, f"{run_folder}/record").newest()
-        return RunRecord(**files.read_json(self.spark, f"{newest.path}/run.json")) if newest else None

@@ -1,6 +1,6 @@
 """DuckDB SQL for what the queries in ``embeddings`` return."""
 
-from postsignal.queries.features_sql import META_FEATURES
+from postsignal.queries.features_sql import META_FEATURES, NEW_POST_MODEL_FEATURES
 from postsignal.queries.inputs_sql import CLEANED_POSTS, TOKENS
 
 
@@ -32,3 +32,9 @@ select id, is_test, embedding is not null as has_embedding, ln(1 + ups) as label
 from (select id, is_test, list_value(*columns(* exclude (id, is_test)))::double[] as meta from ({META_FEATURES}))
 join posts using (id)
 left join (select distinct * from post_embeddings where {_usable("embedding")}) using (id)"""
+
+STACKED_NEW_POST_FEATURES = f"""
+select id, embedding is not null as has_embedding,
+    coalesce(embedding::double[], repeat([0::double], 64)) || meta as features
+from (select id, list_value(*columns(* exclude (id, is_test)))::double[] as meta from ({NEW_POST_MODEL_FEATURES}))
+left join (select distinct * from new_post_embeddings where {_usable("embedding")}) using (id)"""

@@ -93,6 +93,9 @@ window same_subreddit as (partition by subreddit, if(subreddit is null, id, '')
 
 META_FEATURES = _meta_features(SPLIT, _TRAINING_POSTS)
 
+_NEW_POSTS = f"(select *, true as is_test from {CLEANED_NEW_POSTS})"
+
 NEW_POST_META_FEATURES = f"""
-select * exclude (is_test)
-from ({_meta_features(f"(select *, true as is_test from {CLEANED_NEW_POSTS})", "(from posts where ups >= 0)")})"""
+select * exclude (is_test) from ({_meta_features(_NEW_POSTS, "(from posts where ups >= 0)")})"""
+
+NEW_POST_MODEL_FEATURES = _meta_features(_NEW_POSTS, _TRAINING_POSTS)

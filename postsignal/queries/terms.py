@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsignal.operators.lines import cleaned
+from postsignal.operators.lookup import Lookup
 from postsignal.operators.splits import stratified_split
 from postsignal.operators.term_reports import max_abs_scaled, row_summaries, summarised_matrix, top_terms
 from postsignal.operators.terms import CharTerms, WordTerms, feature_name
-from postsignal.operators.tfidf import TfidfBundle, Vocabulary, with_idf
+from postsignal.operators.tfidf import TfidfBundle, Vocabulary, rank_terms, with_coverage, with_idf
 from postsignal.plans.hashed import preprocess_hashed
 from postsignal.plans.upkeep import TermCounts
 from postsignal.plans.workspace import Workspace
@@ -52,6 +53,18 @@ def char_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(feature_name(terms, F.col("term")).alias("feature"), "occurrences", "n_posts", "idf")
 
 
+def capped_char_vocabulary(spark: SparkSession, data_dir: str, max_chars: int | None = 20_000) -> DataFrame:
+    """All character n-grams by frequency, with what a cap at each would cover. The first ``max_chars`` are saved."""
+    terms, folder = CharTerms(), scratch_folder(spark, "vocabulary")
+    counted = with_idf(terms.totals(cleaned_posts(spark, data_dir)), raw_posts(spark, data_dir).count())
+    is_kept = F.lit(True) if max_chars is None else F.col("position") <= max_chars
+    ranked = store(with_coverage(rank_terms(counted)).withColumn("is_kept", is_kept), f"{folder}/ranking")
+    Vocabulary.numbered(terms, ranked.where("is_kept").select("term", "idf")).save(folder)
+    saved = Vocabulary.load(spark, folder).table.select("term", F.col("term_index").cast("int").alias("feature_index"))
+    indexed = Lookup(saved, "term").attach(ranked)
+    return indexed.select(feature_name(terms, F.col("term")).alias("feature"), *indexed.columns[1:])
+
+
 def char_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the character TF-IDF matrix beside the vocabulary that names its columns, and sum up each row."""
     posts, folder = cleaned_posts(spark, data_dir), scratch_folder(spark, "char-tfidf")

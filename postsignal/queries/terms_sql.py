@@ -25,6 +25,13 @@ WORD_WEIGHTS = f"select * from {weights(word_counts(CLEANED_POSTS), _WORDS)}"
 
 CHAR_VOCABULARY = f"select term as feature, occurrences, n_posts, idf from {_CHARS}"
 
+RANKED_CHAR_GRAMS = f"""
+select *, if(is_kept, row_number() over (partition by is_kept order by feature) - 1, null)::int as feature_index
+from (
+    select *, row_number() over ranking as position,
+        sum(occurrences) over ranking / sum(occurrences) over () as coverage, position <= 20000 as is_kept
+    from ({CHAR_VOCABULARY}) window ranking as (order by occurrences desc, feature))"""
+
 CHAR_WEIGHT_SUMMARY = f"""
 select id, count(term)::int as n_features, coalesce(sum(weight), 0) as weight_sum,
     first(term order by weight desc, term) as top_feature, max(weight) as top_weight

@@ -11,6 +11,7 @@ TABLES = {
         "id string, subreddit string, author string, created_utc bigint, body string, received_at timestamp"
     ),
     "post_embeddings": "id string, embedding array<float>",
+    "new_post_embeddings": "id string, embedding array<float>",
     "run_predictions": (
         f"run_id string, {POSTS}, prediction double, prediction_log double, "
         "prediction_alpha_0p10 double, prediction_alpha_0p50 double, prediction_alpha_0p90 double"

@@ -33,14 +33,38 @@ class Matrix:
         return pd.Series(self.x[self.is_test] @ weights + intercept, self.posts.index[self.is_test])
 
 
-def text_matrix(data_dir: str, chars: bool = False, split: str = sql.SPLIT) -> Matrix:
-    """TF-IDF of a split, with vocabularies and max-abs scaling from its training posts."""
+def _posts_and_weights(data_dir: str, chars: bool, split: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     blocks = [sql.weights(sql.word_counts("split"), sql.word_vocabulary("training"))]
     if chars:
         blocks.append(sql.weights(sql.char_counts("split"), sql.vocabulary(sql.char_counts("training"), "training")))
     sides = f"with split as {split}, training as (from split where not is_test)"
     entries = run_sql(f"{sides} from ({' union all '.join(blocks)})", data_dir).to_pandas()
-    posts = run_sql(f"{sides} from split", data_dir).to_pandas().set_index("id")
+    return run_sql(f"{sides} from split", data_dir).to_pandas().set_index("id"), entries
+
+
+def wide_ridge_outputs(data_dir: str) -> pd.Series:
+    """The exact test outputs of ridge on words and characters, from the products of the posts with each other."""
+    posts, entries = _posts_and_weights(data_dir, True, sql.SPLIT)
+    is_test, row, column = posts.is_test.to_numpy(), posts.index.get_indexer(entries.id), pd.factorize(entries.term)[0]
+    value = (entries.weight / entries.weight.where(~is_test[row]).groupby(column).transform("max")).to_numpy()
+    is_common = np.bincount(column)[column] > 60
+    common, _ = pd.factorize(column[is_common])
+    dense = np.zeros((len(posts), common.max() + 1))
+    dense[row[is_common], common] = value[is_common]
+    products, rare = dense @ dense.T, pd.DataFrame({"row": row, "column": column, "value": value})[~is_common]
+    pairs = rare.merge(rare, on="column")
+    cells = pairs.row_x * len(posts) + pairs.row_y
+    products += np.bincount(cells, pairs.value_x * pairs.value_y, products.size).reshape(products.shape)
+    products -= products[~is_test].mean(axis=0)
+    products = products[:, ~is_test] - products[:, ~is_test].mean(axis=1, keepdims=True)
+    y = np.log1p(posts.ups[~is_test].to_numpy(float))
+    weights = np.linalg.solve(products[~is_test] + np.eye(len(y)), y - y.mean())
+    return pd.Series(products[is_test] @ weights + y.mean(), posts.index[is_test])
+
+
+def text_matrix(data_dir: str, chars: bool = False, split: str = sql.SPLIT) -> Matrix:
+    """TF-IDF of a split, with vocabularies and max-abs scaling from its training posts."""
+    posts, entries = _posts_and_weights(data_dir, chars, split)
     columns, names = pd.factorize(entries.term)
     x = np.zeros((len(posts), len(names)))
     x[posts.index.get_indexer(entries.id), columns] = entries.weight

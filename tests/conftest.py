@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from postsignal.operators.sizing import CHUNK_BYTES, ROWS_PER_SALT, SMALL_TABLE_BYTES
 from postsignal.plans.workspace import Workspace
 from postsignal.session import build_session, session_defaults
+from tests import brute_force
 from tests.odd_tables import write_odd_tables
 
 # No table counts as small and nearly every key as hot, so a few rows take the paths of a huge input.
@@ -34,13 +35,25 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tables_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir(tables_root) -> str:
+    return f"{tables_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def exact_baseline(data_dir):
+    return brute_force.wide_ridge_outputs(data_dir)
+
+
+@pytest.fixture(scope="session")
+def small_dir(tables_root) -> str:
+    return f"{tables_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")

@@ -84,6 +84,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         "post_lines": _lines(rng),
         "new_posts": _new_posts(rng),
         "post_embeddings": _embeddings(rng, [post[0] for post in posts[5:]] + ["unknown"]),
+        "new_post_embeddings": _embeddings(random.Random(2), [f"n{i}" for i in range(30)] + ["unknown"]),
         "runs": _runs(),
         "run_predictions": _predictions(rng),
         "run_coefficients": _coefficients(rng),

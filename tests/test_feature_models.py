@@ -1,14 +1,19 @@
 """Held-out accuracy of the models on embeddings, meta features and hashed features."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import inheritable_thread_target
 
 from postsignal.models import linear
+from postsignal.operators.drift import feature_drift
 from postsignal.operators.embeddings import stacked_names
 from postsignal.operators.intervals import quantile_column
 from postsignal.queries import chains, feature_models
-from postsignal.queries.embeddings_sql import MEAN_POOLED_EMBEDDINGS, STACKED_FEATURES
+from postsignal.queries.embeddings_sql import MEAN_POOLED_EMBEDDINGS, STACKED_FEATURES, STACKED_NEW_POST_FEATURES
 from postsignal.queries.features_sql import HASH_SPLIT
 from postsignal.queries.ingestion_sql import FILE_AUDIT, NEWEST_CRAWLS
 from postsignal.queries.inputs_sql import CLEANED_POSTS, CREATED, SPLIT
@@ -28,6 +33,27 @@ def exact_net(stacked):
     return stacked.test_outputs(*brute_force.elastic_net(*stacked.training(), l1=0.01, l2=0.09))
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, data_dir):
+    """The result of a tree query. On small tables a fit mostly waits for its next pass, so all run side by side."""
+    queries = [
+        feature_models.train_gbdt,
+        feature_models.train_gbdt_meta_only,
+        feature_models.gbdt_importances,
+        feature_models.gbdt_learning_curve,
+        feature_models.train_ensemble,
+        feature_models.train_hashed_gbt,
+        feature_models.embedding_tree_model,
+        feature_models.score_new_posts_with_intervals,
+        feature_models.export_regularised_trees,
+        feature_models.explain_tree_predictions,
+        chains.end_to_end_gbdt,
+    ]
+    with ThreadPoolExecutor(len(queries)) as pool:
+        started = {query: pool.submit(inheritable_thread_target(spark)(query), spark, data_dir) for query in queries}
+    return lambda query: started[query].result()
+
+
 def held_out(result, stacked):
     rows = result.toPandas().set_index("id").sort_index()
     assert rows.ups.equals(stacked.posts.ups[stacked.is_test].sort_index())
@@ -39,6 +65,10 @@ def error_against_constant(rows, output, stacked):
     return rmse(np.log1p(rows.ups) - output) / rmse(np.log1p(rows.ups) - stacked.training()[1].mean())
 
 
+def rank_correlation(first, second):
+    return pd.DataFrame({"first": first, "second": second}).rank().corr().iloc[0, 1]
+
+
 def pinball(errors, level):
     return np.maximum(level * errors, (level - 1) * errors).mean()
 
@@ -69,14 +99,14 @@ def test_model_on_pooled_embeddings_predicts_as_the_exact_elastic_net(spark, dat
     assert np.abs(rows.prediction_log - exact).max() < 0.005
 
 
-def test_embedding_trees_beat_a_constant(spark, data_dir, stacked):
-    rows = held_out(feature_models.embedding_tree_model(spark, data_dir), stacked)
+def test_embedding_trees_beat_a_constant(fitted, stacked):
+    rows = held_out(fitted(feature_models.embedding_tree_model), stacked)
     assert error_against_constant(rows, rows.prediction_log, stacked) < 0.8
 
 
 @pytest.mark.parametrize("query, bound", [(feature_models.train_gbdt, 0.8), (feature_models.train_gbdt_meta_only, 1)])
-def test_boosted_trees_and_their_quantiles_beat_constants(spark, data_dir, stacked, query, bound):
-    rows = held_out(query(spark, data_dir), stacked)
+def test_boosted_trees_and_their_quantiles_beat_constants(fitted, stacked, query, bound):
+    rows = held_out(fitted(query), stacked)
     assert error_against_constant(rows, rows.prediction_log, stacked) < bound
     for level in (0.1, 0.5, 0.9):
         errors = np.log1p(rows.ups) - np.log1p(rows[quantile_column(level)])
@@ -84,18 +114,18 @@ def test_boosted_trees_and_their_quantiles_beat_constants(spark, data_dir, stack
         assert pinball(errors, level) < pinball(np.log1p(rows.ups) - np.quantile(stacked.training()[1], level), level)
 
 
-def test_importances_rank_all_features(spark, data_dir, stacked):
-    rows = feature_models.gbdt_importances(spark, data_dir).toPandas().sort_values("feature_index")
+def test_importances_rank_all_features(fitted, stacked):
+    rows = fitted(feature_models.gbdt_importances).toPandas().sort_values("feature_index")
     assert rows.feature.tolist() == stacked_names(64)
-    assert 0 < rows.importance.sum() <= 300 * 30
+    assert 300 * 15 < rows.importance.sum() <= 300 * 30
     assert not rows.importance[np.ptp(stacked.training()[0], axis=0) == 0].any()
     ranked = rows.sort_values("importance", ascending=False, kind="stable")
     assert ranked.position.tolist() == list(range(1, 81))
     assert ranked.feature[:10].str.endswith("target_mean").any()
 
 
-def test_learning_curve_starts_at_the_mean_and_never_rises(spark, data_dir, stacked):
-    curve = feature_models.gbdt_learning_curve(spark, data_dir).toPandas().sort_values("n_trees")
+def test_learning_curve_starts_at_the_mean_and_never_rises(fitted, stacked):
+    curve = fitted(feature_models.gbdt_learning_curve).toPandas().sort_values("n_trees")
     labels = stacked.training()[1]
     assert curve.n_trees.tolist() == list(range(301))
     assert set(zip(curve.n_train, curve.n_test)) == {(len(labels), stacked.is_test.sum())}
@@ -104,15 +134,80 @@ def test_learning_curve_starts_at_the_mean_and_never_rises(spark, data_dir, stac
     assert curve.test_rmse.iloc[-1] < 0.8 * curve.test_rmse.iloc[0]
 
 
-def test_ensemble_is_the_mean_of_its_members(spark, data_dir, stacked, exact_net):
-    rows = held_out(feature_models.train_ensemble(spark, data_dir), stacked)
+def test_exported_nodes_hold_the_counts_values_and_gains_of_all_training_posts(fitted, stacked):
+    nodes = fitted(feature_models.export_regularised_trees).toPandas()
+    (x, y), column = stacked.training(), {name: place for place, name in enumerate(stacked_names(64))}
+    residual = y - y.mean()
+    assert nodes.groupby("tree").size().max() == 61 and nodes.path.str.len().max() > 5
+    assert sorted(set(nodes.tree)) == list(range(1, 101))
+    for _, tree in nodes.sort_values(["tree", "path"]).groupby("tree"):
+        posts, step = {"": np.ones(len(y), bool)}, np.zeros(len(y))
+        for node in tree.itertuples():
+            here = posts[node.path]
+            assert node.n_posts == here.sum() >= 20
+            assert node.value == pytest.approx(0.1 * residual[here].sum() / (node.n_posts + 10), abs=1e-9)
+            step[here] = node.value
+            if node.feature:
+                goes_left = x[:, column[node.feature]] <= node.threshold
+                posts |= {node.path + "L": here & goes_left, node.path + "R": here & ~goes_left}
+                sides = (posts[node.path + turn] for turn in ("", "L", "R"))
+                whole, left, right = (residual[side].sum() ** 2 / (side.sum() + 10) for side in sides)
+                assert 1 < node.gain == pytest.approx(left + right - whole)
+        residual -= step
+
+
+def test_contributions_add_up_to_the_prediction_and_follow_the_target_means(fitted, stacked):
+    rows = fitted(feature_models.explain_tree_predictions).toPandas().set_index("id")
+    rows = stacked.posts[stacked.is_test].join(rows)
+    contributions = np.stack(rows.contributions.tolist())
+    assert (rows.base_value + contributions.sum(axis=1)).to_numpy() == pytest.approx(rows.prediction_log, abs=1e-9)
+    assert rows.base_value.to_numpy() == pytest.approx(stacked.training()[1].mean(), abs=0.01)
+    assert error_against_constant(rows, rows.prediction_log, stacked) < 0.8
+    assert not contributions[:, np.ptp(stacked.training()[0], axis=0) == 0].any()
+    for place in (-2, -1):
+        assert rank_correlation(contributions[:, place], stacked.x[stacked.is_test, place]) > 0.5
+
+
+def test_new_posts_are_ranked_as_by_the_exact_elastic_net_and_quantiles_rise(fitted, data_dir, stacked):
+    rows = fitted(feature_models.score_new_posts_with_intervals).toPandas().set_index("id").sort_index()
+    new = run_sql(STACKED_NEW_POST_FEATURES, data_dir).to_pandas().set_index("id").sort_index()
+    assert rows.has_embedding.equals(new.has_embedding)
+    linear_output = np.stack(new.features.tolist()) @ brute_force.elastic_net(*stacked.training(), 0.01, 0.09)[0]
+    quantiles = np.log1p(rows.filter(like="alpha"))
+    assert rank_correlation(rows.prediction_log, linear_output) > 0.7
+    assert all(rank_correlation(quantiles[name], linear_output) > 0.6 for name in quantiles)
+    assert rows.prediction_log.mean() == pytest.approx(stacked.training()[1].mean(), abs=0.4)
+    assert quantiles.mean().diff()[1:].between(0.4, 1.3).all()
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_drift_is_close_to_the_exact_distance(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    old, _ = brute_force.stacked_matrix(folder).training()
+    new = np.stack(run_sql(STACKED_NEW_POST_FEATURES, folder)["features"].to_pylist())
+    found = feature_models.feature_drift_new_posts(spark, folder).orderBy("feature_index").collect()
+    for row, name, before, after in zip(found, stacked_names(64), old.T, new.T, strict=True):
+        shares = [np.searchsorted(np.sort(side), [*before, *after], "right") / len(side) for side in (before, after)]
+        assert (row.feature, row.n_train, row.n_new) == (name, len(before), len(after))
+        assert (row.mean_train, row.mean_new) == pytest.approx((before.mean(), after.mean()))
+        assert row.distance == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.002)
+
+
+def test_drift_without_new_posts_is_unknown(spark):
+    rows = spark.createDataFrame([([1.0],)], "features array<double>")
+    assert feature_drift(rows, rows.limit(0), ["only"]).collect() == [("only", 0, 1, 0, 1.0, None, None)]
+
+
+def test_ensemble_is_the_mean_of_its_members(fitted, stacked, exact_net, exact_baseline):
+    rows = held_out(fitted(feature_models.train_ensemble), stacked)
     assert rows.prediction.to_numpy() == pytest.approx(rows.filter(like="prediction_").mean(axis=1))
+    assert np.abs(np.log1p(rows.prediction_baseline) - exact_baseline).max() < 0.03
     assert np.abs(np.log1p(rows.prediction_embed) - exact_net).max() < 0.005
     assert error_against_constant(rows, np.log1p(rows.prediction_gbdt), stacked) < 0.8
 
 
-def test_hashed_trees_rank_the_test_posts(spark, data_dir):
-    result = feature_models.train_hashed_gbt(spark, data_dir)
+def test_hashed_trees_rank_the_test_posts(fitted, data_dir):
+    result = fitted(feature_models.train_hashed_gbt)
     test_posts = f"select id, ups as label from ({HASH_SPLIT}) join posts using (id) where is_test and ups is not null"
     assert_matches_sql(result.drop("prediction"), test_posts, data_dir)
     assert result.drop("id").toPandas().rank().corr().label.prediction > 0.2
@@ -136,8 +231,8 @@ def test_embedding_chain_reports_errors_by_subreddit(spark, data_dir, stacked, e
     assert table[expected.columns].to_numpy() == pytest.approx(expected.to_numpy(), rel=0.01)
 
 
-def test_tree_chain_reports_coverage_by_month(spark, data_dir, stacked):
-    result = chains.end_to_end_gbdt(spark, data_dir)
+def test_tree_chain_reports_coverage_by_month(fitted, data_dir, stacked):
+    result = fitted(chains.end_to_end_gbdt)
     months = f"""select strftime({CREATED}, '%Y-%m') as month, count(*) as n, avg(ups) as mean_ups
         from {SPLIT} where is_test and month is not null group by all"""
     assert_matches_sql(result.select("month", "n", "mean_ups"), months, data_dir)

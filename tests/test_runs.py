@@ -1,6 +1,7 @@
 """What the training, evaluation and report jobs leave behind, and what they do when something is missing."""
 
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,13 +16,15 @@ from postsignal.operators.runs import NoFinishedRun
 from postsignal.plans import evaluation, training
 from postsignal.plans.chain import run_chain
 from postsignal.plans.hashed import preprocess_hashed, train_hashed
-from postsignal.plans.model_input import Split, feature_table, find_embeddings
+from postsignal.plans.model_input import FeaturesUnavailable, Split, feature_table, find_embeddings
+from postsignal.plans.scoring import FeatureScorer
 from postsignal.plans.workspace import latest_archived_run
 from postsignal.queries import runs, streams, text_models
+from postsignal.queries.embeddings_sql import STACKED_NEW_POST_FEATURES
 from postsignal.queries.inputs import cleaned_posts, raw_posts, stored_embeddings
 from postsignal.settings import LinearSettings, Settings, SplitSettings, TreeSettings, override
-from postsignal.sources.tables import table_path
-from tests.compare import assert_matches_sql, assert_same_rows
+from postsignal.sources.tables import read_table, table_path
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_tables import NOON, STOP_WORDS, write_odd_tables
 from tests.stated_queries import STATEMENTS
 
@@ -96,6 +99,22 @@ def test_saved_trees_predict_the_same_and_quantiles_pair_inward(spark, workspace
     assert_same_rows(reloaded, run.predictions.withColumnRenamed("prediction", "mean").select(reloaded.columns))
 
 
+def test_new_posts_are_scored_from_a_copy_of_the_run_folder(spark, workspace, odd_dir, posts, embeddings, tmp_path):
+    new, new_embeddings = (read_table(spark, odd_dir, name) for name in ("new_posts", "new_post_embeddings"))
+    run = training.train_gbdt(workspace, posts, embeddings, QUICK)
+    scorer = FeatureScorer.from_run(spark, shutil.copytree(workspace.run_folder(run.record.run_id), f"{tmp_path}/copy"))
+    unsaved = training.fit_trees(feature_table(posts, Split.of(posts, QUICK), embeddings, 64), FEW_TREES, QUICK, [0.9])
+    rows = spark.createDataFrame(run_sql(STACKED_NEW_POST_FEATURES, odd_dir))
+    expected = rows.withColumn("out", unsaved.models["model"].outputs(spark, F.col("features"))).selectExpr(
+        "id", "has_embedding", "features[78]", "features[79]", "out.mean", "expm1(out.prediction_alpha_0p90)"
+    )
+    scored = scorer.score(new, new_embeddings).drop("prediction", "prediction_alpha_0p10", "prediction_alpha_0p50")
+    assert_same_rows(scored, expected)
+    for unfit in (None, new_embeddings.where("size(embedding) = 32")):
+        with pytest.raises(FeaturesUnavailable):
+            scorer.score(new, unfit)
+
+
 def test_saved_elastic_net_predicts_the_same(spark, workspace, posts, embeddings):
     run = training.train_embedding_model(workspace, posts, embeddings, STOP_WORDS)
     model = LinearModel.load(spark, f"{workspace.run_folder(run.record.run_id)}/model")

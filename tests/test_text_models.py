@@ -91,6 +91,10 @@ def test_baseline_predicts_as_the_exact_one(spark, request, tables):
     assert_outputs(text_models.train_baseline(spark, folder), expected, 0.03)
 
 
+def test_baseline_on_a_wide_vocabulary_predicts_as_the_exact_one(spark, data_dir, exact_baseline):
+    assert_outputs(text_models.train_baseline(spark, data_dir), exact_baseline, 0.03)
+
+
 def test_refit_scores_new_posts_as_the_exact_model(spark, data_dir):
     split = f"""(select id, body, ups, false as is_test from {CLEANED_POSTS} where ups >= 0
         union all select id, body, 0, true from {CLEANED_NEW_POSTS})"""
