@@ -49,7 +49,7 @@ def test_forty_trees_are_those_of_textbook_boosting(spark, grid, sparse):
 
 
 def test_leaves_are_split_in_the_order_of_their_penalised_gains_at_any_depth(spark, grid):
-    settings = TreeSettings(4, 0.6, 14, None, min_leaf_rows=5, leaf_penalty=10, min_gain=8, feature_share=1.0)
+    settings = TreeSettings(4, 0.6, 14, None, min_leaf_rows=5, leaf_penalty=10, min_gain=4, feature_share=1.0)
     rows = as_rows(spark, *grid)
     model = fit_mean(rows, settings)
     predictions, gains = brute_force.boost_leaf_by_leaf(*grid, settings)
