@@ -18,6 +18,7 @@ MAX_RULES = 2000
 COUNTRY_SUFFIX = r"\.(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}\z"
 
 IP_ADDRESS = r"^(\[.*\]|\d+(\.\d+){3})\z"
+ADDRESS_SUFFIX = "#address"
 
 
 class Rule(NamedTuple):
@@ -45,7 +46,7 @@ def host_name(host: Column) -> Column:
 
 
 def domain_and_suffix(name: Column, public_suffixes: Collection[str] = ()) -> tuple[Column, Column]:
-    """The registered domain and the public suffix of a host name. An IP address is its own domain, with suffix "".
+    """The registered domain and the public suffix of a host name. An IP address is its own domain.
 
     The suffix is the longest of ``public_suffixes`` that fits, or else a country's second level or the last label.
     """
@@ -60,7 +61,7 @@ def domain_and_suffix(name: Column, public_suffixes: Collection[str] = ()) -> tu
             chosen = F.when(fits, F.substring_index(name, ".", -n_labels - more)).otherwise(chosen)
         return chosen
 
-    return F.when(is_address, name).otherwise(labels(1)), F.when(is_address, "").otherwise(labels(0))
+    return F.when(is_address, name).otherwise(labels(1)), F.when(is_address, ADDRESS_SUFFIX).otherwise(labels(0))
 
 
 def longest_rule(host: Column, path: Column, rules: Iterable[Rule]) -> Column:

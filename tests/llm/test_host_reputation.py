@@ -46,8 +46,8 @@ def test_registered_domains_and_suffixes(spark):
         "me:pw@www.shop.test.:8080": ("shop.test", "test"),
         "a.b.shop.co.uk": ("shop.co.uk", "co.uk"),
         "www.otter.pages.test": ("otter.pages.test", "pages.test"),
-        "192.0.2.1:80": ("192.0.2.1", ""),
-        "[2001:db8::1]": ("[2001:db8::1]", ""),
+        "192.0.2.1:80": ("192.0.2.1", "#address"),
+        "[2001:db8::1]": ("[2001:db8::1]", "#address"),
         "localhost": ("localhost", "localhost"),
     }
     hosts = spark.createDataFrame([(host,) for host in expected], "host string")
