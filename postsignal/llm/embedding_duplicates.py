@@ -1,8 +1,8 @@
 """Groups of near-duplicate embeddings, found by multiprobe cross-polytope hashing and verified by exact cosines.
 
-Equal vectors collapse first. The rest meet in their buckets, and a crowded bucket is cut into tiles of bounded size.
-A tile reports each vector's number of links and a forest that connects them, so a group of near copies is counted
-exactly without listing its pairs.
+Equal vectors collapse first, and the tight core of a crowded bucket is counted as a clique. All other pairs meet in
+their buckets, which are cut into tiles of bounded size. A tile reports each vector's number of links and a forest
+that connects them, so links are counted exactly without listing them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsignal.llm.cliques import find_cliques
 from postsignal.llm.components import connected_components, smallest_connected, with_component
 from postsignal.llm.cross_polytope import CrossPolytopeHash
 from postsignal.llm.groups import Tile, deal_into_tiles, map_tiles, one_per_id, with_group_totals
@@ -92,12 +93,20 @@ def _hashed(rows: DataFrame, method: CrossPolytopeHash) -> DataFrame:
 
 
 def _compare_in_buckets(originals: DataFrame, min_cosine: float) -> DataFrame:
-    """For each tile and linked vector ``left``: its ``n_links`` there, and a connected vector ``right``."""
-    members = originals.drop("digest", "original").select("*", F.posexplode("buckets").alias("rank", "bucket"))
+    """For each clique or tile and linked vector ``left``: its ``n_links`` there, and a connected vector ``right``."""
+    block = BLOCK_VECTORS.of(originals.sparkSession)
+    cliques = find_cliques(originals, min_cosine, block)
+    vectors = originals.drop("digest", "original").join(cliques.drop("n_links"), "vec_id", "left")
+    members = vectors.select("*", F.posexplode("buckets").alias("rank", "bucket"))
     members = members.withColumn("earlier", F.slice("buckets", 1, "rank")).drop("buckets", "rank")
-    tiled = deal_into_tiles(members, "vec_id", F.lit(1), F.lit(False), BLOCK_VECTORS.of(originals.sparkSession))
+
+    sizes = members.dropna(subset="clique").groupBy("bucket", "clique").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "clique"))["clique"].alias("largest"))
+    members = Lookup(keep(largest, "cliques"), "bucket").attach(members)
+    members = members.withColumn("clique", F.coalesce("clique", "vec_id"))
+    tiled = deal_into_tiles(members, "vec_id", F.lit(1), F.col("clique").eqNullSafe(F.col("largest")), block)
     reports = map_tiles(tiled, partial(_link_tiles, min_cosine), "left bigint, right bigint, n_links bigint")
-    return keep(reports, "links")
+    return keep(reports.union(cliques), "links")
 
 
 def _met_earlier(earlier: pa.ListArray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -112,7 +121,7 @@ def _met_earlier(earlier: pa.ListArray, one: np.ndarray, other: np.ndarray) -> n
 
 
 def _link_tiles(min_cosine: float, batch: pa.RecordBatch, tiles: Iterable[Tile]) -> Batches:
-    ids, n_copies = batch["vec_id"].to_numpy(), batch["n_copies"].to_numpy()
+    ids, n_copies, cliques = (batch[name].to_numpy() for name in ("vec_id", "n_copies", "clique"))
     values, offsets = batch["embedding"].flatten().to_numpy(), offsets_of(batch["embedding"].value_lengths())
     n_links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for low, high in tiles:
@@ -120,7 +129,7 @@ def _link_tiles(min_cosine: float, batch: pa.RecordBatch, tiles: Iterable[Tile])
         vectors, shift = _unit_rows(values[offsets[tile.start] : offsets[tile.stop]], size), high.start - low.start
         one, other = np.nonzero(vectors[: low.stop - low.start] @ vectors[shift:].T >= min_cosine)
         other += shift
-        if not (is_pair := one < other).any():
+        if not (is_pair := (one < other) & (cliques[tile][one] != cliques[tile][other])).any():
             continue
         one, other = one[is_pair], other[is_pair]
         is_new = ~_met_earlier(batch["earlier"][tile], one, other)

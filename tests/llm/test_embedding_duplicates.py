@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from postsignal.llm.cliques import find_cliques
 from postsignal.llm.cross_polytope import CrossPolytopeHash, hadamard_transform
 from postsignal.llm.embedding_duplicates import BLOCK_VECTORS, embedding_duplicate_groups
 from postsignal.session import session_defaults
@@ -52,6 +53,18 @@ def test_every_close_pair_that_shares_a_bucket_is_counted_once(spark, request, b
     assert (kept == (component == np.arange(len(unit)))).all()
 
 
+def test_most_of_a_tight_group_is_a_clique_of_true_links(spark):
+    vectors = clustered_vectors()[0][:250].astype(float)
+    rows = list(zip(range(250), vectors.tolist(), CrossPolytopeHash().buckets(vectors).tolist(), [1] * 250))
+    schema = "vec_id bigint, embedding array<double>, buckets array<bigint>, n_copies bigint"
+    found = find_cliques(table(spark, rows, schema), 0.93, crowd=50).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row in found:
+        others = [other.vec_id for other in found if other.clique == row.clique and other != row]
+        assert row.n_links == len(others) and (unit[others] @ unit[row.vec_id] >= 0.93).all()
+    assert max(row.n_links for row in found) > 130
+
+
 def test_odd_rows(spark):
     vector, nan, inf = [1.0, 2.0, 3.0], float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 3.0], [1.0, nan, 3.0], [1.0, inf, 3.0]]
