@@ -67,13 +67,15 @@ class Histogram(NamedTuple):
         first, entries = block.first[bounds] - block.first[columns.start], slice(*rows.starts[bounds][[0, -1]])
         width = first[-1] + 1
         if rows.rows is None:
-            cells = first[:-1, None] + slots * width
-            cells, pulls, default = cells.ravel(), np.tile(pull, len(columns)), None
+            row = np.flatnonzero(slots < n_nodes)
+            ranks = rows.values[entries].reshape(len(columns), rows.n_rows).take(row, axis=1).ravel()
+            cells = (first[:-1, None] + slots[row] * width).ravel()
+            pulls, default = np.tile(pull[row], len(columns)), None
         else:
-            row = rows.rows[entries].astype(np.intp)
+            row, ranks = rows.rows[entries].astype(np.intp), rows.values[entries]
             cells = np.repeat(first[:-1], np.diff(rows.starts[bounds])) + (slots * width)[row]
             pulls, default = pull[row], rows.default[group]
-        cells += rows.values[entries]
+        cells += ranks
         sums = np.empty((2, n_nodes, width))
         for total, of_entry, of_row in zip(sums, (None, pulls), (None, pull)):
             total[:] = np.bincount(cells, of_entry, (n_nodes + 1) * width).reshape(-1, width)[:n_nodes]
@@ -83,6 +85,11 @@ class Histogram(NamedTuple):
     def __add__(self, other: Histogram) -> Histogram:
         return self._replace(sums=self.sums + other.sums)
 
+    def __reduce__(self) -> tuple:
+        """Only the occupied cells are shuffled. With sparse features, those are few."""
+        occupied = self.sums[0] > 0
+        return _unpack_histogram, (self[:-1], self.sums.shape, np.packbits(occupied), self.sums[:, occupied])
+
     def best_splits(self, settings: TreeSettings, tree_number: int) -> list[BestSplit]:
         """Of equal gains the first column and bin wins. A node that no split qualifies for has a gain of 0."""
         left, whole = self.sums.copy(), self.sums[..., -1:]
@@ -111,6 +118,12 @@ class Histogram(NamedTuple):
         return shuffled[self.first_column :][: len(self.first) - 1] < n_drawn
 
 
+def _unpack_histogram(layout: tuple, shape: tuple[int, ...], occupied: np.ndarray, cells: np.ndarray) -> Histogram:
+    sums = np.zeros(shape)
+    sums[:, np.unpackbits(occupied, count=sums[0].size).view(bool).reshape(shape[1:])] = cells
+    return Histogram(*layout, sums)
+
+
 Sums = Histogram | ResidualCounts
 Finding = list[BestSplit] | np.ndarray
 # The model, the group of columns, and the part of the rows.
