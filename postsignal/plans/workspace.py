@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -153,7 +154,10 @@ class Workspace:
         records = self._trained()
         listed = [(each.run_id, each.model_type, datetime.fromisoformat(each.finished_at)) for each in records]
         runs = self.spark.createDataFrame(listed, "run_id string, model_type string, finished_at timestamp")
-        predictions = (self.open_run(record).predictions for record in records)
+        paths = defaultdict(list)
+        for table in (record.tables["predictions"] for record in records):
+            paths[table["schema"]].append(table["path"])
+        predictions = (self.spark.read.schema(schema).parquet(*alike) for schema, alike in paths.items())
         return runs, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), predictions)
 
     def _trained(self, *model_types: str) -> list[RunRecord]:
