@@ -45,7 +45,7 @@ def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, windo
     context = docs.sparkSession.sparkContext
     stored_type = np.min_scalar_type(max(tokenizer.n_ids - 1, end_id)).newbyteorder("<")
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    tokenise = partial(_tokenise, context.broadcast(tokenizer), end_id, stored_type)
+    tokenise = partial(_tokenise, context.broadcast(TextEncoder(tokenizer)), end_id, stored_type)
     tokenised = keep(map_batches(texts, tokenise, TOKENISED), "tokens")
     # One number per partition.
     totals = tokenised.groupBy("part").agg(F.sum("doc_tokens").alias("tokens")).toArrow()
@@ -74,10 +74,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Da
     )
 
 
-def _tokenise(tokenizer: Broadcast[TokenizerFile], end_id: int, stored_type: np.dtype, batches: Batches) -> Batches:
-    encoder, position = TextEncoder(tokenizer.value), 0
+def _tokenise(encoder: Broadcast[TextEncoder], end_id: int, stored_type: np.dtype, batches: Batches) -> Batches:
+    """A worker keeps a broadcast value between its tasks, and so the words that the encoder has seen."""
+    position = 0
     for piece in in_pieces(batches, PIECE_BYTES):
-        ids, offsets = encoder.encode(piece["text"])
+        ids, offsets = encoder.value.encode(piece["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         columns = {
             "doc_id": piece["doc_id"],

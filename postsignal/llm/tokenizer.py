@@ -18,8 +18,10 @@ from postsignal.llm.tasks import as_binary, from_binary, offsets_of
 # Bounds what is broadcast.
 MAX_TOKENIZER_BYTES = 64 << 20
 # The library holds about a hundred bytes per token while it encodes, so it is given little text at a time.
-CHARACTERS_PER_CALL = 1 << 17
-CACHED_WORDS = 500_000
+# Each text counts for some characters more than it has.
+CHARACTERS_PER_CALL = 1 << 16
+CHARACTERS_PER_TEXT = 100
+WORD_CACHE_BYTES = 64 << 20
 
 SPACING_PROBE = " It's 42\tcafés,\n\n(so)  far… "
 
@@ -68,7 +70,7 @@ class TokenizerFile:
 
     def encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, with no special tokens added, and the offsets of the texts."""
-        turns = np.cumsum([len(text) + 16 for text in texts], dtype=np.int64) // CHARACTERS_PER_CALL
+        turns = np.cumsum(np.fromiter(map(len, texts), np.int64) + CHARACTERS_PER_TEXT) // CHARACTERS_PER_CALL
         starts = np.flatnonzero(np.diff(turns, prepend=-1)).tolist()
         ids, lengths = [np.zeros(0, "<u4")], []
         for start, end in zip(starts, [*starts[1:], len(texts)]):
@@ -82,11 +84,11 @@ class TokenizerFile:
 
 
 class TextEncoder:
-    """Encodes the batches of one task, and remembers a bounded number of words between them."""
+    """Encodes batches of texts, and remembers the ids of a bounded number of words between them."""
 
     def __init__(self, tokenizer: TokenizerFile):
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
+        self.known = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As ``encode_each``. A null text counts as empty."""
@@ -94,13 +96,19 @@ class TextEncoder:
         if not self.tokenizer.ignores_spacing:
             return self.tokenizer.encode_each(texts.to_pylist())
         split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, word_offsets = from_binary(self._ids_of(words.dictionary.to_pylist()).take(words.indices), "<u4")
+        words = split.flatten().cast(pa.large_string()).dictionary_encode()
+        ids, word_offsets = from_binary(self._ids_of(words.dictionary).take(words.indices), "<u4")
         return ids, word_offsets[split.offsets]
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, as_binary(*self.tokenizer.encode_each(new)).to_pylist()))
-        return pa.array(list(map(self.known.get, words)), pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        # The words seen first are mostly the frequent ones, so those stay when the cache is full.
+        known = self.known if self.known.nbytes < WORD_CACHE_BYTES else self.known[: len(self.known) // 2]
+        # Only the few words of the batch are put in a hash table.
+        asked_as = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+        rows, hits = np.full(len(words), -1), np.flatnonzero(asked_as >= 0)
+        rows[asked_as[hits]] = hits
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(known) + np.arange(len(new))
+        ids = as_binary(*self.tokenizer.encode_each(new.to_pylist()))
+        self.known = pa.concat_batches([known, pa.record_batch([new, ids], known.schema)])
+        return self.known["ids"].take(rows)
