@@ -1,6 +1,6 @@
 """Connected components by partition-aware star contraction (Kim, Han and Park, "UniCon", 2022).
 
-Nodes are hashed to shards. In each round, a task takes the links that touch its shard and replaces them by a forest
+Nodes are hashed to shards. In each pass, a task takes the links that touch its shard and replaces them by a forest
 of depth two: a node points to the smallest connected node of its own shard, and that one to the smallest of all. So
 a huge component is spread over all shards, and never gathers around one node.
 """
@@ -70,7 +70,7 @@ def connected_components(links: DataFrame, links_per_shard: int = LINKS_PER_SHAR
         shards = rows.select("shard", "left", "right")
         return keep(map_groups(shards, "shard", partial(_contract, n_shards), FOREST), "components")
 
-    # The first round deals links, not nodes, so that a node with very many links is shared by all tasks.
+    # The first pass deals links, not nodes, so that a node with very many links is shared by all tasks.
     forest = contracted(links.withColumn("shard", F.pmod(F.xxhash64("left", "right"), F.lit(n_shards))))
     while True:
         forest = contracted(forest)

@@ -12,7 +12,7 @@ import numpy as np
 
 from postsignal.llm.words import mix
 
-ROTATION_ROUNDS = 3
+TRANSFORMS_PER_ROTATION = 3
 # Shorter vectors are padded: sign flips and Hadamard transforms give too few different rotations of a small space.
 LEAST_WIDTH = 16
 
@@ -45,7 +45,7 @@ class CrossPolytopeHash:
         width = max(1 << (vectors.shape[1] - 1).bit_length(), LEAST_WIDTH)
         columns = np.pad(vectors.T, ((0, width - vectors.shape[1]), (0, 0)))
         random = np.random.default_rng([self.seed, table, polytope])
-        for signs in random.choice([-1.0, 1.0], (ROTATION_ROUNDS, width, 1)):
+        for signs in random.choice([-1.0, 1.0], (TRANSFORMS_PER_ROTATION, width, 1)):
             columns = hadamard_transform(columns * signs)
         return columns.T
 

@@ -37,6 +37,7 @@ from postsignal.sources import files
 # A context is split if it would fill more than one part in so many of a shard. That also bounds their number.
 HOT_CONTEXTS_PER_SHARD = 4
 QUESTION_BYTES_AT_ONCE = 4 << 20
+SIEVE_MASK = (1 << 20) - 1
 
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -60,7 +61,8 @@ class HotContexts(NamedTuple):
     def find(self, contexts: Grams) -> tuple[np.ndarray, np.ndarray]:
         """The rows that are hot, and their places here."""
         hashes = _hash_contexts(contexts)
-        rows = np.flatnonzero(np.isin(hashes & 0xFFFFF, self.hashes & 0xFFFFF, kind="table"))
+        # A sieve on the low bits spares most rows the binary search.
+        rows = np.flatnonzero(np.isin(hashes & SIEVE_MASK, self.hashes & SIEVE_MASK, kind="table"))
         places = np.searchsorted(self.hashes, hashes[rows])
         is_hot = self.hashes.take(places, mode="clip") == hashes[rows]
         return rows[is_hot], places[is_hot]

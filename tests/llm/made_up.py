@@ -47,8 +47,9 @@ def words_of(text: str | None) -> list[str]:
 
 def edit_distance(first: Sequence, second: Sequence) -> int:
     row, steps = np.arange(len(second) + 1), np.arange(len(second) + 1)
+    others = np.array(list(map(hash, second)))
     for item in first:
-        differs = np.array([item != other for other in second], int)
+        differs = others != hash(item)
         row = np.concatenate([[row[0] + 1], np.minimum(row[1:] + 1, row[:-1] + differs)])
         row = np.minimum.accumulate(row - steps) + steps
     return int(row[-1])

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from postsignal.llm.__main__ import main
 from postsignal.llm.scratch import keep
 from postsignal.llm.tables import CORPUS_TABLES, read_corpus_table
 from tests.llm.made_up import table
@@ -46,3 +47,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_dir, clean_docu
 
 def test_empty_table(spark, small_dir):
     assert apply_stages(spark, table(spark, [], CORPUS_TABLES["documents"]), small_dir) == [[]] * 5
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["document-quality", small_dir, str(tmp_path / "scores")])
+    n_docs = read_corpus_table(spark, small_dir, "documents").count()
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == n_docs
