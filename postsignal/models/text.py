@@ -7,16 +7,18 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsignal.models.broadcast_fit import fit_by_broadcast
 from postsignal.models.chunked_fit import fit_in_chunks
 from postsignal.models.searches import Problem
-from postsignal.operators.batches import element_of
+from postsignal.operators.batches import as_lists, element_of
 from postsignal.operators.sizing import MAX_SOLVER_FEATURES
 from postsignal.operators.terms import CharTerms, WordTerms, feature_name
 from postsignal.operators.tfidf import TfidfBundle, Vocabulary, Weights
+from postsignal.session import checkpoint
 from postsignal.settings import LinearSettings, VocabularySettings
 from postsignal.sources import files
 
@@ -99,12 +101,35 @@ def fit_text_models(
     return models
 
 
+def predict_side_by_side(models: Sequence[TextModel], posts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` and the array ``outputs`` of models on the same vocabularies. Posts are weighed once."""
+    intercepts, merged = np.array([model.intercept for model in models]), []
+    for alike in zip(*(model.bundle for model in models)):
+        tables = (each.table.withColumn("model", F.lit(number)) for number, each in enumerate(alike))
+        in_order = F.sort_array(F.collect_list(F.struct("model", "coefficient")))["coefficient"].alias("coefficient")
+        table = reduce(DataFrame.union, tables).groupBy("term", "idf", "max_abs").agg(in_order)
+        merged.append(Vocabulary(alike[0].terms, checkpoint(table)))
+
+    def predict(blocks: list[Weights], n_posts: int) -> list[pa.Array]:
+        outputs = np.tile(intercepts, (n_posts, 1))
+        for block in blocks:
+            coefficients = block.column("coefficient").flatten().to_numpy().reshape(-1, len(intercepts))
+            np.add.at(outputs, block.row, coefficients * _scaled(block)[:, None])
+        return [as_lists(outputs.ravel(), np.repeat(np.arange(n_posts), len(intercepts)), n_posts)]
+
+    return TfidfBundle(merged).derive(posts, keep, predict, {"outputs": "array<double>"})
+
+
 def _saved_form(bundle: TfidfBundle, tables: list[DataFrame]) -> TfidfBundle:
     """``tables`` hold each term's ``coefficient`` and its ``largest`` training weight without the idf."""
     saved = (table.selectExpr("term", "idf", "idf * largest as max_abs", "coefficient") for table in tables)
     return TfidfBundle([each.with_table(table) for each, table in zip(bundle, saved)])
 
 
-def _contributions(block: Weights) -> np.ndarray:
+def _scaled(block: Weights) -> np.ndarray:
     max_abs = block.column("max_abs").to_numpy()
-    return block.column("coefficient").to_numpy() * block.weight / np.where(max_abs == 0, 1.0, max_abs)
+    return block.weight / np.where(max_abs == 0, 1.0, max_abs)
+
+
+def _contributions(block: Weights) -> np.ndarray:
+    return block.column("coefficient").to_numpy() * _scaled(block)

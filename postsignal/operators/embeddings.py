@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsignal.functions.arrays import euclidean_norm, is_usable_vector, unit_length
 from postsignal.functions.text import tokens
+from postsignal.operators.batches import Batches, as_lists, in_pieces, map_batches, owners
 from postsignal.operators.lookup import Lookup
 from postsignal.operators.meta_features import META_FEATURES
+from postsignal.operators.terms import Occurrences, TermTable
 
 
 def most_common_size(embeddings: DataFrame) -> int:
@@ -40,17 +44,38 @@ def checked_embeddings(posts: DataFrame, embeddings: DataFrame, size: int) -> Da
 def mean_pooled(posts: DataFrame, token_vectors: DataFrame, size: int) -> DataFrame:
     """Embed cleaned posts as the mean vector of their ``n_known`` tokens; null if none is known.
 
-    With a broadcast token table, a post's vectors are added up before anything is shuffled.
+    With a token table small enough to broadcast, nothing is shuffled.
     """
     vectors = Lookup(token_vectors.where(is_usable_vector(F.col("vector"), size)), "token")
     # Sorted tokens are added in the same order whatever the order of the words.
-    occurrences = posts.select("id", F.explode_outer(F.sort_array(tokens(F.col("body")))).alias("token"))
-    sums = F.expr(f"array({', '.join(f'sum(vector[{i}])' for i in range(size))})")
-    pooled = vectors.attach(occurrences).groupBy("id").agg(F.count("vector").alias("n"), sums.alias("sums"))
+    tokenised = posts.select("id", F.sort_array(tokens(F.col("body"))).alias("tokens"))
+    if vectors.is_small:
+        pooled = _sum_in_place(tokenised, vectors.table, size)
+    else:
+        occurrences = tokenised.select("id", F.explode_outer("tokens").alias("token"))
+        sums = F.expr(f"array({', '.join(f'sum(vector[{i}])' for i in range(size))})")
+        pooled = vectors.attach(occurrences).groupBy("id").agg(F.count("vector").alias("n"), sums.alias("sums"))
     mean = F.when(F.col("n") > 0, F.transform("sums", lambda value: value / F.col("n")))
     return pooled.select("id", F.col("n").cast("int").alias("n_known"), mean.alias("embedding"))
 
 
+def _sum_in_place(tokenised: DataFrame, token_vectors: DataFrame, size: int) -> DataFrame:
+    table = token_vectors.select(F.col("token").alias("term"), "vector").toArrow()
+    by_element = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size).T.copy()
+    shared = tokenised.sparkSession.sparkContext.broadcast((TermTable(table.select(["term"])), by_element))
+
+    def add_up(batches: Batches) -> Batches:
+        known, elements = shared.value
+        for batch in in_pieces(batches):
+            words = batch["tokens"]
+            _, row, token = Occurrences.of(words.flatten(), owners(words.value_lengths())).among(known)
+            sums = np.array([np.bincount(row, values.take(token), len(words)) for values in elements], np.float64)
+            lists = as_lists(sums.T.ravel(), np.repeat(np.arange(len(words)), size), len(words))
+            yield pa.record_batch({"id": batch["id"], "n": np.bincount(row, minlength=len(words)), "sums": lists})
+
+    return map_batches(tokenised, add_up, "id string, n bigint, sums array<double>")
+
+
 def stacked_names(embedding_size: int) -> list[str]:
     """The names of the elements of ``features``; an ``embedding_size`` of 0 stands for no embeddings."""
     return [f"embed_{i}" for i in range(embedding_size)] + [f"meta_{name}" for name in META_FEATURES]

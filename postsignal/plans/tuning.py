@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsignal.functions.numbers import from_target, to_target
 from postsignal.models.boosting import BoostedTrees
 from postsignal.models.losses import SquaredError
 from postsignal.models.searches import Problem
-from postsignal.models.text import TextModel, fit_text_models
+from postsignal.models.text import fit_text_models, predict_side_by_side
 from postsignal.operators.ranking import exact_median
 from postsignal.plans.model_input import FeatureTable, Split
 from postsignal.plans.training import MEAN
-from postsignal.session import concurrently, spill
+from postsignal.session import spill
 from postsignal.settings import Settings, TreeSettings
 
 TARGETS = {True: "log_label", False: "raw_label"}
@@ -36,16 +35,16 @@ def sweep_ridge(split: Split, stop_words: Sequence[str], alphas: Sequence[float]
     problems = [Problem(TARGETS[log1p], replace(ridge, alpha=alpha)) for alpha, log1p in choices]
     models = fit_text_models(split.training.withColumns(labels), stop_words, settings.vocabulary, problems)
 
-    def test_errors(model: TextModel, alpha: float, log1p: bool) -> DataFrame:
-        return model.predict(split.test, ["ups"]).select(
+    def test_error(output: Column, alpha: float, log1p: bool) -> Column:
+        return F.struct(
             F.lit(float(alpha)).alias("alpha"),
             F.lit(log1p).alias("log1p_target"),
-            (to_target(F.col("ups"), log1p) - F.col("output")).alias("target_error"),
-            F.abs(F.col("ups") - from_target(F.col("output"), log1p)).alias("abs_error"),
+            (to_target(F.col("ups"), log1p) - output).alias("target_error"),
+            F.abs(F.col("ups") - from_target(output, log1p)).alias("abs_error"),
         )
 
-    tests = (partial(test_errors, model, *choice) for model, choice in zip(models, choices))
-    errors = spill(reduce(DataFrame.union, concurrently(split.rows.sparkSession, *tests)), "sweep")
+    of_post = F.array(*(test_error(F.col("outputs")[number], *choice) for number, choice in enumerate(choices)))
+    errors = spill(predict_side_by_side(models, split.test, ["ups"]).select(F.inline(of_post)), "sweep")
     keys = ["alpha", "log1p_target"]
     best_first = Window.partitionBy("log1p_target").orderBy("target_rmse", F.desc("alpha"))
     return (

@@ -1,14 +1,18 @@
 """Held-out accuracy of the models on embeddings, meta features and hashed features."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark import inheritable_thread_target
+from pyspark.sql import functions as F
 
-from postsignal.models import linear
+from postsignal.models import boosting, linear
+from postsignal.models.boosting_fit import fit_trees
 from postsignal.operators.drift import feature_drift
 from postsignal.operators.embeddings import stacked_names
 from postsignal.operators.intervals import quantile_column
@@ -49,7 +53,18 @@ def fitted(spark, data_dir):
         feature_models.explain_tree_predictions,
         chains.end_to_end_gbdt,
     ]
-    with ThreadPoolExecutor(len(queries)) as pool:
+    locks, models = defaultdict(Lock), {}
+
+    def fit_once(rows, goals, settings):
+        """Several queries ask for the same models on the same rows."""
+        request = rows.agg(F.bit_xor(F.xxhash64("id", "label", "features"))).first(), tuple(goals), settings
+        with locks[request]:
+            if request not in models:
+                models[request] = fit_trees(rows, goals, settings)
+        return models[request]
+
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(len(queries)) as pool:
+        patched.setattr(boosting, "fit_trees", fit_once)
         started = {query: pool.submit(inheritable_thread_target(spark)(query), spark, data_dir) for query in queries}
     return lambda query: started[query].result()
 
