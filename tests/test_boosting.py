@@ -48,6 +48,21 @@ def test_forty_trees_are_those_of_textbook_boosting(spark, grid, sparse):
     assert predict(fit_mean(rows, settings), rows)["mean"].to_numpy() == pytest.approx(expected)
 
 
+def test_quantile_trees_split_best_on_the_signs_and_step_to_each_leafs_quantile(spark, grid):
+    (x, y), settings = grid, TreeSettings(learning_rate=0.3, max_depth=2, min_leaf_rows=15, feature_share=1.0)
+    model = BoostedTrees.fit(as_rows(spark, x, y), {"high": (Pinball(0.75), 6)}, settings).models["high"]
+    _, columns, trees = model.on_columns(pa.array(list(x)))
+    residual = y - np.quantile(y, 0.75, method="inverted_cdf")
+    for tree in trees:
+        pull, leaves = 0.75 - (residual <= 0), tree.leaves(columns)
+        stump = brute_force.boost(x, pull, n_trees=1, rate=1.0, depth=1, min_rows=15)
+        assert tree.splits[0].gain == pytest.approx(len(y) * stump.var())
+        for leaf in np.unique(leaves):
+            exact = np.quantile(residual[leaves == leaf], 0.75, method="inverted_cdf")
+            assert tree.values[leaf] == pytest.approx(0.3 * exact, rel=1e-3)
+        residual -= tree.outputs(columns)
+
+
 def test_leaves_are_split_in_the_order_of_their_penalised_gains_at_any_depth(spark, grid):
     settings = TreeSettings(4, 0.6, 14, None, min_leaf_rows=5, leaf_penalty=10, min_gain=4, feature_share=1.0)
     rows = as_rows(spark, *grid)
