@@ -27,12 +27,18 @@ def settle_worker() -> None:
     gc.freeze()
 
 
+def release_memory() -> None:
+    """Give back what Arrow's allocator keeps for reuse, which a worker would otherwise hold through later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
 
     def run(batches: Batches) -> Batches:
         settle_worker()
-        return function(batches)
+        yield from function(batches)
+        release_memory()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -45,7 +51,8 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[Batches], Batches]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settle_worker()
-        return (batch.cast(expected) for batch in function(batches))
+        yield from (batch.cast(expected) for batch in function(batches))
+        release_memory()
 
     ship_package(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(run, schema)
