@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsignal.llm.scratch import keep
 from postsignal.llm.tasks import as_rows, from_text, run_heads, run_sums, texts_of
 from postsignal.llm.words import Characters, Words, alphabet
 from postsignal.operators.batches import Batches, map_batches
@@ -149,7 +150,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.3,
     """
     statistics = from_text(docs.sparkSession, lambda texts: as_rows(document_statistics(texts)), "array<double>")
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
-    labelled = texts_of(docs).select("doc_id", statistics.alias("statistics")).join(known, "doc_id")
+    # Stored, because two Python steps in one stage would double the workers that stay on each executor.
+    labelled = keep(texts_of(docs).select("doc_id", statistics.alias("statistics")).join(known, "doc_id"), "statistics")
     totals = map_batches(labelled, _sum_moments, "cell bigint, total double").groupBy("cell").sum("total").collect()
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
     for cell, total in totals:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postsignal.operators.batches import in_pieces, settle_worker
+from postsignal.operators.batches import in_pieces, release_memory, settle_worker
 from postsignal.operators.sizing import spread
 from postsignal.session import ship_package
 
@@ -32,6 +32,7 @@ def from_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], dat
     @F.arrow_udf(data_type)
     def apply(texts: pa.Array) -> pa.Array:
         settle_worker()
+        release_memory()
         return pa.concat_arrays([function(piece["text"]) for piece in in_pieces([pa.record_batch({"text": texts})])])
 
     ship_package(spark)
