@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from postsignal.session import checkpoint
 
@@ -28,8 +28,8 @@ MAX_SOLVER_FEATURES = Limit("spark.postsignal.maxSolverFeatures", 1 << 23)
 CHUNK_BYTES = Limit("spark.postsignal.chunkBytes", 32 << 20)
 MAX_TASK_ROWS = Limit("spark.postsignal.maxBoostingTaskRows", 250_000)
 
-# How much larger than its compressed files a table is taken to be in memory.
-FILE_EXPANSION = 8
+# How much larger than its compressed files a table is taken to be in memory: as a rule, and at most.
+FILE_EXPANSION, MOST_FILE_EXPANSION = 8, 256
 MIN_TASK_BYTES = 96 << 10
 MAX_TASK_BYTES = 128 << 20
 
@@ -57,14 +57,17 @@ def reads_little(rows: DataFrame) -> bool:
     return input_bytes(rows) * FILE_EXPANSION < SMALL_TABLE_BYTES.of(rows.sparkSession)
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    return 8 + 8 * F.zeroifnull(F.array_size(value)) if isinstance(kind, ArrayType) else F.lit(8)
+
+
 def size_aggregates(table: DataFrame) -> list[Column]:
-    """``n_rows`` and ``n_bytes`` of a table of numbers, strings and arrays of numbers."""
-    row_bytes = F.lit(8 * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    """``n_rows`` and ``n_bytes`` of a table. The elements of arrays count as numbers."""
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
     return [F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")]
 
 
@@ -76,14 +79,25 @@ def measure(stored: DataFrame) -> Size:
 def check_size(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table and whether it is small enough to broadcast.
 
-    Unless its input is small already, it is computed once, kept and measured.
+    A written table is measured unless its files are tiny, since they may be compressed a hundredfold. Any other is
+    computed once, kept and measured, unless its input is small already.
     """
+    if _is_scan(table):
+        is_tiny = input_bytes(table) * MOST_FILE_EXPANSION < SMALL_TABLE_BYTES.of(table.sparkSession)
+        return table, is_tiny or measure(table).is_small
     if reads_little(table):
         return table, True
     stored = checkpoint(table)
     return stored, measure(stored).is_small
 
 
+def _is_scan(table: DataFrame) -> bool:
+    node = table._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return node.nodeName() == "LogicalRelation"
+
+
 def spread(rows: DataFrame, key: str = "id") -> DataFrame:
     """Share out an input of a few files among the cores before costly work on each row. ``key`` is unique.
 

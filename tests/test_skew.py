@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from postsignal.operators import ranking, splits, tfidf
 from postsignal.operators.lookup import Lookup
-from postsignal.operators.sizing import ROWS_PER_SALT
+from postsignal.operators.sizing import ROWS_PER_SALT, SMALL_TABLE_BYTES, reads_little
 from postsignal.operators.terms import CharTerms
 from postsignal.queries.inputs import raw_posts
-from postsignal.session import spill
+from postsignal.session import session_defaults, spill
 from postsignal.settings import SplitSettings
 from tests.compare import assert_same_rows
 
@@ -80,3 +80,10 @@ def test_split_without_two_strata(spark, scores, n_test):
     posts = spark.createDataFrame([(str(i), ups) for i, ups in enumerate(scores)], "id string, ups long")
     rows = splits.stratified_split(posts).collect()
     assert sum(row.is_test for row in rows) == n_test and not any(row.stratum for row in rows)
+
+
+def test_a_table_that_compresses_well_is_measured_before_a_broadcast(spark):
+    rows = spill(spark.range(20_000, numPartitions=1).selectExpr("id", "struct(repeat('x', 200)) as wide"), "wide")
+    with session_defaults(spark, {SMALL_TABLE_BYTES.setting: str(2 << 20)}):
+        assert reads_little(rows)
+        assert not Lookup(rows, "id").is_small and Lookup(rows.select("id"), "id").is_small
