@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import takewhile
+from functools import cached_property, partial
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsignal.llm.chat_template import ChatTemplate, Turn
-from postsignal.llm.tasks import arrow_schema, ranges
-from postsignal.llm.tokenizer import TokenizerFile
+from postsignal.llm.tasks import arrow_schema, offsets_of, ranges, run_heads
+from postsignal.llm.tokenizer import TextEncoder, TokenizerFile
 from postsignal.operators.batches import Batches, in_pieces, map_batches
 
 TREES = (
@@ -34,6 +34,8 @@ CONVERSATIONS = (
     "turns array<struct<role: string, text: string>>, loss_text string"
 )
 
+ENCODED_BYTES_AT_ONCE = 4 << 20
+
 Interval = tuple[int, int]
 
 
@@ -47,25 +49,41 @@ class ChatFormat:
     template: ChatTemplate
     tokenizer: TokenizerFile
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self.template, self.tokenizer)
+
+    @cached_property
+    def _encoder(self) -> TextEncoder:
+        return TextEncoder(self.tokenizer)
+
     def encode(self, turn: Turn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a turn, and which of them the loss covers."""
-        ids, offsets = self.tokenizer.encode_each(list(map(self.template.escape, turn)))
-        ids = np.insert(ids.astype(np.int32), offsets, self.tokenizer.n_ids + np.arange(3))
-        is_learned = np.zeros(len(ids), bool)
-        if turn.role in self.template.learned_roles:
-            is_learned[offsets[1] + 2 : None if self.template.learns_to_stop else -1] = True
-        return ids, is_learned
+        return self.encode_each([turn])[0]
+
+    def encode_each(self, turns: list[Turn]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """As ``encode``, for many turns at once."""
+        parts = pa.array([self.template.escape(part) for turn in turns for part in turn], pa.large_string())
+        ids, offsets = self._encoder.encode(parts)
+        places = np.column_stack([offsets[:-1:2], offsets[1::2], offsets[2::2]]).ravel()
+        ids = np.insert(ids.astype(np.int32), places, self.tokenizer.n_ids + np.arange(len(places)) % 3)
+        markers, is_learned = (places + np.arange(len(places))).reshape(-1, 3).tolist(), np.zeros(len(ids), bool)
+        for turn, (_, role_end, turn_end) in zip(turns, markers):
+            if turn.role in self.template.learned_roles:
+                is_learned[role_end + 1 : turn_end + self.template.learns_to_stop] = True
+        return [(ids[start : end + 1].copy(), is_learned[start : end + 1].copy()) for start, _, end in markers]
 
     def decode(self, ids: np.ndarray) -> str:
-        markers = np.flatnonzero(ids >= self.tokenizer.n_ids)
-        first, *rest = np.split(ids, markers)
-        names = dict(enumerate(self.template.markers, self.tokenizer.n_ids))
-        return self.tokenizer.decode(first) + "".join(names[run[0]] + self.tokenizer.decode(run[1:]) for run in rest)
+        is_marker = ids >= self.tokenizer.n_ids
+        ends = np.append(np.flatnonzero(is_marker), len(ids))
+        texts = self.tokenizer.decode_each(ids[~is_marker], np.append(0, ends - np.arange(len(ends))))
+        markers = [self.template.markers[marker] for marker in (ids[is_marker] - self.tokenizer.n_ids).tolist()]
+        return "".join(text + marker for text, marker in zip(texts, [*markers, ""]))
 
     def learned_text(self, ids: np.ndarray, is_learned: np.ndarray) -> str:
         """The unescaped text under a loss mask, without markers."""
-        edges = np.flatnonzero(np.diff(is_learned & (ids < self.tokenizer.n_ids), prepend=False, append=False))
-        return "".join(self.template.unescape(self.tokenizer.decode(run)) for run in np.split(ids, edges)[1::2])
+        places = np.flatnonzero(is_learned & (ids < self.tokenizer.n_ids))
+        offsets = np.append(np.flatnonzero(run_heads(places - np.arange(len(places)))), len(places))
+        return "".join(map(self.template.unescape, self.tokenizer.decode_each(ids[places], offsets)))
 
 
 class _Step(NamedTuple):
@@ -175,17 +193,20 @@ def _grow_trees(
     chat: Broadcast[ChatFormat], max_tokens: int, max_conversations: int, schema: pa.Schema, batches: Batches
 ) -> Batches:
     tree = _Tree()
-    for piece in in_pieces(batches):
-        finished = []
-        for conversation in piece.to_pylist():
-            turns = [Turn(turn["role"], turn["text"]) for turn in conversation["turns"]]
+    for piece in in_pieces(batches, ENCODED_BYTES_AT_ONCE):
+        all_turns = list(map(Turn, *(piece["turns"].flatten().field(name).to_pylist() for name in Turn._fields)))
+        distinct, finished = list(dict.fromkeys(all_turns)), []
+        steps = {turn: _Step(turn, *encoded) for turn, encoded in zip(distinct, chat.value.encode_each(distinct))}
+        bounds = pairwise(offsets_of(piece["turns"].value_lengths()))
+        for conv_id, (start, end) in zip(piece["conv_id"].to_pylist(), bounds):
+            turns = all_turns[start:end]
             shared = tree.shared_steps(turns)
-            own = [_Step(turn, *chat.value.encode(turn)) for turn in turns[len(shared) :]]
+            own = [steps[turn] for turn in turns[len(shared) :]]
             overflows = own and tree.n_tokens + sum(len(step.ids) for step in own) > max_tokens
             if tree.nodes and (overflows or len(tree.conversations) >= max_conversations):
                 finished.append(tree.as_row())
                 tree, shared, own = _Tree(), [], shared + own
-            tree.add(conversation["conv_id"], len(shared), own)
+            tree.add(conv_id, len(shared), own)
         yield pa.RecordBatch.from_pylist(finished, schema)
     if tree.nodes:
         yield pa.RecordBatch.from_pylist([tree.as_row()], schema)

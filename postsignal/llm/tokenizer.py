@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from postsignal.llm.tasks import as_binary, from_binary, offsets_of
 
@@ -25,6 +26,11 @@ WORD_CACHE_BYTES = 64 << 20
 
 SPACING_PROBE = " It's 42\tcafés,\n\n(so)  far… "
 
+# A byte-level vocabulary writes the bytes that are not visible in Latin-1 as the code points from 256 on.
+INVISIBLE_BYTES = dict(enumerate((byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()), 256))
+# By the first byte of a character in UTF-8: whether it is certain not to be white space.
+STARTS_WORD = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -68,6 +74,25 @@ class TokenizerFile:
     def n_ids(self) -> int:
         return max(self.parsed.get_vocab().values()) + 1
 
+    @cached_property
+    def is_byte_level(self) -> bool:
+        """Whether each id stands for fixed bytes of the text, and the space before a word always starts a token."""
+        parsed, splitter = self.parsed, self.parsed.pre_tokenizer
+        added = parsed.get_added_tokens_decoder().values()
+        return (
+            isinstance(splitter, pre_tokenizers.ByteLevel)
+            and isinstance(parsed.decoder, decoders.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and parsed.normalizer is None
+            and all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
+        )
+
+    @cached_property
+    def _bytes_of_ids(self) -> pa.Array:
+        tokens = (self.parsed.id_to_token(token_id) or "" for token_id in range(self.n_ids))
+        return pa.array([token.translate(INVISIBLE_BYTES).encode("latin-1") for token in tokens], pa.large_binary())
+
     def encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, with no special tokens added, and the offsets of the texts."""
         turns = np.cumsum(np.fromiter(map(len, texts), np.int64) + CHARACTERS_PER_TEXT) // CHARACTERS_PER_CALL
@@ -79,8 +104,24 @@ class TokenizerFile:
             lengths.extend(map(len, encoded))
         return np.concatenate(ids), offsets_of(lengths)
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self.parsed.decode(ids.tolist(), skip_special_tokens=False)
+    def decode_each(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The text of each run of ``ids``."""
+        if not self.is_byte_level:
+            runs = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+            return self.parsed.decode_batch(runs, skip_special_tokens=False)
+        content, bounds = from_binary(self._bytes_of_ids.take(ids), np.uint8)
+        return [str(content[start:end], "utf-8", "replace") for start, end in pairwise(bounds[offsets].tolist())]
+
+
+def _words_with_spaces(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before every space that a word follows. No byte is left out or copied."""
+    content, offsets = from_binary(texts, np.uint8)
+    is_cut = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    is_cut[spaces] = STARTS_WORD[content[spaces + 1]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), as_binary(content, cuts))
 
 
 class TextEncoder:
@@ -93,9 +134,12 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As ``encode_each``. A null text counts as empty."""
         texts = texts.fill_null("")
-        if not self.tokenizer.ignores_spacing:
+        if self.tokenizer.ignores_spacing:
+            split = pc.ascii_split_whitespace(texts)
+        elif self.tokenizer.is_byte_level:
+            split = _words_with_spaces(texts)
+        else:
             return self.tokenizer.encode_each(texts.to_pylist())
-        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().cast(pa.large_string()).dictionary_encode()
         ids, word_offsets = from_binary(self._ids_of(words.dictionary).take(words.indices), "<u4")
         return ids, word_offsets[split.offsets]
