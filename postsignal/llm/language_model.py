@@ -27,8 +27,16 @@ from postsignal.llm.ngram_trie import NO_WORD, PROBABILITIES, NgramTrie, extend,
 from postsignal.llm.scratch import keep, kept_meanwhile
 from postsignal.llm.shard_files import Arrays, ShardFiles, build_shards, write_shard
 from postsignal.llm.tasks import as_binary, from_binary, map_cogroups, run_sums, texts_of
-from postsignal.llm.varints import from_varints, to_varints
-from postsignal.llm.vocabulary import SHARD_TEXT_BYTES, EncodedChunk, Vocabulary, by_shard, cut_into_chunks
+from postsignal.llm.varints import from_steps, from_varints, to_steps, to_varints
+from postsignal.llm.vocabulary import (
+    BOUNDARY,
+    FIRST_WORD,
+    SHARD_TEXT_BYTES,
+    EncodedChunk,
+    Vocabulary,
+    by_shard,
+    cut_into_chunks,
+)
 from postsignal.llm.words import mix
 from postsignal.operators.batches import Batches, in_pieces, map_batches
 from postsignal.session import scratch_folder
@@ -161,22 +169,27 @@ def _fit(docs: DataFrame, is_training: Column, settings: NgramSettings) -> tuple
     return LanguageModel(order, settings.discount, vocabulary, ShardFiles(f"{folder}/trie", names), hot), encoded
 
 
-def _windows(tokens: np.ndarray, order: int, nothing: int) -> list[np.ndarray]:
-    """The n-gram that starts just before each token, as a column per place. After a boundary it holds ``nothing``."""
-    columns = [np.roll(tokens, 1), tokens]
-    for place in range(2, order):
-        columns.append(np.where((columns[-1] == 0) | (columns[-1] == nothing), nothing, np.roll(tokens, 1 - place)))
+def _windows(tokens: np.ndarray, order: int) -> list[np.ndarray]:
+    """The n-gram that starts just before each token, as a column per place.
+
+    It is cut short by ``NO_WORD`` after the end of a text, and after an unknown word. The model knows nothing that
+    follows one, and all that does would otherwise be asked of the same shard.
+    """
+    columns = [np.roll(tokens, 1)]
+    for place in range(1, order):
+        goes_on = columns[-1] >= (BOUNDARY if place == 1 else FIRST_WORD)
+        columns.append(np.where(goes_on, np.roll(tokens, 1 - place), NO_WORD))
     return columns
 
 
 def _distinct_grams(tokens: np.ndarray, ids: np.ndarray, order: int) -> tuple[Grams, np.ndarray]:
-    """The distinct n-grams of a chunk as ids, always in the same order, and which of them precedes each token."""
-    first, *rest = _windows(tokens, order, len(ids))
+    """The distinct n-grams of a chunk as ids, in ascending order, and which of them precedes each token."""
+    first, *rest = _windows(tokens, order)
     numbers, grams = first, [np.arange(len(ids))]
     for column in rest:
         prefixes, last, numbers = extend(numbers, column)
         grams = [*(earlier[prefixes] for earlier in grams), last]
-    return [np.append(ids, NO_WORD)[column] for column in grams], numbers
+    return [ids[column] for column in grams], numbers
 
 
 def _find_hot_contexts(encoded: DataFrame, order: int, threshold: float) -> HotContexts:
@@ -184,9 +197,8 @@ def _find_hot_contexts(encoded: DataFrame, order: int, threshold: float) -> HotC
 
     def count(shorter: Broadcast[HotContexts], length: int, batches: Batches) -> Batches:
         for chunk in map(EncodedChunk.of, in_pieces(batches, 0)):
-            *context, following = _windows(chunk.training_tokens(), length + 1, len(chunk.ids))
-            is_frequent = np.append(chunk.counts > threshold, False)
-            rows = np.flatnonzero(is_frequent[context[-1]] & (following < len(chunk.ids)))
+            *context, following = _windows(chunk.training_tokens(), length + 1)
+            rows = np.flatnonzero((chunk.counts > threshold)[context[-1]] & (following != NO_WORD))
             candidates = [chunk.ids[tokens[rows]] for tokens in context]
             chosen = shorter.value.find(candidates[:-1])[0] if length > 1 else slice(None)
             hashes, totals = np.unique(_hash_contexts(candidates)[chosen], return_counts=True)
@@ -214,8 +226,9 @@ def _gram_blocks(
             tokens = chunk.training_tokens() if for_training else chunk.tokens
             grams, numbers = _distinct_grams(tokens, chunk.ids, order)
             in_order, shards, offsets = by_shard(hot.value.shards_of(grams, n_shards))
-            columns = zip(names, [*grams, np.bincount(numbers)])
-            packed = {name: to_varints(values[in_order], offsets) for name, values in columns}
+            steps = to_steps([words[in_order] for words in grams], offsets)
+            columns = zip(names, [*steps, np.bincount(numbers)[in_order]])
+            packed = {name: to_varints(values, offsets) for name, values in columns}
             yield pa.record_batch({"chunk": pa.repeat(row["chunk"][0], len(shards)), "shard": shards, **packed})
 
     return map_batches(encoded, pack, _block_schema(names))
@@ -226,8 +239,8 @@ def _block_schema(names: list[str]) -> str:
 
 
 def _unpack_grams(blocks: pa.RecordBatch | pa.Table, order: int) -> tuple[Grams, np.ndarray]:
-    grams, offsets = zip(*(from_varints(blocks[f"word_{place}"]) for place in range(order)))
-    return grams, offsets[0]
+    steps, offsets = zip(*(from_varints(blocks[f"word_{place}"]) for place in range(order)))
+    return from_steps(steps, offsets[0]), offsets[0]
 
 
 def _build_trie(

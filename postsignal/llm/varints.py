@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -35,3 +37,28 @@ def from_varints(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
         longer = np.flatnonzero(content[place - 1] > 127)
         unfinished, place = unfinished[longer], place[longer] - 1
     return values, np.searchsorted(ends, offsets)
+
+
+def _after_first_rows(offsets: np.ndarray) -> np.ndarray:
+    follows = np.ones(offsets[-1] + 1, bool)
+    follows[offsets] = False
+    return follows[:-1]
+
+
+def to_steps(columns: Sequence[np.ndarray], offsets: np.ndarray) -> list[np.ndarray]:
+    """Make runs of sorted rows small: up to its first change, a row holds its differences from the row before."""
+    is_relative, steps = _after_first_rows(offsets), []
+    for values in columns:
+        steps.append(values - is_relative * np.roll(values, 1))
+        is_relative &= steps[-1] == 0
+    return steps
+
+
+def from_steps(steps: Sequence[np.ndarray], offsets: np.ndarray) -> list[np.ndarray]:
+    """The inverse of ``to_steps``."""
+    is_relative, columns = _after_first_rows(offsets), []
+    for values in steps:
+        totals = np.cumsum(values)
+        columns.append(totals - np.maximum.accumulate(~is_relative * (totals - values)))
+        is_relative &= values == 0
+    return columns

@@ -35,7 +35,7 @@ FIRST_WORD = BOUNDARY + 1
 
 DOCUMENTS = "chunk bigint, doc_ids array<bigint>, is_training array<boolean>, tokens binary"
 CHUNKS = f"{DOCUMENTS}, owners binary, shard bigint, words binary, counts binary"
-ENCODED = f"{DOCUMENTS}, ids binary, counts binary"
+ENCODED = f"{DOCUMENTS}, id_steps binary, counts binary"
 
 
 def by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +83,10 @@ def _cut(n_shards: int, chunk_bytes: int, schema: pa.Schema, batches: Batches) -
 
 
 class EncodedChunk(NamedTuple):
-    """``tokens`` index ``ids`` and ``counts``, the latter in all training texts. Token 0 is the boundary."""
+    """``tokens`` index the ascending ``ids`` and their ``counts`` in all training texts.
+
+    ``NO_WORD``, which stands for every unknown word, and ``BOUNDARY`` are the same as tokens and as ids.
+    """
 
     doc_ids: pa.Array
     is_training: np.ndarray
@@ -94,10 +97,11 @@ class EncodedChunk(NamedTuple):
     @classmethod
     def of(cls, row: pa.RecordBatch | pa.Table) -> EncodedChunk:
         is_training = row["is_training"][0].values.to_numpy(zero_copy_only=False)
-        return cls(row["doc_ids"][0].values, is_training, *(from_varints(row[name])[0] for name in cls._fields[2:]))
+        tokens, id_steps, counts = (from_varints(row[name])[0] for name in ("tokens", "id_steps", "counts"))
+        return cls(row["doc_ids"][0].values, is_training, tokens, np.cumsum(id_steps), counts)
 
     def doc_offsets(self) -> np.ndarray:
-        return np.concatenate([[0], np.flatnonzero(self.tokens == 0) + 1])
+        return np.concatenate([[0], np.flatnonzero(self.tokens == BOUNDARY) + 1])
 
     def training_tokens(self) -> np.ndarray:
         return self.tokens[np.repeat(self.is_training, np.diff(self.doc_offsets()))]
@@ -165,10 +169,15 @@ def _look_up(n_shards: int, arrays: Arrays, questions: Batches) -> Batches:
 
 
 def _assemble(n_docs: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
+    """Renumber a chunk's words by ascending id, so that frequent tokens are short and the ids lie close together."""
     order, _, _ = by_shard(from_varints(documents["owners"])[0])
-    encoded, answers = documents.drop_columns("owners"), answers.sort_by("shard")
-    for name, of_boundary in (("ids", BOUNDARY), ("counts", n_docs)):
-        values = np.full(len(order) + 1, of_boundary)
-        values[order + 1] = from_varints(answers[name])[0]
-        encoded = encoded.append_column(name, to_varints(values))
-    return encoded
+    found_ids, found_counts = (from_varints(cells)[0] for cells in answers.sort_by("shard").select(["ids", "counts"]))
+    ids, first, numbers = np.unique(np.append([NO_WORD, BOUNDARY], found_ids), return_index=True, return_inverse=True)
+    renumbered = np.full(len(order) + 1, BOUNDARY)
+    renumbered[order + 1] = numbers[FIRST_WORD:]
+    return (
+        documents.drop_columns(["tokens", "owners"])
+        .append_column("tokens", to_varints(renumbered[from_varints(documents["tokens"])[0]]))
+        .append_column("id_steps", to_varints(np.diff(ids, prepend=0)))
+        .append_column("counts", to_varints(np.append([0, n_docs], found_counts)[first]))
+    )

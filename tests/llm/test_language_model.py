@@ -12,12 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postsignal.llm.elias_fano import EliasFano
-from postsignal.llm.language_model import LanguageModel, NgramSettings, fit_and_score, fit_language_model
-from postsignal.llm.ngram_trie import PROBABILITIES, quantise
+from postsignal.llm.language_model import LanguageModel, NgramSettings, _windows, fit_and_score, fit_language_model
+from postsignal.llm.ngram_trie import NO_WORD, PROBABILITIES, quantise
 from postsignal.llm.queries import language_model_scores
 from postsignal.llm.queries_sql import UNIGRAM_SCORES
-from postsignal.llm.varints import from_varints, to_varints
-from postsignal.llm.vocabulary import SHARD_TEXT_BYTES
+from postsignal.llm.varints import from_steps, from_varints, to_steps, to_varints
+from postsignal.llm.vocabulary import BOUNDARY, FIRST_WORD, SHARD_TEXT_BYTES
 from postsignal.session import session_defaults
 from tests.compare import assert_same_rows
 from tests.llm.made_up import documents, prose
@@ -89,6 +89,20 @@ def test_varints_come_back(values, cut):
     assert [part.tolist() for part in from_varints(to_varints(np.array(values), offsets))] == [values, offsets.tolist()]
 
 
+@given(st.lists(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**40)] * 3)).map(sorted), max_size=5))
+def test_runs_of_sorted_rows_come_back_from_steps_that_are_no_larger(runs):
+    columns = np.array([row for run in runs for row in run], np.int64).reshape(-1, 3).T
+    offsets = np.cumsum([0, *map(len, runs)])
+    steps = np.array(to_steps(columns, offsets))
+    assert ((steps >= 0) & (steps <= columns)).all()
+    assert np.array_equal(from_steps(steps, offsets), columns)
+
+
+def test_all_that_follows_unknown_words_is_one_question():
+    tokens = np.array([*(token for word in range(100) for token in (NO_WORD, FIRST_WORD + word)), BOUNDARY])
+    assert {gram for gram in zip(*_windows(tokens, 3)) if gram[0] == NO_WORD} == {(NO_WORD,) * 3}
+
+
 def test_smoothing_sums_to_one_and_a_byte_changes_it_little():
     exact, rounded = PlainModel(skewed_texts(), 3, rounded=False), PlainModel(skewed_texts(), 3)
     words = [*(gram for gram in exact.counts if len(gram) == 1), (b"unknown",)]
