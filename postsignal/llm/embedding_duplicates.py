@@ -1,8 +1,9 @@
 """Groups of near-duplicate embeddings, found by multiprobe cross-polytope hashing and verified by exact cosines.
 
 Equal vectors collapse first, and the tight core of a crowded bucket is counted as a clique. All other pairs meet in
-their buckets, which are cut into tiles of bounded size. A tile reports each vector's number of links and a forest
-that connects them, so links are counted exactly without listing them.
+their buckets, which are cut into tiles of bounded size. They meet as short sketches first, and a vector follows only
+to the buckets where it may have a partner. There, a tile reports each vector's number of links and a forest that
+connects them, so links are counted exactly without listing them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from postsignal.llm.components import connected_components, smallest_connected,
 from postsignal.llm.cross_polytope import CrossPolytopeHash
 from postsignal.llm.groups import Tile, deal_into_tiles, map_tiles, one_per_id, with_group_totals
 from postsignal.llm.scratch import keep
+from postsignal.llm.sign_sketches import differing_signs, most_differing_signs, sign_sketches, sign_words
 from postsignal.llm.tasks import as_rows, offsets_of
 from postsignal.operators.batches import Batches, in_pieces, map_batches
 from postsignal.operators.lookup import Lookup
@@ -35,7 +37,8 @@ def embedding_duplicate_groups(
     """One row per ``vec_id``: ``n_links``, ``component_id``, the smallest id that links lead to, and ``kept`` for it.
 
     Two rows are linked if their ``embedding``s share a bucket and have a cosine of at least ``min_cosine`` in double
-    precision. If ``within`` names a column, they must also agree in it, and it must not be null.
+    precision; their sketches hide at most one such pair in ten million. If ``within`` names a column, they must also
+    agree in it, and it must not be null.
 
     Equal vectors are always linked, and vectors of different lengths never. One that is null, empty, zero, or holds a
     null or non-finite number links with nothing. The rows of a repeated id are one vector, always the same of them.
@@ -69,7 +72,7 @@ def _unit_rows(values: np.ndarray, n_rows: int) -> np.ndarray:
 
 
 def _hashed(rows: DataFrame, method: CrossPolytopeHash) -> DataFrame:
-    """Every vector that can be linked, with its ``buckets`` and a ``digest`` that equal vectors of one scope share."""
+    """Every usable vector with its ``buckets``, ``signs`` and a ``digest`` that equal vectors of one scope share."""
 
     def hash_vectors(batches: Batches) -> Batches:
         for piece in in_pieces(batches):
@@ -79,34 +82,64 @@ def _hashed(rows: DataFrame, method: CrossPolytopeHash) -> DataFrame:
                 values = alike["embedding"].flatten().to_numpy().reshape(-1, length)
                 contents = zip(alike["scope"].to_pylist(), values)
                 digests = [hashlib.blake2b(vector, digest_size=16, key=scope).digest() for scope, vector in contents]
-                buckets = as_rows(method.buckets(_unit_rows(values, len(values))))
-                yield alike.append_column("digest", pa.array(digests)).append_column("buckets", buckets)
+                directions = _unit_rows(values, len(values))
+                yield (
+                    alike.append_column("digest", pa.array(digests))
+                    .append_column("buckets", as_rows(method.buckets(directions)))
+                    .append_column("signs", sign_sketches(directions, method.seed))
+                )
 
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = rows.where(F.col("scope").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
     usable = spread(usable.withColumn("scope", F.unhex(F.md5(F.to_json(F.struct("scope"))))), "vec_id")
     vector_type = rows.schema["embedding"].dataType.simpleString()
-    schema = f"vec_id bigint, embedding {vector_type}, scope binary, digest binary, buckets array<bigint>"
+    schema = f"vec_id bigint, embedding {vector_type}, scope binary, digest binary, buckets array<bigint>, signs binary"
     hashed = map_batches(usable, hash_vectors, schema)
     buckets = F.sort_array(F.transform("buckets", lambda bucket: F.xxhash64("scope", bucket))).alias("buckets")
-    return keep(one_per_id(hashed.select("vec_id", "digest", "embedding", buckets), "vec_id").drop("n_rows"), "vectors")
+    distinct = one_per_id(hashed.select("vec_id", "digest", "embedding", buckets, "signs"), "vec_id")
+    return keep(distinct.drop("n_rows"), "vectors")
 
 
 def _compare_in_buckets(originals: DataFrame, min_cosine: float) -> DataFrame:
     """For each clique or tile and linked vector ``left``: its ``n_links`` there, and a connected vector ``right``."""
     block = BLOCK_VECTORS.of(originals.sparkSession)
     cliques = find_cliques(originals, min_cosine, block)
-    vectors = originals.drop("digest", "original").join(cliques.drop("n_links"), "vec_id", "left")
-    members = vectors.select("*", F.posexplode("buckets").alias("rank", "bucket"))
+    vectors = originals.join(cliques, "vec_id", "left")
+    sketches = vectors.select("vec_id", "clique", "signs", F.explode("buckets").alias("bucket"))
+    screen = partial(_screen_tiles, most_differing_signs(min_cosine))
+    passed = map_tiles(_in_tiles(sketches, block), screen, "vec_id bigint, clique bigint, bucket bigint")
+    promising = passed.groupBy("vec_id", "clique").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+
+    candidates = keep(originals.select("vec_id", "embedding", "n_copies").join(promising, "vec_id"), "candidates")
+    members = candidates.select("*", F.posexplode("buckets").alias("rank", "bucket"))
     members = members.withColumn("earlier", F.slice("buckets", 1, "rank")).drop("buckets", "rank")
+    link = partial(_link_tiles, min_cosine)
+    reports = map_tiles(_in_tiles(members, block), link, "left bigint, right bigint, n_links bigint")
+    return keep(reports.union(cliques), "links")
+
 
+def _in_tiles(members: DataFrame, block: int) -> DataFrame:
+    """Tiles in which the members of a bucket's largest ``clique`` need not meet each other."""
     sizes = members.dropna(subset="clique").groupBy("bucket", "clique").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "clique"))["clique"].alias("largest"))
     members = Lookup(keep(largest, "cliques"), "bucket").attach(members)
-    members = members.withColumn("clique", F.coalesce("clique", "vec_id"))
-    tiled = deal_into_tiles(members, "vec_id", F.lit(1), F.col("clique").eqNullSafe(F.col("largest")), block)
-    reports = map_tiles(tiled, partial(_link_tiles, min_cosine), "left bigint, right bigint, n_links bigint")
-    return keep(reports.union(cliques), "links")
+    in_largest = (F.col("clique") == F.col("largest")).eqNullSafe(True)
+    return deal_into_tiles(members, "vec_id", F.lit(1), in_largest, block).drop("largest")
+
+
+def _cliques_of(batch: pa.RecordBatch) -> np.ndarray:
+    """A vector outside all cliques counts as one of its own."""
+    return batch["clique"].fill_null(batch["vec_id"]).to_numpy()
+
+
+def _screen_tiles(most_differing: int, batch: pa.RecordBatch, tiles: Iterable[Tile]) -> Batches:
+    """The members whose sketch is near that of a member of another clique."""
+    signs, cliques, has_partner = sign_words(batch["signs"]), _cliques_of(batch), np.zeros(batch.num_rows, bool)
+    for low, high in tiles:
+        is_near = differing_signs(signs[:, low], signs[:, high]) <= most_differing
+        one, other = np.nonzero(is_near & (cliques[low, None] != cliques[high]))
+        has_partner[low][one] = has_partner[high][other] = True
+    yield batch.select(["vec_id", "clique", "bucket"]).filter(has_partner)
 
 
 def _met_earlier(earlier: pa.ListArray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -121,7 +154,7 @@ def _met_earlier(earlier: pa.ListArray, one: np.ndarray, other: np.ndarray) -> n
 
 
 def _link_tiles(min_cosine: float, batch: pa.RecordBatch, tiles: Iterable[Tile]) -> Batches:
-    ids, n_copies, cliques = (batch[name].to_numpy() for name in ("vec_id", "n_copies", "clique"))
+    ids, n_copies, cliques = batch["vec_id"].to_numpy(), batch["n_copies"].to_numpy(), _cliques_of(batch)
     values, offsets = batch["embedding"].flatten().to_numpy(), offsets_of(batch["embedding"].value_lengths())
     n_links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for low, high in tiles:

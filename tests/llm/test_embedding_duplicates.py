@@ -4,6 +4,7 @@ import pytest
 from postsignal.llm.cliques import find_cliques
 from postsignal.llm.cross_polytope import CrossPolytopeHash, hadamard_transform
 from postsignal.llm.embedding_duplicates import BLOCK_VECTORS, embedding_duplicate_groups
+from postsignal.llm.sign_sketches import differing_signs, most_differing_signs, sign_sketches, sign_words
 from postsignal.session import session_defaults
 from tests.llm.made_up import components_of, table
 
@@ -33,6 +34,15 @@ def test_probes_raise_recall_and_leave_unrelated_vectors_apart():
     assert CrossPolytopeHash().recall(64, 0) < 0.003
 
 
+@pytest.mark.parametrize("dimension", [3, 64, 768])
+def test_sketches_pass_the_pairs_at_the_threshold_and_none_at_right_angles(dimension):
+    planes, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(500, dimension, 2)))
+    vectors = planes[:, :, 0], planes @ [0.93, np.sqrt(1 - 0.93**2)], planes[:, :, 1]
+    own, close, far = (sign_words(sign_sketches(rows, seed=0)) for rows in vectors)
+    assert differing_signs(own, close).diagonal().max() <= most_differing_signs(0.93)
+    assert differing_signs(own, far).diagonal().min() > most_differing_signs(0.93)
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_every_close_pair_that_shares_a_bucket_is_counted_once(spark, request, block):
     if block < BLOCK_VECTORS.default:
