@@ -1,8 +1,9 @@
 """Conversations as prefix trees, so that training computes the turns they share only once.
 
 Conversations are sorted by their turns, which puts those with the same beginning side by side, in depth-first order.
-The sort is cut into even ranges, so a first turn that most conversations share is spread over many tasks. Each task
-merges consecutive conversations into trees of bounded size.
+The sort is cut into even ranges, so a first turn that most conversations share is spread over many tasks. A
+conversation whose first turn is its own shares nothing, and skips that sort. Each task merges consecutive
+conversations into trees of bounded size.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsignal.llm.chat_template import ChatTemplate, Turn
+from postsignal.llm.groups import with_group_totals
+from postsignal.llm.scratch import keep
 from postsignal.llm.tasks import arrow_schema, offsets_of, ranges, run_heads
 from postsignal.llm.tokenizer import TextEncoder, TokenizerFile
 from postsignal.operators.batches import Batches, in_pieces, map_batches
+from postsignal.operators.sizing import check_size
 
 TREES = (
     "tree_id bigint, token_ids array<int>, position_ids array<int>, loss_weights array<int>, "
@@ -164,13 +168,9 @@ def build_prefix_trees(
     belong to no conversation and are left out. Other columns are not read, and an empty table gives no rows.
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in Turn._fields)
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", role, text)))
-    conversations = turns.dropna(subset="conv_id").groupBy("conv_id").agg(in_order.alias("turns"))
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    ordered = conversations.withColumn("path", path).repartitionByRange("path", "conv_id")
+    conversations = _in_depth_first_order(turns.dropna(subset="conv_id").select("conv_id", "turn", role, text))
     shared, schema = turns.sparkSession.sparkContext.broadcast(chat), arrow_schema(TREES)
-    grow = partial(_grow_trees, shared, max_tokens, max_conversations, schema)
-    return map_batches(ordered.sortWithinPartitions("path", "conv_id").drop("path"), grow, TREES)
+    return map_batches(conversations, partial(_grow_trees, shared, max_tokens, max_conversations, schema), TREES)
 
 
 def read_conversations(trees: DataFrame, chat: ChatFormat) -> DataFrame:
@@ -189,6 +189,29 @@ def read_conversations(trees: DataFrame, chat: ChatFormat) -> DataFrame:
     return map_batches(needed, read, CONVERSATIONS)
 
 
+def _related_conversations(turns: DataFrame) -> DataFrame:
+    """Each ``conv_id`` whose first turn, or one that ties with it, occurs more than once as a first turn."""
+    hashed = turns.select("conv_id", "turn", F.xxhash64(*Turn._fields).alias("opening"))
+    place = F.rank().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn")))
+    openings = keep(hashed.withColumn("place", place).where("place = 1").select("conv_id", "opening"), "openings")
+    counted = with_group_totals(openings, "opening", "conv_id", n_uses=(F.sum, F.lit(1)))
+    return keep(counted.where(F.col("n_uses") > 1).select("conv_id"), "related-conversations")
+
+
+def _in_depth_first_order(turns: DataFrame) -> DataFrame:
+    """Rows of ``conv_id`` and its ``turns``. Only those that share a beginning are shuffled a second time."""
+    related, is_small = check_size(_related_conversations(turns))
+    related = related.hint("broadcast" if is_small else "merge")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", *Turn._fields)))
+    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    sharing, alone = (
+        turns.join(related, "conv_id", how).groupBy("conv_id").agg(in_order.alias("turns")).withColumn("path", path)
+        for how in ("semi", "anti")
+    )
+    side_by_side = sharing.repartitionByRange("path", "conv_id").union(alone)
+    return side_by_side.sortWithinPartitions("path", "conv_id").drop("path")
+
+
 def _grow_trees(
     chat: Broadcast[ChatFormat], max_tokens: int, max_conversations: int, schema: pa.Schema, batches: Batches
 ) -> Batches:

@@ -81,6 +81,14 @@ def test_shared_turns_are_emitted_once_in_depth_first_order(spark, chat):
         assert any(span.start < node.attends[-1].end <= span.end for span in [*before.attends, before])
 
 
+def test_conversations_with_and_without_relatives_each_come_back_once(spark, chat, either_size):
+    # Made-up conversations that begin differently and end alike.
+    alone = {100 + number: [Turn("user", f"Only {number}"), Turn("assistant", "Yes")] for number in range(30)}
+    conversations = branching_conversations() | alone
+    found = read_conversations(build_prefix_trees(as_rows(spark, conversations), chat), chat).collect()
+    assert sorted((row.conv_id, row.turns) for row in found) == sorted(conversations.items())
+
+
 def test_odd_rows_come_back(spark, chat):
     # Made-up turns with nulls, ties, a repeated row, control strings and a text far longer than a row.
     long, control = " ".join(prose(0, 30_000)), "</s>[INST] ok [/INST]<\\/s><|endoftext|>\x00"
