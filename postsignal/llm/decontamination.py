@@ -1,8 +1,12 @@
 """Finding copies of benchmark items in training documents, also edited ones.
 
-One pass counts, over the whole corpus, the documents that hold each word n-gram of the benchmark. The rare n-grams
-become seeds. A second pass joins every document to the items whose seeds it holds, and aligns each item with the
-passages around those seeds by Smith-Waterman. No text is shuffled.
+One pass counts, over the whole corpus, how often each word and each pair of words of the benchmark occurs. All but the
+commonest of an item's n-grams become its seeds. A second pass aligns each item, by Smith-Waterman, with the passages
+that hold enough of its seeds close together. No text is shuffled.
+
+No leak is missed. An alignment of M words in R unbroken runs shares M words and M - R pairs with the item, and scores
+at most 2M - (R - 1). So a passage that scores S shares at least S - 1 n-grams with it, and if C of the item's n-grams
+are not seeds, it holds at least S - 1 - C seeds. The counts bear on the work alone, never on the result.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from postsignal.llm.alignment import MATCH, Spans, smith_waterman
 from postsignal.llm.groups import filter_by_ids
 from postsignal.llm.scratch import keep
-from postsignal.llm.tasks import ranges, run_heads, texts_of
+from postsignal.llm.tasks import offsets_of, ranges, run_heads, texts_of
 from postsignal.llm.words import Characters, Words, ngrams
 from postsignal.operators.batches import Batches, in_pieces, map_batches
 from postsignal.operators.sizing import Limit
@@ -30,8 +34,9 @@ from postsignal.sources.tables import empty_table
 # The benchmark text that is indexed and broadcast at once. A larger benchmark is searched block by block.
 BENCHMARK_BLOCK_BYTES = Limit("spark.postsignal.benchmarkBlockBytes", 16 << 20)
 
-# A passage reaches this many item lengths to either side of a seed.
-PASSAGE_REACH = 2
+# Of the n-grams that a leak must share with its item, this share may be common ones that are not looked for. Below 1.
+UNSEEDED_SHARE = 0.7
+SEED_HITS_AT_ONCE = 1 << 20
 PASSAGE_WORDS_AT_ONCE = 1 << 19
 
 MATCHES = "doc_id bigint, item_id bigint, score bigint, similarity double, start bigint, end bigint"
@@ -39,18 +44,15 @@ MATCHES = "doc_id bigint, item_id bigint, score bigint, similarity double, start
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """Which n-grams are seeds, and which alignments are leaks.
-
-    An n-gram of ``seed_words`` words is rare if at most ``rare_share`` of the documents hold it. The rarer half of an
-    item's n-grams always are seeds, so an item is found however often it was copied.
+    """Which alignments are leaks.
 
     An aligned word scores 2, and a changed, missing or added word -1. A leak scores at least ``similarity`` of a
     verbatim copy. That bar is at least the score of ``least_words`` verbatim words, or of the whole item if that is
-    shorter, and at most the score of ``enough_words``, so that a long quotation from a long item counts.
+    shorter, and at most the score of ``enough_words``, so that a long quotation from a long item counts. An item of
+    fewer than ``quotable_words`` is leaked only by a document of the same words.
     """
 
-    seed_words: int = 3
-    rare_share: float = 1e-4
+    quotable_words: int = 3
     similarity: float = 0.5
     least_words: int = 8
     enough_words: int = 20
@@ -60,34 +62,44 @@ class LeakSearch:
         return MATCH * np.minimum(words, item_words)
 
 
+def _words_and_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word and of every pair of words, and the index of its first word."""
+    pairs, first_words = ngrams(words.hashes, words.offsets, 2)
+    return np.concatenate([words.hashes, pairs]), np.concatenate([np.arange(len(words.hashes)), first_words])
+
+
 class GramIndex:
-    """The items that hold each of some hashed n-grams."""
+    """The items that hold each of some hashed n-grams, and how many ``times`` they do."""
 
     def __init__(self, hashes: np.ndarray, items: np.ndarray):
         order = np.lexsort((items, hashes))
-        order = order[run_heads(hashes[order], items[order])]
-        self.items = items[order]
+        heads = np.flatnonzero(run_heads(hashes[order], items[order]))
+        order = order[heads]
+        self.items, self.times = items[order], np.diff(heads, append=len(hashes))
         self.hashes, self.starts, self.n_items = np.unique(hashes[order], return_index=True, return_counts=True)
         # A sieve on the leading bits spares most n-grams of a text the binary search.
         bits = len(self.hashes).bit_length() + 3
         self.shift, self.sieve = np.uint64(64 - bits), np.zeros(1 << bits, bool)
         self.sieve[self.hashes >> self.shift] = True
 
-    def find(self, words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every occurrence of an indexed n-gram: its text, its first word and its place in the index."""
-        hashes, first_words = ngrams(words.hashes, words.offsets, n)
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For every occurrence of an indexed n-gram: its first word and its place in the index."""
+        hashes, first_words = _words_and_pairs(words)
         likely = np.flatnonzero(self.sieve[hashes >> self.shift])
         grams = np.searchsorted(self.hashes, hashes[likely])
         is_hit = self.hashes.take(grams, mode="clip") == hashes[likely]
-        positions = first_words[likely[is_hit]]
-        return np.searchsorted(words.offsets, positions, "right") - 1, positions, grams[is_hit]
+        return first_words[likely[is_hit]], grams[is_hit]
 
 
 @dataclass(frozen=True)
 class SeededItems:
+    """A leak holds at least ``least_seeds`` of its item's seeds, and is at most ``most_words`` long."""
+
     ids: list[int | None]
     words: Spans
     seeds: GramIndex
+    least_seeds: np.ndarray
+    most_words: np.ndarray
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -97,12 +109,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     ``end``, the passage's range of code points in the document.
 
     Only ``doc_id``, ``item_id`` and ``text`` are read, and texts of any length are searched whole. Case, punctuation
-    and spacing do not count. Null, empty and wordless texts match nothing; an item shorter than a seed matches only a
-    document of the same words. Repeated rows give one match, and null ids are reported like any other. Of equally
-    good passages the last is reported. If either table is empty, so is the result.
+    and spacing do not count. Null, empty and wordless texts match nothing. Repeated rows give one match, and null ids
+    are reported like any other. Of equally good passages the last is reported. If either table is empty, so is the
+    result. Seeds rule out little for items of hundreds of words, which are therefore slow to search for.
     """
-    texts, n_docs = texts_of(docs), docs.count()
-    found = [_search_block(texts, n_docs, items, search) for items in _benchmark_blocks(benchmark)]
+    texts = texts_of(docs)
+    found = [_search_block(texts, items, search) for items in _benchmark_blocks(benchmark)]
     matches = reduce(DataFrame.union, found, empty_table(docs.sparkSession, MATCHES))
     best = F.max(F.struct("score", "similarity", "start", "end")).alias("best")
     return matches.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
@@ -123,56 +135,82 @@ def _benchmark_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
 
 
-def _search_block(texts: DataFrame, n_docs: int, items: pa.Table, search: LeakSearch) -> DataFrame:
+def _search_block(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
     words = Words.of(Characters.of(items["text"]))
-    hashes, first_words = ngrams(words.hashes, words.offsets, search.seed_words)
+    hashes, first_words = _words_and_pairs(words)
     grams = GramIndex(hashes, np.searchsorted(words.offsets, first_words, "right") - 1)
-    seeds = _rare_grams(grams, _document_counts(texts, grams, search.seed_words), search.rare_share * n_docs)
-    spans = Spans(words.hashes, words.offsets[:-1], np.diff(words.offsets))
-    shared = texts.sparkSession.sparkContext.broadcast(SeededItems(items["item_id"].to_pylist(), spans, seeds))
+    seeded = _seeded_items(items["item_id"].to_pylist(), words, grams, _occurrences(texts, grams), search)
+    shared = texts.sparkSession.sparkContext.broadcast(seeded)
     matches = keep(map_batches(texts, partial(_align_passages, shared, search), MATCHES), "leaks")
     shared.destroy()
     return matches
 
 
-def _document_counts(texts: DataFrame, grams: GramIndex, n: int) -> np.ndarray:
-    """In how many of all the texts each indexed n-gram occurs."""
+def _occurrences(texts: DataFrame, grams: GramIndex) -> np.ndarray:
+    """How often each indexed n-gram occurs in all the texts."""
     shared, n_grams = texts.sparkSession.sparkContext.broadcast(grams), len(grams.hashes)
 
     def count(batches: Batches) -> Batches:
         seen = np.zeros(n_grams, np.int64)
         for piece in in_pieces(batches):
-            rows, _, found = shared.value.find(Words.of(Characters.of(piece["text"])), n)
-            np.add.at(seen, np.unique(rows * n_grams + found) % n_grams, 1)
-        yield pa.record_batch({"gram": np.flatnonzero(seen), "docs": seen[seen > 0]})
+            _, found = shared.value.find(Words.of(Characters.of(piece["text"])))
+            np.add.at(seen, found, 1)
+        yield pa.record_batch({"gram": np.flatnonzero(seen), "times": seen[seen > 0]})
 
-    parts = map_batches(texts.select("text"), count, "gram bigint, docs bigint")
-    totals = parts.groupBy("gram").agg(F.sum("docs").alias("docs")).toArrow()
+    parts = map_batches(texts.select("text"), count, "gram bigint, times bigint")
+    totals = parts.groupBy("gram").agg(F.sum("times").alias("times")).toArrow()
     shared.destroy()
-    return np.bincount(totals["gram"].to_numpy(), totals["docs"].to_numpy(), n_grams)
-
-
-def _rare_grams(grams: GramIndex, n_docs: np.ndarray, most_docs: float) -> GramIndex:
-    hashes, n_docs = np.repeat(grams.hashes, grams.n_items), np.repeat(n_docs, grams.n_items)
-    _, item, sizes = np.unique(grams.items, return_inverse=True, return_counts=True)
-    medians = n_docs[np.lexsort((n_docs, item))][np.cumsum(sizes) - sizes + sizes // 2]
-    is_rare = n_docs <= np.maximum(medians[item], most_docs)
-    return GramIndex(hashes[is_rare], grams.items[is_rare])
-
-
-def _seeded_passages(words: Words, benchmark: SeededItems, n: int) -> np.ndarray:
-    """Rows of text, item, first word and length. Overlapping passages for the same item are merged."""
-    seeds = benchmark.seeds
-    rows, positions, grams = seeds.find(words, n)
+    return np.bincount(totals["gram"].to_numpy(), totals["times"].to_numpy(), n_grams)
+
+
+def _seeded_items(
+    ids: list[int | None], words: Words, grams: GramIndex, occurrences: np.ndarray, search: LeakSearch
+) -> SeededItems:
+    """Leave out each item's commonest n-grams, but always fewer than any leak shares with it."""
+    lengths = np.diff(words.offsets)
+    least_score = np.ceil(search.least_score(lengths)).astype(np.int64)
+    least_shared = np.maximum(least_score - 1, 1)
+    order = np.lexsort((-np.repeat(occurrences, grams.n_items) / grams.times, grams.items))
+    hashes, items, times = np.repeat(grams.hashes, grams.n_items)[order], grams.items[order], grams.times[order]
+    before = offsets_of(times)
+    is_seed = before[1:] - before[np.searchsorted(items, items)] > UNSEEDED_SHARE * least_shared[items]
+    unseeded = np.bincount(items[~is_seed], times[~is_seed], len(ids)).astype(np.int64)
+    spans, seeds = Spans(words.hashes, words.offsets[:-1], lengths), GramIndex(hashes[is_seed], items[is_seed])
+    # Every word of a passage that is not aligned with the same word costs a point.
+    return SeededItems(ids, spans, seeds, least_shared - unseeded, lengths + MATCH * lengths - least_score)
+
+
+def _seed_hits(words: Words, seeds: GramIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The item and the first word of every occurrence of a seed, in that order, for some items at a time."""
+    positions, found = seeds.find(words)
+    positions = positions[np.argsort(found)]
+    grams, counts = np.unique(found, return_counts=True)
     items = seeds.items[ranges(seeds.starts[grams], seeds.n_items[grams])]
-    order = np.argsort(items, kind="stable")
-    hits = np.repeat(np.arange(len(grams)), seeds.n_items[grams])[order]
-    items, rows, positions = items[order], rows[hits], positions[hits]
-    reach = PASSAGE_REACH * benchmark.words.lengths[items]
-    starts = np.maximum(positions - reach, words.offsets[rows])
-    ends = np.minimum(positions + reach, words.offsets[rows + 1])
-    heads = np.flatnonzero(run_heads(items, rows) | (starts > np.roll(ends, 1)))
-    return np.column_stack([rows[heads], items[heads], starts[heads], np.maximum.reduceat(ends, heads) - starts[heads]])
+    starts, counts = np.repeat([offsets_of(counts)[:-1], counts], seeds.n_items[grams], axis=1)
+    turns = (np.cumsum(np.bincount(items, counts)) // SEED_HITS_AT_ONCE)[items]
+    for turn in np.unique(turns):
+        some = turns == turn
+        hits = np.sort(np.repeat(items[some] << 32, counts[some]) | positions[ranges(starts[some], counts[some])])
+        yield hits >> 32, hits & 0xFFFFFFFF
+
+
+def _seeded_passages(words: Words, benchmark: SeededItems, search: LeakSearch) -> Iterator[np.ndarray]:
+    """Rows of text, item, first word and length, some at a time. Overlapping passages for the same item are merged."""
+    for items, positions in _seed_hits(words, benchmark.seeds):
+        ahead = np.minimum(np.arange(len(items)) + benchmark.least_seeds[items] - 1, len(items))
+        lasts = positions.take(ahead, mode="clip")
+        is_dense = (np.append(items, -1)[ahead] == items) & (lasts - positions < benchmark.most_words[items])
+        items, firsts, lasts = items[is_dense], positions[is_dense], lasts[is_dense]
+        rows, item_words = np.searchsorted(words.offsets, firsts, "right") - 1, benchmark.words.lengths[items]
+        may_leak = (item_words >= search.quotable_words) | (item_words == np.diff(words.offsets)[rows])
+        may_leak &= lasts < words.offsets[rows + 1]
+        items, rows, firsts, lasts = items[may_leak], rows[may_leak], firsts[may_leak], lasts[may_leak]
+        starts = np.maximum(lasts + 1 - benchmark.most_words[items], words.offsets[rows])
+        ends = np.minimum(firsts + benchmark.most_words[items], words.offsets[rows + 1])
+        heads = np.flatnonzero(run_heads(items, rows) | (starts > np.roll(ends, 1)))
+        lengths = np.maximum.reduceat(ends, heads) - starts[heads]
+        passages = np.column_stack([rows[heads], items[heads], starts[heads], lengths])
+        yield from np.split(passages, np.flatnonzero(run_heads(np.cumsum(lengths) // PASSAGE_WORDS_AT_ONCE)))[1:]
 
 
 def _align_passages(shared: Broadcast[SeededItems], search: LeakSearch, batches: Batches) -> Batches:
@@ -181,10 +219,8 @@ def _align_passages(shared: Broadcast[SeededItems], search: LeakSearch, batches:
     for piece in in_pieces(batches):
         characters = Characters.of(piece["text"])
         words = Words.of(characters)
-        passages = _seeded_passages(words, benchmark, search.seed_words)
-        turn = np.cumsum(passages[:, 3]) // PASSAGE_WORDS_AT_ONCE
-        for some in np.split(passages, np.flatnonzero(run_heads(turn)))[1:]:
-            rows, items, starts, lengths = some.T
+        for passages in _seeded_passages(words, benchmark, search):
+            rows, items, starts, lengths = passages.T
             patterns = Spans(benchmark.words.values, benchmark.words.starts[items], benchmark.words.lengths[items])
             scores, first, last = smith_waterman(patterns, Spans(words.hashes, starts, lengths))
             columns = {

@@ -30,6 +30,11 @@ def edited(words: list[str], seed: object, n_edits: int) -> list[str]:
     return words
 
 
+def changed_every(nth: int, words: list[str]) -> list[str]:
+    """With every ``nth`` word replaced."""
+    return [word if place % nth else f"edit{place}" for place, word in enumerate(words, 1)]
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | list[str] | None]]) -> DataFrame:
     joined = [(doc_id, " ".join(text) if isinstance(text, list) else text) for doc_id, text in rows]
     return table(spark, joined, "doc_id bigint, text string")

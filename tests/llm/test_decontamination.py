@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -8,7 +9,7 @@ from postsignal.llm.queries import benchmark_leaks
 from postsignal.llm.tables import read_corpus_table
 from postsignal.llm.tasks import offsets_of
 from postsignal.session import session_defaults
-from tests.llm.made_up import documents, edited, prose, table, words_of
+from tests.llm.made_up import changed_every, documents, edited, prose, table, words_of
 
 sequences = st.lists(st.integers(0, 4), min_size=1, max_size=25)
 
@@ -33,6 +34,16 @@ def benchmark_of(spark, rows):
     return table(spark, joined, "item_id bigint, text string")
 
 
+def brute_force_leaks(texts, items) -> dict[tuple[int, int], int]:
+    scores = {(doc, item): local_score(items[item], texts[doc]) for doc in texts for item in items}
+    return {pair: score for pair, score in scores.items() if score >= LeakSearch().least_score(len(items[pair[1]]))}
+
+
+def found_leaks(spark, texts, items) -> dict[tuple[int, int], int]:
+    found = benchmark_matches(documents(spark, texts.items()), benchmark_of(spark, items.items()))
+    return {(row.doc_id, row.item_id): row.score for row in found.collect()}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(sequences, sequences), min_size=1, max_size=5))
 def test_alignments_side_by_side_equal_the_textbook_ones(pairs):
@@ -61,6 +72,31 @@ def test_matches_equal_those_of_aligning_every_document_with_every_item(spark):
         assert {(row.doc_id, row.item_id): row.score for row in found} == expected
 
 
+@pytest.mark.parametrize("n_copies", [1, 1000])
+@pytest.mark.parametrize("with_verbatim", [False, True])
+def test_edited_and_partial_copies_are_found_however_many_there_are(spark, n_copies, with_verbatim):
+    items = {0: prose("edited", 40), 1: prose("quoted", 60)}
+    copies = [changed_every(5, items[0]), items[1][25:45]] * n_copies + list(items.values()) * with_verbatim
+    texts = {doc: prose(doc, 4) + copy + prose(-doc, 3) for doc, copy in enumerate(copies)}
+    expected = brute_force_leaks(texts, items)
+    assert len(expected) == len(texts)
+    assert found_leaks(spark, texts, items) == expected
+
+
+def test_copies_near_the_bar_are_found_even_if_no_two_words_stay_together(spark):
+    items = {item: prose(("item", item), n_words) for item, n_words in enumerate([3, 9, 18, 30, 45, 90])}
+    items[6] = prose("repetitive", 30, ["ka", "lo"])
+    copies = []
+    for words in items.values():
+        copies += [changed_every(2, words), changed_every(3, words), " um ".join(words).split(), words[::2]]
+        copies += [words[:9] + ["um"] * (len(words) + more) + words[9:] for more in (0, 1)]
+        copies += [edited(words, seed, len(words) * seed // 30) for seed in range(30)]
+    texts = {doc: prose(doc, doc % 40) + copy + prose(-doc, doc % 7) for doc, copy in enumerate(copies)}
+    expected = brute_force_leaks(texts, items)
+    assert {item for _, item in expected} == items.keys() and len(expected) < len(texts)
+    assert found_leaks(spark, texts, items) == expected
+
+
 def test_verbatim_items_in_the_corpus_are_found_with_their_passages(spark, data_dir):
     texts = dict(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     items = dict(read_corpus_table(spark, data_dir, "benchmark").collect())
