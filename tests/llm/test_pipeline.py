@@ -4,7 +4,7 @@ import corpus_pipeline
 from postsignal.llm.__main__ import main
 from postsignal.llm.scratch import keep
 from postsignal.llm.tables import CORPUS_TABLES, read_corpus_table
-from tests.llm.made_up import table
+from tests.llm.made_up import changed_every, table, words_of
 
 
 def apply_stages(spark, docs, data_dir) -> list[list[int | None]]:
@@ -45,6 +45,21 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_dir, clean_docu
     assert set(survivors[-1]) - planted.keys() == {row.doc_id for row in clean_documents}
 
 
+@pytest.mark.parametrize("n_copies", [1, 12])
+def test_edited_and_quoted_items_are_not_packed(spark, small_dir, clean_documents, n_copies):
+    docs, benchmark = (read_corpus_table(spark, small_dir, name).collect() for name in ("documents", "benchmark"))
+    corpus = " ".join(word for row in docs for word in words_of(row.text))
+    items = [words_of(row.text) for row in benchmark]
+    first, second = [words for words in items if len(words) >= 40 and " ".join(words) not in corpus][:2]
+    # Leaks made up from the benchmark's items, each in a different document.
+    leaks = [" ".join(changed_every(5, first)), " ".join(second[10:30])] * n_copies
+    hosts = [row.doc_id for row in clean_documents if row.n_chars > 1500][: len(leaks)]
+    planted = dict(zip(hosts, leaks, strict=True))
+    rows = [(doc, f"{text}\n{planted[doc]}." if doc in planted else text, *rest) for doc, text, *rest in docs]
+    survivors = apply_stages(spark, table(spark, rows, CORPUS_TABLES["documents"]), small_dir)
+    assert [set(ids) & planted.keys() for ids in survivors[2:]] == [set(planted), set(), set()]
+
+
 def test_empty_table(spark, small_dir):
     assert apply_stages(spark, table(spark, [], CORPUS_TABLES["documents"]), small_dir) == [[]] * 5
 
