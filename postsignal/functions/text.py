@@ -21,6 +21,9 @@ LINK = rf"https?://[^{WHITE_SPACE}]+"
 EMOJI = r"[\x{1F300}-\x{1FAFF}]"
 TOKEN = r"[\p{L}\p{N}_][\p{L}\p{N}_]+"
 
+# A word of any length, "a" and "i" too.
+ANY_WORD = r"[\p{L}\p{N}_]+"
+
 
 def _or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -49,9 +52,9 @@ def clean_text(text: Column, lowercase: bool = True) -> Column:
     return lower_case(cleaned) if lowercase else cleaned
 
 
-def tokens(text: Column, stop_words: Sequence[str] = ()) -> Column:
+def tokens(text: Column, stop_words: Sequence[str] = (), pattern: str = TOKEN) -> Column:
     """The text's words in order, without the stop words."""
-    found = F.regexp_extract_all(_or_empty(text), F.lit(TOKEN), 0)
+    found = F.regexp_extract_all(_or_empty(text), F.lit(pattern), 0)
     return F.filter(found, lambda token: ~token.isin(*stop_words)) if stop_words else found
 
 

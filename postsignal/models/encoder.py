@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -14,9 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsignal.functions.arrays import is_usable_vector
 from postsignal.operators.batches import Batches, in_pieces, map_batches
-from postsignal.operators.sizing import check_size
 from postsignal.sources import files
 
 try:
@@ -107,29 +104,6 @@ class OnnxEncoder:
         return onnxruntime.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
 
 
-@dataclass(frozen=True)
-class TokenVectorEncoder:
-    """Static word vectors pooled by their mean. A text without a known word gets the mean of all the vectors."""
-
-    rows: dict[str, int] = field(repr=False)
-    vectors: np.ndarray = field(repr=False)
-
-    @classmethod
-    def from_table(cls, token_vectors: DataFrame, size: int) -> TokenVectorEncoder:
-        """From rows of ``token`` and ``vector``. For a table too large to broadcast, use ``mean_pooled``."""
-        usable, is_small = check_size(token_vectors.where(is_usable_vector(F.col("vector"), size)))
-        if not is_small:
-            raise EncoderUnavailable("The token vectors are too many to send to every executor.")
-        table = usable.toArrow().sort_by("token")
-        vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
-        rows = {token: row for row, token in enumerate(table["token"].to_pylist())}
-        return cls(rows, np.vstack([vectors, vectors.sum(axis=0) / max(len(vectors), 1)]))
-
-    def encode(self, texts: Sequence[str]) -> np.ndarray:
-        known = ([self.rows[word] for word in re.findall(r"\w+", text) if word in self.rows] for text in texts)
-        return np.array([self.vectors[rows or [-1]].mean(axis=0, dtype=np.float64) for rows in known])
-
-
 @dataclass
 class _ByValue:
     """Unpickles as an encoder, even if its class was defined in a script that the workers cannot import."""

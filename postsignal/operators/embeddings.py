@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsignal.functions.arrays import euclidean_norm, is_usable_vector, unit_length
-from postsignal.functions.text import tokens
+from postsignal.functions.arrays import bind, euclidean_norm, is_usable_vector, unit_length
+from postsignal.functions.text import ANY_WORD, TOKEN, tokens
 from postsignal.operators.batches import Batches, as_lists, in_pieces, map_batches, owners
 from postsignal.operators.lookup import Lookup
 from postsignal.operators.meta_features import META_FEATURES
@@ -41,14 +41,14 @@ def checked_embeddings(posts: DataFrame, embeddings: DataFrame, size: int) -> Da
     )
 
 
-def mean_pooled(posts: DataFrame, token_vectors: DataFrame, size: int) -> DataFrame:
+def mean_pooled(posts: DataFrame, token_vectors: DataFrame, size: int, pattern: str = TOKEN) -> DataFrame:
     """Embed cleaned posts as the mean vector of their ``n_known`` tokens; null if none is known.
 
     With a token table small enough to broadcast, nothing is shuffled.
     """
     vectors = Lookup(token_vectors.where(is_usable_vector(F.col("vector"), size)), "token")
     # Sorted tokens are added in the same order whatever the order of the words.
-    tokenised = posts.select("id", F.sort_array(tokens(F.col("body"))).alias("tokens"))
+    tokenised = posts.select("id", F.sort_array(tokens(F.col("body"), pattern=pattern)).alias("tokens"))
     if vectors.is_small:
         pooled = _sum_in_place(tokenised, vectors.table, size)
     else:
@@ -59,6 +59,18 @@ def mean_pooled(posts: DataFrame, token_vectors: DataFrame, size: int) -> DataFr
     return pooled.select("id", F.col("n").cast("int").alias("n_known"), mean.alias("embedding"))
 
 
+def unit_pooled(posts: DataFrame, token_vectors: DataFrame, size: int) -> DataFrame:
+    """``id`` and ``embedding`` of every cleaned post: the mean vector of all its words, scaled to length 1.
+
+    A post without a known word gets the direction of the mean of all the vectors.
+    """
+    usable = token_vectors.where(is_usable_vector(F.col("vector"), size))
+    overall = usable.agg(F.expr(f"array({', '.join(f'coalesce(avg(vector[{i}]), 0d)' for i in range(size))})"))
+    filled = F.coalesce("embedding", F.lit(overall.first()[0]))
+    pooled = mean_pooled(posts, token_vectors, size, ANY_WORD)
+    return pooled.select("id", bind(filled, unit_length).cast("array<float>").alias("embedding"))
+
+
 def _sum_in_place(tokenised: DataFrame, token_vectors: DataFrame, size: int) -> DataFrame:
     table = token_vectors.select(F.col("token").alias("term"), "vector").toArrow()
     by_element = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size).T.copy()

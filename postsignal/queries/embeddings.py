@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsignal.models.encoder import OnnxEncoder, TokenVectorEncoder
-from postsignal.operators.embeddings import checked_embeddings, mean_pooled, stacked_names
+from postsignal.models.encoder import OnnxEncoder
+from postsignal.operators.embeddings import checked_embeddings, mean_pooled, stacked_names, unit_pooled
 from postsignal.plans import model_input
 from postsignal.plans.workspace import Workspace
 from postsignal.queries.inputs import DEFAULTS, cleaned_posts, raw_posts, stored_embeddings
@@ -19,11 +19,11 @@ def encode_post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The encoder is the ONNX one in the folder ``encoder`` beside the tables, or else the table ``token_vectors``.
     """
+    workspace, posts = Workspace.scratch(spark), cleaned_posts(spark, data_dir)
     if files.exists(spark, f"{data_dir}/encoder"):
-        encoder = OnnxEncoder.load(spark, f"{data_dir}/encoder")
-    else:
-        encoder = TokenVectorEncoder.from_table(read_table(spark, data_dir, "token_vectors"), DEFAULTS.embedding_size)
-    return model_input.encode(Workspace.scratch(spark), cleaned_posts(spark, data_dir), encoder, normalise=True)
+        return model_input.encode(workspace, posts, OnnxEncoder.load(spark, f"{data_dir}/encoder"), normalise=True)
+    pooled = unit_pooled(posts, read_table(spark, data_dir, "token_vectors"), DEFAULTS.embedding_size)
+    return workspace.output("embeddings").store(pooled)
 
 
 def mean_pooled_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

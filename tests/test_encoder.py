@@ -76,7 +76,7 @@ def test_training_encodes_first_and_falls_back_on_an_encoder_that_does_not_run(w
     assert "mistyped.parquet" in record.warnings[0] and "does not run" in record.warnings[1]
 
 
-def test_texts_are_encoded_as_the_pooled_vectors_of_all_their_words(spark, data_dir):
+def test_texts_are_encoded_as_the_pooled_vectors_of_all_their_words(spark, data_dir, either_size):
     found = dict(encode_post_texts(spark, data_dir).collect())
     bodies = dict(zip(*run_sql(f"select id, body from {CLEANED_POSTS}", data_dir).to_pydict().values()))
     vectors = dict(zip(*run_sql("from token_vectors", data_dir).to_pydict().values()))
