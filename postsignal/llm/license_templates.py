@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RIGHTS_RESERVED = "LicenseRef-AllRightsReserved"
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above copyright notice,
 this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
@@ -87,7 +91,18 @@ LICENSE_WORDINGS = {
         publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
         for any purpose, commercial or non-commercial, and by any means.""",
     ),
-    "LicenseRef-AllRightsReserved": ("All rights reserved.",),
+    RIGHTS_RESERVED: ("All rights reserved.",),
+}
+
+# The titles of the licences whose full texts lie in the folder ``license_texts``.
+FULL_TEXT_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
 
@@ -99,3 +114,13 @@ def builtin_templates(spark: SparkSession) -> DataFrame:
         for text in (*texts, f"SPDX-License-Identifier: {name}")
     )
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+
+
+def builtin_full_texts(spark: SparkSession) -> DataFrame:
+    """Rows of ``license``, ``title`` and ``text``: licences whose full text is far longer than their notice."""
+    folder = resources.files(__package__) / "license_texts"
+    rows = (
+        F.struct(F.lit(name), F.lit(title), F.lit((folder / f"{name}.txt").read_text(encoding="utf-8")))
+        for name, title in FULL_TEXT_TITLES.items()
+    )
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF("license", "title", "text")

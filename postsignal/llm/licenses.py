@@ -6,9 +6,12 @@ TF-IDF vectors. A file without a match inherits from the nearest directory above
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsignal.llm.license_templates import RIGHTS_RESERVED, builtin_full_texts
 from postsignal.llm.scratch import keep
 from postsignal.operators.lookup import Lookup
 from postsignal.operators.sizing import spread
@@ -21,19 +24,29 @@ NOTICE_WORDS = "licen[cs]|copyright|rights reserved|permission|redistribut|publi
 COMMENT_START = r"[ \t]*+(?:#|//|/\*|\*|--|;|%|<!--)"
 # Consecutive lines, each a comment or holding a notice word. Possessive repeats keep long texts off the stack.
 PASSAGE = rf"(?md)(?:^(?:{COMMENT_START}|(?=.*?(?:{NOTICE_WORDS}))).*+\n?)++"
+NOTICE_LINE = rf"(?md:^(?=.*?(?:{NOTICE_WORDS})).*+\n?)"
+NOTICE_RUN = rf"{NOTICE_LINE}++"
 WORD = r"\p{L}++|\p{N}++(?:\.\p{N}++)?"
 
 
-def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.5) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: DataFrame, min_cosine: float = 0.5, full_texts: DataFrame | None = None
+) -> DataFrame:
     """One row for each distinct ``doc_id``, ``repository`` and ``path`` of ``files``, judged by its ``text``.
 
-    ``templates`` has rows of ``license`` and ``text``, any number per licence. The result has
+    ``templates`` has rows of ``license`` and ``text``, any number per licence. ``full_texts``, by default the built-in
+    ones, also has a ``title``, which a passage must hold to match that text. The result has
 
-    - ``license`` and ``cosine``: the best match of at least ``min_cosine``; a tie goes to the first name;
+    - ``license`` and ``cosine``: the best match of at least ``min_cosine``; a tie goes to the first name, and "all
+      rights reserved" yields to any licence that the file grants;
     - ``origin``: "notice", "license_file", "inherited", or null for a file without a licence;
     - ``license_path``: the file that states it;
     - ``declared``: every licence that some passage of the file itself matches best.
 
+    A block of comments is scored as a whole, and so is each run of notice lines in it and each such line. A part
+    counts unless a passage around it is at least as close to a licence. If its whole block matches the same
+    licence, the block's cosine is reported.
+
     Notices are looked for in the whole text, however long. A licence file that matches nothing, also a null or empty
     one, is "NOASSERTION", and so is what inherits from it. A file with a null repository or path neither inherits nor
     passes anything on. Repeated rows give one, null ids are kept, and templates with a null or no words are ignored.
@@ -46,7 +59,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
             "is_license_file": F.coalesce(F.col("path").rlike(LICENSE_FILE_NAME), F.lit(False)),
         }
     )
-    listing = files.drop("text").distinct().join(_own_licenses(files, templates, min_cosine), "file", "left")
+    full_texts = builtin_full_texts(files.sparkSession) if full_texts is None else full_texts
+    by_file = _own_licenses(files, templates, full_texts, min_cosine)
+    listing = files.drop("text").distinct().join(by_file, "file", "left")
     own = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     listing = keep(listing.drop("file").withColumns({"license": own, "directory": _directory(F.col("path"))}), "files")
 
@@ -66,10 +81,10 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     )
 
 
-def _best(*fields: str) -> Column:
-    """The given fields of a group's row with the highest ``cosine``, and then the smallest fields."""
+def _best(*fields: str, first: Sequence[str] = ()) -> Column:
+    """The given fields of a group's row with the smallest ``first``, highest ``cosine``, and then smallest fields."""
     rank = -F.round(F.coalesce("cosine", F.lit(0.0)), 9)
-    return F.min(F.struct(rank.alias("rank"), *fields)).dropFields("rank")
+    return F.min(F.struct(*first, rank.alias("rank"), *fields)).dropFields(*first, "rank")
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
@@ -107,19 +122,66 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float
     return close.groupBy("passage").agg(_best("license", "cosine").alias("best")).select("passage", "best.*")
 
 
-def _own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _best_full_texts(passages: DataFrame, full_texts: DataFrame, min_cosine: float) -> DataFrame:
+    """As ``_best_templates``. Related licences share most of their text, so a match must also hold the title.
+
+    Full texts have an index of their own: among the notices, they would raise the idf of ordinary words.
+    """
+
+    def spaced(name: str) -> Column:
+        return F.concat_ws(" ", F.lit(""), F.regexp_extract_all(F.lower(name), F.lit(WORD), 0), F.lit(""))
+
+    titles = F.broadcast(full_texts.select("license", spaced("title").alias("title")))
+    titled = passages.withColumn("words", spaced("text")).join(titles, F.col("words").contains(F.col("title")))
+    titled = keep(titled.select("passage", "text", "license"), "titled-passages")
+    best = _best_templates(titled.drop("license").dropDuplicates(["passage"]), full_texts, min_cosine)
+    return best.join(titled, ["passage", "license"], "semi")
+
+
+def _passages(files: DataFrame) -> DataFrame:
+    """Rows of ``text`` by ``depth``: 0 for a licence file, 1 for a block, 2 for a run of notice lines, 3 for a line.
+
+    A passage shares its ``file``, ``block`` and ``run`` with the one of depth 0, 1 and 2 that it is part of.
+    """
+    text, depth = F.col("text"), F.col("depth")
+    blocks = F.filter(F.regexp_extract_all(text, F.lit(PASSAGE), 0), lambda passage: passage.rlike(NOTICE_WORDS))
+    outermost = F.concat(F.array(F.when(F.col("is_license_file"), text)), F.array_distinct(blocks))
+    found = files.withColumn("text", F.lower(text)).select("file", F.posexplode(outermost).alias("place", "text"))
+    found = found.dropna(subset="text").select("file", "text", F.least("place", F.lit(1)).alias("depth"))
+    for level, scope, pattern in ((1, "block", NOTICE_RUN), (2, "run", NOTICE_LINE)):
+        parts = F.when((depth == level) & text.rlike(r"(?s)\n."), F.regexp_extract_all(text, F.lit(pattern), 0))
+        with_parts = F.concat(F.array(text), F.array_distinct(parts.otherwise(F.array())))
+        found = found.withColumn(scope, F.xxhash64(text))
+        found = found.select(*found.drop("text").columns, F.posexplode(with_parts).alias("place", "text"))
+        found = found.withColumn("depth", depth + F.least("place", F.lit(1))).drop("place")
+    return found.withColumn("passage", F.unhex(F.md5(text)))
+
+
+def _without_weaker_parts(matched: DataFrame) -> DataFrame:
+    """Drop what a passage around it explains as well: one line of a notice may resemble another licence's."""
+    scopes, depth = ["file", "block", "run"], F.col("depth")
+
+    def around(level: int) -> Column:
+        granting = F.when((depth == level) & (F.col("license") != RIGHTS_RESERVED), F.col("cosine"))
+        return F.when(depth > level, F.max(granting).over(Window.partitionBy(*scopes[: level + 1])))
+
+    closest = F.greatest(F.lit(0.0), *map(around, range(len(scopes))))
+    return matched.withColumn("around", closest).where(F.col("cosine") > F.col("around"))
+
+
+def _own_licenses(files: DataFrame, templates: DataFrame, full_texts: DataFrame, min_cosine: float) -> DataFrame:
     """What each ``file`` states itself. A passage is scored once, however many files hold it."""
-    text = F.col("text")
-    notices = F.filter(F.regexp_extract_all(text, F.lit(PASSAGE), 0), lambda passage: passage.rlike(NOTICE_WORDS))
-    whole = F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array())
-    lowered = files.withColumn("text", F.lower(text))
-    found = lowered.select("file", F.explode(F.array_union(notices, whole)).alias("text"))
-    found = keep(found.withColumn("passage", F.unhex(F.md5(text))), "passages")
+    found = keep(_passages(files), "passages")
     passages = found.select("passage", "text").dropDuplicates(["passage"])
-    matches = Lookup(keep(_best_templates(passages, templates, min_cosine), "matches"), "passage")
-    declared = F.sort_array(F.collect_set("license")).alias("declared")
-    by_file = matches.attach(found.drop("text"), "inner").groupBy("file")
-    return by_file.agg(_best("license", "cosine").alias("best"), declared).select("file", "best.*", "declared")
+    close = _best_templates(passages, templates, min_cosine).union(_best_full_texts(passages, full_texts, min_cosine))
+    closest = close.groupBy("passage").agg(_best("license", "cosine").alias("best")).select("passage", "best.*")
+    matches = Lookup(keep(closest, "matches"), "passage")
+    stated = _without_weaker_parts(matches.attach(found.drop("text"), "inner").distinct())
+    of_block = F.max(F.when(F.col("depth") == 1, F.col("cosine"))).over(Window.partitionBy("file", "block", "license"))
+    stated = stated.withColumns({"shown": F.coalesce(of_block, "cosine"), "weak": F.col("license") == RIGHTS_RESERVED})
+    best, declared = _best("license", "shown", first=["weak"]), F.sort_array(F.collect_set("license"))
+    by_file = stated.groupBy("file").agg(best.alias("best"), declared.alias("declared"))
+    return by_file.select("file", "best.license", F.col("best.shown").alias("cosine"), "declared")
 
 
 def _directory(path: Column) -> Column:

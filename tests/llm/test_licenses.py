@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from importlib import resources
 
 import pytest
 import regex
@@ -44,6 +45,31 @@ def test_every_wording_is_recognised_in_a_header_with_the_plain_cosine(spark):
         assert (row.license, pytest.approx(row.cosine)) == nearest_template(header, wordings)
 
 
+def test_a_notice_is_found_among_other_comment_lines(spark):
+    # The descriptive comment is made up.
+    comment = [" ".join(prose(line, 12)) for line in range(8)]
+    headers = [
+        ("GPL-2.0", ["SPDX-License-Identifier: GPL-2.0", *comment]),
+        ("MIT", [*comment, "All rights reserved.", "SPDX-License-Identifier: MIT", *comment]),
+        ("BSD-3-Clause", ["All rights reserved.", *LICENSE_WORDINGS["BSD-3-Clause"][-1].split("\n")]),
+        ("GPL-3.0", [*LICENSE_WORDINGS["GPL-3.0"][-1].split("\n"), " ".join(prose("long", 3000))]),
+    ]
+    rows = [(doc, "r", "a.c", "// " + "\n// ".join(lines)) for doc, (_, lines) in enumerate(headers)]
+    found = sorted(scan_licenses(table(spark, rows, SCHEMA), builtin_templates(spark)).collect())
+    assert [(row.license, row.origin) for row in found] == [(name, "notice") for name, _ in headers]
+    assert found[-1].declared == ["GPL-3.0"]
+
+
+def test_full_licence_texts_are_recognised_but_not_under_another_title(spark):
+    folder = resources.files("postsignal.llm") / "license_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in folder.iterdir()}
+    # The renamed licence and the copyright holder are made up.
+    texts["NOASSERTION"] = texts["CC0-1.0"].replace("CC0 1.0 Universal", "Otter Terms")
+    rows = [(doc, name, "LICENSE", f"Copyright Otter\n\n{text}") for doc, (name, text) in enumerate(texts.items())]
+    found = scan_licenses(table(spark, rows, SCHEMA), builtin_templates(spark)).collect()
+    assert {row.repository: row.license for row in found} == {name: name for name in texts}
+
+
 def test_files_inherit_from_the_nearest_directory(spark, either_size):
     mit, apache = LICENSE_WORDINGS["MIT"][-1], LICENSE_WORDINGS["Apache-2.0"][-1]
     expected = {
