@@ -1,8 +1,11 @@
 """The linear models on TF-IDF against exact solutions."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from postsignal.models import broadcast_fit
@@ -129,6 +132,23 @@ def test_words_and_characters_fitted_in_chunks_predict_as_the_exact_model(spark,
     assert_outputs(model.predict(odd_split.test, ["id"]), expected, 0.03, "output")
 
 
+def test_no_vector_of_a_wide_model_is_collected_during_the_fit(spark, monkeypatch):
+    # The texts are random letters, made up for the test to hold many different n-grams.
+    rng, collected, collect = np.random.default_rng(5), [], RDD.collect
+    rows = [(str(i), "".join(map(chr, rng.integers(97, 123, 1500))), rng.normal()) for i in range(150)]
+
+    def measured(rdd):
+        result = collect(rdd)
+        collected.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    posts = spark.createDataFrame(rows, "id string, body string, label double")
+    model = TextModel.fit(posts, (), VocabularySettings(), LinearSettings())
+    assert model.coefficients().count() > 350_000
+    assert sum(collected) < 100_000
+
+
 def test_saved_model_and_its_coefficient_table_predict_the_same(spark, odd_split, tmp_path):
     model = TextModel.fit(odd_split.training, STOP_WORDS, VocabularySettings(), LinearSettings())
     model.save(spark, str(tmp_path))
