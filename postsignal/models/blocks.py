@@ -6,13 +6,14 @@ to Arrow anew, which takes longer than its arithmetic.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postsignal.operators.batches import Batches, in_pieces, map_batches
 
@@ -38,6 +39,15 @@ def stored(blocks: RDD[Block]) -> RDD[Block]:
     return blocks
 
 
+def count_parts(spark: SparkSession, size: float, least: float, most: float) -> int:
+    """Into how many parts to cut rows of some ``size``: one per core, if each then has from ``least`` to ``most``.
+
+    Every part sends sums of its own in every pass, so more parts than cores only add traffic.
+    """
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(size / most)
+    return math.ceil(needed / cores) * cores if needed > cores else max(min(cores, int(size / least)), needed, 1)
+
+
 def _joined(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:

@@ -1,7 +1,8 @@
-"""Fitting a linear model on text with more coefficients than one machine should hold.
+"""Fitting a linear model on text with more coefficients than should pass through the driver in every step.
 
-The search's vectors are cut into slices, and the posts lie in chunks; both stay cached where they are. Each slice
-learns once which of its numbers each chunk needs. In a step, it sends every chunk one packed array and gets one back.
+The search's vectors are cut into slices, and the posts lie in parts; both stay cached where they are. Each slice
+learns once which of its numbers each part needs. In a step, it sends every part one packed array and gets one back.
+Chunks of posts share most of their terms, so a part joins several chunks and asks for each term once.
 """
 
 from __future__ import annotations
@@ -9,39 +10,50 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.mixins import NDArrayOperatorsMixin
 from pyspark import RDD
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsignal.models.blocks import BLOCK_STORAGE, stored
+from postsignal.models.blocks import BLOCK_STORAGE, count_parts, stored
 from postsignal.models.searches import Moments, Problem, Search, start_search
 from postsignal.models.text_matrix import Stems, TextBlock, sum_moments, sum_products
 from postsignal.operators.batches import Batches, settle_worker
-from postsignal.operators.chunks import CHUNK, map_chunks
+from postsignal.operators.chunks import CHUNK, map_chunks, size_in_chunks
 from postsignal.operators.terms import TermTable
 from postsignal.operators.tfidf import TfidfBundle
-from postsignal.session import checkpoint, spill
+from postsignal.session import spill
 
 MOMENTS = {"max_abs": np.maximum, "sums": np.add, "squares": np.add, "label_products": np.add}
 
-# The numbers that one slice sends to all the chunks in a step.
-SLICE_TRAFFIC = 4_000_000
+# The numbers that one slice sends to all the parts in a step.
+SLICE_TRAFFIC = 1_000_000
 STEPS_PER_CHECKPOINT = 8
 
+# There is a part for each core, as long as that leaves it between so many chunks' worth of posts.
+MIN_PART_CHUNKS, MAX_PART_CHUNKS = 0.125, 16
+
 # What a slice holds, by name.
 Slice = dict[str, Any]
 
 
-class Chunk(NamedTuple):
-    """Some posts, and the order that puts their terms slice by slice."""
+class ChunkTerms(NamedTuple):
+    """The ascending ``features`` that some posts hold, and the feature that is the stem of each, or -1."""
+
+    features: np.ndarray
+    stems: np.ndarray
+
 
-    blocks: list[TextBlock]
+class Layout(NamedTuple):
+    """The ``features`` behind a part's own term numbers, their stems, and the order that puts them slice by slice."""
+
+    features: np.ndarray
     stems: Stems
     by_slice: np.ndarray
 
@@ -63,16 +75,22 @@ class SlicedVector(NDArrayOperatorsMixin):
 
 
 class Slices:
-    """Each RDD has one partition per slice, or per chunk, whose number is the key of all its elements.
+    """The slices' RDDs have one partition per slice, whose number is the key of all its elements.
 
     A union of two RDDs that are partitioned alike brings their elements together without a shuffle.
+    Each partition of ``parts`` holds a layout and then its blocks, which tasks read one at a time.
     """
 
-    def __init__(self, chunks: RDD[tuple[int, Chunk]], fixed: RDD[tuple[int, Slice]]):
-        self.chunks, self.fixed = chunks, fixed
+    def __init__(self, parts: RDD[Layout | TextBlock], fixed: RDD[tuple[int, Slice]]):
+        self.parts, self.fixed = parts, fixed
         self.states: list[RDD[tuple[int, Slice]]] = []
+        self.answers: RDD[tuple[int, Slice]] | None = None
         self.n_steps = 0
 
+    @cached_property
+    def n_blocks(self) -> list[int]:
+        return self.parts.mapPartitions(lambda items: [sum(isinstance(item, TextBlock) for item in items)]).collect()
+
     def map(self, function: Callable[[int, Slice], Iterable], *more: RDD, in_place: bool = False) -> RDD:
         """Call ``function`` with each slice's number and all that it holds, here and in ``more``."""
 
@@ -94,20 +112,29 @@ class Slices:
     def multiply(self, search: Search) -> SlicedVector:
         """``X.T @ X @ search.probe()``. The search's vectors are stored with it, so their expressions do not grow."""
         probe, changing = search.probe(), {name: getattr(search, name) for name in search.changing}
+        n_blocks = self.n_blocks
+        if self.states and self.states[-1].isCheckpointed():
+            self.answers.cleanShuffleDependencies()
 
         def send(number: int, held: Slice) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
             values = probe.evaluate(held)
-            return ((chunk, (number, values.take(places))) for chunk, places in held["routes"].items())
+            return ((part, (number, values.take(places))) for part, places in held["routes"].items())
+
+        def line_up(part: int, messages: Iterable[tuple[int, tuple[int, np.ndarray]]]) -> list:
+            settle_worker()
+            return [dict(message for _, message in messages), *[None] * n_blocks[part]]
 
         def receive(number: int, held: Slice) -> list[tuple[int, Slice]]:
             product = np.zeros(len(held["sums"]))
-            for chunk, places in held["routes"].items():
-                product[places] += held[f"from {chunk}"]
+            for part, places in held["routes"].items():
+                product[places] += held[f"from {part}"]
             return [(number, {"product": product} | {name: each.evaluate(held) for name, each in changing.items()})]
 
-        asked = self.chunks.union(self.map(send).partitionBy(self.chunks.getNumPartitions()))
-        answers = asked.mapPartitionsWithIndex(_multiply).partitionBy(self.fixed.getNumPartitions())
-        state = self.map(receive, answers, in_place=True)
+        # A zip runs on the executor that caches the part. A union would only run on the same host.
+        asked = self.map(send).partitionBy(len(n_blocks)).mapPartitionsWithIndex(line_up)
+        products = self.parts.zip(_one_by_one(asked)).mapPartitionsWithIndex(_multiply)
+        self.answers = products.partitionBy(self.fixed.getNumPartitions())
+        state = self.map(receive, self.answers, in_place=True)
         self.n_steps += 1
         self.states.append(state.persist(BLOCK_STORAGE) if self.n_steps % STEPS_PER_CHECKPOINT else stored(state))
         for name in changing:
@@ -115,7 +142,7 @@ class Slices:
         return SlicedVector.named("product")
 
     def release(self) -> None:
-        for rdd in (self.chunks, self.fixed, *self.states):
+        for rdd in (self.parts, self.fixed, *self.states):
             rdd.unpersist()
 
 
@@ -126,16 +153,15 @@ def fit_in_chunks(posts: DataFrame, bundle: TfidfBundle, problem: Problem) -> tu
     """
     spark, label = posts.sparkSession, F.col(problem.label).cast("double")
     n, label_sum, label_squares = posts.agg(F.count("*"), F.sum(label), F.sum(label * label)).first()
-    packed = checkpoint(_pack_chunks(posts, bundle, problem.label))
-    last_chunk, traffic = packed.agg(F.max(CHUNK), F.sum("n_terms")).fillna(0).first()
+    dealt = _deal_chunks(posts, bundle, problem.label)
+    terms = dealt.mapPartitionsWithIndex(_merge_terms, preservesPartitioning=True)
+    traffic = terms.map(lambda item: len(item[1].features)).sum()
     n_features, n_slices = sum(each.size.rows for each in bundle), max(math.ceil(traffic / SLICE_TRAFFIC), 2)
 
-    contents = packed.rdd.map(lambda row: (row[CHUNK], pickle.loads(row.content)))
-    chunks = contents.mapValues(lambda content: content[:3]).partitionBy(last_chunk + 1)
-    chunks = chunks.mapValues(lambda content: Chunk(*content[:2], np.argsort(content[2] % n_slices, kind="stable")))
-    requests = contents.flatMap(partial(_introduce, n_slices)).partitionBy(n_slices)
+    parts = stored(_one_by_one(terms.union(dealt).values().mapPartitions(partial(_renumber, n_slices))))
+    requests = parts.mapPartitionsWithIndex(partial(_introduce, n_slices)).partitionBy(n_slices)
     fixed = requests.mapPartitionsWithIndex(partial(_merge_moments, n_features, n_slices), preservesPartitioning=True)
-    slices = Slices(stored(chunks), stored(fixed))
+    slices = Slices(parts, stored(fixed))
     try:
         max_abs, sums, squares, label_products = map(SlicedVector.named, MOMENTS)
         moments = Moments(n, max_abs, sums, squares, [label_sum], [label_squares], [label_products])
@@ -155,47 +181,75 @@ def fit_in_chunks(posts: DataFrame, bundle: TfidfBundle, problem: Problem) -> tu
         slices.release()
 
 
-def _pack_chunks(posts: DataFrame, bundle: TfidfBundle, label: str) -> DataFrame:
-    """A row per chunk, whose ``content`` is its blocks, its terms' stems and features, and their moments."""
-    kinds = bundle.kinds
+def _one_by_one(rdd: RDD) -> RDD:
+    """With each element pickled on its own, so that ``zip`` need not unpack and batch the RDD anew."""
+    return rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1))
 
-    def pack(batches: Batches, tables: list[TermTable]) -> Batches:
-        batches, stems = list(batches), Stems.find(kinds, tables)
-        blocks = [TextBlock.of(batch, [label], kinds, tables, stems) for batch in batches]
-        features = np.concatenate([each.table["term_index"] for each in tables])
-        content = pickle.dumps((blocks, stems, features, sum_moments(blocks, stems, n_labels=1)))
-        return [pa.record_batch({CHUNK: batches[0][CHUNK][:1], "n_terms": [len(features)], "content": [content]})]
 
-    return map_chunks(posts, [label], bundle.tables(), pack, f"{CHUNK} bigint, n_terms bigint, content binary")
+def _deal_chunks(posts: DataFrame, bundle: TfidfBundle, label: str) -> RDD[tuple[int, ChunkTerms | TextBlock]]:
+    """A partition per part, with the terms and the blocks of its chunks in any order. The blocks list features."""
+    kinds, size = bundle.kinds, size_in_chunks(posts)
+    n_parts = count_parts(posts.sparkSession, size, MIN_PART_CHUNKS, MAX_PART_CHUNKS)
 
-
-def _introduce(n_slices: int, item: tuple[int, tuple]) -> Iterator[tuple[int, tuple]]:
-    """Tell each slice which of its places a chunk uses, with the chunk's moments of them."""
-    chunk, (_, _, features, moments) = item
-    by_slice = np.argsort(features % n_slices, kind="stable")
+    def pack(batches: Batches, tables: list[TermTable]) -> Batches:
+        stems, features = Stems.find(kinds, tables), np.concatenate([each.table["term_index"] for each in tables])
+        unsent = [ChunkTerms(features, np.where(stems.of_term < 0, -1, features[stems.of_term]))]
+        features = features.astype(np.min_scalar_type(features.max(initial=0)))
+        for batch in batches:
+            block = TextBlock.of(batch, [label], kinds, tables, stems)
+            for content in (*unsent, block._replace(terms=features.take(block.terms))):
+                yield pa.record_batch({CHUNK: batch[CHUNK][:1], "content": [pickle.dumps(content)]})
+            unsent = []
+
+    n_chunks = n_parts * (int(size / n_parts) + 1)
+    packed = map_chunks(posts, [label], bundle.tables(), pack, f"{CHUNK} bigint, content binary", n_chunks)
+    return packed.rdd.map(lambda row: (row[CHUNK] % n_parts, pickle.loads(row.content))).partitionBy(n_parts)
+
+
+def _merge_terms(part: int, items: Iterable[tuple[int, ChunkTerms | TextBlock]]) -> list[tuple[int, ChunkTerms]]:
+    merged = np.empty((2, 0), np.int64)
+    for _, item in items:
+        if isinstance(item, ChunkTerms):
+            merged = np.hstack([merged, item])
+            merged = merged[:, np.unique(merged[0], return_index=True)[1]]
+    return [(part, ChunkTerms(*np.ascontiguousarray(merged)))]
+
+
+def _renumber(n_slices: int, items: Iterator[ChunkTerms | TextBlock]) -> Iterator[Layout | TextBlock]:
+    """A part's layout and its blocks in that numbering, from its merged terms followed by all that it was dealt."""
+    features, stems = next(items)
+    own_stems = Stems(np.where(stems < 0, -1, np.searchsorted(features, stems)))
+    yield Layout(features, own_stems, np.argsort(features % n_slices, kind="stable").astype(np.int32))
+    for item in items:
+        if isinstance(item, TextBlock):
+            yield item._replace(terms=np.searchsorted(features, item.terms).astype(np.int32))
+
+
+def _introduce(n_slices: int, part: int, items: Iterator[Layout | TextBlock]) -> Iterator[tuple[int, tuple]]:
+    """Tell each slice which of its places a part uses, with the part's moments of them."""
+    features, stems, by_slice = next(items)
+    moments = sum_moments(items, stems, n_labels=1)
     numbers, starts = np.unique(features[by_slice] % n_slices, return_index=True)
     for number, terms in zip(numbers.tolist(), np.split(by_slice, starts[1:])):
         own = {name: getattr(moments, name).ravel()[terms] for name in MOMENTS}
-        yield number, (chunk, (features[terms] // n_slices).astype(np.int32), own)
+        yield number, (part, (features[terms] // n_slices).astype(np.int32), own)
 
 
 def _merge_moments(n_features: int, n_slices: int, number: int, requests: Iterable) -> list[tuple[int, Slice]]:
     merged, routes = {name: np.zeros(len(range(number, n_features, n_slices))) for name in MOMENTS}, {}
-    for _, (chunk, places, moments) in requests:
-        routes[chunk] = places
+    for part, places, moments in sorted((request for _, request in requests), key=lambda request: request[0]):
+        routes[part] = places
         for name, merge in MOMENTS.items():
             merge.at(merged[name], places, moments[name])
-    return [(number, {"routes": dict(sorted(routes.items())), **merged})]
+    return [(number, {"routes": routes, **merged})]
 
 
-def _multiply(number: int, items: Iterable[tuple[int, Any]]) -> Iterator[tuple[int, Slice]]:
-    """A chunk's share of the product, cut up as its numbers came."""
+def _multiply(part: int, pairs: Iterator[tuple[Any, dict[int, np.ndarray] | None]]) -> Iterator[tuple[int, Slice]]:
+    """A part's share of the product, cut up as its numbers came."""
     settle_worker()
-    chunk, *parts = [item for _, item in items] or [None]
-    if parts:
-        senders, values = zip(*sorted(parts, key=lambda part: part[0]))
-        vector = np.empty(len(chunk.by_slice))
-        vector[chunk.by_slice] = np.concatenate(values)
-        (product,) = sum_products(chunk.blocks, chunk.stems.to_stored(vector)[None])
-        shares = np.split(chunk.stems.from_stored(product)[chunk.by_slice], np.cumsum(list(map(len, values))))
-        yield from ((sender, {f"from {number}": share}) for sender, share in zip(senders, shares))
+    (_, stems, by_slice), received = next(pairs)
+    senders, vector = sorted(received), np.empty(len(by_slice))
+    vector[by_slice] = np.concatenate([np.empty(0), *(received[sender] for sender in senders)])
+    (product,) = sum_products((block for block, _ in pairs), stems.to_stored(vector)[None])
+    shares = np.split(stems.from_stored(product)[by_slice], np.cumsum([len(received[sender]) for sender in senders]))
+    return ((sender, {f"from {part}": share}) for sender, share in zip(senders, shares))

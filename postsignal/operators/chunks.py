@@ -27,12 +27,22 @@ ROW_BYTES = 64
 WithVocabularies = Callable[[Batches, list[TermTable]], Batches]
 
 
+def size_in_chunks(posts: DataFrame) -> float:
+    """How many chunks the posts fill."""
+    n_bytes = posts.agg(F.sum(F.zeroifnull(F.octet_length("body")) + ROW_BYTES)).first()[0] or 0
+    return n_bytes / CHUNK_BYTES.of(posts.sparkSession)
+
+
 def map_chunks(
-    posts: DataFrame, keep: Sequence[str], tables: Mapping[Terms, DataFrame], function: WithVocabularies, schema: str
+    posts: DataFrame,
+    keep: Sequence[str],
+    tables: Mapping[Terms, DataFrame],
+    function: WithVocabularies,
+    schema: str,
+    n_chunks: int | None = None,
 ) -> DataFrame:
     """Apply ``function`` to each chunk of posts with unique ids. Its batches also hold ``keep`` and ``chunk``."""
-    n_bytes = posts.agg(F.sum(F.zeroifnull(F.octet_length("body")) + ROW_BYTES)).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("id"), n_bytes // CHUNK_BYTES.of(posts.sparkSession) + 1).alias(CHUNK)
+    chunk = F.pmod(F.xxhash64("id"), n_chunks or int(size_in_chunks(posts)) + 1).alias(CHUNK)
     chunked = posts.select(chunk, *keep, *(terms.source() for terms in tables))
     slices = {
         f"_{terms.block}_entry": _distinct_terms(chunked, terms).join(table, "term") for terms, table in tables.items()

@@ -8,7 +8,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from postsignal.models import broadcast_fit
+from postsignal.models import broadcast_fit, chunked_fit
 from postsignal.models.text import TextModel
 from postsignal.operators import terms
 from postsignal.operators.sizing import CHUNK_BYTES, MAX_SOLVER_FEATURES
@@ -149,6 +149,17 @@ def test_no_vector_of_a_wide_model_is_collected_during_the_fit(spark, monkeypatc
     assert sum(collected) < 100_000
 
 
+def test_many_chunks_exchange_their_coefficients_as_one_part_per_core(spark, monkeypatch):
+    rows = [(str(i), f"kelp reef {i % 7}", float(i % 7)) for i in range(200)]
+    posts, n_parts = spark.createDataFrame(rows, "id string, body string, label double"), []
+    release = chunked_fit.Slices.release
+    monkeypatch.setattr(chunked_fit.Slices, "release", lambda self: n_parts.append(len(self.n_blocks)) or release(self))
+    with session_defaults(spark, {MAX_SOLVER_FEATURES.setting: "1", CHUNK_BYTES.setting: "300"}):
+        model = TextModel.fit(posts, (), VocabularySettings(), LinearSettings(alpha=1e-6))
+    assert n_parts == [spark.sparkContext.defaultParallelism]
+    assert max(abs(row.output - row.label) for row in model.predict(posts, ["label"]).collect()) < 1e-4
+
+
 def test_saved_model_and_its_coefficient_table_predict_the_same(spark, odd_split, tmp_path):
     model = TextModel.fit(odd_split.training, STOP_WORDS, VocabularySettings(), LinearSettings())
     model.save(spark, str(tmp_path))
