@@ -18,12 +18,12 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsignal.models.binning import Bins, has_dense_features
-from postsignal.models.blocks import blocks_of, stored
-from postsignal.models.boosting_pass import Block, Finding, Pass, Work
+from postsignal.models.blocks import BLOCK_STORAGE, blocks_of, count_parts, stored
+from postsignal.models.boosting_pass import Block, Earlier, Finding, Pass, Work
 from postsignal.models.losses import Loss, Pinball
 from postsignal.models.trees import BestSplit, Tree, grow
 from postsignal.operators.ranking import kth_smallest
@@ -33,12 +33,16 @@ from postsignal.settings import TreeSettings
 
 BLOCK_BYTES = 32 << 20
 
-# The columns are shared out among idle cores only so far that each task has this many values and bins to work on.
+# Up to this many rows are not worth a shuffle in every pass. More are cut into parts of at least the second number.
+MAX_UNSHUFFLED_ROWS, MIN_PART_ROWS = 100_000, 32_000
+
+# The columns are shared out among the cores only so far that each task has this many values and bins to work on.
 MIN_TASK_WORK = 400_000
 NODES_PER_PASS = 16
 
 # The stored residuals are rewritten after this many passes. In between, tasks apply the newer trees.
 PASSES_PER_REFRESH = 25
+PASSES_PER_CHECKPOINT = 4 * PASSES_PER_REFRESH
 
 
 @dataclass
@@ -87,22 +91,22 @@ def fit_trees(
         return _Fit(loss, n_trees, settings, start, 4 * math.ulp(n_rows * (pull or 1.0)))
 
     fits, bins = [begin(*goal) for goal in goals], Bins.fit(rows, settings.max_bins, settings.min_leaf_rows)
-    n_parts = math.ceil(n_rows / MAX_TASK_ROWS.of(rows.sparkSession))
-    worth_a_task = len(fits) * (n_values + NODES_PER_PASS * len(bins.upper)) // MIN_TASK_WORK
-    n_groups = max(min(rows.sparkSession.sparkContext.defaultParallelism, worth_a_task) // n_parts, 1)
+    n_parts, n_groups = _grid(rows.sparkSession, len(fits), n_rows, n_values, len(bins.upper))
 
     cached = [stored(_training_blocks(rows, bins, [fit.start for fit in fits], n_parts, n_groups))]
+    earlier = Earlier()
     try:
         for number in count(1):
             going = {model: fit for model, fit in enumerate(fits) if len(fit.trees) < fit.n_trees}
             if not going:
                 return [(fit.start, [_on_features(tree, bins) for tree in fit.trees]) for fit in fits]
-            step = Pass(settings, n_parts, n_groups, {model: fit.work() for model, fit in going.items()})
-            findings = step.run(cached[-1])
+            step = Pass(settings, n_parts, n_groups, {model: fit.work() for model, fit in going.items()}, earlier)
+            findings, earlier = step.run(cached[-1]), step.earlier
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             if number % PASSES_PER_REFRESH == 0:
-                cached.append(stored(cached[-1].map(step.catch_up)))
+                fresh = cached[-1].map(step.tasks.catch_up)
+                cached.append(fresh.persist(BLOCK_STORAGE) if number % PASSES_PER_CHECKPOINT else stored(fresh))
                 for fit in going.values():
                     fit.n_stored = len(fit.trees)
             for model, fit in going.items():
@@ -112,6 +116,14 @@ def fit_trees(
             blocks.unpersist()
 
 
+def _grid(spark: SparkSession, n_models: int, n_rows: int, n_values: int, n_bins: int) -> tuple[int, int]:
+    """Into how many parts to cut the rows, and into how many groups the columns."""
+    least = MIN_PART_ROWS if n_rows > MAX_UNSHUFFLED_ROWS else n_rows
+    n_parts = count_parts(spark, n_rows, least, MAX_TASK_ROWS.of(spark))
+    work = n_models * (n_parts * NODES_PER_PASS * n_bins + (n_values if n_parts == 1 else 0))
+    return n_parts, max(min(spark.sparkContext.defaultParallelism, work // MIN_TASK_WORK), 1)
+
+
 def _label_quantile(rows: DataFrame, level: float) -> float:
     return float(kth_smallest(rows, [], F.col("label"), lambda n: F.ceil(level * n), "label").first().label)
 
@@ -128,7 +140,7 @@ def _on_features(tree: Tree, bins: Bins) -> Tree:
 
 
 def _training_blocks(rows: DataFrame, bins: Bins, starts: list[float], n_parts: int, n_groups: int) -> RDD[Block]:
-    """The binned rows in ``n_parts`` partitions, once for each group of columns."""
+    """The binned rows in ``n_parts`` partitions. A single part comes once for each group of columns."""
     context = rows.sparkSession.sparkContext
     shared_bins = context.broadcast(bins)
 
@@ -138,4 +150,5 @@ def _training_blocks(rows: DataFrame, bins: Bins, starts: list[float], n_parts:
 
     shared_folder(rows.sparkSession)
     dealt = rows.repartition(n_parts, "id").select(F.col("label").cast("double"), "features")
-    return context.union([blocks_of(dealt, to_block, BLOCK_BYTES)] * n_groups)
+    blocks = blocks_of(dealt, to_block, BLOCK_BYTES)
+    return blocks if n_parts > 1 else context.union([blocks] * n_groups)

@@ -1,4 +1,8 @@
-"""What boosted trees minimise. A loss gives the direction in which each row pulls."""
+"""What boosted trees minimise. A loss gives the direction in which each row pulls.
+
+Pulls are rounded to multiples of a ``unit``. Histograms add up each row's ``summand``, and ``total_pull`` turns such
+a sum over some rows into the sum of their pulls.
+"""
 
 from __future__ import annotations
 
@@ -18,8 +22,11 @@ ZERO_CODE = 1 << (LEAF_SHIFT - 1)
 class SquaredError:
     """Fits the mean. A leaf's step is the mean pull of its rows."""
 
-    def pull(self, residual: np.ndarray) -> np.ndarray:
-        return residual
+    def summand(self, residual: np.ndarray, unit: float) -> np.ndarray:
+        return np.rint(residual / unit) * unit
+
+    def total_pull(self, n_rows: np.ndarray, sums: np.ndarray, unit: float) -> np.ndarray:
+        return sums
 
 
 @dataclass(frozen=True)
@@ -28,13 +35,26 @@ class Pinball:
 
     level: float
 
-    def pull(self, residual: np.ndarray) -> np.ndarray:
-        return self.level - (residual <= 0)
+    def summand(self, residual: np.ndarray, unit: float) -> np.ndarray:
+        """There are only two pulls, so it is enough to count the rows that pull down."""
+        return residual <= 0
+
+    def total_pull(self, n_rows: np.ndarray, sums: np.ndarray, unit: float) -> np.ndarray:
+        up, down = np.rint(np.array([self.level, self.level - 1]) / unit) * unit
+        return (n_rows - sums) * up + sums * down
 
 
 Loss = SquaredError | Pinball
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The same numbers, in the smallest unsigned type that holds them if they are all counts."""
+    if not (values.min(initial=0) >= 0 and (largest := values.max(initial=0)) < 1 << 32):
+        return values
+    counts = values.astype(np.min_scalar_type(int(largest)))
+    return counts if np.array_equal(counts, values) else values
+
+
 class ResidualCounts(NamedTuple):
     """How often each leaf has each rounded residual. Counts add up in any order and give quantiles to within 0.1%."""
 
@@ -48,8 +68,13 @@ class ResidualCounts(NamedTuple):
         return cls(*np.unique(keys, return_counts=True))
 
     def __add__(self, other: ResidualCounts) -> ResidualCounts:
-        keys, place = np.unique(np.concatenate([self.keys, other.keys]), return_inverse=True)
-        return ResidualCounts(keys, np.bincount(place, np.concatenate([self.counts, other.counts])))
+        keys, counts = map(np.concatenate, zip(self, other))
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        return ResidualCounts(keys[order[starts]], np.add.reduceat(counts[order], starts))
+
+    def __reduce__(self) -> tuple:
+        return _unpack_counts, (narrowed(np.diff(self.keys, prepend=0)), narrowed(self.counts))
 
     def quantiles(self, level: float, n_nodes: int) -> np.ndarray:
         """The smallest residual of each leaf that the share ``level`` of them do not exceed; 0 for other nodes."""
@@ -57,3 +82,7 @@ class ResidualCounts(NamedTuple):
         wanted = np.cumsum(sizes) - sizes + np.ceil(level * sizes)
         codes = self.keys[np.searchsorted(np.cumsum(self.counts), wanted)] % (1 << LEAF_SHIFT) - ZERO_CODE
         return (sizes > 0) * np.sign(codes) * (np.abs(codes) << DROPPED_BITS).view(np.float64)
+
+
+def _unpack_counts(gaps: np.ndarray, counts: np.ndarray) -> ResidualCounts:
+    return ResidualCounts(np.cumsum(gaps, dtype=np.int64), counts.astype(np.int64))
