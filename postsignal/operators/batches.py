@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import gc
+import socket
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import cache
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +24,25 @@ TEXT_PIECE_BYTES = 1 << 20
 Batches = Iterable[pa.RecordBatch]
 
 
-@cache
 def settle_worker() -> None:
-    """Exempt the modules loaded so far from the full garbage collection that follows every Python task."""
+    """Cut the fixed cost of a Python task, for jobs that run thousands of short ones.
+
+    TCP holds back the last bytes of a task's input, and of its output, until the bytes before them are acknowledged,
+    which it delays by 40 ms. Linux lets a process waive that until it next sends something.
+    """
+    for connection in _prepare_process():
+        with suppress(OSError):
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, 1)
+
+
+@cache
+def _prepare_process() -> WeakSet[socket.socket]:
+    """Exempt the objects made so far from the full garbage collection after every task, and return their sockets."""
+    candidates = gc.get_objects() if hasattr(socket, "TCP_QUICKACK") else []
+    connections = WeakSet(each for each in candidates if type(each) is socket.socket)
     gc.freeze()
+    return connections
 
 
 def release_memory() -> None:
