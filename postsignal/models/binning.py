@@ -102,13 +102,18 @@ class Bins(NamedTuple):
     def apply(self, features: pa.Array) -> Columns:
         """The rank of each value's bin among those of its feature."""
         raw, columns = Columns.of(features, self.features), np.arange(len(self.features))
+        if raw.rows is None:
+            ranked = np.empty((len(columns), raw.n_rows), np.uint8)
+            for column, start, end in zip(columns, self.first, self.first[1:]):
+                ranked[column] = np.searchsorted(self.upper[start : end - 1], raw.column(column))
+            return raw._replace(values=ranked.ravel())
         edges = _ordered_pairs(np.repeat(columns, np.diff(self.first)), self.upper)
 
         def ranks(column: np.ndarray, values: np.ndarray) -> np.ndarray:
             return (np.searchsorted(edges, _ordered_pairs(column, values)) - self.first[column]).astype(np.uint8)
 
         values = ranks(np.repeat(columns, np.diff(raw.starts)), raw.values)
-        return raw._replace(values=values, default=None if raw.rows is None else ranks(columns, raw.default))
+        return raw._replace(values=values, default=ranks(columns, raw.default))
 
 
 def _ordered_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:

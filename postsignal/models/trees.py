@@ -30,9 +30,11 @@ class Tree(NamedTuple):
 
     def leaves(self, rows: Columns) -> np.ndarray:
         """The node at which every row ends."""
-        at = np.zeros(rows.n_rows, np.uint16)
+        at = np.zeros(rows.n_rows, np.min_scalar_type(2 * len(self.splits)))
         for number, (node, feature, threshold, _) in enumerate(self.splits):
-            at += (at == node) * ((rows.column(feature) > threshold) + np.uint16(2 * number + 1 - node))
+            step = (rows.column(feature) > threshold).view(np.uint8) + at.dtype.type(2 * number + 1 - node)
+            step *= (at == node).view(np.uint8)
+            at += step
         return at
 
     def outputs(self, rows: Columns) -> np.ndarray:
