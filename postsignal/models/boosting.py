@@ -106,7 +106,8 @@ class BoostedTrees:
             totals = np.zeros((width, rows.n_rows))
             for tree in trees:
                 for columns, values in tree.shapley_values(rows):
-                    totals[used[columns]] += values
+                    for feature, of_rows in zip(used[columns], values):
+                        totals[feature] += of_rows
             return pa.ListArray.from_arrays(np.arange(rows.n_rows + 1) * width, totals.T.ravel())
 
         return explain(features)

@@ -11,6 +11,9 @@ import numpy as np
 from postsignal.models.binning import Columns
 from postsignal.settings import TreeSettings
 
+# Rows are told apart by a bit for each feature on a leaf's path, if there are no more than this.
+MAX_CASE_BITS = 16
+
 
 class Split(NamedTuple):
     """The rows of ``node`` go left if their ``feature`` is at most ``threshold``."""
@@ -71,9 +74,20 @@ class Tree(NamedTuple):
         for leaf, path in conditions.items():
             if path:
                 shares, is_met = map(np.array, zip(*path.values()))
+                is_met, case_of_row = _cases(is_met)
                 factors = known * is_met + (1 - known) * shares[:, None]
                 others = (weights[:, None, None] / 2 * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-                yield list(path), self.values[leaf] * (is_met - shares[:, None]) * others
+                yield list(path), (self.values[leaf] * (is_met - shares[:, None]) * others).take(case_of_row, axis=1)
+
+
+def _cases(is_met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ways in which rows meet some conditions, a column each, and every row's way. Most rows share theirs."""
+    if len(is_met) > MAX_CASE_BITS:
+        return is_met, np.arange(is_met.shape[1])
+    bits = 1 << np.arange(len(is_met), dtype=np.uint16)[:, None]
+    codes = (is_met * bits).sum(axis=0, dtype=np.uint16).astype(np.intp)
+    occurs = np.bincount(codes) > 0
+    return np.flatnonzero(occurs) & bits > 0, (np.cumsum(occurs) - 1).take(codes)
 
 
 class BestSplit(NamedTuple):

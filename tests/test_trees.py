@@ -36,6 +36,15 @@ def test_rows_are_routed_in_the_fewest_bytes_that_number_the_nodes(depth, n_byte
     assert leaves.itemsize == n_bytes
 
 
+@pytest.mark.parametrize(("depth", "most_copies"), [(10, 6), (17, 60)])
+def test_rows_that_meet_the_same_conditions_are_explained_once(depth, most_copies):
+    x, tree = np.random.default_rng(8).normal(1, 1, (20_000, depth)), staircase(depth)
+    rows = Columns.of(as_features(x), np.arange(depth))
+    total, peak = with_peak_bytes(lambda: sum(values.sum(axis=0) for _, values in tree.shapley_values(rows)))
+    assert np.abs(tree.mean_output() + total - tree.outputs(rows)).max() < 1e-9
+    assert peak < most_copies * x.nbytes
+
+
 def test_dense_rows_are_binned_with_few_copies():
     x, upper = np.random.default_rng(9).integers(-3, 4, (20_000, 8)) / 2, np.array([-1.0, 0.0, 0.5, np.inf])
     bins, features = Bins(np.arange(8), np.arange(9) * 4, np.tile(upper, 8)), as_features(x)
