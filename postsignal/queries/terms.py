@@ -16,7 +16,7 @@ from postsignal.plans.upkeep import TermCounts
 from postsignal.plans.workspace import Workspace
 from postsignal.queries.inputs import DEFAULTS, cleaned_posts, new_posts, raw_posts, stop_words
 from postsignal.session import scratch_folder
-from postsignal.sources.tables import store, table_path
+from postsignal.sources.tables import MATRIX_OPTIONS, store, table_path
 
 WORD_LIMITS = DEFAULTS.vocabulary.min_word_posts, DEFAULTS.vocabulary.max_words
 
@@ -70,7 +70,8 @@ def char_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, folder = cleaned_posts(spark, data_dir), scratch_folder(spark, "char-tfidf")
     vocabulary = Vocabulary.fit(posts, CharTerms())
     vocabulary.save(f"{folder}/vocabulary")
-    return row_summaries(store(summarised_matrix(posts, vocabulary), f"{folder}/matrix"), vocabulary)
+    matrix = store(summarised_matrix(posts, vocabulary), f"{folder}/matrix", **MATRIX_OPTIONS)
+    return row_summaries(matrix, vocabulary)
 
 
 def tfidf_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:

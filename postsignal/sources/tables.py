@@ -20,6 +20,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# For long arrays of ascending indices and of doubles: version 2 pages hold the gaps between indices. Nothing is lost.
+MATRIX_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 
 class StoredTable(TypedDict):
     """All it takes to read a written table again, in a form that JSON can hold."""
@@ -57,9 +60,9 @@ def read_stop_words(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(sorted({word for word in found if word}))
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a new Parquet table and return it, so that later steps read files instead of recomputing."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
