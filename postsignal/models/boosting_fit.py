@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from postsignal.models.binning import Bins, has_dense_features
 from postsignal.models.blocks import BLOCK_STORAGE, blocks_of, count_parts, stored
 from postsignal.models.boosting_pass import Block, Earlier, Finding, Pass, Work
+from postsignal.models.histograms import Binned
 from postsignal.models.losses import Loss, Pinball
 from postsignal.models.trees import BestSplit, Tree, grow
 from postsignal.operators.ranking import kth_smallest
@@ -146,7 +147,7 @@ def _training_blocks(rows: DataFrame, bins: Bins, starts: list[float], n_parts:
 
     def to_block(batch: pa.RecordBatch) -> Block:
         residuals = batch["label"].to_numpy() - np.array(starts)[:, None]
-        return Block(shared_bins.value.apply(batch["features"]), shared_bins.value.first, residuals)
+        return Block(Binned(shared_bins.value.apply(batch["features"]), shared_bins.value.first), residuals)
 
     shared_folder(rows.sparkSession)
     dealt = rows.repartition(n_parts, "id").select(F.col("label").cast("double"), "features")

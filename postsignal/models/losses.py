@@ -52,7 +52,7 @@ def narrowed(values: np.ndarray) -> np.ndarray:
     if not (values.min(initial=0) >= 0 and (largest := values.max(initial=0)) < 1 << 32):
         return values
     counts = values.astype(np.min_scalar_type(int(largest)))
-    return counts if np.array_equal(counts, values) else values
+    return counts if values.dtype.kind != "f" or np.array_equal(counts, values) else values
 
 
 class ResidualCounts(NamedTuple):
@@ -73,6 +73,9 @@ class ResidualCounts(NamedTuple):
         starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
         return ResidualCounts(keys[order[starts]], np.add.reduceat(counts[order], starts))
 
+    def added_to(self, total: ResidualCounts | None) -> ResidualCounts:
+        return self if total is None else total + self
+
     def __reduce__(self) -> tuple:
         return _unpack_counts, (narrowed(np.diff(self.keys, prepend=0)), narrowed(self.counts))
 
