@@ -26,10 +26,10 @@ from postsignal.models.blocks import BLOCK_STORAGE, blocks_of, count_parts, stor
 from postsignal.models.boosting_pass import Block, Earlier, Finding, Pass, Work
 from postsignal.models.histograms import Binned
 from postsignal.models.losses import Loss, Pinball
+from postsignal.models.mapped import Inline, Mapped, mapping_folder
 from postsignal.models.trees import BestSplit, Tree, grow
 from postsignal.operators.ranking import kth_smallest
 from postsignal.operators.sizing import MAX_TASK_ROWS
-from postsignal.session import shared_folder
 from postsignal.settings import TreeSettings
 
 BLOCK_BYTES = 32 << 20
@@ -93,14 +93,19 @@ def fit_trees(
 
     fits, bins = [begin(*goal) for goal in goals], Bins.fit(rows, settings.max_bins, settings.min_leaf_rows)
     n_parts, n_groups = _grid(rows.sparkSession, len(fits), n_rows, n_values, len(bins.upper))
+    with mapping_folder(rows.sparkSession) as folder:
+        blocks = _training_blocks(rows, bins, [fit.start for fit in fits], n_parts, n_groups, folder)
+        _grow_trees(fits, blocks, settings, n_parts, n_groups)
+    return [(fit.start, [_on_features(tree, bins) for tree in fit.trees]) for fit in fits]
 
-    cached = [stored(_training_blocks(rows, bins, [fit.start for fit in fits], n_parts, n_groups))]
-    earlier = Earlier()
+
+def _grow_trees(fits: list[_Fit], blocks: RDD[Block], settings: TreeSettings, n_parts: int, n_groups: int) -> None:
+    cached, earlier = [stored(blocks)], Earlier()
     try:
         for number in count(1):
             going = {model: fit for model, fit in enumerate(fits) if len(fit.trees) < fit.n_trees}
             if not going:
-                return [(fit.start, [_on_features(tree, bins) for tree in fit.trees]) for fit in fits]
+                return
             step = Pass(settings, n_parts, n_groups, {model: fit.work() for model, fit in going.items()}, earlier)
             findings, earlier = step.run(cached[-1]), step.earlier
             if len(cached) > 1:
@@ -113,8 +118,8 @@ def fit_trees(
             for model, fit in going.items():
                 fit.advance(step.work[model], findings[model])
     finally:
-        for blocks in cached:
-            blocks.unpersist()
+        for each in cached:
+            each.unpersist()
 
 
 def _grid(spark: SparkSession, n_models: int, n_rows: int, n_values: int, n_bins: int) -> tuple[int, int]:
@@ -140,16 +145,18 @@ def _on_features(tree: Tree, bins: Bins) -> Tree:
     return tree._replace(splits=splits)
 
 
-def _training_blocks(rows: DataFrame, bins: Bins, starts: list[float], n_parts: int, n_groups: int) -> RDD[Block]:
+def _training_blocks(
+    rows: DataFrame, bins: Bins, starts: list[float], n_parts: int, n_groups: int, folder: str | None
+) -> RDD[Block]:
     """The binned rows in ``n_parts`` partitions. A single part comes once for each group of columns."""
     context = rows.sparkSession.sparkContext
     shared_bins = context.broadcast(bins)
 
     def to_block(batch: pa.RecordBatch) -> Block:
         residuals = batch["label"].to_numpy() - np.array(starts)[:, None]
-        return Block(Binned(shared_bins.value.apply(batch["features"]), shared_bins.value.first), residuals)
+        binned = Binned(shared_bins.value.apply(batch["features"]), shared_bins.value.first)
+        return Block(Mapped.write(binned, folder) if folder else Inline(binned), residuals)
 
-    shared_folder(rows.sparkSession)
     dealt = rows.repartition(n_parts, "id").select(F.col("label").cast("double"), "features")
     blocks = blocks_of(dealt, to_block, BLOCK_BYTES)
     return blocks if n_parts > 1 else context.union([blocks] * n_groups)

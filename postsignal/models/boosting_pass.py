@@ -20,6 +20,7 @@ from pyspark import RDD
 
 from postsignal.models.histograms import Binned, Histogram, PackedHistogram, Tally
 from postsignal.models.losses import Loss, ResidualCounts
+from postsignal.models.mapped import Inline, Mapped
 from postsignal.models.trees import BestSplit, Tree
 from postsignal.operators.batches import settle_worker
 from postsignal.settings import TreeSettings
@@ -34,7 +35,7 @@ MAX_EARLIER_PASSES = 16
 class Block(NamedTuple):
     """Some binned training rows, and their residuals with one line per model."""
 
-    rows: Binned
+    rows: Mapped[Binned] | Inline[Binned]
     residuals: np.ndarray
 
 
@@ -129,11 +130,7 @@ class Tasks:
 
     def catch_up(self, block: Block) -> Block:
         """The block with the finished trees taken off its residuals."""
-        residuals = block.residuals.copy()
-        for model, work in self.work.items():
-            for tree in work.finished:
-                residuals[model] -= tree.outputs(block.rows.columns)
-        return block._replace(residuals=residuals)
+        return block._replace(residuals=self._residuals(block.rows.open(), block.residuals))
 
     def sum_partition(self, partition: int, blocks: Iterable[Block]) -> Iterator[tuple[Topic, Sums]]:
         """A partition is a part of the rows or, if there is only one, the copy of it for a group of columns."""
@@ -141,18 +138,19 @@ class Tasks:
         groups = range(self.n_groups) if self.n_parts > 1 else range(partition, partition + 1)
         tallies: dict[int, Tally] = {}
         counts: dict[int, ResidualCounts] = {}
-        for block in map(self.catch_up, blocks):
-            first = block.rows.first
-            bounds = np.searchsorted(first, np.arange(self.n_groups + 1) * first[-1] // self.n_groups)
+        for block in blocks:
+            rows = block.rows.open()
+            residuals = self._residuals(rows, block.residuals)
+            bounds = np.searchsorted(rows.first, np.arange(self.n_groups + 1) * rows.first[-1] // self.n_groups)
             for model, work in self.work.items():
                 if work.nodes:
                     if model not in tallies:
                         columns = range(bounds[groups.start], bounds[groups.stop])
-                        is_drawn = self._drawn(len(first) - 1, work)
-                        tallies[model] = Tally.of(block.rows, columns, len(self.summed[model]), is_drawn)
-                    self._add_block(tallies[model], block, model)
+                        is_drawn = self._drawn(len(rows.first) - 1, work)
+                        tallies[model] = Tally.of(rows, columns, len(self.summed[model]), is_drawn)
+                    self._add_rows(tallies[model], rows, residuals[model], model)
                 elif model % self.n_groups in groups:
-                    more = ResidualCounts.of(work.tree.leaves(block.rows.columns), block.residuals[model])
+                    more = ResidualCounts.of(work.tree.leaves(rows.columns), residuals[model])
                     counts[model] = more.added_to(counts.get(model))
         for model, total in counts.items():
             yield Topic(model, self.work[model].tree_number, (), model % self.n_groups), total
@@ -178,14 +176,21 @@ class Tasks:
             else:
                 yield model, topic.group, totals[topic].quantiles(work.loss.level, len(work.tree.values))
 
-    def _add_block(self, tally: Tally, block: Block, model: int) -> None:
+    def _residuals(self, rows: Binned, stored: np.ndarray) -> np.ndarray:
+        residuals = stored.copy()
+        for model, work in self.work.items():
+            for tree in work.finished:
+                residuals[model] -= tree.outputs(rows.columns)
+        return residuals
+
+    def _add_rows(self, tally: Tally, rows: Binned, residuals: np.ndarray, model: int) -> None:
         work, nodes = self.work[model], self.summed[model]
         slot_of_node = np.full(len(work.tree.values), -1)
         slot_of_node[nodes] = np.arange(len(nodes))
-        slots = slot_of_node.take(work.tree.leaves(block.rows.columns))
+        slots = slot_of_node.take(work.tree.leaves(rows.columns))
         chosen = np.flatnonzero(slots >= 0)
-        summands = work.loss.summand(block.residuals[model].take(chosen), work.unit)
-        tally.add(block.rows, chosen, slots.take(chosen), summands)
+        summands = work.loss.summand(residuals.take(chosen), work.unit)
+        tally.add(rows, chosen, slots.take(chosen), summands)
 
     def _drawn(self, n_columns: int, work: Work) -> np.ndarray:
         shuffled = np.random.default_rng([abs(self.settings.seed), work.tree_number]).permutation(n_columns)

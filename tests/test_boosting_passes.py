@@ -1,6 +1,7 @@
 """What a pass of boosting adds up and shuffles, and that sparing work leaves the trees as they are."""
 
 import pickle
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from postsignal.models.boosting import BoostedTrees
 from postsignal.models.boosting_pass import Pass
 from postsignal.models.losses import Pinball, ResidualCounts, SquaredError
 from postsignal.operators.sizing import MAX_TASK_ROWS
-from postsignal.session import session_defaults
+from postsignal.session import session_defaults, shared_folder
 from postsignal.settings import TreeSettings
+from postsignal.sources import files
 from tests.test_boosting import as_rows
 
 
@@ -42,3 +44,23 @@ def test_residual_counts_travel_in_a_few_bytes_each():
     packed = pickle.dumps(counts)
     assert len(packed) < 6 * len(counts.keys)
     assert np.array_equal(pickle.loads(packed), counts)
+
+
+@pytest.mark.parametrize("sparse", [False, True], ids=["dense", "sparse"])
+def test_passes_map_the_features_where_they_can_and_leave_no_files(spark, monkeypatch, sparse):
+    x = np.random.default_rng(12).integers(0, 4, (3000, 40)).astype(float)
+    rows, goals = as_rows(spark, x, x[:, 0] * x[:, 1], sparse), {"mean": (SquaredError(), 2)}
+    settings, handed, run = TreeSettings(max_depth=2), [], Pass.run
+
+    def measured(self, blocks):
+        handed.append(blocks.map(lambda block: len(pickle.dumps(block))).sum())
+        return run(self, blocks)
+
+    monkeypatch.setattr(Pass, "run", measured)
+    with session_defaults(spark, {MAX_TASK_ROWS.setting: "1500"}):
+        mapped = BoostedTrees.fit(rows, goals, settings)
+        assert max(handed) < 10 * len(x)
+        assert not files.matches_anything(spark, f"{shared_folder(spark)}/mapped-*")
+        monkeypatch.setattr(boosting_fit, "mapping_folder", lambda _: nullcontext())
+        assert nodes_of(BoostedTrees.fit(rows, goals, settings)) == nodes_of(mapped)
+        assert handed[-1] > x.size
