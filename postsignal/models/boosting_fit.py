@@ -154,7 +154,7 @@ def _training_blocks(
 
     def to_block(batch: pa.RecordBatch) -> Block:
         residuals = batch["label"].to_numpy() - np.array(starts)[:, None]
-        binned = Binned(shared_bins.value.apply(batch["features"]), shared_bins.value.first)
+        binned = Binned.of(shared_bins.value.apply(batch["features"]), shared_bins.value.first)
         return Block(Mapped.write(binned, folder) if folder else Inline(binned), residuals)
 
     dealt = rows.repartition(n_parts, "id").select(F.col("label").cast("double"), "features")

@@ -21,10 +21,16 @@ LOW_BYTE = 0 if sys.byteorder == "little" else -1
 
 
 class Binned(NamedTuple):
-    """The bin ranks of some rows in ``columns``, and the ``first`` bin of each column."""
+    """The bin ranks of some rows in ``columns``, the ``first`` bin of each column, and the ``counts`` of all bins."""
 
     columns: Columns
     first: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, columns: Columns, first: np.ndarray) -> Binned:
+        bins = np.repeat(first[:-1].astype(np.min_scalar_type(first[-1])), np.diff(columns.starts)) + columns.values
+        return cls(columns, first, narrowed(np.bincount(bins, minlength=first[-1])))
 
 
 class Histogram(NamedTuple):
@@ -133,18 +139,35 @@ class DenseTally(Tally):
     sums: np.ndarray | None = None
 
     def _add(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
-        are_flags, n_cells = summands.dtype == bool, self.n_nodes * RANKS
         if self.counts is None:
             self.counts = np.zeros((self.n_nodes, self.first[self.columns.stop]), np.int32)
-            self.sums = np.zeros(self.counts.shape, np.int32 if are_flags else np.float64)
-        if not len(chosen):
+            self.sums = np.zeros(self.counts.shape, np.int32 if summands.dtype == bool else np.float64)
+        if self.n_nodes == 1 and len(chosen) == rows.columns.n_rows:
+            self._add_all(rows, summands)
+        elif len(chosen):
+            self._add_some(rows, chosen, slots, summands)
+
+    def _add_all(self, rows: Binned, summands: np.ndarray) -> None:
+        """The counts of all rows are known. So of flagged and other rows, only the fewer need counting."""
+        counts = rows.counts[rows.first[self.columns.start] : rows.first[self.columns.stop]]
+        self.counts += counts
+        if summands.dtype != bool:
+            for column, start, stop in self._drawn_columns():
+                self.sums[0, start:stop] += np.bincount(rows.columns.column(column), summands, stop - start)
             return
+        are_most_flagged = 2 * np.count_nonzero(summands) > len(summands)
+        fewer, found = np.flatnonzero(summands != are_most_flagged), np.zeros(len(counts), np.intp)
+        for column, start, stop in self._drawn_columns():
+            found[start:stop] = np.bincount(_gather(rows.columns.column(column), fewer), None, stop - start)
+        self.sums += counts - found if are_most_flagged else found
+
+    def _add_some(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
+        are_flags, n_cells = summands.dtype == bool, self.n_nodes * RANKS
         # Flagged rows get cells of their own, so one count gives both sums. Only a cell's low byte varies by column.
         cells = (slots + self.n_nodes * summands if are_flags else slots) * RANKS
         ranks = cells.view(np.uint8).reshape(-1, cells.itemsize)[:, LOW_BYTE]
         for column, start, stop in self._drawn_columns():
-            values = rows.columns.column(column)
-            ranks[:] = values if len(chosen) == len(values) else values.take(chosen, mode="wrap")
+            ranks[:] = _gather(rows.columns.column(column), chosen)
             if are_flags:
                 counts, sums = np.bincount(cells, None, 2 * n_cells).reshape(2, -1, RANKS)
                 counts += sums
@@ -192,3 +215,8 @@ class SparseTally(Tally):
         occupied = np.flatnonzero(cells.real > 0)
         bins, slots = np.divmod(occupied, self.n_nodes)
         return cells.real[occupied], cells.imag[occupied], slots * (stop - start + 1) + bins
+
+
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The places are all in range. Numpy takes them twice as fast in this mode."""
+    return values.take(places, mode="wrap")

@@ -16,7 +16,7 @@ EDGES = np.array([-1.0, 0.0, 0.5, np.inf])
 def binned(x, sparse=False, edges=EDGES):
     features = [{"indices": np.flatnonzero(line), "values": line[line != 0]} if sparse else line for line in x]
     bins = Bins(np.arange(x.shape[1]), np.arange(x.shape[1] + 1) * len(edges), np.tile(edges, x.shape[1]))
-    return Binned(bins.apply(pa.array(features)), bins.first)
+    return Binned.of(bins.apply(pa.array(features)), bins.first)
 
 
 @pytest.mark.parametrize("sparse", [False, True], ids=["dense", "sparse"])
@@ -47,3 +47,12 @@ def test_histograms_of_quantile_models_travel_and_arrive_in_a_few_bytes_a_cell()
     sent = pickle.dumps(tally.packed(range(20)), pickle.HIGHEST_PROTOCOL)
     _, peak = with_peak_bytes(lambda: pickle.loads(sent))
     assert peak < 4 * 8 * 20 * 200
+
+
+@pytest.mark.parametrize("n_flagged", [100, 900])
+def test_root_of_a_quantile_tree_counts_only_the_rows_on_its_smaller_side(monkeypatch, n_flagged):
+    rows, counted, bincount = binned(np.random.default_rng(13).normal(size=(1000, 40))), [], np.bincount
+    tally, every_row = Tally.of(rows, range(40), 1, np.ones(40, bool)), np.arange(1000)
+    monkeypatch.setattr(np, "bincount", lambda values, *rest: counted.append(len(values)) or bincount(values, *rest))
+    tally.add(rows, every_row, np.zeros(1000, int), every_row < n_flagged)
+    assert sum(counted) <= 2 * 1000 + 40 * 100
