@@ -64,3 +64,16 @@ def test_passes_map_the_features_where_they_can_and_leave_no_files(spark, monkey
         monkeypatch.setattr(boosting_fit, "mapping_folder", lambda _: nullcontext())
         assert nodes_of(BoostedTrees.fit(rows, goals, settings)) == nodes_of(mapped)
         assert handed[-1] > x.size
+
+
+def test_passes_seldom_apply_a_finished_tree_again(spark, monkeypatch):
+    x, passes, run = np.random.default_rng(14).normal(size=(2000, 4)), [], Pass.run
+    monkeypatch.setattr(Pass, "run", lambda self, blocks: passes.append(self.work[0]) or run(self, blocks))
+    BoostedTrees.fit(as_rows(spark, x, x.sum(axis=1)), {"mean": (SquaredError(), 6)}, TreeSettings())
+    assert len(passes) == 30
+    assert sum(len(work.finished) for work in passes) <= len(passes) / 2
+
+
+@pytest.mark.parametrize(("n_rows", "n_parts"), [(100_000, 1), (100_001, 2), (250_000, 3), (3_000_000, 8)])
+def test_a_fit_on_few_rows_leaves_cores_to_the_fits_beside_it(spark, n_rows, n_parts):
+    assert boosting_fit._grid(spark, 1, n_rows, 80 * n_rows, 20_000)[0] == n_parts
