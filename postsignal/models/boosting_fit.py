@@ -3,7 +3,7 @@
 This is the textbook algorithm: every split is found on all training rows, with the residuals of all earlier trees.
 The model depends on neither the order of the rows nor the number of tasks. A pass finds the best splits of all the
 open leaves of a tree, so a tree takes as many passes as it is deep, and a quantile tree one more for its leaf values.
-Several models share each pass.
+On a few rows several models share each pass. On more they grow side by side, so that none waits for another.
 
 Spark ML's ``GBTRegressor`` has no quantile loss, leaf limit or leaf penalty, and makes sparse rows dense.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -30,6 +31,7 @@ from postsignal.models.mapped import Inline, Mapped, mapping_folder
 from postsignal.models.trees import BestSplit, Tree, grow
 from postsignal.operators.ranking import kth_smallest
 from postsignal.operators.sizing import MAX_TASK_ROWS
+from postsignal.session import concurrently
 from postsignal.settings import TreeSettings
 
 BLOCK_BYTES = 32 << 20
@@ -93,13 +95,27 @@ def fit_trees(
         return _Fit(loss, n_trees, settings, start, 4 * math.ulp(n_rows * (pull or 1.0)))
 
     fits, bins = [begin(*goal) for goal in goals], Bins.fit(rows, settings.max_bins, settings.min_leaf_rows)
-    n_parts, n_groups = _grid(rows.sparkSession, len(fits), n_rows, n_values, len(bins.upper))
-    with mapping_folder(rows.sparkSession) as folder:
-        blocks = _training_blocks(rows, bins, [fit.start for fit in fits], n_parts, n_groups, folder)
-        _grow_trees(fits, blocks, settings, n_parts, n_groups)
+    spark = rows.sparkSession
+    with mapping_folder(spark) as folder:
+        # Without mapped files, models on their own would each cache and read a copy of the features.
+        are_apart = folder is not None and len(fits) > 1 and n_rows > MAX_UNSHUFFLED_ROWS
+        grid = _grid(spark, 1 if are_apart else len(fits), n_rows, n_values, len(bins.upper))
+        blocks = _training_blocks(rows, bins, [fit.start for fit in fits], *grid, folder)
+        if are_apart:
+            pairs = zip(fits, _by_model(blocks, len(fits)))
+            concurrently(spark, *(partial(_grow_trees, [fit], own, settings, *grid) for fit, own in pairs))
+        else:
+            _grow_trees(fits, blocks, settings, *grid)
     return [(fit.start, [_on_features(tree, bins) for tree in fit.trees]) for fit in fits]
 
 
+def _by_model(blocks: RDD[Block], n_models: int) -> list[RDD[Block]]:
+    """Each model's own blocks. They come from a checkpoint, as a cache would draw them all to the same executors."""
+    stored(blocks).count()
+    blocks.unpersist(blocking=True)
+    return [blocks.map(partial(Block.of_model, model=model)) for model in range(n_models)]
+
+
 def _grow_trees(fits: list[_Fit], blocks: RDD[Block], settings: TreeSettings, n_parts: int, n_groups: int) -> None:
     cached, earlier = [stored(blocks)], Earlier()
     try:

@@ -38,6 +38,9 @@ class Block(NamedTuple):
     rows: Mapped[Binned] | Inline[Binned]
     residuals: np.ndarray
 
+    def of_model(self, model: int) -> Block:
+        return self._replace(residuals=self.residuals[[model]])
+
 
 class Work(NamedTuple):
     """What a model needs from a pass: the best splits of the ``nodes`` of a tree or, without any, its leaf quantiles.

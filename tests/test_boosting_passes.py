@@ -77,3 +77,15 @@ def test_passes_seldom_apply_a_finished_tree_again(spark, monkeypatch):
 @pytest.mark.parametrize(("n_rows", "n_parts"), [(100_000, 1), (100_001, 2), (250_000, 3), (3_000_000, 8)])
 def test_a_fit_on_few_rows_leaves_cores_to_the_fits_beside_it(spark, n_rows, n_parts):
     assert boosting_fit._grid(spark, 1, n_rows, 80 * n_rows, 20_000)[0] == n_parts
+
+
+def test_models_on_many_rows_grow_side_by_side_into_the_same_trees(spark, monkeypatch):
+    x = np.random.default_rng(15).normal(size=(900, 5))
+    rows, settings = as_rows(spark, x, x[:, 0] * x[:, 1] + x[:, 2]), TreeSettings(max_depth=3)
+    goals = {"mean": (SquaredError(), 5), "low": (Pinball(0.1), 4), "high": (Pinball(0.9), 3)}
+    expected, passes, run = BoostedTrees.fit(rows, goals, settings), [], Pass.run
+    monkeypatch.setattr(Pass, "run", lambda self, blocks: passes.append(self.work) or run(self, blocks))
+    monkeypatch.setattr(boosting_fit, "MAX_UNSHUFFLED_ROWS", 500)
+    assert nodes_of(BoostedTrees.fit(rows, goals, settings)) == nodes_of(expected)
+    assert {len(work) for work in passes} == {1}
+    assert len({work[0].loss for work in passes[:12]}) > 1
