@@ -169,10 +169,12 @@ def _training_blocks(
     """The binned rows in ``n_parts`` partitions. A single part comes once for each group of columns."""
     context = rows.sparkSession.sparkContext
     shared_bins = context.broadcast(bins)
+    # The index is of use to tasks that add up all the columns, and too large to be copied in every pass.
+    index_rows = folder is not None and n_parts > 1
 
     def to_block(batch: pa.RecordBatch) -> Block:
         residuals = batch["label"].to_numpy() - np.array(starts)[:, None]
-        binned = Binned.of(shared_bins.value.apply(batch["features"]), shared_bins.value.first)
+        binned = Binned.of(shared_bins.value.apply(batch["features"]), shared_bins.value.first, index_rows)
         return Block(Mapped.write(binned, folder) if folder else Inline(binned), residuals)
 
     dealt = rows.repartition(n_parts, "id").select(F.col("label").cast("double"), "features")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import sys
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +22,47 @@ NOISE = 1e-12
 RANKS = 256
 LOW_BYTE = 0 if sys.byteorder == "little" else -1
 
+# Sorting a sparse value in among the others costs about as much as making and searching this many cells.
+CELLS_PER_SORTED_VALUE = 8
+
+# The bin of each value of some sparse rows, and a function that spreads a number per row over those values.
+Entries = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
+
+
+class RowIndex(NamedTuple):
+    """The ``bins`` of sparse values, one row after the other, and where each row ``starts``."""
+
+    starts: np.ndarray
+    bins: np.ndarray
+
+    def entries(self, chosen: np.ndarray) -> Entries:
+        starts = self.starts.take(chosen)
+        lengths = self.starts.take(chosen + 1) - starts
+        spread = partial(np.repeat, repeats=lengths)
+        if len(chosen) == len(self.starts) - 1:
+            return self.bins, spread
+        return _gather(self.bins, spread(starts - lengths.cumsum() + lengths) + np.arange(lengths.sum())), spread
+
 
 class Binned(NamedTuple):
-    """The bin ranks of some rows in ``columns``, the ``first`` bin of each column, and the ``counts`` of all bins."""
+    """The bin ranks of some rows in ``columns``, the ``first`` bin of each column, and the ``counts`` of all bins.
+
+    With an index ``by_row``, the values of a few sparse rows are found without a search through those of all.
+    """
 
     columns: Columns
     first: np.ndarray
     counts: np.ndarray
+    by_row: RowIndex | None = None
 
     @classmethod
-    def of(cls, columns: Columns, first: np.ndarray) -> Binned:
+    def of(cls, columns: Columns, first: np.ndarray, index_rows: bool = False) -> Binned:
         bins = np.repeat(first[:-1].astype(np.min_scalar_type(first[-1])), np.diff(columns.starts)) + columns.values
-        return cls(columns, first, narrowed(np.bincount(bins, minlength=first[-1])))
+        binned = cls(columns, first, narrowed(np.bincount(bins, minlength=first[-1])))
+        if columns.rows is None or not index_rows:
+            return binned
+        starts = np.append(0, np.bincount(columns.rows, minlength=columns.n_rows).cumsum())
+        return binned._replace(by_row=RowIndex(starts, _gather(bins, np.argsort(columns.rows, kind="stable"))))
 
 
 class Histogram(NamedTuple):
@@ -101,7 +133,7 @@ class PackedHistogram(NamedTuple):
         return total
 
 
-class Tally:
+class Tally(ABC):
     """The histograms of some nodes in some ``columns``, to which one block of rows after the other is added."""
 
     def __init__(self, rows: Binned, columns: range, n_nodes: int, is_drawn: np.ndarray):
@@ -117,39 +149,38 @@ class Tally:
     def add(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
         """Add the ascending rows ``chosen``. ``slots`` is the place of each among the nodes."""
         self.whole += np.bincount(slots, None, self.n_nodes), np.bincount(slots, summands, self.n_nodes)
-        self._add(rows, chosen, slots, summands)
+        if self.n_nodes == 1 and len(chosen) == rows.columns.n_rows:
+            self._add_all(rows, rows.counts[rows.first[self.columns.start] : rows.first[self.columns.stop]], summands)
+        elif len(chosen):
+            self._add_some(rows, chosen, slots, summands)
 
     def packed(self, columns: range) -> PackedHistogram:
         group = slice(columns.start, columns.stop)
         layout = columns.start, self.sizes[group], self.default[group], self.is_drawn[group], self.n_nodes
         return PackedHistogram(*layout, *map(narrowed, self._cells(self.first[group.start], self.first[group.stop])))
 
-    def _add(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def _add_all(self, rows: Binned, counts: np.ndarray, summands: np.ndarray) -> None:
+        """Add every row to the only node. The ``counts`` of its bins are known."""
 
+    @abstractmethod
+    def _add_some(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
+        """Add one or more rows to the bins of their nodes."""
+
+    @abstractmethod
     def _cells(self, start: int, stop: int) -> tuple[np.ndarray, ...]:
         """The counts, the sums and any places of a packed histogram of these bins."""
-        raise NotImplementedError
 
 
 class DenseTally(Tally):
     """Counts column by column, so that the cells in use stay in the processor's cache."""
 
-    counts: np.ndarray | None = None
-    sums: np.ndarray | None = None
-
-    def _add(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
-        if self.counts is None:
-            self.counts = np.zeros((self.n_nodes, self.first[self.columns.stop]), np.int32)
-            self.sums = np.zeros(self.counts.shape, np.int32 if summands.dtype == bool else np.float64)
-        if self.n_nodes == 1 and len(chosen) == rows.columns.n_rows:
-            self._add_all(rows, summands)
-        elif len(chosen):
-            self._add_some(rows, chosen, slots, summands)
+    def __init__(self, rows: Binned, columns: range, n_nodes: int, is_drawn: np.ndarray):
+        super().__init__(rows, columns, n_nodes, is_drawn)
+        self.counts, self.sums = (np.zeros((n_nodes, self.first[columns.stop]), kind) for kind in (np.intp, np.float64))
 
-    def _add_all(self, rows: Binned, summands: np.ndarray) -> None:
-        """The counts of all rows are known. So of flagged and other rows, only the fewer need counting."""
-        counts = rows.counts[rows.first[self.columns.start] : rows.first[self.columns.stop]]
+    def _add_all(self, rows: Binned, counts: np.ndarray, summands: np.ndarray) -> None:
+        """Of flagged and other rows, only the fewer need counting."""
         self.counts += counts
         if summands.dtype != bool:
             for column, start, stop in self._drawn_columns():
@@ -188,18 +219,41 @@ class DenseTally(Tally):
 
 
 class SparseTally(Tally):
-    """A cell is a complex number, so that one addition counts a row and adds its summand. Cells lie bin by bin."""
+    """A cell is a complex number, so that one addition counts a row and adds its summand. Cells lie bin by bin.
+
+    Values are ``waiting`` with the places of their cells until there are enough of them to make all the cells for.
+    """
 
     def __init__(self, rows: Binned, columns: range, n_nodes: int, is_drawn: np.ndarray):
         super().__init__(rows, columns, n_nodes, is_drawn)
-        self.cells = np.zeros(self.first[columns.stop] * n_nodes, np.complex128)
+        self.n_cells = self.first[columns.stop] * n_nodes
+        self.cells: np.ndarray | None = None
+        self.waiting = [(np.empty(0, np.intp), np.empty(0, np.complex128))]
 
-    def _add(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
-        owners, bins = self._entries(rows.columns, chosen)
-        np.add.at(self.cells, bins * self.n_nodes + slots.take(owners), (1 + 1j * summands).take(owners))
+    def _add_all(self, rows: Binned, counts: np.ndarray, summands: np.ndarray) -> None:
+        bins, spread = self._entries(rows, np.arange(len(summands)))
+        self._add_waiting()
+        self.cells.real += counts
+        self.cells.imag += np.bincount(bins, spread(summands), self.n_cells)
 
-    def _entries(self, rows: Columns, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each value of the chosen rows, the place of its row among them, and its bin."""
+    def _add_some(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
+        bins, spread = self._entries(rows, chosen)
+        self.waiting.append((bins * np.intp(self.n_nodes) + spread(slots), spread(1 + 1j * summands)))
+        if self.cells is not None or CELLS_PER_SORTED_VALUE * sum(len(each) for each, _ in self.waiting) > self.n_cells:
+            self._add_waiting()
+
+    def _add_waiting(self) -> None:
+        if self.cells is None:
+            self.cells = np.zeros(self.n_cells, np.complex128)
+        while self.waiting:
+            np.add.at(self.cells, *self.waiting.pop())
+
+    def _entries(self, rows: Binned, chosen: np.ndarray) -> Entries:
+        if rows.by_row is not None and len(self.columns) == len(self.sizes):
+            return rows.by_row.entries(chosen)
+        return self._search(rows.columns, chosen)
+
+    def _search(self, rows: Columns, chosen: np.ndarray) -> Entries:
         starts = rows.starts[self.columns.start : self.columns.stop + 1]
         row, ranks, starts = rows.rows[starts[0] : starts[-1]], rows.values[starts[0] : starts[-1]], starts - starts[0]
         if len(chosen) < rows.n_rows:
@@ -208,13 +262,25 @@ class SparseTally(Tally):
             entries = np.flatnonzero(is_chosen.take(row))
             row = (np.cumsum(is_chosen) - 1).take(row.take(entries))
             ranks, starts = ranks.take(entries), np.searchsorted(entries, starts)
-        return row, np.repeat(self.first[self.columns.start : self.columns.stop], np.diff(starts)) + ranks
+        bins = np.repeat(self.first[self.columns.start : self.columns.stop], np.diff(starts)) + ranks
+        return bins, partial(_gather, places=row)
+
+    @cached_property
+    def _occupied(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending places of the cells that hold rows, and those cells, once all rows are added."""
+        if self.cells is not None:
+            occupied = np.flatnonzero(self.cells.real > 0)
+            return occupied, _gather(self.cells, occupied)
+        places, amounts = map(np.concatenate, zip(*self.waiting))
+        occupied, cell = np.unique(places, return_inverse=True)
+        return occupied, np.bincount(cell) + 1j * np.bincount(cell, amounts.imag)
 
     def _cells(self, start: int, stop: int) -> tuple[np.ndarray, ...]:
-        cells = np.append(self.cells[start * self.n_nodes : stop * self.n_nodes], self.whole[0] + 1j * self.whole[1])
-        occupied = np.flatnonzero(cells.real > 0)
-        bins, slots = np.divmod(occupied, self.n_nodes)
-        return cells.real[occupied], cells.imag[occupied], slots * (stop - start + 1) + bins
+        (occupied, cells), width = self._occupied, stop - start + 1
+        group = slice(*np.searchsorted(occupied, [start * self.n_nodes, stop * self.n_nodes]))
+        bins, slots = np.divmod(occupied[group], self.n_nodes)
+        listed = cells.real[group], cells.imag[group], slots * width + bins - start
+        return tuple(map(np.append, listed, (*self.whole, np.arange(self.n_nodes) * width + width - 1)))
 
 
 def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ EDGES = np.array([-1.0, 0.0, 0.5, np.inf])
 def binned(x, sparse=False, edges=EDGES):
     features = [{"indices": np.flatnonzero(line), "values": line[line != 0]} if sparse else line for line in x]
     bins = Bins(np.arange(x.shape[1]), np.arange(x.shape[1] + 1) * len(edges), np.tile(edges, x.shape[1]))
-    return Binned.of(bins.apply(pa.array(features)), bins.first)
+    return Binned.of(bins.apply(pa.array(features)), bins.first, index_rows=True)
 
 
 @pytest.mark.parametrize("sparse", [False, True], ids=["dense", "sparse"])
@@ -56,3 +56,20 @@ def test_root_of_a_quantile_tree_counts_only_the_rows_on_its_smaller_side(monkey
     monkeypatch.setattr(np, "bincount", lambda values, *rest: counted.append(len(values)) or bincount(values, *rest))
     tally.add(rows, every_row, np.zeros(1000, int), every_row < n_flagged)
     assert sum(counted) <= 2 * 1000 + 40 * 100
+
+
+def test_a_few_sparse_rows_are_added_up_without_touching_all_values_or_all_cells():
+    rng = np.random.default_rng(16)
+    x = rng.normal(size=(1500, 2000)) * (rng.random((1500, 2000)) < 0.05)
+    rows, chosen = binned(x, sparse=True), np.array([3, 700, 1499])
+
+    def add_up():
+        tally = Tally.of(rows, range(2000), 16, np.ones(2000, bool))
+        tally.add(rows, chosen, np.array([0, 15, 15]), np.array([1.0, -2.0, 4.0]))
+        return tally.packed(range(2000))
+
+    add_up()
+    packed, peak = with_peak_bytes(add_up)
+    n_values = np.count_nonzero(x[chosen], axis=1)
+    assert packed.added_to(None).sums[:, 15, :-1].sum(axis=1).tolist() == [n_values[1:].sum(), n_values[1:] @ [-2, 4]]
+    assert peak < np.count_nonzero(x)
