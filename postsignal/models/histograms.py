@@ -173,11 +173,15 @@ class Tally(ABC):
 
 
 class DenseTally(Tally):
-    """Counts column by column, so that the cells in use stay in the processor's cache."""
+    """Counts column by column, so that the cells in use stay in the processor's cache.
+
+    Until they are packed, the cells below a root lie ``by_rank``: for each column, a line with every rank of each node.
+    """
 
     def __init__(self, rows: Binned, columns: range, n_nodes: int, is_drawn: np.ndarray):
         super().__init__(rows, columns, n_nodes, is_drawn)
         self.counts, self.sums = (np.zeros((n_nodes, self.first[columns.stop]), kind) for kind in (np.intp, np.float64))
+        self.by_rank: np.ndarray | None = None
 
     def _add_all(self, rows: Binned, counts: np.ndarray, summands: np.ndarray) -> None:
         """Of flagged and other rows, only the fewer need counting."""
@@ -193,25 +197,43 @@ class DenseTally(Tally):
         self.sums += counts - found if are_most_flagged else found
 
     def _add_some(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
-        are_flags, n_cells = summands.dtype == bool, self.n_nodes * RANKS
-        # Flagged rows get cells of their own, so one count gives both sums. Only a cell's low byte varies by column.
-        cells = (slots + self.n_nodes * summands if are_flags else slots) * RANKS
-        ranks = cells.view(np.uint8).reshape(-1, cells.itemsize)[:, LOW_BYTE]
-        for column, start, stop in self._drawn_columns():
-            ranks[:] = _gather(rows.columns.column(column), chosen)
-            if are_flags:
-                counts, sums = np.bincount(cells, None, 2 * n_cells).reshape(2, -1, RANKS)
-                counts += sums
-            else:
-                counts, sums = (np.bincount(cells, each, n_cells).reshape(-1, RANKS) for each in (None, summands))
-            self.counts[:, start:stop] += counts[:, : stop - start]
-            self.sums[:, start:stop] += sums[:, : stop - start]
+        """One step counts a row and adds its summand: flagged rows have cells of their own, other cells are complex."""
+        are_flags = summands.dtype == bool
+        if self.by_rank is None:
+            shape = len(self.columns), (1 + are_flags) * self.n_nodes * RANKS
+            self.by_rank = np.zeros(shape, np.intp if are_flags else np.complex128)
+        places, amounts = (slots + self.n_nodes * summands, None) if are_flags else (slots, 1 + 1j * summands)
+        # Only the low byte of a row's place varies from column to column.
+        places = places * RANKS
+        ranks = places.view(np.uint8).reshape(-1, places.itemsize)[:, LOW_BYTE]
+        by_column = rows.columns.values.reshape(-1, rows.columns.n_rows)
+        for column, line in zip(self.columns, self.by_rank):
+            if self.is_drawn[column]:
+                ranks[:] = _gather(by_column[column], chosen)
+                if are_flags:
+                    line += np.bincount(places, None, len(line))
+                else:
+                    np.add.at(line, places, amounts)
+
+    def _add_by_rank(self) -> None:
+        is_bin = np.arange(RANKS) < self.sizes[self.columns.start : self.columns.stop, None]
+        lines = self.by_rank.reshape(len(self.columns), self.by_rank.shape[1] // RANKS, RANKS)
+        cells, self.by_rank = lines.swapaxes(0, 1)[:, is_bin], None
+        if np.iscomplexobj(cells):
+            counts, sums = cells.real.astype(np.intp), cells.imag
+        else:
+            unflagged, sums = np.split(cells, 2)
+            counts = unflagged + sums
+        self.counts += counts
+        self.sums += sums
 
     def _drawn_columns(self) -> list[tuple[int, int, int]]:
         first = self.first.tolist()
         return [(column, first[column], first[column + 1]) for column in self.columns if self.is_drawn[column]]
 
     def _cells(self, start: int, stop: int) -> tuple[np.ndarray, ...]:
+        if self.by_rank is not None:
+            self._add_by_rank()
         return tuple(
             np.concatenate([cells[:, start:stop], whole[:, None].astype(cells.dtype)], axis=1).ravel()
             for cells, whole in zip((self.counts, self.sums), self.whole)

@@ -73,3 +73,21 @@ def test_a_few_sparse_rows_are_added_up_without_touching_all_values_or_all_cells
     n_values = np.count_nonzero(x[chosen], axis=1)
     assert packed.added_to(None).sums[:, 15, :-1].sum(axis=1).tolist() == [n_values[1:].sum(), n_values[1:] @ [-2, 4]]
     assert peak < np.count_nonzero(x)
+
+
+def test_blocks_of_dense_rows_are_added_in_place_without_a_histogram_of_their_own():
+    rows = binned(np.random.default_rng(17).normal(size=(100, 3)))
+    tally, chosen = Tally.of(rows, range(3), 32, np.ones(3, bool)), np.arange(32)
+    tally.add(rows, chosen, chosen, chosen / 2)
+    _, peak = with_peak_bytes(lambda: tally.add(rows, chosen, chosen, chosen / 2))
+    assert tally.packed(range(3)).added_to(None).sums.sum(axis=2).tolist() == [[8] * 32, (4 * chosen).tolist()]
+    assert peak < 32 * 256 * 4
+
+
+@pytest.mark.parametrize("sparse", [False, True], ids=["dense", "sparse"])
+@pytest.mark.parametrize("n_chosen", [4, 10])
+def test_group_without_columns_still_has_the_totals_of_its_nodes(sparse, n_chosen):
+    rows = binned(np.ones((10, 2)), sparse)
+    tally = Tally.of(rows, range(1, 1), 1, np.ones(2, bool))
+    tally.add(rows, np.arange(n_chosen), np.zeros(n_chosen, int), np.full(n_chosen, -0.5))
+    assert tally.packed(range(1, 1)).added_to(None).sums.ravel().tolist() == [n_chosen, -n_chosen / 2]
