@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from postsignal.models.binning import Bins, has_dense_features
 from postsignal.models.blocks import BLOCK_STORAGE, blocks_of, count_parts, stored
-from postsignal.models.boosting_pass import Block, Earlier, Finding, Pass, Work
+from postsignal.models.boosting_pass import FAN_IN, Block, Earlier, Finding, Grid, Pass, Work
 from postsignal.models.histograms import Binned
 from postsignal.models.losses import Loss, Pinball
 from postsignal.models.mapped import Inline, Mapped, mapping_folder
@@ -44,9 +44,13 @@ MAX_UNSHUFFLED_ROWS, MIN_PART_ROWS = 100_000, 80_000
 MIN_TASK_WORK = 400_000
 NODES_PER_PASS = 16
 
-# The stored residuals are rewritten after this many passes. In between, tasks apply the newer trees.
+# Histograms are collected if a pass has at most so many cells, of up to 12 bytes, from one part and from all of them.
+MAX_COLLECTED_PART_CELLS, MAX_COLLECTED_CELLS = 500_000, 5_000_000
+
+# The stored residuals are rewritten when a tree ends and another as long would leave them older than this many passes.
+# In between, tasks apply the newer trees.
 PASSES_PER_REFRESH = 10
-PASSES_PER_CHECKPOINT = 10 * PASSES_PER_REFRESH
+REFRESHES_PER_CHECKPOINT = 10
 
 
 @dataclass
@@ -99,13 +103,13 @@ def fit_trees(
     with mapping_folder(spark) as folder:
         # Without mapped files, models on their own would each cache and read a copy of the features.
         are_apart = folder is not None and len(fits) > 1 and n_rows > MAX_UNSHUFFLED_ROWS
-        grid = _grid(spark, 1 if are_apart else len(fits), n_rows, n_values, len(bins.upper))
-        blocks = _training_blocks(rows, bins, [fit.start for fit in fits], *grid, folder)
+        grid = _grid(spark, 1 if are_apart else len(fits), n_rows, n_values, len(bins.upper), settings.max_leaves)
+        blocks = _training_blocks(rows, bins, [fit.start for fit in fits], grid.n_parts, grid.n_groups, folder)
         if are_apart:
             pairs = zip(fits, _by_model(blocks, len(fits)))
-            concurrently(spark, *(partial(_grow_trees, [fit], own, settings, *grid) for fit, own in pairs))
+            concurrently(spark, *(partial(_grow_trees, [fit], own, settings, grid) for fit, own in pairs))
         else:
-            _grow_trees(fits, blocks, settings, *grid)
+            _grow_trees(fits, blocks, settings, grid)
     return [(fit.start, [_on_features(tree, bins) for tree in fit.trees]) for fit in fits]
 
 
@@ -116,23 +120,28 @@ def _by_model(blocks: RDD[Block], n_models: int) -> list[RDD[Block]]:
     return [blocks.map(partial(Block.of_model, model=model)) for model in range(n_models)]
 
 
-def _grow_trees(fits: list[_Fit], blocks: RDD[Block], settings: TreeSettings, n_parts: int, n_groups: int) -> None:
+def _grow_trees(fits: list[_Fit], blocks: RDD[Block], settings: TreeSettings, grid: Grid) -> None:
     cached, earlier = [stored(blocks)], Earlier()
+    refreshes, last_refresh, last_end = count(1), 0, 0
     try:
         for number in count(1):
             going = {model: fit for model, fit in enumerate(fits) if len(fit.trees) < fit.n_trees}
             if not going:
                 return
-            step = Pass(settings, n_parts, n_groups, {model: fit.work() for model, fit in going.items()}, earlier)
+            step = Pass(settings, grid, {model: fit.work() for model, fit in going.items()}, earlier)
             findings, earlier = step.run(cached[-1]), step.earlier
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             for model, fit in going.items():
                 fit.advance(step.work[model], findings[model])
-            if number % PASSES_PER_REFRESH == 0:
+            if all(fit.known for fit in going.values()):
+                continue
+            next_end, last_end = 2 * number - last_end, number
+            if next_end - last_refresh > PASSES_PER_REFRESH:
                 tasks = replace(step.tasks, work={model: fit.work() for model, fit in going.items()})
                 fresh = cached[-1].mapPartitions(tasks.catch_up)
-                cached.append(fresh.persist(BLOCK_STORAGE) if number % PASSES_PER_CHECKPOINT else stored(fresh))
+                is_checkpoint, last_refresh = next(refreshes) % REFRESHES_PER_CHECKPOINT == 0, number
+                cached.append(stored(fresh) if is_checkpoint else fresh.persist(BLOCK_STORAGE))
                 for fit in going.values():
                     fit.n_stored = len(fit.trees)
     finally:
@@ -140,12 +149,16 @@ def _grow_trees(fits: list[_Fit], blocks: RDD[Block], settings: TreeSettings, n_
             each.unpersist()
 
 
-def _grid(spark: SparkSession, n_models: int, n_rows: int, n_values: int, n_bins: int) -> tuple[int, int]:
-    """Into how many parts to cut the rows, and into how many groups the columns."""
+def _grid(
+    spark: SparkSession, n_models: int, n_rows: int, n_values: int, n_bins: int, n_leaves: int = TreeSettings.max_leaves
+) -> Grid:
     least = min(MIN_PART_ROWS, n_rows / 2) if n_rows > MAX_UNSHUFFLED_ROWS else n_rows
     n_parts = count_parts(spark, n_rows, least, MAX_TASK_ROWS.of(spark))
+    cells = n_models * (n_leaves // 2) * n_bins
+    if 1 < n_parts <= FAN_IN and cells <= min(MAX_COLLECTED_PART_CELLS, MAX_COLLECTED_CELLS / n_parts):
+        return Grid(n_parts, 1, collects=True)
     work = n_models * (n_parts * NODES_PER_PASS * n_bins + (n_values if n_parts == 1 else 0))
-    return n_parts, max(min(spark.sparkContext.defaultParallelism, work // MIN_TASK_WORK), 1)
+    return Grid(n_parts, max(min(spark.sparkContext.defaultParallelism, work // MIN_TASK_WORK), 1))
 
 
 def _label_quantile(rows: DataFrame, level: float) -> float:

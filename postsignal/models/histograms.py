@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import sys
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,12 @@ NOISE = 1e-12
 RANKS = 256
 LOW_BYTE = 0 if sys.byteorder == "little" else -1
 
+# One step fetches a row's ranks in this many dense columns, if they lie side by side.
+BUNDLE = 8
+
+# An integer cell counts rows in its low bits and adds up units in the others, less the sign and one to spare.
+COUNT_BITS, SUM_BITS = 16, 46
+
 # Sorting a sparse value in among the others costs about as much as making and searching this many cells.
 CELLS_PER_SORTED_VALUE = 8
 
@@ -48,22 +55,37 @@ class Binned(NamedTuple):
     """The bin ranks of some rows in ``columns``, the ``first`` bin of each column, and the ``counts`` of all bins.
 
     With an index ``by_row``, the values of a few sparse rows are found without a search through those of all.
+    Dense rows have ``bundles`` instead: a line for every ``BUNDLE`` columns, in which a row's ranks form one number.
     """
 
     columns: Columns
     first: np.ndarray
     counts: np.ndarray
     by_row: RowIndex | None = None
+    bundles: np.ndarray | None = None
 
     @classmethod
     def of(cls, columns: Columns, first: np.ndarray, index_rows: bool = False) -> Binned:
         bins = np.repeat(first[:-1].astype(np.min_scalar_type(first[-1])), np.diff(columns.starts)) + columns.values
         binned = cls(columns, first, narrowed(np.bincount(bins, minlength=first[-1])))
-        if columns.rows is None or not index_rows:
+        if not index_rows:
             return binned
+        if columns.rows is None:
+            padded = np.pad(columns.values, (0, -len(columns.values) % (BUNDLE * columns.n_rows)))
+            side_by_side = padded.reshape(-1, BUNDLE, columns.n_rows).swapaxes(1, 2).copy()
+            return binned._replace(bundles=side_by_side.view(f"u{BUNDLE}")[..., 0])
         starts = np.append(0, np.bincount(columns.rows, minlength=columns.n_rows).cumsum())
         return binned._replace(by_row=RowIndex(starts, _gather(bins, np.argsort(columns.rows, kind="stable"))))
 
+    def dense_ranks(self, columns: list[int], chosen: np.ndarray) -> Iterator[np.ndarray]:
+        """The ranks of the rows ``chosen`` in each of some ascending dense columns."""
+        if self.bundles is None:
+            yield from (_gather(self.columns.column(column), chosen) for column in columns)
+            return
+        for bundle, members in groupby(columns, lambda column: column // BUNDLE):
+            ranks = _gather(self.bundles[bundle], chosen).view(np.uint8)
+            yield from (ranks[column % BUNDLE :: BUNDLE] for column in members)
+
 
 class Histogram(NamedTuple):
     """For a group of columns: each node's rows (``sums[0]``) and pull (``sums[1]``) per bin, and last in all.
@@ -143,8 +165,10 @@ class Tally(ABC):
         self.whole = np.zeros((2, n_nodes))
 
     @staticmethod
-    def of(rows: Binned, columns: range, n_nodes: int, is_drawn: np.ndarray) -> Tally:
-        return (DenseTally if rows.columns.rows is None else SparseTally)(rows, columns, n_nodes, is_drawn)
+    def of(rows: Binned, columns: range, n_nodes: int, is_drawn: np.ndarray, unit: float | None = None) -> Tally:
+        """If all summands are multiples of a power of two, naming that ``unit`` makes dense rows quicker to add."""
+        layout = rows, columns, n_nodes, is_drawn
+        return DenseTally(*layout, unit) if rows.columns.rows is None else SparseTally(*layout)
 
     def add(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
         """Add the ascending rows ``chosen``. ``slots`` is the place of each among the nodes."""
@@ -176,12 +200,15 @@ class DenseTally(Tally):
     """Counts column by column, so that the cells in use stay in the processor's cache.
 
     Until they are packed, the cells below a root lie ``by_rank``: for each column, a line with every rank of each node.
+    Cells ``in_units`` lie likewise, and are emptied before their ``load`` reaches 1, at which they could overflow.
     """
 
-    def __init__(self, rows: Binned, columns: range, n_nodes: int, is_drawn: np.ndarray):
+    def __init__(self, rows: Binned, columns: range, n_nodes: int, is_drawn: np.ndarray, unit: float | None):
         super().__init__(rows, columns, n_nodes, is_drawn)
         self.counts, self.sums = (np.zeros((n_nodes, self.first[columns.stop]), kind) for kind in (np.intp, np.float64))
         self.by_rank: np.ndarray | None = None
+        self.in_units: np.ndarray | None = None
+        self.unit, self.load = unit, 0.0
 
     def _add_all(self, rows: Binned, counts: np.ndarray, summands: np.ndarray) -> None:
         """Of flagged and other rows, only the fewer need counting."""
@@ -197,28 +224,53 @@ class DenseTally(Tally):
         self.sums += counts - found if are_most_flagged else found
 
     def _add_some(self, rows: Binned, chosen: np.ndarray, slots: np.ndarray, summands: np.ndarray) -> None:
-        """One step counts a row and adds its summand: flagged rows have cells of their own, other cells are complex."""
-        are_flags = summands.dtype == bool
-        if self.by_rank is None:
-            shape = len(self.columns), (1 + are_flags) * self.n_nodes * RANKS
-            self.by_rank = np.zeros(shape, np.intp if are_flags else np.complex128)
-        places, amounts = (slots + self.n_nodes * summands, None) if are_flags else (slots, 1 + 1j * summands)
+        """One step counts a row and adds its summand: in an integer, a complex number, or a cell for flagged rows."""
+        if summands.dtype == bool:
+            cells, places, amounts = self._cells_by_rank(2, np.intp), slots + self.n_nodes * summands, None
+        elif self.unit and (load := self._load_of(summands)) < 1:
+            amounts = ((summands / self.unit).astype(np.int64) << COUNT_BITS) + 1
+            cells, places = self._cells_in_units(load), slots
+        else:
+            cells, places, amounts = self._cells_by_rank(1, np.complex128), slots, 1 + 1j * summands
         # Only the low byte of a row's place varies from column to column.
         places = places * RANKS
-        ranks = places.view(np.uint8).reshape(-1, places.itemsize)[:, LOW_BYTE]
-        by_column = rows.columns.values.reshape(-1, rows.columns.n_rows)
-        for column, line in zip(self.columns, self.by_rank):
-            if self.is_drawn[column]:
-                ranks[:] = _gather(by_column[column], chosen)
-                if are_flags:
-                    line += np.bincount(places, None, len(line))
-                else:
-                    np.add.at(line, places, amounts)
+        low_bytes = places.view(np.uint8).reshape(-1, places.itemsize)[:, LOW_BYTE]
+        drawn = [column for column in self.columns if self.is_drawn[column]]
+        for column, ranks in zip(drawn, rows.dense_ranks(drawn, chosen)):
+            line, low_bytes[:] = cells[column - self.columns.start], ranks
+            if amounts is None:
+                line += np.bincount(places, None, len(line))
+            else:
+                np.add.at(line, places, amounts)
+
+    def _load_of(self, summands: np.ndarray) -> float:
+        return max(len(summands) / 2**COUNT_BITS, np.abs(summands).sum() / self.unit / 2**SUM_BITS)
+
+    def _cells_by_rank(self, per_bin: int, kind: type) -> np.ndarray:
+        if self.by_rank is None:
+            self.by_rank = np.zeros((len(self.columns), per_bin * self.n_nodes * RANKS), kind)
+        return self.by_rank
+
+    def _cells_in_units(self, load: float) -> np.ndarray:
+        if self.in_units is None:
+            self.in_units = np.zeros((len(self.columns), self.n_nodes * RANKS), np.int64)
+        elif self.load + load >= 1:
+            self._add_in_units()
+        self.load += load
+        return self.in_units
+
+    def _by_bin(self, cells: np.ndarray) -> np.ndarray:
+        column, rank = np.nonzero(np.arange(RANKS) < self.sizes[self.columns.start : self.columns.stop, None])
+        return _gather(cells, column * cells.shape[1] + rank + np.arange(0, cells.shape[1], RANKS)[:, None])
+
+    def _add_in_units(self) -> None:
+        cells = self._by_bin(self.in_units)
+        self.counts += cells & (2**COUNT_BITS - 1)
+        self.sums += (cells >> COUNT_BITS) * self.unit
+        self.in_units[:], self.load = 0, 0.0
 
     def _add_by_rank(self) -> None:
-        is_bin = np.arange(RANKS) < self.sizes[self.columns.start : self.columns.stop, None]
-        lines = self.by_rank.reshape(len(self.columns), self.by_rank.shape[1] // RANKS, RANKS)
-        cells, self.by_rank = lines.swapaxes(0, 1)[:, is_bin], None
+        cells, self.by_rank = self._by_bin(self.by_rank), None
         if np.iscomplexobj(cells):
             counts, sums = cells.real.astype(np.intp), cells.imag
         else:
@@ -234,6 +286,8 @@ class DenseTally(Tally):
     def _cells(self, start: int, stop: int) -> tuple[np.ndarray, ...]:
         if self.by_rank is not None:
             self._add_by_rank()
+        if self.load:
+            self._add_in_units()
         return tuple(
             np.concatenate([cells[:, start:stop], whole[:, None].astype(cells.dtype)], axis=1).ravel()
             for cells, whole in zip((self.counts, self.sums), self.whole)

@@ -44,6 +44,24 @@ class Tree(NamedTuple):
             at += step
         return at
 
+    def members(self, rows: Columns, leaves: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending rows that end at one of ``leaves``, and at which. Only the splits above those are read."""
+        on_the_way = set(leaves)
+        for number, split in reversed(list(enumerate(self.splits))):
+            if on_the_way & {2 * number + 1, 2 * number + 2}:
+                on_the_way.add(split.node)
+        reach = {0: np.ones(rows.n_rows, bool)}
+        for number, (node, feature, threshold, _) in enumerate(self.splits):
+            if node in on_the_way:
+                above = reach.pop(node)
+                right = above & (rows.column(feature) > threshold)
+                reach[2 * number + 1], reach[2 * number + 2] = above ^ right, right
+        places = np.zeros(rows.n_rows, np.min_scalar_type(len(leaves)))
+        for place, leaf in enumerate(leaves, 1):
+            places += reach[leaf].view(np.uint8) * places.dtype.type(place)
+        chosen = np.flatnonzero(places > 0)
+        return chosen, places.take(chosen).astype(np.intp) - 1
+
     def outputs(self, rows: Columns) -> np.ndarray:
         return self.values.take(self.leaves(rows))
 

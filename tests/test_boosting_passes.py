@@ -89,3 +89,46 @@ def test_models_on_many_rows_grow_side_by_side_into_the_same_trees(spark, monkey
     assert nodes_of(BoostedTrees.fit(rows, goals, settings)) == nodes_of(expected)
     assert {len(work) for work in passes} == {1}
     assert len({work[0].loss for work in passes[:12]}) > 1
+
+
+@pytest.mark.parametrize("sparse", [False, True], ids=["dense", "sparse"])
+def test_small_histograms_take_one_stage_a_pass_and_give_the_trees_of_shuffled_ones(spark, monkeypatch, sparse):
+    rng = np.random.default_rng(18)
+    x = rng.normal(size=(600, 11)) * (rng.random((600, 11)) < 0.6)
+    rows = as_rows(spark, x, x[:, 0] * x[:, 9] + np.exp(x[:, 2]) + rng.normal(size=len(x)), sparse)
+    settings = TreeSettings(learning_rate=0.5, max_leaves=9, max_depth=None, min_leaf_rows=9, leaf_penalty=3)
+    goals = {"mean": (SquaredError(), 2), "high": (Pinball(0.9), 2)}
+    expected, stages, run = nodes_of(BoostedTrees.fit(rows, goals, settings)), [], Pass.run
+    status = spark.sparkContext.statusTracker()
+
+    def counted(self, blocks):
+        findings = run(self, blocks)
+        stages.append(len(status.getJobInfo(max(status.getJobIdsForGroup())).stageIds))
+        return findings
+
+    monkeypatch.setattr(Pass, "run", counted)
+    monkeypatch.setattr(boosting_fit, "MIN_TASK_WORK", 40_000)
+    monkeypatch.setattr(boosting_pass, "MAX_EARLIER_PASSES", 3)
+    with session_defaults(spark, {MAX_TASK_ROWS.setting: "200"}):
+        assert nodes_of(BoostedTrees.fit(rows, goals, settings)) == expected
+        assert set(stages[1:]) == {1}
+        monkeypatch.setattr(boosting_fit, "MAX_COLLECTED_CELLS", 0)
+        assert nodes_of(BoostedTrees.fit(rows, goals, settings)) == expected
+        assert stages[-1] > 1
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "n_bins", "n_leaves", "collects"),
+    [(3e6, 20_000, 31, True), (3e6, 40_000, 31, False), (3e6, 20_000, 63, False), (4e7, 20_000, 31, False)],
+)
+def test_only_histograms_of_a_bounded_size_are_collected(spark, n_rows, n_bins, n_leaves, collects):
+    assert boosting_fit._grid(spark, 1, int(n_rows), 80 * int(n_rows), n_bins, n_leaves).collects == collects
+
+
+def test_a_deep_tree_is_taken_off_the_residuals_only_once(spark, monkeypatch):
+    x, passes, run = np.eye(8).repeat(30, axis=0), [], Pass.run
+    monkeypatch.setattr(Pass, "run", lambda self, blocks: passes.append(self.work[0]) or run(self, blocks))
+    rows = as_rows(spark, x, x @ 2.0 ** np.arange(8))
+    BoostedTrees.fit(rows, {"mean": (SquaredError(), 3)}, TreeSettings(max_depth=None, feature_share=1.0))
+    assert len(passes) == 3 * 7
+    assert not any(work.finished for work in passes)

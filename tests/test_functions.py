@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 from math import ceil
 from statistics import NormalDist
 
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postsignal.functions import numbers, text
+from postsignal.operators.meta_features import with_row_features
 from postsignal.operators.terms import CharTerms, WordTerms
 
 PIECES = ["```", "`", "http://", "https://", "HTTP://", "Ab", "É", "ΟΣ", "😂", " ", "\n", "\xa0", "\x1c", "\u200b"]
@@ -33,6 +35,39 @@ def test_cleaning_follows_unicode_rules(spark, bodies):
     assert evaluate(spark, text.clean_text, bodies) == [cleaned(body) for body in bodies]
 
 
+def test_counts_in_bytes_are_those_of_the_patterns(spark):
+    # These texts, and the broken UTF-8 in them, are made up for the test.
+    pieces = [*map(str.encode, ["", *"aybZ7.! \t\x1f\x85\u2003É٣😂"]), b"\xc3", b"\x89"]
+    bodies = [None, *map(b"".join, product(pieces, repeat=3)), *(b"a%ca" % byte for byte in range(128)), b""]
+    body, filled = F.col("value").cast("string"), F.coalesce(F.col("value").cast("string"), F.lit(""))
+
+    def count(pattern, of=body):
+        return F.regexp_count(of, F.lit(pattern))
+
+    words, length = F.size(F.split(body, " ")) - (body == "").cast("int"), F.greatest(F.length(filled), F.lit(1))
+    expected = {
+        "text_length_tokens": count(f"[^{text.WHITE_SPACE}]+", filled),
+        "emoji_flag": filled.rlike(text.EMOJI).cast("int"),
+        "caps_ratio": count(r"\p{Lu}", filled) / length,
+        "digit_ratio": count(r"\p{Nd}", filled) / length,
+        "n_words": words,
+        "n_sentences": F.greatest(count("[.!?]+"), F.lit(1)) * F.least(words, F.lit(1)),
+        "n_syllables": count("[aeiouy]+") + words - count("[aeiouy][^ ]*"),
+    }
+    found = text.style_features(body) | text.reading_ease(body)
+    for some in (bodies, [b"", None]):
+        rows = spark.createDataFrame(pa.table({"value": some}))
+        assert rows.select(*map(found.get, expected)).collect() == rows.select(*expected.values()).collect()
+
+
+def test_all_measures_of_a_text_share_one_cleaning_and_one_count(spark, capsys):
+    posts = spark.range(3).select(F.col("id").alias("created_utc"), F.col("id").cast("string").alias("body"))
+    with_row_features(posts.withColumn("body", text.clean_text(F.col("body")))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("count_ascii(") == plan.count(text.CODE_BLOCK) == 1
+    assert "aeiouy" not in plan
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text(max_size=9), min_size=1), st.integers(1, 3), st.integers(0, 3))
 def test_character_grams_are_all_substrings_within_one_text(bodies, shortest, extra):

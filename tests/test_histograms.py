@@ -91,3 +91,14 @@ def test_group_without_columns_still_has_the_totals_of_its_nodes(sparse, n_chose
     tally = Tally.of(rows, range(1, 1), 1, np.ones(2, bool))
     tally.add(rows, np.arange(n_chosen), np.zeros(n_chosen, int), np.full(n_chosen, -0.5))
     assert tally.packed(range(1, 1)).added_to(None).sums.ravel().tolist() == [n_chosen, -n_chosen / 2]
+
+
+@pytest.mark.parametrize("units", [1, -1, 2**32, -(2**32), 2**36])
+def test_cells_in_units_stay_exact_beyond_what_one_integer_holds(units):
+    rows, chosen = binned(np.tile(np.arange(11) / 4 - 1, (9000, 1))), np.arange(1, 9000)
+    tallies = [Tally.of(rows, range(2, 11), 2, np.arange(11) != 5, unit) for unit in (None, 2**-20)]
+    for tally in tallies * 9:
+        tally.add(rows, chosen, (chosen > 10).astype(np.intp), (units + chosen % 3) * 2**-20)
+    plain, in_units = (tally.packed(range(2, 11)).added_to(None).sums for tally in tallies)
+    assert plain[0, 1, :-1].max() == 9 * 8989 > 2**16
+    assert np.array_equal(in_units, plain)
